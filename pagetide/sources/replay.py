@@ -1,0 +1,24 @@
+"""Replay a stored table in time order, for streams whose result depends on that order."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.functions.clock import moment
+
+
+def replay(rows: DataFrame, clock: str, folder: str, instalments: int) -> Iterator[DataFrame]:
+    """Copy ``rows`` to ``folder`` in instalments of about equal size, ordered by ``clock``.
+
+    After each instalment the stream over the folder is yielded. A job that drains it each
+    time sees every instalment as one batch, and no row before one with an earlier clock.
+    """
+    shares = [step / instalments for step in range(1, instalments + 1)]
+    ends = rows.agg(F.percentile_approx(clock, shares)).first()[0] or []
+    remaining = rows
+    for end in [*sorted(set(ends))[:-1], None]:
+        due = F.lit(True) if end is None else F.col(clock) <= moment(end)
+        remaining.where(due).write.mode("append").parquet(folder)
+        remaining = remaining.where(~due)
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)

@@ -1,0 +1,40 @@
+"""What a stream has taken so far, kept as a table by event hour inside its checkpoint.
+
+A page's hour is part of its key, so a batch needs only the history of its own few hours. Old
+hours cost nothing but their storage, and nothing has to be forgotten for the sake of memory.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from pagetide.operators.joins import lookup_join
+from pagetide.plans.lineage import materialize
+from pagetide.sources.day_table import DayTable
+
+
+def open_history(stream: DataFrame, checkpoint: str) -> DayTable:
+    """The history of a stream, which has that stream's columns."""
+    path = f"{checkpoint}/history"
+    return DayTable(stream.sparkSession, path, stream.schema.toNullable().toDDL(), "event_hour")
+
+
+def earlier_rows(
+    history: DayTable, fresh: DataFrame, key: Sequence[str], margin_hours: int = 0
+) -> DataFrame:
+    """The history's rows with a ``key`` of ``fresh``, in its hours or within a margin of them."""
+    if not history.days():
+        return history.read()
+    hours = {
+        hour + timedelta(hours=shift)
+        for (hour,) in fresh.select("event_hour").distinct().collect()
+        for shift in range(-margin_hours, margin_hours + 1)
+    }
+    keys = fresh.select(*key).distinct()
+    return materialize(lookup_join(history.read_times(hours), keys, key, "left_semi"))
+
+
+def unseen_rows(history: DayTable, fresh: DataFrame) -> DataFrame:
+    """Those of the distinct rows ``fresh`` that the history does not hold."""
+    return fresh.join(earlier_rows(history, fresh, history.columns), history.columns, "left_anti")
