@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.reports.windows import in_windows, with_bounds
+from pagetide.reports.windows import with_each_window
 from pagetide.schemas import WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_author, has_site
@@ -44,9 +44,8 @@ def author_summaries(pages: DataFrame) -> DataFrame:
 
 def window_authors(summaries: DataFrame) -> DataFrame:
     """Pages and estimated distinct authors of every window, merged from its hourly summaries."""
-    windowed = in_windows(summaries)
     return (
-        with_bounds(windowed.spread(windowed.rows), F.col("time_start"))
+        with_each_window(summaries, "event_hour")
         .groupBy(*WINDOW_BOUNDS, "scope", "domain")
         .agg(
             F.sum("page_count").alias("page_count"),

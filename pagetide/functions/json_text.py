@@ -2,10 +2,12 @@
 
 Spark's parser stops after the first value and ignores whatever follows it. To tell one whole
 value from a value with trailing junk, the text is parsed as the first item of a list whose
-second item is a *seal* that holds the text's checksum. The seal arrives in second place only
-if the text was exactly one value.
+second item is a *seal*. The seal arrives in second place only if the text was exactly one value.
 """
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -13,42 +15,43 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from pagetide.plans.lineage import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 _ERROR = "_error"
+_SEAL_NAME = "_seal"
+# Random, so that no text can bring the seal along itself.
+_SEAL_VALUE = secrets.randbits(63)
+_SEAL = json.dumps({_SEAL_NAME: _SEAL_VALUE}, separators=(",", ":"))
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is one whole JSON value of any kind; never null."""
-    items = F.from_json(_sealed(text), "array<string>", _STRICT)
-    return F.get(items, 1).eqNullSafe(_seal(text)) & text.isNotNull()
+    return F.get(F.from_json(_sealed(text), "array<string>", _STRICT), 1).eqNullSafe(_SEAL)
 
 
 def with_json_object(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
-    """Parse ``text`` against ``schema``, adding the columns ``name`` and ``well_formed``.
+    """Add the struct ``name``: ``text`` parsed against ``schema``, null unless it is an object.
 
-    ``well_formed`` is ``is_json(text)``. ``name`` is null unless the text is a well-formed
-    object; a member of the wrong type is null and leaves the others intact. Only text that
-    does not fit the schema is parsed a second time, to tell wrong types from broken syntax.
+    A member of the wrong type is null and leaves the others intact. Only text that does not
+    fit the schema is parsed a second time, to tell wrong types from broken syntax.
     """
-    item = StructType([*schema.fields, StructField(_SEAL, LongType())])
+    item = StructType([*schema.fields, StructField(_SEAL_NAME, LongType())])
     envelope = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
     parsed = F.from_json(
         F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")),
         envelope,
         {**_STRICT, "columnNameOfCorruptRecord": _ERROR},
     )
-    items = F.col("_parsed.items")
-    seal_arrived = F.coalesce(F.get(items, 1)[_SEAL] == _checksum(text), F.lit(False))
-    well_formed = F.when(F.col("_parsed")[_ERROR].isNull(), seal_arrived).otherwise(is_json(text))
-    checked = evaluate_once(evaluate_once(rows, _parsed=parsed), well_formed=well_formed)
-    return checked.withColumn(name, F.when(F.col("well_formed"), F.get(items, 0))).drop("_parsed")
+    items, fits = F.col("_parsed.items"), F.col("_parsed")[_ERROR].isNull()
+    whole = F.when(fits, F.get(items, 1)[_SEAL_NAME] == _SEAL_VALUE).otherwise(is_json(text))
+    value = {name: F.when(whole, F.get(items, 0))}
+    return evaluate_once(evaluate_once(rows, _parsed=parsed), **value).drop("_parsed")
 
 
-def parse_variant(text: Column) -> Column:
-    """``text`` as a variant, for JSON of unknown shape; null unless it is one whole value."""
-    parsed = F.try_parse_json(_sealed(text))
-    seal_arrived = F.try_variant_get(parsed, f"$[1].{_SEAL}", "bigint") == _checksum(text)
-    return F.when(seal_arrived, F.variant_get(parsed, "$[0]", "variant"))
+def with_json_variant(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the variant ``name``, for JSON of unknown shape; null unless ``text`` is one value."""
+    seal = F.try_variant_get("_parsed", f"$[1].{_SEAL_NAME}", "bigint")
+    value = {name: F.when(seal == _SEAL_VALUE, F.variant_get("_parsed", "$[0]", "variant"))}
+    parsed = evaluate_once(rows, _parsed=F.try_parse_json(_sealed(text)))
+    return evaluate_once(parsed, **value).drop("_parsed")
 
 
 def whole_number(text: Column) -> Column:
@@ -61,13 +64,5 @@ def string_value(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def _checksum(text: Column) -> Column:
-    return F.xxhash64(text)
-
-
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit(f'{{"{_SEAL}":'), _checksum(text).cast("string"), F.lit("}"))
-
-
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))

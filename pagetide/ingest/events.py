@@ -89,8 +89,8 @@ def payload_text() -> Column:
 def with_event(rows: DataFrame, paths: Collection[str], text: Column | None = None) -> DataFrame:
     """Parse the declared fields at ``paths`` out of ``text``, by default the payload.
 
-    Adds ``well_formed`` and ``event``, which is null unless the text is a JSON object. Read
-    its fields with :func:`field`. The parser skips all other members without building them.
+    Adds the struct ``event``, which is null unless the text is a JSON object. Read its fields
+    with :func:`field`. The parser skips all other members without building them.
     """
     text = payload_text() if text is None else text
     return with_json_object(rows, text, _read_schema(_tree(paths)), "event")
@@ -127,13 +127,12 @@ def judge_records(records: DataFrame, **extra: str) -> DataFrame:
     parsed = with_event(records, {*INGESTED_FIELDS, *extra.values()})
     typed = evaluate_once(
         parsed,
-        is_object=F.col("event").isNotNull(),
         page_id=field("page_id"),
         user_id=field("performer.user_id"),
         created_at=field("rev_timestamp"),
     )
     rejection = (
-        F.when(~F.col("is_object"), "bad_json")
+        F.when(F.col("event").isNull(), "bad_json")
         .when(F.col("user_id").isNull(), "no_user")
         .when(F.col("created_at").isNull(), "bad_timestamp")
         .when(F.col("page_id").isNull(), "bad_page_id")

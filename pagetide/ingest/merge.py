@@ -1,11 +1,13 @@
 """Merge a backlog of log records into the page store in one batch."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.ingest.intake import take_in
-from pagetide.schemas import PAGE_COLUMNS, PAGE_KEY, PAGE_VALUES
-from pagetide.store.page_store import PageStore, latest_writes
+from pagetide.schemas import PAGE_COLUMNS, PAGE_KEY
+from pagetide.store.page_store import WRITE_ORDER, PageStore
 
 
 def merge_backlog(records: DataFrame, store: PageStore) -> DataFrame:
@@ -14,30 +16,34 @@ def merge_backlog(records: DataFrame, store: PageStore) -> DataFrame:
     Returns the merged pages, with ``action`` telling what the merge did to each. A merge can
     be repeated at any point, since a record only ever overwrites itself with itself.
     """
-    before = store.pages()
+    stored = _versions(store.pages(), store.key)
     with take_in(records) as intake:
         store.quarantine.upsert(intake.quarantined())
-        added = store.upsert(intake.accepted())
-    return _merged(before, latest_writes(added))
-
+        added = _versions(store.latest(store.upsert(intake.accepted())), store.key)
 
-def _merged(stored: DataFrame, added: DataFrame) -> DataFrame:
-    def side(pages: DataFrame, name: str) -> DataFrame:
-        version = F.struct(F.struct(*PageStore.ORDER).alias("order"), F.struct(*PAGE_VALUES).alias("page"))
-        return pages.select(*PAGE_KEY, version.alias(name))
-
-    old, new = F.col("old"), F.col("new")
-    winner = F.greatest(old, new)["page"]
+    old, new = F.col("old.version"), F.col("new.version")
+    page = F.greatest(old, new)["page"]
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
-        .when(winner == old["page"], "unchanged")
+        .when(page == old["page"], "unchanged")
         .otherwise("updated")
     )
     return (
-        side(stored, "old")
-        .join(side(added, "new"), list(PAGE_KEY), "full")
-        .select(*PAGE_KEY, winner.alias("page"), action.alias("action"))
-        .select(*PAGE_KEY, "page.*", "action")
-        .select(*PAGE_COLUMNS, "action")
+        stored.alias("old")
+        .join(added.alias("new"), [_same(column) for column in store.key], "full")
+        .select(page.alias("page"), action.alias("action"))
+        .select("page.*", "action")
     )
+
+
+def _versions(writes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each write as one value, of which the greater is the later."""
+    version = F.struct(*WRITE_ORDER, F.struct(*PAGE_COLUMNS).alias("page"))
+    return writes.select(*key, version.alias("version"))
+
+
+def _same(column: str) -> Column:
+    """Plain equality, where it will do, lets the join reuse the partitioning of both sides."""
+    old, new = F.col(f"old.{column}"), F.col(f"new.{column}")
+    return old == new if column in PAGE_KEY else old.eqNullSafe(new)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import parse_variant
+from pagetide.functions.json_text import with_json_variant
 from pagetide.ingest.events import INGESTED_FIELDS, payload_text
 from pagetide.plans.lineage import evaluate_once, materialize
 from pagetide.session import with_settings
@@ -50,7 +50,7 @@ def _shapes(records: DataFrame) -> DataFrame:
     """One row per arrangement of names and types, with an example as ``value``."""
     # Repeated member names are well-formed JSON; the last one counts.
     with with_settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        values = evaluate_once(records, value=parse_variant(payload_text()))
+        values = with_json_variant(records, payload_text(), "value")
         return materialize(
             evaluate_once(values, shape=F.schema_of_variant("value"))
             .where(F.col("shape").startswith("OBJECT"))

@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations. None limits the size or depth of the graph."""
 
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pagetide.operators.joins import Lookup
 from pagetide.plans.lineage import materialize, stage
 
+# A task holds this many Arrow batches of links at a time: two million links by default.
+_BATCHES_PER_CHUNK = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` between integer ids a ``component`` label.
@@ -20,50 +23,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task. At least a quarter of the nodes go in a pass on average, whatever the graph's shape,
     and far more where tasks see much of it. The label is the id of some node of the component.
     """
-    edges = edges.where("a != b").select("a", "b")
+    edges = _distinct_links(edges)
     contractions = []
-    for step in count():
-        edges = stage(edges.distinct())
-        if contractions and edges.isEmpty():
-            break
-        leaders = Lookup(stage(_leaders(edges, step)))
+    while not (contractions and edges.isEmpty()):
+        leaders = Lookup(stage(_leaders(edges, seed=len(contractions))))
         contractions.append(leaders.rows)
-        for end, other in ("ab", "ba"):
+        for end in ("a", "b"):
             joined = leaders.join_to(edges.withColumnRenamed(end, "node"), ["node"])
-            edges = joined.select(F.col("component").alias(end), other)
-        edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            edges = joined.drop("node").withColumnRenamed("component", end)
+        edges = _distinct_links(edges)
 
     labels = contractions.pop()
     for earlier in reversed(contractions):
-        final = Lookup(labels.toDF("component", "final"))
-        relabelled = final.join_to(earlier, ["component"], "left")
-        labels = stage(relabelled.select("node", F.coalesce("final", "component").alias("component")))
+        joined = Lookup(labels.toDF("component", "final")).join_to(earlier, ["component"], "left")
+        labels = stage(joined.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stage(ordered.where("a != b").distinct())
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, priority_a, priority_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        # Nodes are numbered by rising priority, so a component's least number is its leader.
-        priorities, first, numbers = np.unique(
-            np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True
-        )
-        nodes, ends = np.concatenate([a, b])[first], numbers.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priorities[root]})
+    def within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            a, b, *ranks = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            # Nodes are numbered by rising priority, so a component's least number is its leader.
+            priorities, first, numbers = np.unique(
+                np.concatenate(ranks), return_index=True, return_inverse=True
+            )
+            nodes, links = np.concatenate([a, b])[first], numbers.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while links.size:
+                np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                links = root[links]
+                links = links[:, links[0] != links[1]]
+            columns = {"node": nodes, "leader": nodes[root], "priority": priorities[root]}
+            yield pa.record_batch(columns)
 
     both_ways = edges.union(edges.select("b", "a")).repartitionByRange("a", "b")
-    # With the seed first, the hash is one-to-one on 64-bit ids: no two nodes share a priority.
+    # For a given seed the hash is one-to-one on 64-bit ids, so no two nodes share a priority.
     ranked = both_ways.select("a", "b", *(F.xxhash64(F.lit(seed), end) for end in "ab"))
     return (
-        ranked.mapInArrow(within_task, "node bigint, leader bigint, priority bigint")
+        ranked.mapInArrow(within_chunks, "node bigint, leader bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "priority").alias("component"))
     )
@@ -103,43 +108,38 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def flow_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each ``node``'s PageRank ``score`` after so many steps over ``(source, target, weight)``.
+    """Each ``node``'s PageRank ``score`` after so many steps over ``(source, target, weight)``."""
+    flows = Lookup(materialize(_flows(nodes, edges, damping)))
+    # The first scores are what the pool hands out when it holds everything.
+    scores = flows.rows.where("source.node IS NULL").select("target", "share")
+    # Over a graph that is small enough to broadcast, all steps run as one stage.
+    settle = (lambda rows: rows.coalesce(1)) if flows.is_small else stage
+    for _ in range(steps):
+        received = flows.join_to(settle(scores.toDF("source", "score")), ["source"])
+        scores = received.groupBy("target").agg(F.expr("sum(score * share)"))
+    return scores.toDF("name", "score").select("name.node", "score").dropna(subset="node")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target`` in one step.
 
     What is spread evenly, the undamped part and the score of nodes without outgoing edges,
-    flows through one extra null node, the pool. That makes a step a single join and sum,
-    with no total to fetch in between.
+    flows through one extra null node, the *pool*. That makes a step a single join and sum,
+    with no total to fetch in between. Ends are structs, in which null matches itself.
     """
-    size = nodes.count()
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("out"))
-    nodes = materialize(
-        nodes.join(outgoing, "node", "left").withColumn(
-            "pooled", F.when(F.col("out").isNull(), 1.0).otherwise(1 - damping)
-        )
-    )
-    evenly = nodes.select(F.col("node").alias("target"), F.lit(1 / max(size, 1)).alias("share"))
+    nodes = materialize(nodes.join(outgoing, "node", "left"))
     along_edges = edges.join(nodes, F.col("source") == F.col("node")).select(
         "source", "target", (damping * F.col("weight") / F.col("out")).alias("share")
     )
-    direct = along_edges.unionByName(evenly, allowMissingColumns=True)
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    from_pool = nodes.select(F.col("node").alias("target"), even_share.alias("share"))
+    direct = along_edges.unionByName(from_pool, allowMissingColumns=True)
+    pooled = F.when(F.col("out").isNull(), 1.0).otherwise(1 - damping)
     into_pool = (
         direct.join(nodes, F.col("target") == F.col("node"))
         .groupBy("source")
-        .agg(F.sum(F.col("share") * F.col("pooled")).alias("share"))
-    )
-    # In a struct, the pool's null matches itself like any other name.
-    flows = direct.unionByName(into_pool, allowMissingColumns=True).select(
-        *(F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target")), "share"
-    )
-    flows = Lookup(materialize(flows))
-
-    # The first scores are what the pool hands out when it holds everything.
-    scores = flows.rows.where("source.node IS NULL").select(
-        F.col("target").alias("source"), F.col("share").alias("score")
+        .agg(F.sum(F.col("share") * pooled).alias("share"))
     )
-    for _ in range(steps):
-        scores = (
-            flows.join_to(scores, ["source"])
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-        )
-    return scores.select("source.node", "score").where(F.col("node").isNotNull())
+    ends = (F.struct(F.col(end).alias("node")).alias(end) for end in ("source", "target"))
+    return direct.unionByName(into_pool, allowMissingColumns=True).select(*ends, "share")

@@ -16,11 +16,15 @@ from pagetide.plans.lineage import materialize
 
 _SLICE = "_slice"
 _ROW_BEFORE = -1
+_GROUP_END = Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of ``value`` from one end of the group up to the row offset ``reach``."""
+    """An aggregate of ``value`` from one end of the group up to the row offset ``reach``.
+
+    ``combine`` makes the result from the aggregate within the slice and the carry.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -28,10 +32,17 @@ class Scan:
     reach: int
     backwards: bool = False
 
-    def over(self, value: Column, group: Sequence[str], order: Sequence[str], reach: int) -> Column:
-        """This scan's aggregate as a window function."""
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*group).orderBy(*map(direction, order))
+    def within_slice(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan over the rows that a group has in one slice."""
+        return self._over(self.value, [*group, _SLICE], order, self.reach)
+
+    def across_slices(self, total: Column, group: Sequence[str]) -> Column:
+        """The carry, from one row per group and slice that holds the ``total`` of that piece."""
+        reach = _GROUP_END if self.reach == _GROUP_END else _ROW_BEFORE
+        return self._over(total, group, [_SLICE], reach)
+
+    def _over(self, value: Column, by: Sequence[str], order: Sequence[str], reach: int) -> Column:
+        window = Window.partitionBy(*by).orderBy(*map(F.desc if self.backwards else F.asc, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, reach))
 
 
@@ -42,12 +53,12 @@ def running_sum(value: Column) -> Scan:
 
 def group_sum(value: Column) -> Scan:
     """The sum over the whole group."""
-    return Scan(value, F.sum, _prefer_carry, Window.unboundedFollowing)
+    return Scan(value, F.sum, _prefer_carry, _GROUP_END)
 
 
 def group_max(value: Column) -> Scan:
     """The greatest value in the whole group."""
-    return Scan(value, F.max, _prefer_carry, Window.unboundedFollowing)
+    return Scan(value, F.max, _prefer_carry, _GROUP_END)
 
 
 def greatest_before(value: Column) -> Scan:
@@ -69,36 +80,28 @@ def scan_groups(
     partition of the result is one slice, that is, an unbroken range of groups.
     """
     ranges = rows.repartitionByRange(*group, *order)
+    # The cuts come from a sample, so they are fixed before two passes rely on them.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     slices = max(sliced.rdd.getNumPartitions(), 1)
-    within = {
-        name: scan.over(scan.value, [_SLICE, *group], order, scan.reach)
-        for name, scan in scans.items()
-    }
-    scanned = sliced.repartitionById(slices, _SLICE).withColumns(within)
+    scanned = sliced.repartitionById(slices, _SLICE).withColumns(
+        {name: scan.within_slice(group, order) for name, scan in scans.items()}
+    )
     if slices > 1:
-        piece = F.struct(_SLICE, *group)
         # Only a slice's first and last group can go on elsewhere: two carries per slice at most.
         carries = F.broadcast(_carries(sliced, group, scans))
-        scanned = (
-            scanned.withColumn("_piece", piece)
-            .join(carries, "_piece", "left")
-            .withColumns(
-                {
-                    name: scan.combine(F.col(name), F.col("_carry")[name])
-                    for name, scan in scans.items()
-                }
-            )
-        )
+        carry = F.col("_carry")
+        corrected = {name: scan.combine(F.col(name), carry[name]) for name, scan in scans.items()}
+        pieces = scanned.withColumn("_piece", F.struct(_SLICE, *group))
+        scanned = pieces.join(carries, "_piece", "left").withColumns(corrected)
     return scanned.select(*rows.columns, *scans)
 
 
 def _carries(sliced: DataFrame, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     """For each piece of a group that spans slices, what its other pieces contribute."""
-    pieces = sliced.groupBy(_SLICE, *group).agg(
+    pieces = sliced.groupBy(*group, _SLICE).agg(
         *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
     )
-    carried = [_carry(name, scan, group).alias(name) for name, scan in scans.items()]
+    carried = [scan.across_slices(F.col(name), group).alias(name) for name, scan in scans.items()]
     return (
         pieces.select(
             F.struct(_SLICE, *group).alias("_piece"),
@@ -110,11 +113,6 @@ def _carries(sliced: DataFrame, group: Sequence[str], scans: dict[str, Scan]) ->
     )
 
 
-def _carry(name: str, scan: Scan, group: Sequence[str]) -> Column:
-    reach = scan.reach if scan.reach == Window.unboundedFollowing else _ROW_BEFORE
-    return scan.over(F.col(name), group, [_SLICE], reach)
-
-
 def _add(within: Column, carry: Column) -> Column:
     return F.coalesce(within + carry, within, carry)
 

@@ -1 +1 @@
-"""Handling of query plans: cutting their lineage and checking them against SQL."""
+"""Handling of query plans: cutting lineage, running side by side, checking against SQL."""

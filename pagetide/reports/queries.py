@@ -20,8 +20,6 @@ from pagetide.store.pages import read_pages
 DEFAULT_CLOCK = datetime(2025, 3, 29, 3, 10)
 DEFAULT_LAST_REFRESH = datetime(2025, 3, 30, 12)
 
-RANKED_USER_COLUMNS = (*WINDOW_BOUNDS, "user_id", "user_rank", "user_name", "page_count", "page_titles")
-
 _STORED_TABLES = {
     HOURLY: "stored_hourly_stats",
     BOTS: "stored_bot_stats",
@@ -112,7 +110,7 @@ def backfill_bot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the top authors with their titles for every window of stored time."""
-    return _backfilled(spark, data_dir, TOP_USERS).select(*RANKED_USER_COLUMNS)
+    return _backfilled(spark, data_dir, TOP_USERS)
 
 
 def incremental_hourly_refresh(

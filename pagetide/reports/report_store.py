@@ -3,29 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import schemas
+from pagetide.functions.clock import moment, utc_now
+from pagetide.operators.ranking import last_per_key
+from pagetide.reports.windows import Starts
 from pagetide.schemas import WINDOW, WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
-from pagetide.sources.inputs import literal_rows
 
 HOURLY, BOTS, TOP_USERS = "hourly", "bots", "top_users"
 
-RUNS = f"{WINDOW}, report string, rows_written bigint, page_count bigint"
+RUN_SUMMARY = f"{WINDOW}, report string, rows_written bigint, page_count bigint"
 
 
 class ReportStore:
-    """The three report tables, and ``runs``, which records each finished report of a window."""
+    """The three report tables, and a log of each report that was finished for a window."""
 
     def __init__(self, spark: SparkSession, path: str):
-        def windowed(name: str, schema: str, within: str) -> DayTable:
-            return DayTable(spark, f"{path}/{name}", schema, "time_start", [*WINDOW_BOUNDS, within])
+        def keyed(name: str, schema: str, *key: str) -> DayTable:
+            return DayTable(spark, f"{path}/{name}", schema, key[0], key)
 
         self.spark = spark
-        self.hourly = DayTable(
-            spark, f"{path}/{HOURLY}", schemas.HOURLY_STATS, "hour_bucket", ["hour_bucket", "domain"]
+        self.hourly = keyed(HOURLY, schemas.HOURLY_STATS, "hour_bucket", "domain")
+        self.bots = keyed(BOTS, schemas.BOT_STATS, *WINDOW_BOUNDS, "domain")
+        self.top_users = keyed(TOP_USERS, schemas.RANKED_USERS, *WINDOW_BOUNDS, "user_id")
+        self._run_log = DayTable(
+            spark, f"{path}/runs", f"{RUN_SUMMARY}, finished_at timestamp_ntz", "time_start"
         )
-        self.bots = windowed(BOTS, schemas.BOT_STATS, "domain")
-        self.top_users = windowed(TOP_USERS, f"{schemas.TOP_USERS}, user_rank bigint", "user_id")
-        self.runs = windowed("runs", RUNS, "report")
 
     def table(self, report: str) -> DayTable:
         """The table of the report with this name."""
@@ -34,5 +36,14 @@ class ReportStore:
     def load(self, report: str, rows: DataFrame) -> None:
         """Start a report from an existing table. Its top users have no stored rank."""
         table = self.table(report)
-        empty = literal_rows(self.spark, table.schema)
-        table.replace_all(rows.unionByName(empty, allowMissingColumns=True))
+        table.replace_all(table.padded(rows))
+
+    def record_run(self, summary: DataFrame) -> DataFrame:
+        """Log the summary of a finished run, and return it."""
+        logged = self._run_log.append(summary.withColumn("finished_at", moment(utc_now())))
+        return logged.drop("finished_at")
+
+    def runs(self, starts: Starts = None) -> DataFrame:
+        """The summary of each report's latest run for these windows, or for all."""
+        log = self._run_log.read() if starts is None else self._run_log.read_times(starts)
+        return last_per_key(log, ["time_start", "report"], ["finished_at"]).drop("finished_at")

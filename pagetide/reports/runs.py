@@ -3,15 +3,16 @@
 import logging
 from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import among
 from pagetide.plans.lineage import materialize
+from pagetide.plans.parallel import in_parallel
 from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
-from pagetide.reports.report_store import BOTS, HOURLY, RUNS, TOP_USERS, ReportStore
+from pagetide.reports.report_store import BOTS, HOURLY, RUN_SUMMARY, TOP_USERS, ReportStore
 from pagetide.reports.windows import (
     HOUR,
     WINDOW_HOURS,
@@ -20,14 +21,14 @@ from pagetide.reports.windows import (
     in_windows,
     window_due_at,
     with_bounds,
+    with_each_window,
 )
 from pagetide.schemas import PAGE_KEY, WINDOW_BOUNDS
 from pagetide.sources.inputs import literal_rows
 
 logger = logging.getLogger(__name__)
 
-# The bot report comes last: a window that has it has the other two as well.
-REPORTS = (HOURLY, TOP_USERS, BOTS)
+REPORTS = (HOURLY, BOTS, TOP_USERS)
 
 _REPORTED_COLUMNS = (*PAGE_KEY, "domain", "is_bot", "title", "user_id", "user_name")
 
@@ -45,21 +46,32 @@ def run_reports(
 ) -> DataFrame:
     """Compute and upsert each report for the window starts that ``wanted`` gives for it.
 
-    The pages are read once for all reports and windows. Returns the summary that is added to
-    ``reports.runs``: one row per report and window, empty ones too. Running again, also after
-    a stop between two writes, leaves the same tables.
+    The pages are read once for all reports and windows. Returns the summary that is logged:
+    one row per report and window, empty ones too. Running again, also after a stop between
+    two writes, leaves the same tables.
     """
-    wanted = {report: wanted[report] for report in REPORTS if wanted.get(report)}
-    if not wanted:
-        return literal_rows(reports.spark, RUNS)
-    needed_hours = hours_of(start for starts in wanted.values() for start in starts)
-    pages = materialize(pages.where(among("event_hour", needed_hours)).select(*_REPORTED_COLUMNS))
-    summaries = []
-    for report, starts in wanted.items():
-        written = reports.table(report).upsert(compute_report(report, pages, starts))
-        summaries.append(reports.runs.upsert(_summary(report, written, starts)))
-        logger.info("%s written for %d windows from %s on", report, len(starts), min(starts))
-    return reduce(DataFrame.unionByName, summaries)
+    due = [report for report, starts in wanted.items() if starts]
+    if not due:
+        return literal_rows(reports.spark, RUN_SUMMARY)
+    hours = hours_of(start for starts in wanted.values() for start in starts)
+    pages = materialize(pages.where(among("event_hour", hours)).select(*_REPORTED_COLUMNS))
+
+    def write(report: str) -> DataFrame:
+        return reports.table(report).upsert(compute_report(report, pages, wanted[report]))
+
+    def record(report: str) -> DataFrame:
+        summary = reports.record_run(_summary(report, written[report], wanted[report]))
+        logger.info("%s: %d windows from %s on", report, len(wanted[report]), min(wanted[report]))
+        return summary
+
+    # The bot report is written last, so a window that has it has the other two as well.
+    others = [report for report in due if report != BOTS]
+    rows = in_parallel(reports.spark, (partial(write, report) for report in others))
+    written = dict(zip(others, rows, strict=True))
+    if BOTS in due:
+        written[BOTS] = write(BOTS)
+    summaries = in_parallel(reports.spark, (partial(record, report) for report in due))
+    return reduce(DataFrame.union, summaries)
 
 
 def run_hourly(pages: DataFrame, reports: ReportStore, clock: datetime) -> DataFrame:
@@ -71,7 +83,8 @@ def run_unless_stored(
     pages: DataFrame, reports: ReportStore, starts: Collection[datetime]
 ) -> DataFrame:
     """The start-up job: all three reports for those windows that the bot report lacks."""
-    return run_reports(pages, reports, dict.fromkeys(REPORTS, missing_windows(reports, BOTS, starts)))
+    absent = missing_windows(reports, [BOTS], starts)[BOTS]
+    return run_reports(pages, reports, dict.fromkeys(REPORTS, absent))
 
 
 def catch_up(
@@ -81,63 +94,69 @@ def catch_up(
     names: Collection[str] = REPORTS,
 ) -> DataFrame:
     """After downtime: compute each of the named reports only for the windows that it lacks."""
-    return run_reports(
-        pages, reports, {report: missing_windows(reports, report, starts) for report in names}
-    )
+    return run_reports(pages, reports, missing_windows(reports, names, starts))
 
 
-def missing_windows(reports: ReportStore, report: str, starts: Collection[datetime]) -> set[datetime]:
-    """Those of ``starts`` for which a report has neither rows nor a recorded run.
+def missing_windows(
+    reports: ReportStore, names: Collection[str], starts: Collection[datetime]
+) -> dict[str, set[datetime]]:
+    """For each named report, those of ``starts`` for which it has neither rows nor a logged run.
 
-    Hourly rows belong to six windows each, so for that report only recorded runs count.
+    Hourly rows belong to six windows each, so for that report only logged runs count.
     """
-    done = reports.runs.read_times(starts).where(F.col("report") == report).select(*WINDOW_BOUNDS)
-    if report != HOURLY:
-        done = done.union(reports.table(report).read_times(starts).select(*WINDOW_BOUNDS))
-    bounds = done.distinct().collect()
-    return set(starts) - {start for start, end in bounds if end - start == WINDOW_HOURS * HOUR}
+    evidence = [reports.runs(starts).select("report", *WINDOW_BOUNDS)] + [
+        reports.table(report).read_times(starts).select(F.lit(report), *WINDOW_BOUNDS)
+        for report in names
+        if report != HOURLY
+    ]
+    done = set(map(tuple, reduce(DataFrame.union, evidence).distinct().collect()))
+    length = WINDOW_HOURS * HOUR
+    return {
+        report: {start for start in starts if (report, start, start + length) not in done}
+        for report in names
+    }
 
 
 def backfill(pages: DataFrame, reports: ReportStore, names: Collection[str] = REPORTS) -> None:
     """Rebuild the named reports for all time, in place of whatever their tables hold."""
     if len(names) > 1:
         pages = materialize(pages.select(*_REPORTED_COLUMNS))
-    for report in names:
+
+    def rebuild(report: str) -> None:
         reports.table(report).replace_all(compute_report(report, pages))
 
+    in_parallel(reports.spark, (partial(rebuild, report) for report in names))
+
 
 def window_digest(reports: ReportStore) -> DataFrame:
     """The stored reports of every window in one row: totals and the ids of the top users."""
-    per_site = _hourly_by_window(reports.hourly.read())
-    pages = per_site.groupBy("time_start").agg(
-        F.sum("page_count").alias("page_count"), F.count_distinct("domain").alias("domains")
-    )
-    bots = reports.bots.read().groupBy("time_start").agg(F.sum("created_by_bots").alias("created_by_bots"))
+
+    def per_window(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.groupBy(*WINDOW_BOUNDS).agg(*(v.alias(k) for k, v in figures.items()))
+
+    hourly = with_each_window(reports.hourly.read(), "hour_bucket")
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("page_count"), "user_id")))
-    leaders = reports.top_users.read().groupBy(*WINDOW_BOUNDS).agg(ranked["user_id"].alias("top_user_ids"))
-    totals = [F.zeroifnull(name).alias(name) for name in ("page_count", "domains", "created_by_bots")]
+    sites = per_window(hourly, page_count=F.sum("page_count"), domains=F.count_distinct("domain"))
+    bots = per_window(reports.bots.read(), created_by_bots=F.sum("created_by_bots"))
     return (
-        leaders.join(pages, "time_start", "left")
-        .join(bots, "time_start", "left")
-        .select(*WINDOW_BOUNDS, *totals, "top_user_ids")
+        per_window(reports.top_users.read(), top_user_ids=ranked["user_id"])
+        .join(sites, list(WINDOW_BOUNDS), "left")
+        .join(bots, list(WINDOW_BOUNDS), "left")
+        .select(*WINDOW_BOUNDS, "page_count", "domains", "created_by_bots", "top_user_ids")
+        .fillna(0)
     )
 
 
-def _hourly_by_window(hourly: DataFrame) -> DataFrame:
-    windowed = in_windows(hourly.withColumnRenamed("hour_bucket", "event_hour"))
-    return windowed.spread(windowed.rows)
-
-
 def _summary(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
     if report == HOURLY:
-        written = _hourly_by_window(written).where(among("time_start", starts))
+        written = with_each_window(written, "hour_bucket").where(among("time_start", starts))
     counted = written.select("time_start", "created_by_bots" if report == BOTS else "page_count")
-    every_window = literal_rows(
-        written.sparkSession, "time_start timestamp_ntz, pages bigint", [(s, None) for s in starts]
-    )
+    blanks = [(start, None) for start in starts]
     totals = (
-        every_window.union(counted)
+        literal_rows(written.sparkSession, "time_start timestamp_ntz, pages bigint", blanks)
+        .union(counted)
         .groupBy("time_start")
-        .agg(F.count("pages").alias("rows_written"), F.zeroifnull(F.sum("pages")).alias("page_count"))
+        .agg(F.count("pages").alias("rows_written"), F.sum("pages").alias("page_count"))
+        .fillna(0)
     )
     return with_bounds(totals, F.col("time_start")).withColumn("report", F.lit(report))

@@ -5,12 +5,15 @@ per hour and only those partial results are copied into the six windows that hol
 """
 
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import among, as_utc, hour_of, hours, moment
+from pagetide.plans.lineage import materialize
 
 WINDOW_HOURS = 6
 # A window is reported this long after its end, to give late pages time to arrive.
@@ -30,7 +33,11 @@ def window_due_at(clock: datetime) -> datetime:
 
 def windows_due_between(first_clock: datetime, last_clock: datetime) -> list[datetime]:
     """The starts of all windows that hourly runs over this stretch of time report."""
-    first, last = window_due_at(first_clock), window_due_at(last_clock)
+    return hour_range(window_due_at(first_clock), window_due_at(last_clock))
+
+
+def hour_range(first: datetime, last: datetime) -> list[datetime]:
+    """Every hour from ``first`` to ``last``, both included."""
     return [first + step * HOUR for step in range((last - first) // HOUR + 1)]
 
 
@@ -49,55 +56,60 @@ def with_due_window(rows: DataFrame, clock: str) -> DataFrame:
     return with_bounds(rows, hour_of(F.col(clock)) - hours(DUE_AFTER_HOURS))
 
 
-def with_each_hour(windows: DataFrame, name: str) -> DataFrame:
-    """Repeat each row for the six hours from its ``time_start`` on."""
-    steps = windows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(WINDOW_HOURS - 1))))
-    return steps.withColumn(name, F.col("time_start") + hours(F.col(name)))
+def with_each_hour(rows: DataFrame, name: str, first: str = "time_start") -> DataFrame:
+    """Repeat each row for the six hours from the one in the column ``first`` on."""
+    steps = rows.withColumn("_step", F.explode(F.lit(list(range(WINDOW_HOURS)))))
+    return steps.withColumn(name, F.col(first) + hours(F.col("_step"))).drop("_step")
+
 
+def with_each_window(rows: DataFrame, hour: str) -> DataFrame:
+    """Repeat each row for the six windows that hold the hour in the column ``hour``."""
+    first = rows.withColumn("time_start", F.col(hour) - hours(WINDOW_HOURS - 1))
+    return with_bounds(with_each_hour(first, "time_start"), F.col("time_start"))
 
+
+@dataclass(frozen=True)
 class WindowedPages:
     """Pages together with the windows in which they count.
 
-    Each row counts in the windows from its ``first_start`` to its ``last_start``, as far as
-    they are among ``starts``; no ``starts`` means all.
+    Each of the ``rows`` counts in the windows from its ``first_start`` to its ``last_start``,
+    as far as they are among ``starts``; no ``starts`` means all.
     """
 
-    def __init__(self, rows: DataFrame, starts: Starts = None):
-        if starts is not None:
-            rows = rows.where(among("event_hour", hours_of(starts)))
-        if starts:
-            first = F.greatest("first_start", moment(min(starts)))
-            last = F.least("last_start", moment(max(starts)))
-            rows = rows.withColumns({"first_start": first, "last_start": last})
-        self.rows = rows
-        self.starts = starts
+    rows: DataFrame
+    starts: Starts = None
+
+    def where(self, condition: Column) -> Self:
+        """Only the pages that meet ``condition``."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def materialized(self) -> Self:
+        """The same pages, computed now."""
+        return replace(self, rows=materialize(self.rows))
 
     def count(self, *by: str, **conditions: Column) -> DataFrame:
         """Per window and ``by``: ``page_count``, and the pages that meet each condition."""
         counts = {"page_count": F.count("*")} | {k: F.count_if(v) for k, v in conditions.items()}
-        partials = self.rows.groupBy(*SPAN, *by).agg(*(v.alias(k) for k, v in counts.items()))
+        first, last = map(F.col, SPAN)
+        if self.starts:
+            # Hours that count in the same wanted windows share one partial result.
+            first = F.greatest(first, moment(min(self.starts))).alias("first_start")
+            last = F.least(last, moment(max(self.starts))).alias("last_start")
+        partials = self.rows.groupBy(first, last, *by).agg(*(v.alias(k) for k, v in counts.items()))
         totals = (
-            self.spread(partials)
+            with_each_hour(partials, "time_start", "first_start")
+            .where("time_start <= last_start")
+            .where(F.lit(True) if self.starts is None else among("time_start", self.starts))
             .groupBy("time_start", *by)
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
         return with_bounds(totals, F.col("time_start"))
 
-    def spread(self, partials: DataFrame) -> DataFrame:
-        """Repeat rows that have a span of windows for each ``time_start`` in it."""
-        copies = with_each_hour(partials.withColumn("time_start", F.col("first_start")), "_start")
-        copies = copies.withColumn("time_start", F.col("_start")).where("time_start <= last_start")
-        if self.starts is not None:
-            copies = copies.where(among("time_start", self.starts))
-        return copies.drop("_start", *SPAN)
-
-    def where(self, condition: Column) -> "WindowedPages":
-        """Only the pages that meet ``condition``."""
-        return WindowedPages(self.rows.where(condition), self.starts)
-
 
 def in_windows(pages: DataFrame, starts: Starts = None) -> WindowedPages:
     """Let each page count in all the windows that hold its hour."""
+    if starts is not None:
+        pages = pages.where(among("event_hour", hours_of(starts)))
     hour = F.col("event_hour")
     span = {"first_start": hour - hours(WINDOW_HOURS - 1), "last_start": hour}
     return WindowedPages(pages.withColumns(span), starts)

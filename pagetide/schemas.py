@@ -29,6 +29,10 @@ BOT_STATS = f"{WINDOW}, domain string, created_by_bots bigint"
 TOP_USERS = (
     f"{WINDOW}, user_id bigint, user_name string, page_count bigint, page_titles array<string>"
 )
+RANKED_USERS = (
+    f"{WINDOW}, user_id bigint, user_rank bigint, user_name string, page_count bigint, "
+    "page_titles array<string>"
+)
 REPORT_TRIGGERS = "trigger_id bigint, fired_at timestamp_ntz, cause string"
 
 INPUT_TABLES = {

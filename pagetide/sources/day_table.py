@@ -26,6 +26,7 @@ from pagetide.sources.files import Folder
 from pagetide.sources.inputs import literal_rows
 
 Marks = Mapping[str, int | str | datetime | None]
+Change = Callable[[DataFrame], DataFrame]
 Revisions = dict[str, list[str]]
 
 # A local file system renames over an existing file, so threads must not commit at once.
@@ -91,6 +92,10 @@ class DayTable:
         """The days into which ``rows`` fall."""
         return [day for (day,) in rows.select(F.to_date(self.time)).distinct().collect()]
 
+    def padded(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with nulls in those columns of the table that they lack."""
+        return rows.unionByName(self.read([]), allowMissingColumns=True)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows whose keys, if any, are new; return those rows as stored."""
         added = self._write(rows, "append")
@@ -98,14 +103,13 @@ class DayTable:
         return self._read(added)
 
     def rewrite(
-        self,
-        days: Iterable[date] | None,
-        change: Callable[[DataFrame], DataFrame],
-        marks: Marks | None = None,
-    ) -> None:
-        """Replace the rows of ``days``, or all rows, by what ``change`` makes of them."""
+        self, days: Iterable[date] | None, change: Change, marks: Marks | None = None
+    ) -> DataFrame:
+        """Replace the rows of ``days``, or all, by what ``change`` makes of them; return that."""
         replaced = self.revisions(days)
-        self._commit(replaced, self._write(change(self._read(replaced)), "rewrite"), marks)
+        added = self._write(change(self._read(replaced)), "rewrite")
+        self._commit(replaced, added, marks)
+        return self._read(added)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -123,17 +127,17 @@ class DayTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store each row under its key, in place of any row with that key; return those rows."""
+        if not self.days():
+            return self.rewrite([], lambda _: rows)
         rows = materialize(rows.select(self.columns))
         self.rewrite(
-            self.days_of(rows) if self.days() else [],
+            self.days_of(rows),
             lambda stored: stored.join(rows, self.key, "left_anti").unionByName(rows),
         )
         return rows
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None
-    ) -> None:
-        """Put ``rows`` with the stored rows of their days, and keep what ``combine`` makes of both."""
+    def merge(self, rows: DataFrame, combine: Change, marks: Marks | None = None) -> None:
+        """Put ``rows`` with the stored rows of their days; keep what ``combine`` makes of both."""
         days = []
         if self.days():
             rows = materialize(rows)

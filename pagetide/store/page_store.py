@@ -1,15 +1,14 @@
 """The page store on disk."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import last_per_key
-from pagetide.schemas import LOG_ORDER, LOG_POSITION, PAGE, PAGE_KEY
-from pagetide.sources.day_table import DayTable, Marks
-from pagetide.sources.inputs import literal_rows
+from pagetide.schemas import LOG_ORDER, LOG_POSITION, PAGE, PAGE_KEY, PAGE_ORDER
+from pagetide.sources.day_table import DayTable
 
 WRITES = f"write_id bigint, written_at timestamp_ntz, {PAGE}, {LOG_POSITION}"
 QUARANTINE = f"{LOG_POSITION}, reason string, rejected boolean, event_id string, payload binary"
@@ -18,6 +17,9 @@ PROGRESS = (
     "quarantined bigint, last_offset bigint, last_logged_at timestamp_ntz"
 )
 
+# The order of a page's writes. Loaded rows have no log position, so logged events outrank them.
+WRITE_ORDER = (*LOG_ORDER, "write_id")
+
 
 class PageStore:
     """Pages under their key, with the ingest's quarantine and progress beside them.
@@ -25,33 +27,37 @@ class PageStore:
     An upsert only appends, so it costs as much as its batch, not as much as the store. Readers
     pick each key's last write, and :meth:`compact` drops the others. A write's rank comes from
     the write itself, never from when it was stored, so replays and batch cuts change nothing.
-    """
 
-    # Loaded rows have a write id and no log position, so every event from the log outranks them.
-    ORDER = (*LOG_ORDER, "write_id")
+    With ``"domain"`` added to the ``key``, sites no longer overwrite each other's pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = PAGE_KEY):
         self.spark = spark
+        self.key = key
         self.writes = DayTable(spark, f"{path}/pages", WRITES, "event_hour", day="event_date")
         self.quarantine = DayTable(spark, f"{path}/quarantine", QUARANTINE, "logged_at", LOG_ORDER)
         self.progress = DayTable(spark, f"{path}/progress", PROGRESS, "last_logged_at")
 
     def pages(self, hours: Collection[datetime] | None = None) -> DataFrame:
         """The current pages of the given event hours, or of all time."""
-        return latest_writes(self.writes.read() if hours is None else self.writes.read_times(hours))
+        return self.latest(self.writes.read() if hours is None else self.writes.read_times(hours))
+
+    def latest(self, writes: DataFrame) -> DataFrame:
+        """The last of these writes for each page."""
+        return last_per_key(writes, self.key, WRITE_ORDER)
+
+    def as_writes(self, events: DataFrame) -> DataFrame:
+        """Accepted events as writes. They date from their logging, which a replay does not move."""
+        no_id = F.lit(None).cast("bigint")
+        return events.withColumns({"write_id": no_id, "written_at": F.col("logged_at")})
 
     def load(self, page_rows: DataFrame) -> None:
         """Add the writes of an existing store, as they are."""
-        self.writes.append(self._as_writes(page_rows))
+        self.writes.append(self.writes.padded(page_rows))
 
-    def upsert(self, events: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Store accepted events, each in place of any earlier page with its key.
-
-        Returns the writes made. Their ``written_at`` is the time at which they were logged,
-        which stays the same when a batch is replayed.
-        """
-        writes = self._as_writes(events.withColumn("written_at", F.col("logged_at")))
-        return self.writes.append(writes, marks)
+    def upsert(self, events: DataFrame) -> DataFrame:
+        """Store accepted events, each in place of any earlier page with its key; return them."""
+        return self.writes.append(self.as_writes(events))
 
     def last_write(self) -> datetime | None:
         """The time of the latest write; the days before it are closed. None for an empty store."""
@@ -65,15 +71,5 @@ class PageStore:
         """
         days = [day for day in self.writes.appended_days() if day < before]
         if days:
-            self.writes.rewrite(
-                days, lambda writes: latest_writes(writes).repartitionByRange("created_at", "page_id")
-            )
+            self.writes.rewrite(days, lambda rows: self.latest(rows).repartitionByRange(*PAGE_ORDER))
         return days
-
-    def _as_writes(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(literal_rows(self.spark, WRITES), allowMissingColumns=True)
-
-
-def latest_writes(writes: DataFrame) -> DataFrame:
-    """The last of the store's writes for each page."""
-    return last_per_key(writes, PAGE_KEY, PageStore.ORDER)

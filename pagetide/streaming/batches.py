@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.session import with_settings
+from pagetide.session import is_single_machine, with_settings
 from pagetide.sources.day_table import DayTable, Marks
 from pagetide.sources.files import Folder
 
@@ -25,7 +25,16 @@ Trigger = str | None
 LIVE: Trigger = "10 seconds"
 DRAIN: Trigger = None
 
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    # State lies on disk, not on the heap, and only its changes are copied to the checkpoint.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch without input would only expire state, which the next real batch does as well.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 _IDENTITY_FILE = "writer.json"
 
 
@@ -46,27 +55,16 @@ class Batch:
         """Whether an earlier attempt at this batch has written the table already."""
         return table.marks().get(self.writer, -1) >= self.number
 
-    def discard(self) -> None:
-        """Compute the rows without writing them, which a stream with state needs to save it."""
-        self.rows.write.format("noop").mode("append").save()
-
+    def append_to(self, table: DayTable, rows: DataFrame) -> None:
+        """Add ``rows`` to a table, unless an earlier attempt at this batch has done so."""
+        if not self.is_in(table):
+            table.append(rows, self.mark)
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start a stream, or restart it from the progress saved in ``checkpoint``.
 
-    Unless the session says otherwise, state is kept on disk, in one store per core.
-    """
+def start_stream(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Start a stream, or restart it from the progress saved in ``checkpoint``."""
     timing = {"availableNow": True} if trigger is DRAIN else {"processingTime": trigger}
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    with with_settings(spark, unset):
-        return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
 def start_batches(
@@ -77,16 +75,38 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that passes each of its batches to ``handle``."""
-    spark = stream.sparkSession
     # Batch numbers begin again with a new checkpoint, so the marks' name must be new as well.
-    folder = Folder(spark, checkpoint)
+    folder = Folder(stream.sparkSession, checkpoint)
     if not folder.has(_IDENTITY_FILE):
         folder.create_json(_IDENTITY_FILE, f"stream-{uuid.uuid4().hex}")
     name = folder.read_json(_IDENTITY_FILE)
     writer = stream.writeStream.outputMode(mode).foreachBatch(
         lambda rows, number: handle(Batch(rows, number, name))
     )
-    return start(spark, writer, checkpoint, trigger)
+    return start_stream(writer, checkpoint, trigger)
+
+
+def start_stateful(
+    stream: DataFrame, table: DayTable, checkpoint: str, trigger: Trigger, mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream that keeps state in Spark's stores and appends its output to ``table``.
+
+    ``STATE_SETTINGS`` apply where the session has no setting of its own.
+    """
+
+    def write(batch: Batch) -> None:
+        if batch.is_in(table):
+            # State is saved only when the rows are computed, needed or not.
+            batch.rows.write.format("noop").mode("append").save()
+        batch.append_to(table, batch.rows)
+
+    spark = stream.sparkSession
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    with with_settings(spark, unset):
+        return start_batches(stream, write, checkpoint, trigger, mode)
 
 
 def run_with_restarts(

@@ -12,7 +12,7 @@ from pagetide.plans.lineage import materialize
 from pagetide.schemas import HOURLY_STATS
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
+from pagetide.streaming.batches import LIVE, Trigger, start_stateful
 
 logger = logging.getLogger(__name__)
 
@@ -46,14 +46,7 @@ def start_hour_counts(
         .groupBy(F.window("instant", "1 hour"), "domain")
         .count()
     )
-
-    def write(batch: Batch) -> None:
-        if batch.is_in(table):
-            batch.discard()
-        else:
-            table.append(_not_yet_written(batch.rows, table), batch.mark)
-
-    return start_batches(counts, write, checkpoint, trigger)
+    return start_stateful(_not_yet_written(counts, table), table, checkpoint, trigger)
 
 
 def close_open_hours(table: DayTable, checkpoint: str) -> None:

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.events import accepted_events, field
 from pagetide.schemas import LOG_ORDER, LOG_POSITION
-from pagetide.session import with_settings
 from pagetide.sources.day_table import DayTable
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
+from pagetide.streaming.batches import LIVE, Trigger, start_stateful
 
 PASSED = f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
 
@@ -54,13 +53,4 @@ def start_dedup(
     records: DataFrame, passed: DayTable, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Write the first deliveries of a stream of log records, payload included, to ``passed``."""
-
-    def write(batch: Batch) -> None:
-        if batch.is_in(passed):
-            batch.discard()
-        else:
-            passed.append(batch.rows, batch.mark)
-
-    # A batch without records would only expire state, which the next real batch does too.
-    with with_settings(records.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return start_batches(first_deliveries(records), write, checkpoint, trigger, "update")
+    return start_stateful(first_deliveries(records), passed, checkpoint, trigger, "update")

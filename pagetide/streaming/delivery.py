@@ -13,10 +13,9 @@ from pagetide.functions.clock import hour_of, micros_between, minutes, moment
 from pagetide.ingest.events import field, with_event
 from pagetide.ingest.feed import payload_lines
 from pagetide.operators.ordered import least_after, scan_groups
-from pagetide.plans.lineage import materialize
 from pagetide.sources.day_table import DayTable
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import earlier_rows, open_history
+from pagetide.streaming.history import History
 
 PATIENCE_MINUTES = 10
 
@@ -62,19 +61,18 @@ def start_delivery_watch(
     sightings = on_feed.unionByName(in_log, allowMissingColumns=True).withColumn(
         "event_hour", hour_of(F.col("seen_at"))
     )
-    history = open_history(sightings, checkpoint)
+    history = History(sightings, checkpoint)
 
     def update(batch: Batch) -> None:
-        if batch.is_in(history):
+        if batch.is_in(table.findings):
             return
-        everything = materialize(batch.rows)
+        everything = history.record(batch, batch.rows)
+        # Even a record without an id shows how far the log has come.
+        newest = everything.where("in_log").agg(F.max("seen_at")).first()[0]
+        front = max(filter(None, [newest, table.findings.time_mark(_LOG_FRONT)]), default=None)
         fresh = everything.dropna(subset="event_id")
-        if not batch.is_in(table.findings):
-            newest = everything.where("in_log").agg(F.max("seen_at")).first()[0]
-            front = max(filter(None, [newest, table.findings.time_mark(_LOG_FRONT)]), default=None)
-            earlier = earlier_rows(history, fresh, ["event_id"], margin_hours=1)
-            table.findings.append(_findings(fresh, earlier), {**batch.mark, _LOG_FRONT: front})
-        history.append(fresh, batch.mark)
+        earlier = history.earlier(batch, fresh, ["event_id"], margin_hours=1)
+        table.findings.append(_findings(fresh, earlier), {**batch.mark, _LOG_FRONT: front})
 
     return start_batches(sightings, update, checkpoint, trigger)
 

@@ -4,37 +4,52 @@ A page's hour is part of its key, so a batch needs only the history of its own f
 hours cost nothing but their storage, and nothing has to be forgotten for the sake of memory.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetide.operators.joins import lookup_join
 from pagetide.plans.lineage import materialize
 from pagetide.sources.day_table import DayTable
-
-
-def open_history(stream: DataFrame, checkpoint: str) -> DayTable:
-    """The history of a stream, which has that stream's columns."""
-    path = f"{checkpoint}/history"
-    return DayTable(stream.sparkSession, path, stream.schema.toNullable().toDDL(), "event_hour")
-
-
-def earlier_rows(
-    history: DayTable, fresh: DataFrame, key: Sequence[str], margin_hours: int = 0
-) -> DataFrame:
-    """The history's rows with a ``key`` of ``fresh``, in its hours or within a margin of them."""
-    if not history.days():
-        return history.read()
-    hours = {
-        hour + timedelta(hours=shift)
-        for (hour,) in fresh.select("event_hour").distinct().collect()
-        for shift in range(-margin_hours, margin_hours + 1)
-    }
-    keys = fresh.select(*key).distinct()
-    return materialize(lookup_join(history.read_times(hours), keys, key, "left_semi"))
-
-
-def unseen_rows(history: DayTable, fresh: DataFrame) -> DataFrame:
-    """Those of the distinct rows ``fresh`` that the history does not hold."""
-    return fresh.join(earlier_rows(history, fresh, history.columns), history.columns, "left_anti")
+from pagetide.streaming.batches import Batch
+
+_BATCH = "taken_in_batch"
+
+
+class History:
+    """The history of a stream. It has the columns of ``shape``, among them ``event_hour``."""
+
+    def __init__(self, shape: DataFrame, checkpoint: str):
+        schema = f"{shape.schema.toNullable().toDDL()}, {_BATCH} bigint"
+        self._table = DayTable(shape.sparkSession, f"{checkpoint}/history", schema, "event_hour")
+
+    def record(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Add a batch's rows once, and return them in a form that is cheap to read again."""
+        if batch.is_in(self._table):
+            return materialize(rows)
+        numbered = rows.withColumn(_BATCH, F.lit(batch.number).cast("bigint"))
+        return self._table.append(numbered, batch.mark).drop(_BATCH)
+
+    def read(self, hours: Collection[datetime]) -> DataFrame:
+        """All that was recorded for these hours."""
+        return self._table.read_times(hours).drop(_BATCH)
+
+    def earlier(
+        self, batch: Batch, fresh: DataFrame, key: Sequence[str], margin_hours: int = 0
+    ) -> DataFrame:
+        """Earlier batches' rows with a ``key`` of ``fresh``, in or within a margin of its hours."""
+        if batch.number == 0:
+            return fresh.limit(0)
+        hours = {
+            hour + timedelta(hours=shift)
+            for (hour,) in fresh.select("event_hour").distinct().collect()
+            for shift in range(-margin_hours, margin_hours + 1)
+        }
+        before = self._table.read_times(hours).where(F.col(_BATCH) < batch.number).drop(_BATCH)
+        return materialize(lookup_join(before, fresh.select(*key).distinct(), key, "left_semi"))
+
+    def unseen(self, batch: Batch, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those rows of ``fresh`` whose ``key`` no earlier batch had."""
+        return fresh.join(self.earlier(batch, fresh, key), list(key), "left_anti")

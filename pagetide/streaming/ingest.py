@@ -1,6 +1,7 @@
 """The two streams that carry events from the feed, through the log, into the page store."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.feed import feed_messages
 from pagetide.ingest.intake import take_in
+from pagetide.plans.parallel import in_parallel
 from pagetide.sources.event_log import LIVE_BATCH_RECORDS, EventLog, Start, start_positions
 from pagetide.sources.inputs import literal_rows
 from pagetide.store.page_store import PROGRESS, PageStore
-from pagetide.streaming import batches
-from pagetide.streaming.batches import LIVE, Batch, Trigger
+from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches, start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -21,8 +22,7 @@ def start_relay(
     lines: DataFrame, log: EventLog, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Publish the well-formed payloads of a stream of feed lines, and record the broken ones."""
-    publisher = log.publisher(feed_messages(lines))
-    return batches.start(lines.sparkSession, publisher, checkpoint, trigger)
+    return start_stream(log.publisher(feed_messages(lines)), checkpoint, trigger)
 
 
 def start_ingest(
@@ -39,24 +39,22 @@ def start_ingest(
     stream before the batch is committed, so a restart tries the same batch again.
     """
     records = log.stream(store.spark, checkpoint, start, batch_records)
-    return batches.start_batches(records, lambda batch: ingest_batch(batch, store), checkpoint, trigger)
+    return start_batches(records, lambda batch: ingest_batch(batch, store), checkpoint, trigger)
 
 
 def ingest_batch(batch: Batch, store: PageStore) -> None:
     """Store a batch's pages, its faulty records and its figures; write nothing that is empty."""
     with take_in(batch.rows) as intake:
-        if intake.total("accepted") and not batch.is_in(store.writes):
-            store.upsert(intake.accepted(), batch.mark)
-        if intake.total("quarantined") and not batch.is_in(store.quarantine):
-            store.quarantine.append(intake.quarantined(), batch.mark)
-        if intake.total("records") and not batch.is_in(store.progress):
-            figures = [(batch.number, *tally) for tally in intake.tallies]
-            store.progress.append(literal_rows(store.spark, PROGRESS, figures), batch.mark)
-        logger.info(
-            "batch %d: %d records, %d stored, %d rejected",
-            batch.number,
-            *map(intake.total, ("records", "accepted", "rejected")),
-        )
+        figures = [(batch.number, *tally) for tally in intake.tallies]
+        outputs = [
+            (store.writes, store.as_writes(intake.accepted()), "accepted"),
+            (store.quarantine, intake.quarantined(), "quarantined"),
+            (store.progress, literal_rows(store.spark, PROGRESS, figures).coalesce(1), "records"),
+        ]
+        due = [(table, rows) for table, rows, count in outputs if intake.total(count)]
+        in_parallel(store.spark, (partial(batch.append_to, *output) for output in due))
+    totals = map(intake.total, ("records", "accepted", "rejected"))
+    logger.info("batch %d: %d records, %d stored, %d rejected", batch.number, *totals)
 
 
 def partition_progress(store: PageStore, checkpoint: str) -> DataFrame:

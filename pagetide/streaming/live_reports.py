@@ -13,15 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.clock import ceil_to_hour, hours
-from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
-from pagetide.reports.windows import DUE_AFTER_HOURS, HOUR, WINDOW_HOURS, Starts, WindowedPages, hours_of
+from pagetide.reports.windows import (
+    DUE_AFTER_HOURS,
+    WINDOW_HOURS,
+    Starts,
+    WindowedPages,
+    hour_range,
+    hours_of,
+)
 from pagetide.schemas import PAGE_KEY
 from pagetide.sources.day_table import DayTable
 from pagetide.store.history import visible_to_readers
 from pagetide.store.pages import current_pages
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import earlier_rows, open_history
+from pagetide.streaming.history import History
 
 
 def start_hourly_stats(
@@ -55,26 +61,28 @@ def start_top_users(
 ) -> StreamingQuery:
     """Keep each window's top users. The windows that a batch reaches are ranked anew."""
     writes = _in_time(writes, "user_id", "user_name", "title")
-    history = open_history(writes, checkpoint)
+    history = History(writes, checkpoint)
 
     def update(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        fresh = batch.rows if batch.is_in(history) else history.append(batch.rows, batch.mark)
+        fresh = history.record(batch, batch.rows)
         reach = fresh.groupBy("event_hour").agg(F.min(_first_window())).collect()
-        starts = {first + n * HOUR for last, first in reach for n in range((last - first) // HOUR + 1)}
-        if starts:
-            pages = as_windows_saw_them(history.read_times(hours_of(starts)), starts)
-            table.replace_times(starts, top_users(pages), batch.mark)
+        if starts := {start for hour, first in reach for start in hour_range(first, hour)}:
+            pages = as_windows_saw_them(history.read(hours_of(starts)), starts)
+            table.replace_times(starts, top_users(pages.materialized()), batch.mark)
 
     return start_batches(writes, update, checkpoint, trigger)
 
 
 def as_windows_saw_them(writes: DataFrame, starts: Starts = None) -> WindowedPages:
-    """Let each write count in the windows for which it was its page's latest when they fell due."""
-    spans = visible_to_readers(writes, _first_window())
-    last = F.coalesce(F.col("hidden_at") - hours(1), "event_hour")
-    return WindowedPages(spans.withColumns({"first_start": F.col("visible_at"), "last_start": last}), starts)
+    """Let a write count in each window that fell due while it was its page's latest."""
+    span = {
+        "first_start": F.col("visible_at"),
+        "last_start": F.coalesce(F.col("hidden_at") - hours(1), "event_hour"),
+    }
+    spans = visible_to_readers(writes, _first_window()).withColumns(span)
+    return WindowedPages(spans.drop("write_id", "written_at", "visible_at", "hidden_at"), starts)
 
 
 def _first_window() -> Column:
@@ -97,24 +105,18 @@ def _start_counts(
     trigger: Trigger,
 ) -> StreamingQuery:
     """Add what a batch's pages count for now, less what the same pages counted for before."""
-    history = open_history(writes, checkpoint)
+    history = History(writes, checkpoint)
     (figure,) = set(table.columns) - set(table.key)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(table.key).agg(F.sum(figure).alias(figure)).where(F.col(figure) > 0)
+
     def update(batch: Batch) -> None:
-        if batch.is_in(history):
+        if batch.is_in(table):
             return
-        fresh = materialize(batch.rows)
-        if not batch.is_in(table):
-            earlier = earlier_rows(history, fresh, PAGE_KEY)
-            taken_back = count(earlier).withColumn(figure, -F.col(figure))
-            changes = count(earlier.unionByName(fresh)).unionByName(taken_back)
-            table.merge(
-                changes,
-                lambda rows: rows.groupBy(*table.key)
-                .agg(F.sum(figure).alias(figure))
-                .where(F.col(figure) > 0),
-                batch.mark,
-            )
-        history.append(fresh, batch.mark)
+        fresh = history.record(batch, batch.rows)
+        earlier = history.earlier(batch, fresh, PAGE_KEY)
+        taken_back = count(earlier).withColumn(figure, -F.col(figure))
+        table.merge(count(fresh.unionByName(earlier)).union(taken_back), add_up, batch.mark)
 
     return start_batches(writes, update, checkpoint, trigger)

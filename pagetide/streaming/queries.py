@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.ingest.events import field, with_event
-from pagetide.reports.queries import RANKED_USER_COLUMNS
 from pagetide.reports.report_store import ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
@@ -130,7 +129,7 @@ def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ReportStore(spark, target).top_users
     writes = stream_table(spark, data_dir, "page_rows")
     live_reports.start_top_users(writes, table, checkpoint, DRAIN).awaitTermination()
-    return table.read().select(*RANKED_USER_COLUMNS)
+    return table.read()
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:

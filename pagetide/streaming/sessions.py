@@ -18,7 +18,7 @@ from pagetide.schemas import PAGE_KEY
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_author
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import open_history, unseen_rows
+from pagetide.streaming.history import History
 
 GAP_MINUTES = 30
 LATENESS_HOURS = 6
@@ -31,7 +31,7 @@ _ENTRIES = (
 
 
 class SessionTable:
-    """Sessions as a ledger: one that grows is cancelled and entered again, so nothing is rewritten."""
+    """Sessions as a ledger that is only added to: one that grows is cancelled and entered anew."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.entries = DayTable(spark, path, _ENTRIES, "session_end")
@@ -40,14 +40,17 @@ class SessionTable:
         """All sessions as they stand, open ones included."""
         return _balance(self.entries.read()).drop("sign")
 
-    def within_reach(self, spans: DataFrame) -> DataFrame:
-        """The sessions of the spans' authors that end late enough to be extended by one."""
-        if not self.entries.days() or not (first := spans.agg(F.min("session_start")).first()[0]):
+    def within_reach(self, creations: DataFrame) -> DataFrame:
+        """The sessions of these creations' authors that end late enough to be extended."""
+        days = self.entries.days()
+        first = creations.agg(F.min("created_at")).first()[0] if days else None
+        if first is None:
             return self.entries.read([]).drop("sign")
         since = first - timedelta(minutes=GAP_MINUTES)
-        recent = self.entries.read(day for day in self.entries.days() if day >= since.date())
+        recent = self.entries.read(day for day in days if day >= since.date())
         recent = recent.where(F.col("session_end") >= moment(since))
-        theirs = lookup_join(recent, spans.select("user_id").distinct(), ["user_id"], "left_semi")
+        authors = creations.select("user_id").distinct()
+        theirs = lookup_join(recent, authors, ["user_id"], "left_semi")
         return materialize(_balance(theirs).drop("sign"))
 
 
@@ -57,19 +60,17 @@ def start_sessions(
     """Keep ``sessions`` from a stream of store writes. A pause of over half an hour ends one."""
     in_time = F.col("written_at") <= F.col("created_at") + hours(LATENESS_HOURS)
     creations = writes.where(has_author() & in_time).select(*PAGE_KEY, "user_id")
-    counted = open_history(creations, checkpoint)
+    history = History(creations, checkpoint)
 
     def update(batch: Batch) -> None:
-        if batch.is_in(counted):
+        if batch.is_in(sessions.entries):
             return
-        new = unseen_rows(counted, materialize(batch.rows.distinct()))
-        if not batch.is_in(sessions.entries):
-            spans = _spans(new)
-            known = sessions.within_reach(spans)
-            entered = join_spans(spans.unionByName(known)).withColumn("sign", F.lit(1))
-            cancelled = known.withColumn("sign", F.lit(-1))
-            sessions.entries.append(_balance(entered.unionByName(cancelled)), batch.mark)
-        counted.append(new, batch.mark)
+        fresh = history.record(batch, batch.rows.distinct())
+        spans = _spans(history.unseen(batch, fresh, creations.columns))
+        known = sessions.within_reach(fresh)
+        entered = join_spans(spans.unionByName(known)).withColumn("sign", F.lit(1))
+        cancelled = known.withColumn("sign", F.lit(-1))
+        sessions.entries.append(_balance(entered.unionByName(cancelled)), batch.mark)
 
     return start_batches(creations, update, checkpoint, trigger)
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.events import accepted_events
-from pagetide.plans.lineage import materialize
 from pagetide.schemas import PAGE_KEY
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import open_history, unseen_rows
+from pagetide.streaming.history import History
 
 TOTALS = (
     "domain string, page_count bigint, deliveries bigint, "
@@ -33,28 +32,27 @@ def start_site_totals(
     kept in a table by event hour rather than in streaming state, where they would pile up.
     """
     events = accepted_events(records).where(has_site()).select(*_SITE_PAGE, "logged_at")
-    counted = open_history(events.select(_SITE_PAGE), checkpoint)
+    history = History(_per_page(events), checkpoint)
 
     def update(batch: Batch) -> None:
-        if batch.is_in(counted):
+        if batch.is_in(totals):
             return
-        pages = materialize(
-            batch.rows.groupBy(_SITE_PAGE).agg(
-                F.count("*").alias("deliveries"), F.min("logged_at").alias("first_logged_at")
-            )
-        )
-        new_pages = unseen_rows(counted, pages.select(_SITE_PAGE))
-        if not batch.is_in(totals):
-            additions = pages.withColumnRenamed("created_at", "last_created_at").unionByName(
-                new_pages.select("domain", F.lit(1).alias("page_count")), allowMissingColumns=True
-            )
-            additions = additions.select(totals.columns)
-            totals.rewrite(None, lambda stored: _sum_up(additions.union(stored)), batch.mark)
-        counted.append(new_pages, batch.mark)
+        pages = history.record(batch, _per_page(batch.rows))
+        new = history.unseen(batch, pages, _SITE_PAGE).select("domain", F.lit(1).alias("page_count"))
+        additions = pages.unionByName(new, allowMissingColumns=True).select(totals.columns)
+        totals.rewrite(None, lambda stored: _sum_up(additions.union(stored)), batch.mark)
 
     return start_batches(events, update, checkpoint, trigger)
 
 
+def _per_page(events: DataFrame) -> DataFrame:
+    return events.groupBy(_SITE_PAGE).agg(
+        F.count("*").alias("deliveries"),
+        F.min("logged_at").alias("first_logged_at"),
+        F.col("created_at").alias("last_created_at"),
+    )
+
+
 def _sum_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("domain").agg(
         F.sum("page_count").alias("page_count"),
