@@ -102,7 +102,7 @@ def live_ingest_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         loop,
         f"{checkpoint}/reports",
     )
-    return reports.runs.read()
+    return reports.runs()
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
