@@ -60,10 +60,8 @@ def author_overview(pages: DataFrame) -> DataFrame:
 
 def _rank_of_each_count(authors: DataFrame) -> DataFrame:
     """A rank depends on the page count alone, so the counts are ranked instead of the authors."""
-    tally = authors.groupBy("page_count").count()
-    sums = scan_groups(
-        tally, [], ["page_count"], up_to=running_sum(F.col("count")), total=group_sum(F.col("count"))
-    )
+    tally, count = authors.groupBy("page_count").count(), F.col("count")
+    sums = scan_groups(tally, [], ["page_count"], up_to=running_sum(count), total=group_sum(count))
     return sums.select("page_count", (F.col("total") - F.col("up_to") + 1).alias("overall_rank"))
 
 
@@ -137,12 +135,12 @@ def fast_unflagged(pages: DataFrame, seconds: int = 60, min_pages: int = 5) -> D
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .withColumn("slot", micros - F.col("offset") - F.when(F.col("is_own"), 0).otherwise(width))
     )
-    slot = Window.partitionBy("user_id", "slot").orderBy("offset")
+    slot = Window.partitionBy("user_id", "slot")
     own = F.when(F.col("is_own"), F.col("count"))
     entered_minus_left = F.sum(F.coalesce(-own, "count")).over(
-        slot.rangeBetween(Window.unboundedPreceding, -1)
+        slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     )
-    whole_slot = F.sum(own).over(slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_slot = F.sum(own).over(slot)
     return (
         in_both_slots.withColumn("in_span", whole_slot + F.coalesce(entered_minus_left, F.lit(0)))
         .where("is_own")
@@ -158,7 +156,8 @@ def fast_unflagged(pages: DataFrame, seconds: int = 60, min_pages: int = 5) -> D
 
 def retention(pages: DataFrame) -> DataFrame:
     """Of the authors first seen on each day, how many are active so many days later."""
-    per_day = pages.where(has_author()).groupBy("user_id", F.to_date("created_at").alias("day")).count()
+    day = F.to_date("created_at").alias("day")
+    per_day = pages.where(has_author()).groupBy("user_id", day).count()
     cohorts = (
         per_day.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
         .groupBy("cohort_date", F.datediff("day", "cohort_date").cast("bigint").alias("days_later"))

@@ -63,9 +63,9 @@ def pattern_members(pages: DataFrame, min_pages: int) -> DataFrame:
     with the first or the last word kept. A page goes with the more common of the two, so
     families are found by grouping, and no two titles are ever compared.
     """
-    bare = evaluate_once(pages.where(has_title()), bare=titles.bare_title(F.col("title")))
-    parts = evaluate_once(bare, shape=titles.shape(F.col("bare")), words=titles.words(F.col("bare")))
-    shape, words = F.col("shape"), F.col("words")
+    bare, shape, words = map(F.col, ("bare", "shape", "words"))
+    parts = evaluate_once(pages.where(has_title()), bare=titles.bare_title(F.col("title")))
+    parts = evaluate_once(parts, shape=titles.shape(bare), words=titles.words(bare))
     has_blank = (F.size(words) > 1) | shape.contains(titles.ANY_NUMBER)
     candidates = materialize(
         parts.where(has_blank).select(

@@ -35,7 +35,7 @@ def namespaces(records: DataFrame) -> DataFrame:
         F.count_if("is_redirect").alias("redirects"),
         F.count_if("is_bot").alias("bots"),
     )
-    sized = F.col("sized")
+    size, sized = F.col("size"), F.col("sized")
     return (
         scan_groups(histogram, group, ["size"], up_to=running_sum(sized), total=group_sum(sized))
         .groupBy(*group)
@@ -43,8 +43,8 @@ def namespaces(records: DataFrame) -> DataFrame:
             F.sum("pages").alias("page_count"),
             F.sum("redirects").alias("redirects"),
             F.sum("bots").alias("created_by_bots"),
-            F.sum(F.col("size").cast("decimal(20,0)") * sized).try_cast("bigint").alias("total_bytes"),
-            F.min(F.when(2 * F.col("up_to") >= F.col("total"), F.col("size"))).alias("median_bytes"),
+            F.sum(size.cast("decimal(20,0)") * sized).try_cast("bigint").alias("total_bytes"),
+            F.min(F.when(2 * F.col("up_to") >= F.col("total"), size)).alias("median_bytes"),
         )
     )
 

@@ -79,7 +79,7 @@ def redirect_chains(records: DataFrame) -> DataFrame:
         last_per_key(events, _TITLE, ["created_at", *LOG_ORDER]).select(*_TITLE, "target")
     )
     redirects = titles.dropna(subset="target").withColumnRenamed("title", "node")
-    seen = Lookup(titles.select("domain", F.col("title").alias("end"), F.lit(True).alias("is_seen")))
+    seen = Lookup(titles.select(*_TITLE, F.lit(True)).toDF("domain", "end", "is_seen"))
     status = F.when(F.isnull("end"), "loop").when(F.col("is_seen"), "resolved").otherwise("unseen")
     return seen.join_to(follow_links(redirects, ["domain"]), ["domain", "end"], "left").select(
         "domain",
@@ -100,9 +100,7 @@ def site_flow_rank(pages: DataFrame, steps: int = 20, damping: float = 0.85) ->
         previous=greatest_before(F.struct(*PAGE_ORDER, "domain")),
     )
     arrivals = materialize(
-        visits.groupBy(F.col("previous.domain").alias("source"), F.col("domain").alias("target")).agg(
-            F.count("*").alias("weight")
-        )
+        visits.groupBy("previous.domain", "domain").count().toDF("source", "target", "weight")
     )
     moves = arrivals.where("source != target")
     sites = arrivals.select(F.col("target").alias("node")).distinct()

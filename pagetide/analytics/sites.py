@@ -73,7 +73,8 @@ def window_trends(pages: DataFrame) -> DataFrame:
 
 def daily_totals(pages: DataFrame) -> DataFrame:
     """Pages, bot pages and distinct authors per day and site, per day, per site and overall."""
-    per_author = pages.groupBy(F.to_date("created_at").alias("event_date"), "domain", "user_id").agg(
+    event_date = F.to_date("created_at").alias("event_date")
+    per_author = pages.groupBy(event_date, "domain", "user_id").agg(
         F.count("*").alias("pages"), F.count_if("is_bot").alias("bots")
     )
     grains = F.lit(["day_domain", "day", "domain", "all"])

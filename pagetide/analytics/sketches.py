@@ -10,7 +10,9 @@ from pagetide.schemas import WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_author, has_site
 
-SUMMARIES = "event_hour timestamp_ntz, scope string, domain string, page_count bigint, sketch binary"
+SUMMARIES = (
+    "event_hour timestamp_ntz, scope string, domain string, page_count bigint, sketch binary"
+)
 
 # 2**14 registers: at most 16 KB per summary, and a standard error of 0.8 %.
 SKETCH_LOG_REGISTERS = 14

@@ -1,0 +1,352 @@
+"""The command line: one command per job, each taking its locations as options.
+
+Rows are printed as lines of JSON, or written as Parquet with ``--output``. Times are ISO-8601;
+without a zone they mean UTC.
+"""
+
+import argparse
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pagetide.catalog import QUERIES
+from pagetide.functions.clock import as_utc, utc_now
+from pagetide.ingest.archive import archive_events, open_archive
+from pagetide.ingest.merge import merge_backlog
+from pagetide.ingest.republish import republish
+from pagetide.reports import runs
+from pagetide.reports.report_store import ReportStore
+from pagetide.reports.windows import hours_of, window_due_at, windows_due_between
+from pagetide.schemas import FEED_LINES, PAGE_KEY, PAGE_ROWS, SITE_PAGE_KEY
+from pagetide.serving import lookups
+from pagetide.serving.responses import response_at
+from pagetide.session import build_session
+from pagetide.sources.event_log import (
+    LIVE_BATCH_RECORDS,
+    TOPIC,
+    EventLog,
+    FolderLog,
+    KafkaLog,
+    Start,
+)
+from pagetide.sources.feed_files import stream_feed_files
+from pagetide.sources.inputs import stream_files
+from pagetide.store.page_store import PageStore
+from pagetide.streaming import closed_hours, dedup, live_reports, sessions, site_totals
+from pagetide.streaming.batches import DRAIN, LIVE, Trigger, run_with_restarts
+from pagetide.streaming.chain import run_chain
+from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
+from pagetide.streaming.ingest import start_ingest, start_relay
+from pagetide.streaming.report_loop import ReportLoop, run_side_by_side
+
+Job = Callable[[SparkSession, Namespace], DataFrame | None]
+Options = Callable[[ArgumentParser], object]
+
+# The streams that keep a table from the log: how each opens that table, and how it starts.
+LOG_STREAMS = {
+    "closed-hours": (closed_hours.open_closed_hours, closed_hours.start_hour_counts),
+    "first-deliveries": (dedup.open_passed_events, dedup.start_dedup),
+    "site-totals": (site_totals.open_site_totals, site_totals.start_site_totals),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that ``arguments`` name, by default those of this process."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pagetide").setLevel(logging.INFO)
+    rows = options.job(SparkSession.getActiveSession() or build_session(), options)
+    if rows is not None and options.output:
+        rows.write.parquet(options.output)
+    elif rows is not None:
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        for (line,) in rows.select(as_json).toLocalIterator():
+            print(line)
+    return 0
+
+
+def relay(spark: SparkSession, options: Namespace) -> None:
+    """Publish the feed's well-formed payloads to the event log."""
+    lines, log = _feed(spark, options), _log(options)
+    run_with_restarts(lambda: start_relay(lines, log, options.checkpoint, _trigger(options)))
+
+
+def ingest(spark: SparkSession, options: Namespace) -> None:
+    """Stream the event log into the page store."""
+    run_with_restarts(lambda: _start_ingest(spark, options, options.checkpoint))
+
+
+def live(spark: SparkSession, options: Namespace) -> None:
+    """Run the ingest and the hourly reports side by side on the wall clock."""
+    run_side_by_side(
+        lambda: _start_ingest(spark, options, f"{options.checkpoint}/ingest"),
+        ReportLoop(_store(spark, options), ReportStore(spark, options.reports)),
+        f"{options.checkpoint}/reports",
+    )
+
+
+def chain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry what is new on the feed through log and store to all reports, below one folder."""
+    return runs.window_digest(run_chain(_feed(spark, options), options.root))
+
+
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Add the writes of an existing page table to the store."""
+    _store(spark, options).load(spark.read.schema(PAGE_ROWS).parquet(options.writes))
+
+
+def merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Upsert a folder log into the store in one batch, and count what that did."""
+    merged = merge_backlog(FolderLog(options.log).read(spark), _store(spark, options))
+    return merged.groupBy("action").count()
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the store's closed days to one row per page."""
+    _store(spark, options).compact(options.before)
+
+
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Add a folder log's events, with all their fields, to an archive."""
+    archive_events(FolderLog(options.log).read(spark), open_archive(spark, options.target))
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write the stored pages as JSON events to a new folder, and verify them."""
+    republish(_store(spark, options).pages(), options.target)
+
+
+def report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compute and store the three reports for the window that is due."""
+    starts = [window_due_at(options.clock)]
+    pages = _store(spark, options).pages(hours_of(starts))
+    reports = ReportStore(spark, options.reports)
+    if options.unless_stored:
+        return runs.run_unless_stored(pages, reports, starts)
+    return runs.run_hourly(pages, reports, options.clock)
+
+
+def catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compute the reports that fell due since a time and are still missing."""
+    starts = windows_due_between(options.since, options.clock)
+    pages = _store(spark, options).pages(hours_of(starts))
+    return runs.catch_up(pages, ReportStore(spark, options.reports), starts)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the three reports for all stored time."""
+    runs.backfill(_store(spark, options).pages(), ReportStore(spark, options.reports))
+
+
+def keep_report(spark: SparkSession, options: Namespace) -> None:
+    """Keep one report live from a growing folder of store writes."""
+    writes = stream_files(spark, options.writes, PAGE_ROWS)
+    table = ReportStore(spark, options.reports).table(options.report)
+    start = live_reports.STREAMS[options.report]
+    run_with_restarts(lambda: start(writes, table, options.checkpoint, _trigger(options)))
+
+
+def keep_sessions(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep the authors' working sessions live from a growing folder of store writes."""
+    writes = stream_files(spark, options.writes, PAGE_ROWS)
+    table, trigger = sessions.SessionTable(spark, options.target), _trigger(options)
+    run_with_restarts(lambda: sessions.start_sessions(writes, table, options.checkpoint, trigger))
+    return table.read()
+
+
+def keep_table(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a table live straight from the event log."""
+    open_table, start = LOG_STREAMS[options.table]
+    records, table = _records(spark, options), open_table(spark, options.target)
+    run_with_restarts(lambda: start(records, table, options.checkpoint, _trigger(options)))
+    return table.read()
+
+
+def watch_delivery(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Match the feed with the log, to measure delays and find lost events."""
+    streams = _feed(spark, options), _records(spark, options)
+    table, trigger = DeliveryTable(spark, options.target), _trigger(options)
+    run_with_restarts(lambda: start_delivery_watch(*streams, table, options.checkpoint, trigger))
+    return table.read()
+
+
+def show_report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The stored report for the window that is due, as a nested response."""
+    return response_at(ReportStore(spark, options.reports), options.report, options.clock)
+
+
+def domains(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Every site that has a page, in order."""
+    return lookups.domains(_store(spark, options).pages())
+
+
+def user_pages(spark: SparkSession, options: Namespace) -> DataFrame:
+    """An author's pages, oldest first."""
+    return lookups.pages_of_user(_store(spark, options).pages(), options.user_id)
+
+
+def domain_count(spark: SparkSession, options: Namespace) -> DataFrame:
+    """A site's number of pages."""
+    return lookups.domain_page_count(_store(spark, options).pages(), options.domain)
+
+
+def page(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The page with an id; nothing if there is none."""
+    return lookups.page_by_id(_store(spark, options).pages(), options.page_id)
+
+
+def active_users(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The authors who made pages between two times, both included."""
+    pages = _store(spark, options).pages_of_days(options.start.date(), options.end.date())
+    return lookups.users_active_between(pages, options.start, options.end)
+
+
+def query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of input tables."""
+    return QUERIES[options.name](spark, options.tables)
+
+
+def build_parser() -> ArgumentParser:
+    """All commands with their options. A command is named and described by its function."""
+    store, reports = _store_options, _folder("--reports", "the report tables")
+    writes = _folder("--writes", "store writes as Parquet")
+    folder_log, target = _folder("--log", "the event log"), _folder("--target", "the result")
+    clock = _option("--clock", type=_time, default=utc_now(), help="default: now")
+    report_name = _option("report", choices=runs.REPORTS)
+    reading = (_log_options, _reading_options, _stream_options)
+    jobs: dict[Job, Sequence[Options]] = {
+        relay: (_feed_options, _log_options, _stream_options),
+        ingest: (*reading, store),
+        live: (*reading, store, reports),
+        chain: (_feed_options, _folder("--root", "log, store, reports and checkpoints")),
+        load: (writes, store),
+        merge: (folder_log, store),
+        compact: (store, _option("--before", type=date.fromisoformat, default=utc_now().date())),
+        archive: (folder_log, target),
+        export: (store, target),
+        report: (store, reports, clock, _option("--unless-stored", action="store_true")),
+        catch_up: (store, reports, clock, _option("--since", type=_time, required=True)),
+        backfill: (store, reports),
+        keep_report: (report_name, writes, reports, _stream_options),
+        keep_sessions: (writes, target, _stream_options),
+        keep_table: (_option("table", choices=list(LOG_STREAMS)), *reading, target),
+        watch_delivery: (_feed_options, *reading, target),
+        show_report: (report_name, reports, clock),
+        domains: (store,),
+        user_pages: (_option("user_id", type=int), store),
+        domain_count: (_option("domain"), store),
+        page: (_option("page_id", type=int), store),
+        active_users: (_option("start", type=_time), _option("end", type=_time), store),
+        query: (_query_options,),
+    }
+    parser = ArgumentParser(prog="pagetide", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for job, groups in jobs.items():
+        name = job.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job, output=None)
+        for add_options in groups:
+            add_options(command)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--output", help="write the rows to this new folder as Parquet")
+    return parser
+
+
+def _option(name: str, **settings) -> Options:
+    return lambda command: command.add_argument(name, **settings)
+
+
+def _folder(name: str, holds: str) -> Options:
+    return _option(name, required=True, help=f"the folder of {holds}")
+
+
+def _feed_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="a growing folder of feed lines as Parquet")
+    source.add_argument("--feed-text", help="a growing folder of numbered text captures")
+
+
+def _log_options(command: ArgumentParser) -> None:
+    place = command.add_mutually_exclusive_group(required=True)
+    place.add_argument("--log", help="the folder of the event log")
+    place.add_argument("--kafka", metavar="SERVERS", help="the brokers of the event log")
+    command.add_argument("--topic", default=TOPIC, help="its Kafka topic; default: %(default)s")
+
+
+def _reading_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--start",
+        type=_start,
+        default="earliest",
+        help="where a first run begins: earliest (the default), latest or a time",
+    )
+    command.add_argument(
+        "--batch-records",
+        type=int,
+        default=LIVE_BATCH_RECORDS,
+        help="the most records in a batch; default: %(default)s",
+    )
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="the folder of saved progress")
+    timing = command.add_mutually_exclusive_group()
+    timing.add_argument("--every", default=LIVE, help="between batches; default: %(default)s")
+    timing.add_argument("--drain", action="store_true", help="work off what is there, then stop")
+
+
+def _store_options(command: ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="the folder of the page store")
+    command.add_argument(
+        "--key-by-site", action="store_true", help="keep sites from overwriting each other's pages"
+    )
+
+
+def _query_options(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=list(QUERIES), metavar="NAME")
+    command.add_argument("--tables", required=True, help="the folder of the input tables")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(run).splitlines()[0]}" for name, run in QUERIES.items()
+    )
+
+
+def _time(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
+def _start(text: str) -> Start:
+    return text if text in ("earliest", "latest") else _time(text)
+
+
+def _trigger(options: Namespace) -> Trigger:
+    return DRAIN if options.drain else options.every
+
+
+def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.feed_text:
+        return stream_feed_files(spark, options.feed_text)
+    return stream_files(spark, options.feed, FEED_LINES)
+
+
+def _log(options: Namespace) -> EventLog:
+    return KafkaLog(options.kafka, options.topic) if options.kafka else FolderLog(options.log)
+
+
+def _records(spark: SparkSession, options: Namespace) -> DataFrame:
+    return _log(options).stream(spark, options.checkpoint, options.start, options.batch_records)
+
+
+def _store(spark: SparkSession, options: Namespace) -> PageStore:
+    return PageStore(spark, options.store, SITE_PAGE_KEY if options.key_by_site else PAGE_KEY)
+
+
+def _start_ingest(spark: SparkSession, options: Namespace, checkpoint: str) -> StreamingQuery:
+    log, store, trigger = _log(options), _store(spark, options), _trigger(options)
+    return start_ingest(log, store, checkpoint, options.start, options.batch_records, trigger)

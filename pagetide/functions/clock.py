@@ -6,7 +6,7 @@ zone of the session or of the machine.
 """
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,13 +31,18 @@ def utc_now() -> datetime:
     return as_utc(datetime.now(UTC))
 
 
+def hours_since_epoch(value: datetime) -> int:
+    """The :func:`hour_number` of the hour that holds ``value``."""
+    return (as_utc(value) - datetime(1970, 1, 1)) // timedelta(hours=1)
+
+
 def moment(value: datetime) -> Column:
     """A timestamp literal."""
     return F.expr(_literal(value))
 
 
 def among(column: str, values: Iterable[datetime]) -> Column:
-    """Whether a timestamp column holds one of ``values``, in a form that reaches the scan."""
+    """Whether a timestamp column holds one of ``values``."""
     literals = ", ".join(_literal(value) for value in sorted(values))
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 

@@ -36,13 +36,14 @@ def author_behaviour(pages: DataFrame) -> DataFrame:
     play no part in the features.
     """
     title = F.col("title")
+    span = micros_between(F.min("created_at"), F.max("created_at")) / MICROS_PER_SECOND
     sittings = (
         pages.where(has_author())
         .groupBy("user_id", "domain", "event_hour")
         .agg(
             F.bool_or("is_bot").alias("flagged"),
             F.count("*").alias("pages"),
-            (micros_between(F.min("created_at"), F.max("created_at")) / MICROS_PER_SECOND).alias("span"),
+            span.alias("span"),
             F.count_if(title.rlike(titles.NUMBER)).alias("numbered"),
             F.count_if(title.rlike(titles.NAMESPACE)).alias("in_namespace"),
             F.sum(F.length(title)).alias("letters"),
@@ -79,7 +80,8 @@ def train(authors: DataFrame) -> PipelineModel:
     """
     examples = _labelled(authors, "train")
     if examples.select("label").distinct().count() < 2:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS bot_score FROM __THIS__")])
+        undecided = SQLTransformer(statement="SELECT *, 0.5D AS bot_score FROM __THIS__")
+        return PipelineModel([undecided])
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
     return Pipeline(stages=[assembler, regression]).fit(examples)

@@ -52,10 +52,8 @@ class Segmentation:
             F.array(*(F.zeroifnull(F.avg(value)) for value in _coordinates())),
             F.array(*(F.zeroifnull(F.stddev_pop(value)) for value in _coordinates())),
         ).first()
-        point = F.array(*cls(means, deviations, []).scaled())
-        points = materialize(
-            profiles.groupBy(*PROFILE).count().select(array_to_vector(point).alias("features"), "count")
-        )
+        point = array_to_vector(F.array(*cls(means, deviations, []).scaled())).alias("features")
+        points = materialize(profiles.groupBy(*PROFILE).count().select(point, "count"))
         if points.isEmpty():
             return cls(means, deviations, [[0.0] * len(PROFILE)])
         models = [
@@ -77,18 +75,22 @@ class Segmentation:
 
     def scaled(self) -> list[Column]:
         """A profile's coordinates at mean 0 and variance 1; a constant one is 0."""
+        scalings = zip(_coordinates(), self.means, self.deviations, strict=True)
         return [
             (value - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
-            for value, mean, deviation in zip(_coordinates(), self.means, self.deviations, strict=True)
+            for value, mean, deviation in scalings
         ]
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add the ``segment`` whose centre is nearest, also for authors not seen in fitting."""
         point = self.scaled()
-        distances = F.array(
-            *(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in self.centres)
-        )
-        return profiles.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
+
+        def distance(centre: list[float]) -> Column:
+            return sum((x - c) ** 2 for x, c in zip(point, centre, strict=True))
+
+        distances = F.array(*map(distance, self.centres))
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return profiles.withColumn("segment", nearest)
 
 
 def _coordinates() -> list[Column]:

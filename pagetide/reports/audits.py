@@ -71,7 +71,11 @@ def inconsistencies(hourly: DataFrame, bots: DataFrame, top_users: DataFrame) ->
             "domain",
         ),
         _excess(
-            "titles_above_count", top_users, F.array_size("page_titles"), F.col("page_count"), "user_id"
+            "titles_above_count",
+            top_users,
+            F.array_size("page_titles"),
+            F.col("page_count"),
+            "user_id",
         ),
     ]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), findings)
@@ -97,7 +101,7 @@ def with_origin(
 def _with_site_total(bots: DataFrame, hourly: DataFrame) -> DataFrame:
     """Stored windows may have any bounds, so hours are matched by day and then by range."""
     days = F.sequence(F.to_date("time_start"), F.to_date("time_end"))
-    within = (F.col("hour_bucket") >= F.col("time_start")) & (F.col("hour_bucket") < F.col("time_end"))
+    within = F.expr("hour_bucket >= time_start AND hour_bucket < time_end")
     return (
         bots.withColumn("day", F.explode(days))
         .join(hourly.withColumn("day", F.to_date("hour_bucket")), ["day", "domain"], "left")
@@ -110,6 +114,8 @@ def _finding(name: str, rows: DataFrame, *details: Column | str) -> DataFrame:
     return rows.select(*WINDOW_BOUNDS, F.lit(name).alias("finding"), *details)
 
 
-def _excess(name: str, rows: DataFrame, observed: Column, allowed: Column, *about: str) -> DataFrame:
+def _excess(
+    name: str, rows: DataFrame, observed: Column, allowed: Column, *about: str
+) -> DataFrame:
     numbers = observed.cast("bigint").alias("observed"), allowed.cast("bigint").alias("allowed")
     return _finding(name, rows.where(observed > allowed), *about, *numbers)

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import Lookup
 from pagetide.operators.ranking import top_per_group
+from pagetide.plans.lineage import materialize
 from pagetide.reports.windows import SPAN, WindowedPages, with_each_hour
 from pagetide.schemas import PAGE_ORDER, WINDOW_BOUNDS
 from pagetide.store.pages import has_site
 
 TOP_USERS = 20
 
+_AUTHOR_HOUR = ("user_id", "event_hour")
+
 
 def hourly_stats(pages: DataFrame) -> DataFrame:
     """Pages per hour and site."""
@@ -32,30 +35,42 @@ def leaderboard(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
     return top_per_group(pages.count("user_id"), ["time_start"], by_pages(), limit, "user_rank")
 
 
-def leader_pages(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
-    """The leaderboard with one row for each page that a leader made in the window."""
-    leader_hours = with_each_hour(leaderboard(pages, limit), "event_hour")
-    return lookup_join(pages.rows, leader_hours, ["event_hour", "user_id"]).where(
-        F.col("time_start").between(*map(F.col, SPAN))
-    )
-
-
 def top_users(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
     """The leaderboard with each leader's latest name and all their titles, sorted.
 
     Authors are ranked by counts alone, so no titles are gathered but those of the result.
+    They are gathered once per hour, and only those lists are copied into the hour's windows.
     """
+    leaders = _leader_hours(pages, limit)
+    per_hour = (
+        leaders.join_to(pages.rows, _AUTHOR_HOUR, "left_semi")
+        .groupBy(*_AUTHOR_HOUR, *SPAN)
+        .agg(
+            F.max(F.struct(*PAGE_ORDER, "user_name")).alias("last_page"),
+            F.collect_list("title").alias("titles"),
+        )
+    )
     return (
-        leader_pages(pages, limit)
+        _in_leading_windows(per_hour, leaders)
         .groupBy(*WINDOW_BOUNDS, "user_id", "user_rank")
         .agg(
-            latest("user_name").alias("user_name"),
-            F.count("*").alias("page_count"),
-            F.sort_array(F.collect_list("title")).alias("page_titles"),
+            F.max("last_page")["user_name"].alias("user_name"),
+            F.max("page_count").alias("page_count"),
+            F.sort_array(F.flatten(F.collect_list("titles"))).alias("page_titles"),
         )
     )
 
 
+def leader_pages(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
+    """The leaderboard with one row per page of each leader, instead of a list of titles.
+
+    Use it where a leader makes more titles in six hours than one row can hold, about 2 GB.
+    """
+    return _in_leading_windows(pages.rows, _leader_hours(pages, limit)).select(
+        *WINDOW_BOUNDS, "user_id", "user_rank", "page_count", *PAGE_ORDER, "domain", "title"
+    )
+
+
 def by_pages() -> list[Column]:
     """The order of a leaderboard."""
     return [F.desc("page_count"), F.asc("user_id")]
@@ -64,3 +79,12 @@ def by_pages() -> list[Column]:
 def latest(value: Column | str) -> Column:
     """Aggregate: the value on the latest page, even if it is null."""
     return F.max_by(value, F.struct(*PAGE_ORDER))
+
+
+def _leader_hours(pages: WindowedPages, limit: int) -> Lookup:
+    return Lookup(materialize(with_each_hour(leaderboard(pages, limit), "event_hour")))
+
+
+def _in_leading_windows(rows: DataFrame, leaders: Lookup) -> DataFrame:
+    """Repeat each row for the windows in which it counts and its author is a leader."""
+    return leaders.join_to(rows, _AUTHOR_HOUR).where(F.col("time_start").between(*map(F.col, SPAN)))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.clock import hours
 from pagetide.reports import audits, refresh, runs
+from pagetide.reports.definitions import leader_pages
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
-from pagetide.reports.windows import window_due_at, windows_due_between, with_due_window
+from pagetide.reports.windows import in_windows, window_due_at, windows_due_between, with_due_window
 from pagetide.schemas import WINDOW_BOUNDS
 from pagetide.session import work_folder
 from pagetide.sources.inputs import read_table
@@ -27,7 +28,9 @@ _STORED_TABLES = {
 }
 
 
-def hourly_report_run(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def hourly_report_run(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Run the hourly job at ``clock`` and return the rows of all three tables."""
     reports = _new_reports(spark, data_dir)
     runs.run_hourly(read_pages(spark, data_dir), reports, clock)
@@ -39,17 +42,17 @@ def hourly_report_run(spark: SparkSession, data_dir: str, clock: datetime = DEFA
         "page_count",
     )
     bots = reports.bots.read().withColumnRenamed("created_by_bots", "page_count")
+    top_users = reports.top_users.read().withColumn("report", F.lit(TOP_USERS))
+    figures = ("domain", "user_id", "user_name", "page_count", "page_titles")
     return (
         hourly.unionByName(bots.withColumn("report", F.lit(BOTS)))
-        .unionByName(
-            reports.top_users.read().withColumn("report", F.lit(TOP_USERS)), allowMissingColumns=True
-        )
-        .select("report", *WINDOW_BOUNDS, "domain", "user_id", "user_name", "page_count", "page_titles")
+        .unionByName(top_users, allowMissingColumns=True)
+        .select("report", *WINDOW_BOUNDS, *figures)
     )
 
 
 def report_startup_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each window that a start-up wants: whether it had to be computed, and the rows written."""
+    """For each window that a start-up wants: whether it was computed, and the rows written."""
     startups = read_table(spark, data_dir, "report_triggers").where(F.col("cause") == "startup")
     wanted = with_due_window(startups, "fired_at").groupBy(*WINDOW_BOUNDS).count()
     starts = [window.time_start for window in wanted.collect()]
@@ -83,17 +86,23 @@ def catch_up_missing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.catch_up(read_pages(spark, data_dir), reports, starts, [BOTS, TOP_USERS])
 
 
-def upsert_hourly_stats(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def upsert_hourly_stats(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The stored hourly table after a run at ``clock``, with the origin of each row."""
     return _upserted(spark, data_dir, HOURLY, clock)
 
 
-def upsert_bot_stats(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def upsert_bot_stats(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The stored bot table after a run at ``clock``, with the origin of each row."""
     return _upserted(spark, data_dir, BOTS, clock)
 
 
-def upsert_top_users(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def upsert_top_users(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The stored top users table after a run at ``clock``, with the origin of each row."""
     return _upserted(spark, data_dir, TOP_USERS, clock).drop("user_rank")
 
@@ -113,6 +122,11 @@ def backfill_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, TOP_USERS)
 
 
+def top_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top users report for every window, with one row per page instead of lists of titles."""
+    return leader_pages(in_windows(read_pages(spark, data_dir)))
+
+
 def incremental_hourly_refresh(
     spark: SparkSession, data_dir: str, last_refresh: datetime = DEFAULT_LAST_REFRESH
 ) -> DataFrame:
@@ -136,8 +150,8 @@ def hourly_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the three stored report tables contradict each other or themselves."""
-    hourly, bots, top_users = (read_table(spark, data_dir, name) for name in _STORED_TABLES.values())
-    return audits.inconsistencies(hourly, bots, top_users)
+    stored = {report: read_table(spark, data_dir, name) for report, name in _STORED_TABLES.items()}
+    return audits.inconsistencies(stored[HOURLY], stored[BOTS], stored[TOP_USERS])
 
 
 def _new_reports(spark: SparkSession, data_dir: str, *copied: str) -> ReportStore:

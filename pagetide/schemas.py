@@ -8,6 +8,7 @@ PAGE_COLUMNS = tuple(column.split()[0] for column in PAGE.split(", "))
 
 # The site is no part of a page's key: equal numbers in the same instant overwrite each other.
 PAGE_KEY = ("page_id", "created_at", "event_hour")
+SITE_PAGE_KEY = (*PAGE_KEY, "domain")
 PAGE_ORDER = ("created_at", "page_id")
 PAGE_VALUES = ("domain", "event_id", "is_bot", "title", "user_id", "user_name")
 

@@ -52,7 +52,8 @@ def domain_page_counts_as_of(requests: DataFrame, writes: DataFrame) -> DataFram
     asked = requests.select("request_id", F.col("requested_at").alias("at"), "domain").distinct()
     timeline = changes.unionByName(asked, allowMissingColumns=True)
     # A change has no request id, so it sorts before the requests of the same instant.
-    totals = scan_groups(timeline, ["domain"], ["at", "request_id"], total=running_sum(F.col("change")))
+    order = ["at", "request_id"]
+    totals = scan_groups(timeline, ["domain"], order, total=running_sum(F.col("change")))
     return totals.where(F.col("request_id").isNotNull()).select(
         "request_id",
         F.col("at").alias("requested_at"),
@@ -89,7 +90,8 @@ def active_users(requests: DataFrame, writes: DataFrame) -> DataFrame:
 
 def _stored_hours_of(ranges: DataFrame, writes: DataFrame) -> DataFrame:
     """Each range with those of its hours that have pages; a range may span centuries."""
-    hours = materialize(writes.select("event_hour", F.to_date("event_hour").alias("day")).distinct())
+    hours = materialize(writes.select("event_hour").distinct())
+    hours = hours.withColumn("day", F.to_date("event_hour"))
     first = F.greatest(F.to_date("start_time"), hours.agg(F.min("day")).scalar())
     last = F.least(F.to_date("end_time"), hours.agg(F.max("day")).scalar())
     return (

@@ -53,7 +53,8 @@ def indexed_pages_of(
     wanted = number > after if limit is None else number.between(after + 1, after + limit)
     return (
         _read(spark, path)
-        .where((F.col("bucket") == _bucket(author, buckets)) & (F.col("user_id") == author) & wanted)
+        .where(F.col("bucket") == _bucket(author, buckets))
+        .where((F.col("user_id") == author) & wanted)
         .drop("bucket")
         .orderBy(number)
     )

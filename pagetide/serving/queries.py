@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.plans.lineage import materialize
-from pagetide.serving import bulk, lookups, responses
+from pagetide.serving import bulk, lookups, outcomes, responses
 from pagetide.serving.page_index import build_index, read_index
 from pagetide.serving.required_fields import REQUIRED_COLUMNS, null_violations
 from pagetide.session import work_folder
@@ -83,6 +83,18 @@ def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_violations(tables | {"page_rows": read_pages(spark, data_dir)})
 
 
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each request is invalid, finds nothing, gets a broken answer or a good one."""
+    tables = {name: read_table(spark, data_dir, name) for name in REQUIRED_COLUMNS}
+    return outcomes.request_outcomes(read_table(spark, data_dir, "api_requests"), tables)
+
+
+def early_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, the report requests that came before the window had been reported."""
+    requests = read_table(spark, data_dir, "api_requests")
+    return outcomes.early_requests(requests, read_table(spark, data_dir, "report_triggers"))
+
+
 def user_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index of every author's pages, and return it."""
     path = work_folder(spark, "page-index")

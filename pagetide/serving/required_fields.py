@@ -1,9 +1,10 @@
 """Find stored nulls in the fields that a response must have."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ANY_COLUMN = "*"
@@ -22,9 +23,14 @@ def null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_nulls(name, rows) for name, rows in tables.items()))
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether one of these columns is null."""
+    return reduce(or_, map(F.isnull, columns), F.lit(False))
+
+
 def _nulls(table: str, rows: DataFrame) -> DataFrame:
     offends = {column: F.isnull(column) for column in REQUIRED_COLUMNS[table]}
-    offends[ANY_COLUMN] = reduce(lambda left, right: left | right, offends.values())
+    offends[ANY_COLUMN] = any_null(REQUIRED_COLUMNS[table])
     counts = F.map_from_arrays(F.lit(list(offends)), F.array(*map(F.count_if, offends.values())))
     return (
         rows.agg(F.count("*").alias("checked_rows"), counts.alias("counts"))

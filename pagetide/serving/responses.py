@@ -4,14 +4,24 @@ Each function takes ``windows``, one row per asked window with its bounds, and p
 further columns of it through. Nothing is recomputed from pages.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import clock_label, hours
 from pagetide.operators.ranking import top_per_group
 from pagetide.reports.definitions import TOP_USERS, by_pages
-from pagetide.reports.windows import with_due_window, with_each_hour
+from pagetide.reports.report_store import BOTS, HOURLY, ReportStore
+from pagetide.reports.windows import (
+    hours_of,
+    window_due_at,
+    with_bounds,
+    with_due_window,
+    with_each_hour,
+)
 from pagetide.schemas import WINDOW_BOUNDS
+from pagetide.sources.inputs import literal_rows
 
 
 def asked_windows(requests: DataFrame) -> DataFrame:
@@ -48,10 +58,14 @@ def bot_report(windows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def top_users_report(windows: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per window, with its twenty busiest stored authors; reruns may have left more."""
-    ranked = top_per_group(stored, WINDOW_BOUNDS, by_pages(), TOP_USERS, "place")
+    """One row per window, with its busiest stored authors."""
     user = F.struct("user_id", "user_name", "page_count", "page_titles")
-    return _nested(windows, ranked, "top_users", "place", user)
+    return _nested(windows, served_users(stored), "top_users", "place", user)
+
+
+def served_users(stored: DataFrame) -> DataFrame:
+    """Each window's first twenty stored authors, by ``place``; reruns may have left more."""
+    return top_per_group(stored, WINDOW_BOUNDS, by_pages(), TOP_USERS, "place")
 
 
 def hourly_responses(windows: DataFrame, report: DataFrame) -> DataFrame:
@@ -70,6 +84,19 @@ def window_responses(report: DataFrame, items: str) -> DataFrame:
     return report.select("window_end", F.struct("time_start", "time_end", items).alias("response"))
 
 
+def response_at(reports: ReportStore, report: str, clock: datetime) -> DataFrame:
+    """One row with the JSON body for a single request at ``clock``; reads only its window."""
+    start = window_due_at(clock)
+    asked = literal_rows(reports.spark, "time_start timestamp_ntz", [(start,)])
+    window = with_bounds(asked, F.col("time_start"))
+    stored = reports.table(report).read_times(hours_of([start]) if report == HOURLY else [start])
+    if report == HOURLY:
+        return hourly_responses(window, hourly_report(window, stored))
+    if report == BOTS:
+        return window_responses(bot_report(window, stored), "statistics")
+    return window_responses(top_users_report(window, stored), "top_users")
+
+
 def write_responses(responses: DataFrame, folder: str) -> None:
     """Write one line of JSON per window to a new folder. Nulls are spelt out."""
     responses.write.json(folder, ignoreNullFields=False)
@@ -89,7 +116,7 @@ def _in_order(order: str, item: Column) -> Column:
     """Aggregate: the items as a list sorted by ``order``; they need not be comparable."""
 
     def compare(left: Column, right: Column) -> Column:
-        return F.when(left[order] < right[order], -1).when(left[order] > right[order], 1).otherwise(0)
+        return (left[order] > right[order]).cast("int") - (left[order] < right[order]).cast("int")
 
     return F.array_sort(F.collect_list(F.struct(order, item.alias("item"))), compare)["item"]
 

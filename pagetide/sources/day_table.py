@@ -14,13 +14,14 @@ its position are saved together. Nothing is ever deleted; see ``unused_folders``
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagetide.functions.clock import among
+from pagetide.functions.clock import among, hour_number, hour_of, hours_since_epoch
 from pagetide.plans.lineage import materialize
 from pagetide.sources.files import Folder
 from pagetide.sources.inputs import literal_rows
@@ -29,6 +30,12 @@ Marks = Mapping[str, int | str | datetime | None]
 Change = Callable[[DataFrame], DataFrame]
 Revisions = dict[str, list[str]]
 
+# A live stream appends thousands of times a day. This many appends are gathered into one write.
+APPENDS_PER_GATHER = 100
+
+# Spark skips Parquet row groups by an integer, but not by a timestamp without zone.
+_HOUR = "_hour"
+
 # A local file system renames over an existing file, so threads must not commit at once.
 _COMMIT_LOCK = threading.Lock()
 
@@ -64,7 +71,20 @@ class DayTable:
 
     def days(self) -> list[date]:
         """The days that hold rows."""
-        return sorted(map(date.fromisoformat, self._latest()["days"]))
+        return sorted(map(date.fromisoformat, self.revisions()))
+
+    def appended_days(self) -> list[date]:
+        """The days to which rows were appended since their last rewrite."""
+        return sorted(
+            date.fromisoformat(day)
+            for day, revisions in self.revisions().items()
+            if not all(revision.startswith("rewrite") for revision in revisions)
+        )
+
+    def revisions(self, days: Iterable[date] | None = None) -> Revisions:
+        """The writes that make up each of ``days``, or each stored day."""
+        stored = self._latest()["days"]
+        return stored if days is None else {str(day): stored.get(str(day), []) for day in days}
 
     def marks(self) -> Marks:
         """The latest value of every mark."""
@@ -75,18 +95,18 @@ class DayTable:
         value = self.marks().get(name)
         return datetime.fromisoformat(str(value)) if value else None
 
-    def revisions(self, days: Iterable[date] | None = None) -> Revisions:
-        """The writes that make up each of ``days``, or each stored day."""
-        stored = self._latest()["days"]
-        return stored if days is None else {str(day): stored.get(str(day), []) for day in days}
-
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, or all rows, as they are now; later changes do not show."""
         return self._read(self.revisions(days))
 
     def read_times(self, times: Collection[datetime]) -> DataFrame:
-        """The rows whose time is one of ``times``. Other days' files are not even listed."""
-        return self.read({time.date() for time in times}).where(among(self.time, times))
+        """The rows whose time is one of ``times``, without reading other days or hours."""
+        days = self.revisions({time.date() for time in times})
+        rows = self._read(days, f"{self.schema}, {_HOUR} bigint")
+        if times:
+            first, last = map(hours_since_epoch, (min(times), max(times)))
+            rows = rows.where(F.col(_HOUR).between(first, last))
+        return rows.where(among(self.time, times)).drop(_HOUR)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which ``rows`` fall."""
@@ -99,16 +119,21 @@ class DayTable:
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows whose keys, if any, are new; return those rows as stored."""
         added = self._write(rows, "append")
-        self._commit(None, added, marks)
+        self._commit({}, added, marks)
+        self._gather(added)
         return self._read(added)
 
     def rewrite(
         self, days: Iterable[date] | None, change: Change, marks: Marks | None = None
     ) -> DataFrame:
-        """Replace the rows of ``days``, or all, by what ``change`` makes of them; return that."""
+        """Replace the rows of ``days``, or all, by what ``change`` makes of them; return that.
+
+        Rows that are appended meanwhile stay. In a table with a key they might repeat one, so
+        there the rewrite fails instead.
+        """
         replaced = self.revisions(days)
         added = self._write(change(self._read(replaced)), "rewrite")
-        self._commit(replaced, added, marks)
+        self._commit(replaced, added, marks, alone=bool(self.key))
         return self._read(added)
 
     def replace_all(self, rows: DataFrame) -> None:
@@ -144,14 +169,6 @@ class DayTable:
             days = self.days_of(rows)
         self.rewrite(days, lambda stored: combine(rows.unionByName(stored)), marks)
 
-    def appended_days(self) -> list[date]:
-        """The days to which rows were appended since their last rewrite."""
-        return sorted(
-            date.fromisoformat(day)
-            for day, revisions in self.revisions().items()
-            if any(revision.startswith("append") for revision in revisions)
-        )
-
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed.
 
@@ -164,6 +181,16 @@ class DayTable:
         ]
         return sorted(set(present) - set(self._folders(self.revisions())))
 
+    def _gather(self, days: Iterable[str]) -> None:
+        """Copy a day's many appends into one write, so each row is copied once at most."""
+        stored = self.revisions()
+        appends = {day: [r for r in stored.get(day, []) if r.startswith("append")] for day in days}
+        crowded = {day: names for day, names in appends.items() if len(names) >= APPENDS_PER_GATHER}
+        if crowded:
+            # A conflict means that another job has just rewritten these appends.
+            with suppress(ConcurrentChangeError):
+                self._commit(crowded, self._write(self._read(crowded), "gather"), None)
+
     def _folders(self, revisions: Revisions) -> list[str]:
         return [
             f"{self.path}/revision={revision}/{self.day}={day}"
@@ -171,52 +198,49 @@ class DayTable:
             for revision in names
         ]
 
-    def _read(self, revisions: Revisions) -> DataFrame:
-        folders = self._folders(revisions)
+    def _read(self, revisions: Revisions, schema: str | None = None) -> DataFrame:
+        schema, folders = schema or self.schema, self._folders(revisions)
         if not folders:
-            return literal_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return literal_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str) -> Revisions:
         revision = f"{kind}-{uuid.uuid4().hex}"
         folder = f"{self.path}/revision={revision}"
+        time = F.col(self.time)
         (
-            rows.select(*self.columns, F.to_date(self.time).alias(self.day))
-            .sortWithinPartitions(self.day, self.time)
+            rows.select(self.columns)
+            .withColumns({self.day: F.to_date(time), _HOUR: hour_number(hour_of(time))})
+            .sortWithinPartitions(self.day, _HOUR)
             .write.partitionBy(self.day)
             .parquet(folder)
         )
         written = Folder(self.spark, folder).names(f"{self.day}=*")
         return {name.partition("=")[2]: [revision] for name in written}
 
-    def _commit(self, replaced: Revisions | None, added: Revisions, marks: Marks | None) -> None:
+    def _commit(
+        self, replaced: Revisions, added: Revisions, marks: Marks | None, alone: bool = False
+    ) -> None:
+        """Exchange writes. Fails if a replaced one is gone or, if ``alone``, has new company."""
         with _COMMIT_LOCK:
             while True:
                 latest = self._latest()
+                days = dict(latest["days"])
+                for day in {*replaced, *added}:
+                    now, read = days.get(day, []), set(replaced.get(day, []))
+                    others = [revision for revision in now if revision not in read]
+                    if not read.issubset(now) or (alone and others):
+                        raise ConcurrentChangeError(f"{self.path} has changed on {day}")
+                    days[day] = others + added.get(day, [])
                 commit = {
                     "number": latest["number"] + 1,
-                    "days": self._exchange(latest["days"], replaced, added),
+                    "days": {day: revisions for day, revisions in days.items() if revisions},
                     "marks": {**latest["marks"], **(marks or {})},
                 }
                 if self._commits.create_json(_commit_name(commit["number"]), commit):
                     self._known = commit
                     return
 
-    def _exchange(
-        self, stored: Revisions, replaced: Revisions | None, added: Revisions
-    ) -> Revisions:
-        """An append always succeeds. A rewrite fails if rows added meanwhile could repeat a key."""
-        if replaced is None:
-            return stored | {day: stored.get(day, []) + added[day] for day in added}
-        days = dict(stored)
-        for day in {*replaced, *added}:
-            now, read = stored.get(day, []), set(replaced.get(day, []))
-            meanwhile = [revision for revision in now if revision not in read]
-            if not read.issubset(now) or (self.key and meanwhile):
-                raise ConcurrentChangeError(f"{self.path} changed on {day} during this write")
-            days[day] = meanwhile + added.get(day, [])
-        return {day: revisions for day, revisions in days.items() if revisions}
-
     def _latest(self) -> dict:
         """Commits are numbered without gaps, so growing strides find the last without a listing."""
         known = self._known

@@ -7,7 +7,7 @@ from pagetide.operators.joins import Lookup, lookup_join
 from pagetide.operators.ordered import greatest_before, least_after, running_sum, scan_groups
 from pagetide.operators.ranking import last_per_key
 from pagetide.plans.lineage import materialize
-from pagetide.schemas import PAGE_KEY, PAGE_VALUES
+from pagetide.schemas import PAGE_KEY, PAGE_VALUES, SITE_PAGE_KEY
 from pagetide.store.pages import current_pages
 
 
@@ -27,9 +27,8 @@ def page_versions(writes: DataFrame) -> DataFrame:
     single, several = split_by_rewrites(
         writes.select(*PAGE_KEY, "write_id", "written_at", *PAGE_VALUES)
     )
-    compared = scan_groups(
-        several, PAGE_KEY, ["write_id"], previous=greatest_before(F.struct("write_id", *PAGE_VALUES))
-    )
+    content = F.struct("write_id", *PAGE_VALUES)
+    compared = scan_groups(several, PAGE_KEY, ["write_id"], previous=greatest_before(content))
     previous = F.col("previous")
     changes = [
         F.when(previous.isNotNull() & ~previous[name].eqNullSafe(F.col(name)), name)
@@ -66,7 +65,7 @@ def lost_to_collisions(writes: DataFrame) -> DataFrame:
     contested_keys = _keys_with_several(writes, F.struct("domain"))
     contested = lookup_join(writes, contested_keys, PAGE_KEY, "left_semi")
     per_site = materialize(
-        last_per_key(contested, [*PAGE_KEY, "domain"], ["write_id"]).select(
+        last_per_key(contested, SITE_PAGE_KEY, ["write_id"]).select(
             *PAGE_KEY, "write_id", "domain", "title", "user_id"
         )
     )

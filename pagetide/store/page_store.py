@@ -28,7 +28,7 @@ class PageStore:
     pick each key's last write, and :meth:`compact` drops the others. A write's rank comes from
     the write itself, never from when it was stored, so replays and batch cuts change nothing.
 
-    With ``"domain"`` added to the ``key``, sites no longer overwrite each other's pages.
+    With ``SITE_PAGE_KEY`` as the ``key``, sites no longer overwrite each other's pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = PAGE_KEY):
@@ -42,6 +42,10 @@ class PageStore:
         """The current pages of the given event hours, or of all time."""
         return self.latest(self.writes.read() if hours is None else self.writes.read_times(hours))
 
+    def pages_of_days(self, first: date, last: date) -> DataFrame:
+        """The current pages of the days from ``first`` to ``last``, both included."""
+        return self.latest(self.writes.read(d for d in self.writes.days() if first <= d <= last))
+
     def latest(self, writes: DataFrame) -> DataFrame:
         """The last of these writes for each page."""
         return last_per_key(writes, self.key, WRITE_ORDER)
@@ -71,5 +75,7 @@ class PageStore:
         """
         days = [day for day in self.writes.appended_days() if day < before]
         if days:
-            self.writes.rewrite(days, lambda rows: self.latest(rows).repartitionByRange(*PAGE_ORDER))
+            self.writes.rewrite(
+                days, lambda writes: self.latest(writes).repartitionByRange(*PAGE_ORDER)
+            )
         return days

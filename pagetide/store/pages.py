@@ -9,7 +9,7 @@ from pagetide.sources.inputs import read_table
 
 
 def current_pages(writes: DataFrame) -> DataFrame:
-    """One row per page. Only the columns used later are read, and time filters reach the scan."""
+    """One row per page. Only the columns used later are read, and time filters apply first."""
     return last_per_key(writes, PAGE_KEY, ["write_id"])
 
 

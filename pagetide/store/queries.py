@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.schemas import PAGE_COLUMNS
+from pagetide.schemas import PAGE_COLUMNS, SITE_PAGE_KEY
 from pagetide.session import work_folder
 from pagetide.sources.inputs import read_table
 from pagetide.store.history import lost_to_collisions, page_versions
@@ -39,6 +39,13 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_to_collisions(read_table(spark, data_dir, "page_rows"))
 
 
+def site_keyed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of a store whose key includes the site, and which so loses none to collisions."""
+    store = PageStore(spark, work_folder(spark, "site-keyed"), SITE_PAGE_KEY)
+    store.load(read_table(spark, data_dir, "page_rows"))
+    return store.pages().select(*PAGE_COLUMNS)
+
+
 def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every page, with its time of validity."""
     return page_versions(read_table(spark, data_dir, "page_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.session import is_single_machine, with_settings
-from pagetide.sources.day_table import DayTable, Marks
+from pagetide.sources.day_table import Change, DayTable, Marks
 from pagetide.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -87,18 +87,24 @@ def start_batches(
 
 
 def start_stateful(
-    stream: DataFrame, table: DayTable, checkpoint: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame,
+    table: DayTable,
+    checkpoint: str,
+    trigger: Trigger,
+    mode: str = "append",
+    finish: Change = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stream that keeps state in Spark's stores and appends its output to ``table``.
 
-    ``STATE_SETTINGS`` apply where the session has no setting of its own.
+    ``finish`` turns a batch's output into the table's rows. ``STATE_SETTINGS`` apply where the
+    session has no setting of its own.
     """
 
     def write(batch: Batch) -> None:
         if batch.is_in(table):
             # State is saved only when the rows are computed, needed or not.
             batch.rows.write.format("noop").mode("append").save()
-        batch.append_to(table, batch.rows)
+        batch.append_to(table, finish(batch.rows))
 
     spark = stream.sparkSession
     settings = dict(STATE_SETTINGS)

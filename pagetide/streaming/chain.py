@@ -23,7 +23,7 @@ def run_chain(lines: DataFrame, root: str) -> ReportStore:
     reports = ReportStore(spark, f"{root}/reports")
     run_with_restarts(lambda: start_relay(lines, log, f"{root}/relay-checkpoint", DRAIN))
     run_with_restarts(
-        lambda: start_ingest(log, store, f"{root}/ingest-checkpoint", batch_records=None, trigger=DRAIN)
+        lambda: start_ingest(log, store, f"{root}/ingest-checkpoint", "earliest", None, DRAIN)
     )
     backfill(store.pages(), reports)
     return reports

@@ -1,6 +1,7 @@
 """Count pages per hour and site straight from the log, writing each hour once when it closes."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.clock import from_zoned, moment, to_zoned
 from pagetide.ingest.events import accepted_events
 from pagetide.plans.lineage import materialize
+from pagetide.reports.definitions import hourly_stats
 from pagetide.schemas import HOURLY_STATS
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
@@ -34,19 +36,19 @@ def start_hour_counts(
 ) -> StreamingQuery:
     """Append an hour's counts once the newest event is ``allowance`` past its end.
 
-    Repeated events count once. Spark forgets the pages and counts of closed hours, so memory
-    holds about ``allowance`` worth of page keys; events that come later are dropped.
+    Spark holds one entry per page until its hour closes, so memory stays at about ``allowance``
+    worth of page keys. Repeats of an event fall together before the shuffle and count once.
+    Events of closed hours are dropped.
     """
-    counts = (
+    pages = (
         accepted_events(records)
-        .select("page_id", "domain", to_zoned(F.col("created_at")).alias("instant"))
         .where(has_site())
+        .withColumn("instant", to_zoned(F.col("created_at")))
         .withWatermark("instant", allowance)
-        .dropDuplicates()
-        .groupBy(F.window("instant", "1 hour"), "domain")
+        .groupBy(F.window("instant", "1 hour"), "domain", "page_id", "created_at")
         .count()
     )
-    return start_stateful(_not_yet_written(counts, table), table, checkpoint, trigger)
+    return start_stateful(pages, table, checkpoint, trigger, finish=partial(_hour_counts, table))
 
 
 def close_open_hours(table: DayTable, checkpoint: str) -> None:
@@ -55,23 +57,27 @@ def close_open_hours(table: DayTable, checkpoint: str) -> None:
     They stay closed: if the stream is started again, it writes only later hours.
     """
     state = table.spark.read.format("statestore").load(checkpoint)
-    remaining = materialize(_not_yet_written(state.select("key.*", "value.*"), table))
+    remaining = materialize(_hour_counts(table, state.select("key.*")))
     if last := remaining.agg(F.max("hour_bucket")).first()[0]:
         table.append(remaining, {_CLOSED_UNTIL: last})
 
 
 def report_late_rows(query: StreamingQuery) -> int:
-    """Log and return how many events the stream's recent batches dropped as late."""
+    """Log and return how many rows the stream's recent batches dropped as late.
+
+    Repeats of an event within one batch count as one row.
+    """
     dropped = sum(
         operator.numRowsDroppedByWatermark
         for progress in query.recentProgress
         for operator in progress.stateOperators
     )
-    logger.info("%d events were dropped as late", dropped)
+    logger.info("%d rows were dropped as late", dropped)
     return dropped
 
 
-def _not_yet_written(counts: DataFrame, table: DayTable) -> DataFrame:
-    rows = counts.select(from_zoned(F.col("window.start")), "domain", "count").toDF(*table.columns)
+def _hour_counts(table: DayTable, pages: DataFrame) -> DataFrame:
+    """Count whole hours' pages, leaving out the hours that were closed by hand."""
+    counts = hourly_stats(pages.withColumn("event_hour", from_zoned(F.col("window.start"))))
     closed = table.time_mark(_CLOSED_UNTIL)
-    return rows.where(F.col("hour_bucket") > moment(closed)) if closed else rows
+    return counts.where(F.col("hour_bucket") > moment(closed)) if closed else counts

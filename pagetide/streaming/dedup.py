@@ -9,7 +9,9 @@ from pagetide.schemas import LOG_ORDER, LOG_POSITION
 from pagetide.sources.day_table import DayTable
 from pagetide.streaming.batches import LIVE, Trigger, start_stateful
 
-PASSED = f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
+PASSED = (
+    f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
+)
 
 # How far the machine's clock may step back between two batches without records being dropped.
 _CLOCK_TOLERANCE = "10 minutes"

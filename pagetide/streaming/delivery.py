@@ -39,7 +39,8 @@ class DeliveryTable:
             self.findings.read()
             .groupBy("line_id", "event_id", "received_at")
             .agg(F.min(logged).alias("logged_at"))
-            .withColumns({"lag_ms": F.floor(micros_between(received, logged) / 1000), "status": status})
+            .withColumn("lag_ms", F.floor(micros_between(received, logged) / 1000))
+            .withColumn("status", status)
         )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.functions.clock import ceil_to_hour, hours
 from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
+from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS
 from pagetide.reports.windows import (
     DUE_AFTER_HOURS,
     WINDOW_HOURS,
@@ -75,6 +76,9 @@ def start_top_users(
     return start_batches(writes, update, checkpoint, trigger)
 
 
+STREAMS = {HOURLY: start_hourly_stats, BOTS: start_bot_stats, TOP_USERS: start_top_users}
+
+
 def as_windows_saw_them(writes: DataFrame, starts: Starts = None) -> WindowedPages:
     """Let a write count in each window that fell due while it was its page's latest."""
     span = {

@@ -7,12 +7,13 @@ need the log in time order get it replayed in instalments, and restart for each.
 import math
 from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.ingest.events import field, with_event
-from pagetide.reports.report_store import ReportStore
+from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
@@ -41,7 +42,7 @@ def feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "relay")
     log = FolderLog(target, BULK_SEGMENT_RECORDS)
     lines = stream_table(spark, data_dir, "feed_lines")
-    start_relay(lines, log, checkpoint, DRAIN).awaitTermination()
+    run_with_restarts(lambda: start_relay(lines, log, checkpoint, DRAIN))
     return with_event(log.read(spark), ["meta.id"]).select(
         F.col("log_offset").alias("line_id"),
         "connection_id",
@@ -107,29 +108,17 @@ def live_ingest_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report as kept from the stream of store writes."""
-    target, checkpoint = _locations(spark, "live-hourly")
-    table = ReportStore(spark, target).hourly
-    writes = stream_table(spark, data_dir, "page_rows")
-    live_reports.start_hourly_stats(writes, table, checkpoint, DRAIN).awaitTermination()
-    return table.read()
+    return _kept_live(spark, data_dir, HOURLY)
 
 
 def stream_bot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bot report as kept from the stream of store writes."""
-    target, checkpoint = _locations(spark, "live-bots")
-    table = ReportStore(spark, target).bots
-    writes = stream_table(spark, data_dir, "page_rows")
-    live_reports.start_bot_stats(writes, table, checkpoint, DRAIN).awaitTermination()
-    return table.read()
+    return _kept_live(spark, data_dir, BOTS)
 
 
 def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top users report as kept from the stream of store writes."""
-    target, checkpoint = _locations(spark, "live-top-users")
-    table = ReportStore(spark, target).top_users
-    writes = stream_table(spark, data_dir, "page_rows")
-    live_reports.start_top_users(writes, table, checkpoint, DRAIN).awaitTermination()
-    return table.read()
+    return _kept_live(spark, data_dir, TOP_USERS)
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +126,8 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "closed-hours")
     table = closed_hours.open_closed_hours(spark, target)
     for records in _log_in_order(spark, data_dir):
-        query = closed_hours.start_hour_counts(records, table, checkpoint, DRAIN)
-        query.awaitTermination()
-        closed_hours.report_late_rows(query)
+        begin = partial(closed_hours.start_hour_counts, records, table, checkpoint, DRAIN)
+        closed_hours.report_late_rows(run_with_restarts(begin))
     closed_hours.close_open_hours(table, checkpoint)
     return table.read()
 
@@ -149,7 +137,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "dedup")
     passed = open_passed_events(spark, target)
     for records in _log_in_order(spark, data_dir):
-        start_dedup(records, passed, checkpoint, DRAIN).awaitTermination()
+        run_with_restarts(partial(start_dedup, records, passed, checkpoint, DRAIN))
     return passed.read().drop("payload")
 
 
@@ -158,7 +146,7 @@ def stream_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "site-totals")
     totals = open_site_totals(spark, target)
     records = stream_table(spark, data_dir, "log_records")
-    start_site_totals(records, totals, checkpoint, DRAIN).awaitTermination()
+    run_with_restarts(lambda: start_site_totals(records, totals, checkpoint, DRAIN))
     return totals.read()
 
 
@@ -167,7 +155,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, "sessions")
     sessions = SessionTable(spark, target)
     writes = stream_table(spark, data_dir, "page_rows")
-    start_sessions(writes, sessions, checkpoint, DRAIN).awaitTermination()
+    run_with_restarts(lambda: start_sessions(writes, sessions, checkpoint, DRAIN))
     return sessions.read()
 
 
@@ -177,7 +165,7 @@ def stream_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     table = DeliveryTable(spark, target)
     lines = stream_table(spark, data_dir, "feed_lines")
     records = stream_table(spark, data_dir, "log_records")
-    start_delivery_watch(lines, records, table, checkpoint, DRAIN).awaitTermination()
+    run_with_restarts(lambda: start_delivery_watch(lines, records, table, checkpoint, DRAIN))
     return table.read()
 
 
@@ -186,6 +174,14 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{folder}/target", f"{folder}/checkpoint"
 
 
+def _kept_live(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    target, checkpoint = _locations(spark, f"live-{report}")
+    table = ReportStore(spark, target).table(report)
+    writes = stream_table(spark, data_dir, "page_rows")
+    run_with_restarts(lambda: live_reports.STREAMS[report](writes, table, checkpoint, DRAIN))
+    return table.read()
+
+
 def _log_in_order(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
     records = read_table(spark, data_dir, "log_records")
     return replay(records, "logged_at", work_folder(spark, "replay"), BACKLOG_BATCHES)

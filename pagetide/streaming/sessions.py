@@ -76,7 +76,7 @@ def start_sessions(
 
 
 def join_spans(spans: DataFrame) -> DataFrame:
-    """Join each author's spans of time wherever they overlap or lie within the gap of each other."""
+    """Join each author's spans of time where they overlap or lie within the gap of each other."""
     in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (

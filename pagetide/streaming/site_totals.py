@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.events import accepted_events
-from pagetide.schemas import PAGE_KEY
+from pagetide.schemas import SITE_PAGE_KEY
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
@@ -15,7 +15,6 @@ TOTALS = (
     "domain string, page_count bigint, deliveries bigint, "
     "first_logged_at timestamp_ntz, last_created_at timestamp_ntz"
 )
-_SITE_PAGE = [*PAGE_KEY, "domain"]
 
 
 def open_site_totals(spark: SparkSession, path: str) -> DayTable:
@@ -31,14 +30,15 @@ def start_site_totals(
     Events count however late they are, so no page can ever be forgotten. Counted pages are
     kept in a table by event hour rather than in streaming state, where they would pile up.
     """
-    events = accepted_events(records).where(has_site()).select(*_SITE_PAGE, "logged_at")
+    events = accepted_events(records).where(has_site()).select(*SITE_PAGE_KEY, "logged_at")
     history = History(_per_page(events), checkpoint)
 
     def update(batch: Batch) -> None:
         if batch.is_in(totals):
             return
         pages = history.record(batch, _per_page(batch.rows))
-        new = history.unseen(batch, pages, _SITE_PAGE).select("domain", F.lit(1).alias("page_count"))
+        unseen = history.unseen(batch, pages, SITE_PAGE_KEY)
+        new = unseen.select("domain", F.lit(1).alias("page_count"))
         additions = pages.unionByName(new, allowMissingColumns=True).select(totals.columns)
         totals.rewrite(None, lambda stored: _sum_up(additions.union(stored)), batch.mark)
 
@@ -46,7 +46,7 @@ def start_site_totals(
 
 
 def _per_page(events: DataFrame) -> DataFrame:
-    return events.groupBy(_SITE_PAGE).agg(
+    return events.groupBy(*SITE_PAGE_KEY).agg(
         F.count("*").alias("deliveries"),
         F.min("logged_at").alias("first_logged_at"),
         F.col("created_at").alias("last_created_at"),

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetide.plans.cross_check import cross_check_sql
 from pagetide.schemas import INPUT_TABLES
@@ -33,11 +36,25 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
-    """The frame has the columns, types and rows of the library's statement of this name."""
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of a frame, with the details of each operator."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> int:
+    """The frame has the columns, types and rows of the statement of this name; count the rows."""
     actual, expected = frame.toArrow(), run_sql(data_dir, cross_check_sql(name))
     assert _columns(actual.schema) == _columns(expected.schema)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    return len(actual)
 
 
 def assert_same_rows(actual: list, expected: list) -> None:
