@@ -1,7 +1,7 @@
 """Take one batch of log records into the page store, setting faulty records aside."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagetide.ingest.events import field, judge_records
 from pagetide.schemas import LOG_ORDER, PAGE_COLUMNS
+from pagetide.sources.day_table import DayTable
 
 logger = logging.getLogger(__name__)
 
@@ -46,24 +47,17 @@ class Intake:
         event_id = F.col("faulty_id").alias("event_id")
         return faulty.select(*LOG_ORDER, "reason", "rejected", event_id, "payload")
 
-    def check_complete(self, expected: int) -> None:
-        """Fail unless accepted and rejected records add up to the ``expected`` number."""
-        accepted, rejected = self.total("accepted"), self.total("rejected")
-        if accepted + rejected != expected:
-            raise RuntimeError(f"{accepted} accepted and {rejected} rejected of {expected} records")
-        logger.info("%d records: %d accepted, %d rejected", expected, accepted, rejected)
-
 
 @contextmanager
-def take_in(records: DataFrame) -> Iterator[Intake]:
-    """Parse ``records`` and hold the result for the length of a block.
+def take_in(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) -> Iterator[Intake]:
+    """Parse ``records`` and hold their verdicts and page ``columns`` for the length of a block.
 
     Payloads make up most of a record and are held only for the few that go to quarantine.
     """
     is_faulty = F.col("reason").isNotNull()
     judged = judge_records(records).select(
         *LOG_ORDER,
-        *PAGE_COLUMNS,
+        *columns,
         "reason",
         "rejected",
         F.when(is_faulty, field("meta.id")).alias("faulty_id"),
@@ -73,3 +67,13 @@ def take_in(records: DataFrame) -> Iterator[Intake]:
         yield Intake(judged.persist())
     finally:
         judged.unpersist()
+
+
+def quarantine_faults(records: DataFrame, quarantine: DayTable) -> None:
+    """Set the faulty records aside; fail unless accepted and rejected ones add up to all."""
+    with take_in(records, columns=()) as intake:
+        accepted, rejected = intake.total("accepted"), intake.total("rejected")
+        if accepted + rejected != (expected := records.count()):
+            raise RuntimeError(f"{accepted} accepted and {rejected} rejected of {expected} records")
+        quarantine.upsert(intake.quarantined())
+    logger.info("%d records: %d accepted, %d rejected", expected, accepted, rejected)

@@ -7,7 +7,7 @@ from pagetide.ingest import log_health
 from pagetide.ingest.archive import archive_events, open_archive
 from pagetide.ingest.events import accepted_events
 from pagetide.ingest.feed import connection_census
-from pagetide.ingest.intake import take_in
+from pagetide.ingest.intake import quarantine_faults
 from pagetide.ingest.merge import merge_backlog
 from pagetide.ingest.republish import republish
 from pagetide.ingest.schema_drift import field_census
@@ -26,11 +26,8 @@ def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that the store cannot take or the reports cannot use; list them."""
-    records = read_table(spark, data_dir, "log_records")
     quarantine = PageStore(spark, work_folder(spark, "quarantine")).quarantine
-    with take_in(records) as intake:
-        intake.check_complete(records.count())
-        quarantine.upsert(intake.quarantined())
+    quarantine_faults(read_table(spark, data_dir, "log_records"), quarantine)
     payload_bytes = F.octet_length("payload").cast("bigint").alias("payload_bytes")
     return quarantine.read().select(
         "log_partition", "log_offset", "reason", "rejected", "event_id", payload_bytes

@@ -1,11 +1,14 @@
 """The report tables on disk."""
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import schemas
 from pagetide.functions.clock import moment, utc_now
 from pagetide.operators.ranking import last_per_key
-from pagetide.reports.windows import Starts
+from pagetide.reports.windows import Starts, hours_of
 from pagetide.schemas import WINDOW, WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
 
@@ -14,6 +17,11 @@ HOURLY, BOTS, TOP_USERS = "hourly", "bots", "top_users"
 RUN_SUMMARY = f"{WINDOW}, report string, rows_written bigint, page_count bigint"
 
 
+def stored_times(report: str, starts: Collection[datetime]) -> Collection[datetime]:
+    """The times under which a report's table holds the rows of these windows."""
+    return hours_of(starts) if report == HOURLY else starts
+
+
 class ReportStore:
     """The three report tables, and a log of each report that was finished for a window."""
 

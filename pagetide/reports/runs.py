@@ -12,7 +12,14 @@ from pagetide.functions.clock import among
 from pagetide.plans.lineage import materialize
 from pagetide.plans.parallel import in_parallel
 from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
-from pagetide.reports.report_store import BOTS, HOURLY, RUN_SUMMARY, TOP_USERS, ReportStore
+from pagetide.reports.report_store import (
+    BOTS,
+    HOURLY,
+    RUN_SUMMARY,
+    TOP_USERS,
+    ReportStore,
+    stored_times,
+)
 from pagetide.reports.windows import (
     HOUR,
     WINDOW_HOURS,
@@ -20,17 +27,21 @@ from pagetide.reports.windows import (
     hours_of,
     in_windows,
     window_due_at,
+    windows_holding,
     with_bounds,
     with_each_window,
 )
 from pagetide.schemas import PAGE_KEY, WINDOW_BOUNDS
+from pagetide.sources.day_table import Marks
 from pagetide.sources.inputs import literal_rows
+from pagetide.store.page_store import PageStore
 
 logger = logging.getLogger(__name__)
 
 REPORTS = (HOURLY, BOTS, TOP_USERS)
 
 _REPORTED_COLUMNS = (*PAGE_KEY, "domain", "is_bot", "title", "user_id", "user_name")
+_STORE_VERSION = "store_version"
 
 
 def compute_report(report: str, pages: DataFrame, starts: Starts = None) -> DataFrame:
@@ -57,21 +68,16 @@ def run_reports(
     pages = materialize(pages.where(among("event_hour", hours)).select(*_REPORTED_COLUMNS))
 
     def write(report: str) -> DataFrame:
-        return reports.table(report).upsert(compute_report(report, pages, wanted[report]))
-
-    def record(report: str) -> DataFrame:
-        summary = reports.record_run(_summary(report, written[report], wanted[report]))
-        logger.info("%s: %d windows from %s on", report, len(wanted[report]), min(wanted[report]))
-        return summary
+        starts = wanted[report]
+        written = reports.table(report).upsert(compute_report(report, pages, starts))
+        logger.info("%s: wrote %d windows from %s on", report, len(starts), min(starts))
+        return _pages_per_row(report, written, starts)
 
     # The bot report is written last, so a window that has it has the other two as well.
-    others = [report for report in due if report != BOTS]
-    rows = in_parallel(reports.spark, (partial(write, report) for report in others))
-    written = dict(zip(others, rows, strict=True))
+    rows = in_parallel(reports.spark, (partial(write, report) for report in due if report != BOTS))
     if BOTS in due:
-        written[BOTS] = write(BOTS)
-    summaries = in_parallel(reports.spark, (partial(record, report) for report in due))
-    return reduce(DataFrame.union, summaries)
+        rows.append(write(BOTS))
+    return reports.record_run(_summary(reduce(DataFrame.union, rows)))
 
 
 def run_hourly(pages: DataFrame, reports: ReportStore, clock: datetime) -> DataFrame:
@@ -117,17 +123,45 @@ def missing_windows(
     }
 
 
-def backfill(pages: DataFrame, reports: ReportStore, names: Collection[str] = REPORTS) -> None:
+def backfill(
+    pages: DataFrame,
+    reports: ReportStore,
+    names: Collection[str] = REPORTS,
+    marks: Marks | None = None,
+) -> None:
     """Rebuild the named reports for all time, in place of whatever their tables hold."""
     if len(names) > 1:
         pages = materialize(pages.select(*_REPORTED_COLUMNS))
 
     def rebuild(report: str) -> None:
-        reports.table(report).replace_all(compute_report(report, pages))
+        reports.table(report).replace_all(compute_report(report, pages), marks)
 
     in_parallel(reports.spark, (partial(rebuild, report) for report in names))
 
 
+def sync_with_store(store: PageStore, reports: ReportStore) -> None:
+    """Make the reports what a backfill would, redoing only the windows written to since.
+
+    Each table saves the store's version along with its rows, so a stop between two tables
+    only means that the next run does the same windows again.
+    """
+    marks = {_STORE_VERSION: store.writes.version()}
+    synced = min(reports.table(report).marks().get(_STORE_VERSION, 0) for report in REPORTS)
+    if not synced:
+        backfill(store.pages(), reports, marks=marks)
+        return
+    touched = store.writes.read_since(synced).select("event_hour").distinct().collect()
+    if not (starts := windows_holding(hour for (hour,) in touched)):
+        return
+    pages = materialize(store.pages(hours_of(starts)).select(*_REPORTED_COLUMNS))
+
+    def redo(report: str) -> None:
+        rows = compute_report(report, pages, starts)
+        reports.table(report).replace_times(stored_times(report, starts), rows, marks)
+
+    in_parallel(reports.spark, (partial(redo, report) for report in REPORTS))
+
+
 def window_digest(reports: ReportStore) -> DataFrame:
     """The stored reports of every window in one row: totals and the ids of the top users."""
 
@@ -147,16 +181,18 @@ def window_digest(reports: ReportStore) -> DataFrame:
     )
 
 
-def _summary(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
+def _pages_per_row(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
+    """The pages behind each written row, and a null for each window so that empty ones show."""
     if report == HOURLY:
         written = with_each_window(written, "hour_bucket").where(among("time_start", starts))
     counted = written.select("time_start", "created_by_bots" if report == BOTS else "page_count")
     blanks = [(start, None) for start in starts]
-    totals = (
-        literal_rows(written.sparkSession, "time_start timestamp_ntz, pages bigint", blanks)
-        .union(counted)
-        .groupBy("time_start")
-        .agg(F.count("pages").alias("rows_written"), F.sum("pages").alias("page_count"))
-        .fillna(0)
+    windows = literal_rows(written.sparkSession, "time_start timestamp_ntz, pages bigint", blanks)
+    return windows.union(counted).withColumn("report", F.lit(report))
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy("report", "time_start").agg(
+        F.count("pages").alias("rows_written"), F.zeroifnull(F.sum("pages")).alias("page_count")
     )
-    return with_bounds(totals, F.col("time_start")).withColumn("report", F.lit(report))
+    return with_bounds(totals, F.col("time_start"))

@@ -46,6 +46,11 @@ def hours_of(starts: Iterable[datetime]) -> set[datetime]:
     return {start + step * HOUR for start in starts for step in range(WINDOW_HOURS)}
 
 
+def windows_holding(event_hours: Iterable[datetime]) -> set[datetime]:
+    """The starts of the windows in which any of these hours lies."""
+    return {hour - step * HOUR for hour in event_hours for step in range(WINDOW_HOURS)}
+
+
 def with_bounds(rows: DataFrame, start: Column) -> DataFrame:
     """Add ``time_start`` and ``time_end`` of the window that begins at ``start``."""
     return rows.withColumns({"time_start": start, "time_end": start + hours(WINDOW_HOURS)})

@@ -86,6 +86,10 @@ class DayTable:
         stored = self._latest()["days"]
         return stored if days is None else {str(day): stored.get(str(day), []) for day in days}
 
+    def version(self) -> int:
+        """The number of changes made so far."""
+        return self._latest()["number"]
+
     def marks(self) -> Marks:
         """The latest value of every mark."""
         return self._latest()["marks"]
@@ -108,6 +112,15 @@ class DayTable:
             rows = rows.where(F.col(_HOUR).between(first, last))
         return rows.where(among(self.time, times)).drop(_HOUR)
 
+    def read_since(self, version: int) -> DataFrame:
+        """The rows that were appended or rewritten after the table had this version."""
+        then = self._commits.read_json(_commit_name(version))["days"] if version else {}
+        newer = {
+            day: [revision for revision in revisions if revision not in then.get(day, [])]
+            for day, revisions in self.revisions().items()
+        }
+        return self._read(newer)
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days into which ``rows`` fall."""
         return [day for (day,) in rows.select(F.to_date(self.time)).distinct().collect()]
@@ -136,9 +149,9 @@ class DayTable:
         self._commit(replaced, added, marks, alone=bool(self.key))
         return self._read(added)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.rewrite(None, lambda _: rows)
+        self.rewrite(None, lambda _: rows, marks)
 
     def replace_times(
         self, times: Collection[datetime], rows: DataFrame, marks: Marks | None = None

@@ -115,6 +115,11 @@ def start_stateful(
         return start_batches(stream, write, checkpoint, trigger, mode)
 
 
+def has_run(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream with this checkpoint has finished a batch."""
+    return bool(Folder(spark, f"{checkpoint}/commits").names("[0-9]*"))
+
+
 def run_with_restarts(
     begin: Callable[[], StreamingQuery], attempts: int = 3, pause_seconds: float = 5.0
 ) -> StreamingQuery:

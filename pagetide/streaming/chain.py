@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pagetide.reports.report_store import ReportStore
-from pagetide.reports.runs import backfill
+from pagetide.reports.runs import sync_with_store
 from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
 from pagetide.store.page_store import PageStore
 from pagetide.streaming.batches import DRAIN, run_with_restarts
@@ -11,7 +11,7 @@ from pagetide.streaming.ingest import start_ingest, start_relay
 
 
 def run_chain(lines: DataFrame, root: str) -> ReportStore:
-    """Relay and ingest what is new in a stream of feed lines, then rebuild the three reports.
+    """Relay and ingest what is new in a stream of feed lines, then update the three reports.
 
     The log, the store, the reports and both checkpoints lie in folders below ``root``. Broken
     payloads stay in the log under their own topic, and faulty events in the store's
@@ -25,5 +25,5 @@ def run_chain(lines: DataFrame, root: str) -> ReportStore:
     run_with_restarts(
         lambda: start_ingest(log, store, f"{root}/ingest-checkpoint", "earliest", None, DRAIN)
     )
-    backfill(store.pages(), reports)
+    sync_with_store(store, reports)
     return reports

@@ -14,7 +14,7 @@ from pagetide.reports.definitions import hourly_stats
 from pagetide.schemas import HOURLY_STATS
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
-from pagetide.streaming.batches import LIVE, Trigger, start_stateful
+from pagetide.streaming.batches import LIVE, Trigger, has_run, start_stateful
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,8 @@ def close_open_hours(table: DayTable, checkpoint: str) -> None:
 
     They stay closed: if the stream is started again, it writes only later hours.
     """
+    if not has_run(table.spark, checkpoint):
+        return
     state = table.spark.read.format("statestore").load(checkpoint)
     remaining = materialize(_hour_counts(table, state.select("key.*")))
     if last := remaining.agg(F.max("hour_bucket")).first()[0]:

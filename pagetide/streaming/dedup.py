@@ -1,4 +1,10 @@
-"""Pass each event on once, however often the log delivers it."""
+"""Pass each event on once, however often the log delivers it.
+
+``dropDuplicates`` keeps whichever copy of a batch it meets first. To keep the earliest, the
+state here holds the log position of each id's first delivery. Payloads travel beside that
+aggregation and meet its verdicts by position, so they never enter the state, and the copies of
+a flooding id never meet in one task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,46 +19,43 @@ PASSED = (
     f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
 )
 
-# How far the machine's clock may step back between two batches without records being dropped.
-_CLOCK_TOLERANCE = "10 minutes"
-
 
 def open_passed_events(spark: SparkSession, path: str) -> DayTable:
     """The table of first deliveries at ``path``."""
     return DayTable(spark, path, PASSED, "logged_at", day="log_date")
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """The first accepted record of each event id in a stream that comes in log order.
+def start_dedup(
+    records: DataFrame, passed: DayTable, checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Write the first accepted record of each event id, payload included, to ``passed``.
 
-    ``dropDuplicates`` remembers ids for good, but within a batch it keeps whichever copy it
-    meets first. So an aggregation per batch picks the earliest copy beforehand. It also
-    combines the copies of a flooding id before the shuffle. Its state, which holds payloads,
-    expires with the batch's own timestamp; the lasting state holds ids only. A record without
-    an id is known by its position, and so always passes. To be written in update mode.
+    Ids are remembered for good. A record without an id always passes.
     """
+    payloads = records.select(*LOG_ORDER, "payload")
+    both = _first_deliveries(records).unionByName(payloads, allowMissingColumns=True)
+    return start_stateful(both, passed, checkpoint, trigger, "update", _with_payloads)
+
+
+def _first_deliveries(records: DataFrame) -> DataFrame:
+    """For each id that a batch holds, its first delivery ever. An earlier batch always wins."""
     event_id = field("meta.id")
-    position = F.when(event_id.isNull(), F.struct("log_partition", "log_offset"))
-    record = F.struct(*LOG_ORDER, "page_id", "created_at", "payload")
+    stand_in = F.when(event_id.isNull(), F.struct("log_partition", "log_offset"))
     return (
         accepted_events(records)
-        .select(
-            event_id.alias("event_id"),
-            position.alias("position"),
-            record.alias("record"),
-            F.current_timestamp().alias("batch_time"),
-        )
-        .withWatermark("batch_time", _CLOCK_TOLERANCE)
-        .groupBy("event_id", "position", "batch_time")
-        .agg(F.min("record").alias("record"))
-        .select("event_id", "position", "record.*")
-        .dropDuplicates(["event_id", "position"])
-        .drop("position")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(event_id.alias("event_id"), stand_in.alias("stand_in"))
+        .agg(F.min(F.struct("batch_time", *LOG_ORDER, "page_id", "created_at")).alias("first"))
+        .select("event_id", "first.*")
+        .drop("batch_time")
     )
 
 
-def start_dedup(
-    records: DataFrame, passed: DayTable, checkpoint: str, trigger: Trigger = LIVE
-) -> StreamingQuery:
-    """Write the first deliveries of a stream of log records, payload included, to ``passed``."""
-    return start_stateful(first_deliveries(records), passed, checkpoint, trigger, "update")
+def _with_payloads(rows: DataFrame) -> DataFrame:
+    """The positions that have a verdict and a payload: the first deliveries of this batch."""
+    values = ("event_id", "page_id", "created_at", "payload")
+    return (
+        rows.groupBy(*LOG_ORDER)
+        .agg(*(F.max(name).alias(name) for name in values))
+        .dropna(subset=["page_id", "payload"])
+    )

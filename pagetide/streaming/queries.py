@@ -4,8 +4,6 @@ Streams whose result does not depend on order read the tables' files in place. T
 need the log in time order get it replayed in instalments, and restart for each.
 """
 
-import math
-from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
@@ -17,9 +15,9 @@ from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
-from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, LIVE_BATCH_RECORDS, FolderLog
+from pagetide.sources.backlog import bounded_backlog, in_log_order
+from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
 from pagetide.sources.inputs import read_table, stream_table, table_path
-from pagetide.sources.replay import replay
 from pagetide.store.page_store import PageStore
 from pagetide.streaming import closed_hours, live_reports
 from pagetide.streaming.batches import DRAIN, run_with_restarts
@@ -33,9 +31,6 @@ from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 
 DEFAULT_FIRST_START = datetime(2025, 4, 2)
 
-# A backlog is worked off in about this many batches, unless that makes them too large.
-BACKLOG_BATCHES = 3
-
 
 def feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the feed to a new log, and return the messages that the log holds."""
@@ -52,20 +47,10 @@ def feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the whole log into a new store in bounded batches, and return its pages.
-
-    A batch takes whole files, so the log is first laid out in files of a known size.
-    """
-    records = read_table(spark, data_dir, "log_records")
-    cores = spark.sparkContext.defaultParallelism
-    batch_records = max(LIVE_BATCH_RECORDS, math.ceil(records.count() / BACKLOG_BATCHES))
-    segment_records = min(BULK_SEGMENT_RECORDS, math.ceil(batch_records / cores))
-    log = FolderLog(work_folder(spark, "log"), segment_records)
-    log.append(records)
-
+    """Ingest the whole log into a new store in bounded batches, and return its pages."""
     target, checkpoint = _locations(spark, "ingest")
+    log, limit = bounded_backlog(spark, table_path(data_dir, "log_records"))
     store = PageStore(spark, target)
-    limit = segment_records * cores
     run_with_restarts(lambda: start_ingest(log, store, checkpoint, "earliest", limit, DRAIN))
     return store.pages().select(*PAGE_COLUMNS)
 
@@ -125,7 +110,7 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages per hour and site from the log, each hour written once when it closed."""
     target, checkpoint = _locations(spark, "closed-hours")
     table = closed_hours.open_closed_hours(spark, target)
-    for records in _log_in_order(spark, data_dir):
+    for records in in_log_order(read_table(spark, data_dir, "log_records")):
         begin = partial(closed_hours.start_hour_counts, records, table, checkpoint, DRAIN)
         closed_hours.report_late_rows(run_with_restarts(begin))
     closed_hours.close_open_hours(table, checkpoint)
@@ -136,7 +121,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each event in the log."""
     target, checkpoint = _locations(spark, "dedup")
     passed = open_passed_events(spark, target)
-    for records in _log_in_order(spark, data_dir):
+    for records in in_log_order(read_table(spark, data_dir, "log_records")):
         run_with_restarts(partial(start_dedup, records, passed, checkpoint, DRAIN))
     return passed.read().drop("payload")
 
@@ -180,8 +165,3 @@ def _kept_live(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     writes = stream_table(spark, data_dir, "page_rows")
     run_with_restarts(lambda: live_reports.STREAMS[report](writes, table, checkpoint, DRAIN))
     return table.read()
-
-
-def _log_in_order(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    records = read_table(spark, data_dir, "log_records")
-    return replay(records, "logged_at", work_folder(spark, "replay"), BACKLOG_BATCHES)
