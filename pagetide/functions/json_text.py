@@ -17,8 +17,9 @@ from pagetide.plans.lineage import evaluate_once
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ERROR = "_error"
 _SEAL_NAME = "_seal"
-# Random, so that no text can bring the seal along itself.
+# Random, so that no text can bring the seal along itself or begin the list anew.
 _SEAL_VALUE = secrets.randbits(63)
+_ITEMS = f"items_{_SEAL_VALUE}"
 _SEAL = json.dumps({_SEAL_NAME: _SEAL_VALUE}, separators=(",", ":"))
 
 
@@ -34,13 +35,13 @@ def with_json_object(rows: DataFrame, text: Column, schema: StructType, name: st
     fit the schema is parsed a second time, to tell wrong types from broken syntax.
     """
     item = StructType([*schema.fields, StructField(_SEAL_NAME, LongType())])
-    envelope = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
+    envelope = StructType().add(_ITEMS, ArrayType(item)).add(_ERROR, StringType())
     parsed = F.from_json(
-        F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")),
+        F.concat(F.lit(f'{{"{_ITEMS}":'), _sealed(text), F.lit("}")),
         envelope,
         {**_STRICT, "columnNameOfCorruptRecord": _ERROR},
     )
-    items, fits = F.col("_parsed.items"), F.col("_parsed")[_ERROR].isNull()
+    items, fits = F.col("_parsed")[_ITEMS], F.col("_parsed")[_ERROR].isNull()
     whole = F.when(fits, F.get(items, 1)[_SEAL_NAME] == _SEAL_VALUE).otherwise(is_json(text))
     value = {name: F.when(whole, F.get(items, 0))}
     return evaluate_once(evaluate_once(rows, _parsed=parsed), **value).drop("_parsed")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions import titles
 from pagetide.functions.clock import MICROS_PER_SECOND, micros_between
+from pagetide.models.quality import Quality, report_quality
+from pagetide.plans.lineage import materialize
 from pagetide.store.pages import has_author
 
 # One author in five, chosen by id, is held out to measure the model.
@@ -29,6 +31,21 @@ FEATURES = (
 )
 
 
+def train_and_score(pages: DataFrame, folder: str) -> DataFrame:
+    """Train a model, save it with its quality to a new folder, and score every author."""
+    authors = materialize(author_behaviour(pages))
+    model = train(authors)
+    model.save(model_path(folder))
+    scores = score(model, authors)
+    report_quality(pages.sparkSession, folder, held_out_quality(scores))
+    return scores
+
+
+def model_path(folder: str) -> str:
+    """Where the trained ``PipelineModel`` lies within its folder."""
+    return f"{folder}/model"
+
+
 def author_behaviour(pages: DataFrame) -> DataFrame:
     """One row per author: ``bot_label``, ``data_split`` and the behaviour in ``FEATURES``.
 
@@ -95,7 +112,7 @@ def score(model: PipelineModel, authors: DataFrame) -> DataFrame:
     return scored.select("user_id", "bot_label", "data_split", "bot_score")
 
 
-def held_out_quality(scores: DataFrame) -> dict[str, float | None]:
+def held_out_quality(scores: DataFrame) -> Quality:
     """The labelled test authors of each kind, and the area under the ROC curve over them."""
     tested = _labelled(scores, "test")
     bots, people = tested.agg(F.count_if("bot_label"), F.count_if(~F.col("bot_label"))).first()

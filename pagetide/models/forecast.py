@@ -1,30 +1,39 @@
 """Forecast each site's pages per hour for one day."""
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import hour_number, hours, moment
+from pagetide.models.quality import Quality, report_quality
 from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import hourly_stats
 
 HOURS_PER_DAY = 24
 
 
+def forecast_and_report(pages: DataFrame, day: date, folder: str) -> DataFrame:
+    """Forecast a day, and save the errors of the model and of the naive guess to a new folder."""
+    forecast = materialize(forecast_day(pages, day))
+    report_quality(pages.sparkSession, folder, squared_errors(forecast))
+    return forecast
+
+
 def forecast_day(
-    pages: DataFrame, day: datetime, history_days: int = 28, prior_pages: float = 20_000.0
+    pages: DataFrame, day: date, history_days: int = 28, prior_pages: float = 20_000.0
 ) -> DataFrame:
-    """For each known site and each of the 24 hours from ``day``: forecast, naive guess, outcome.
+    """For each known site and each of the 24 hours of ``day``: forecast, naive guess, outcome.
 
     The forecast is the site's mean pages per day times its share for that hour of the day.
     Pages come in bursts, so a site's own daily rhythm is noisy: it is blended with that of
     all sites, which weighs as much as ``prior_pages`` of the site's own. Only the
     ``history_days`` before ``day`` are learnt from. The naive guess is the day before.
     """
-    age = hour_number(moment(day)) - hour_number(F.col("hour_bucket"))
+    midnight = moment(datetime.combine(day, time.min))
+    age = hour_number(midnight) - hour_number(F.col("hour_bucket"))
     counts = materialize(
-        hourly_stats(pages.where(F.col("event_hour") < moment(day) + hours(HOURS_PER_DAY))).select(
+        hourly_stats(pages.where(F.col("event_hour") < midnight + hours(HOURS_PER_DAY))).select(
             "domain",
             "page_count",
             F.pmod(-age, HOURS_PER_DAY).alias("hour"),
@@ -59,7 +68,7 @@ def forecast_day(
         .fillna(0)
         .select(
             "domain",
-            (moment(day) + hours(F.col("hour"))).alias("hour_bucket"),
+            (midnight + hours(F.col("hour"))).alias("hour_bucket"),
             "actual_pages",
             "naive_pages",
             F.coalesce(forecast, F.lit(0.0)).alias("forecast_pages"),
@@ -67,7 +76,7 @@ def forecast_day(
     )
 
 
-def squared_errors(forecast: DataFrame) -> dict[str, float | None]:
+def squared_errors(forecast: DataFrame) -> Quality:
     """The summed squared errors of the model and of the naive guess."""
     errors = {"model_error": "forecast_pages", "naive_error": "naive_pages"}
     sums = (F.sum((F.col(v) - F.col("actual_pages")) ** 2).alias(k) for k, v in errors.items())

@@ -3,59 +3,31 @@
 Each run saves its model and its measured quality in a folder of its own, and logs where.
 """
 
-import logging
-from collections.abc import Mapping
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.models import bots
-from pagetide.models.forecast import forecast_day, squared_errors
-from pagetide.models.segments import Segmentation, author_profiles
-from pagetide.plans.lineage import materialize
+from pagetide.models.bots import train_and_score
+from pagetide.models.forecast import forecast_and_report
+from pagetide.models.segments import fit_and_assign
 from pagetide.session import work_folder
-from pagetide.sources.files import Folder
 from pagetide.store.pages import read_pages
 
-logger = logging.getLogger(__name__)
+DEFAULT_FORECAST_DAY = date(2025, 4, 1)
 
-DEFAULT_FORECAST_DAY = datetime(2025, 4, 1)
-QUALITY_FILE = "quality.json"
 
-
-def bot_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's label, split and bot score."""
-    folder = folder or work_folder(spark, "bot-classifier")
-    authors = materialize(bots.author_behaviour(read_pages(spark, data_dir)))
-    model = bots.train(authors)
-    model.save(f"{folder}/model")
-    scores = bots.score(model, authors)
-    _report(spark, folder, bots.held_out_quality(scores))
-    return scores
+    return train_and_score(read_pages(spark, data_dir), work_folder(spark, "bot-classifier"))
 
 
-def author_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def author_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's profile and segment, from 0 for the quietest kind to 4 for the busiest."""
-    folder = folder or work_folder(spark, "segments")
-    profiles = materialize(author_profiles(read_pages(spark, data_dir)))
-    segmentation = Segmentation.fit(profiles)
-    segmentation.save(spark, folder)
-    logger.info("%s: %s", folder, segmentation)
-    return segmentation.assign(profiles)
+    return fit_and_assign(read_pages(spark, data_dir), work_folder(spark, "segments"))
 
 
 def domain_volume_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    day: datetime = DEFAULT_FORECAST_DAY,
-    folder: str | None = None,
+    spark: SparkSession, data_dir: str, day: date = DEFAULT_FORECAST_DAY
 ) -> DataFrame:
     """Each site's forecast for every hour of ``day``, beside the outcome and the naive guess."""
-    forecast = materialize(forecast_day(read_pages(spark, data_dir), day))
-    _report(spark, folder or work_folder(spark, "forecast"), squared_errors(forecast))
-    return forecast
-
-
-def _report(spark: SparkSession, folder: str, quality: Mapping[str, float | None]) -> None:
-    Folder(spark, folder).create_json(QUALITY_FILE, quality)
-    logger.info("%s: %s", folder, quality)
+    return forecast_and_report(read_pages(spark, data_dir), day, work_folder(spark, "forecast"))

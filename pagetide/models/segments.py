@@ -1,5 +1,6 @@
 """Sort authors into a few kinds by how much, how widely and how steadily they work."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from pagetide.plans.lineage import materialize
 from pagetide.sources.files import Folder
 from pagetide.store.pages import has_author
 
+logger = logging.getLogger(__name__)
+
 PROFILE = ("page_count", "domains", "active_hours", "bot_share")
 
 _MODEL_FILE = "segments.json"
@@ -18,6 +21,15 @@ _MODEL_FILE = "segments.json"
 _CONSTANT = 1e-12
 
 
+def fit_and_assign(pages: DataFrame, folder: str) -> DataFrame:
+    """Find the segments, save them to a new folder, and give every author's profile and segment."""
+    profiles = materialize(author_profiles(pages))
+    segmentation = Segmentation.fit(profiles)
+    segmentation.save(pages.sparkSession, folder)
+    logger.info("%s: %s", folder, segmentation)
+    return segmentation.assign(profiles)
+
+
 def author_profiles(pages: DataFrame) -> DataFrame:
     """One row per author with the figures in ``PROFILE``."""
     # The sets hold an entry per site and per hour at most, however many pages an author has.
@@ -54,8 +66,9 @@ class Segmentation:
         ).first()
         point = array_to_vector(F.array(*cls(means, deviations, []).scaled())).alias("features")
         points = materialize(profiles.groupBy(*PROFILE).count().select(point, "count"))
-        if points.isEmpty():
-            return cls(means, deviations, [[0.0] * len(PROFILE)])
+        if len(few := points.take(segments + 1)) <= segments:
+            centres = sorted(row.features.toArray().tolist() for row in few)
+            return cls(means, deviations, centres or [[0.0] * len(PROFILE)])
         models = [
             KMeans(k=segments, weightCol="count", seed=seed, maxIter=40, tol=1e-3).fit(points)
             for seed in range(attempts)

@@ -37,6 +37,10 @@ class ReportStore:
             spark, f"{path}/runs", f"{RUN_SUMMARY}, finished_at timestamp_ntz", "time_start"
         )
 
+    def tables(self) -> tuple[DayTable, ...]:
+        """The report tables and the log of runs."""
+        return self.hourly, self.bots, self.top_users, self._run_log
+
     def table(self, report: str) -> DayTable:
         """The table of the report with this name."""
         return {HOURLY: self.hourly, BOTS: self.bots, TOP_USERS: self.top_users}[report]

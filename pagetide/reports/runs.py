@@ -71,13 +71,13 @@ def run_reports(
         starts = wanted[report]
         written = reports.table(report).upsert(compute_report(report, pages, starts))
         logger.info("%s: wrote %d windows from %s on", report, len(starts), min(starts))
-        return _pages_per_row(report, written, starts)
+        return reports.record_run(_summary(report, written, starts))
 
     # The bot report is written last, so a window that has it has the other two as well.
-    rows = in_parallel(reports.spark, (partial(write, report) for report in due if report != BOTS))
+    summaries = in_parallel(reports.spark, (partial(write, name) for name in due if name != BOTS))
     if BOTS in due:
-        rows.append(write(BOTS))
-    return reports.record_run(_summary(reduce(DataFrame.union, rows)))
+        summaries.append(write(BOTS))
+    return reduce(DataFrame.union, summaries)
 
 
 def run_hourly(pages: DataFrame, reports: ReportStore, clock: datetime) -> DataFrame:
@@ -181,18 +181,17 @@ def window_digest(reports: ReportStore) -> DataFrame:
     )
 
 
-def _pages_per_row(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
-    """The pages behind each written row, and a null for each window so that empty ones show."""
+def _summary(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
     if report == HOURLY:
         written = with_each_window(written, "hour_bucket").where(among("time_start", starts))
     counted = written.select("time_start", "created_by_bots" if report == BOTS else "page_count")
+    # A null for each window makes the empty ones show.
     blanks = [(start, None) for start in starts]
-    windows = literal_rows(written.sparkSession, "time_start timestamp_ntz, pages bigint", blanks)
-    return windows.union(counted).withColumn("report", F.lit(report))
-
-
-def _summary(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("report", "time_start").agg(
-        F.count("pages").alias("rows_written"), F.zeroifnull(F.sum("pages")).alias("page_count")
+    totals = (
+        literal_rows(written.sparkSession, "time_start timestamp_ntz, pages bigint", blanks)
+        .union(counted)
+        .groupBy("time_start")
+        .agg(F.count("pages").alias("rows_written"), F.sum("pages").alias("page_count"))
+        .fillna(0)
     )
-    return with_bounds(totals, F.col("time_start"))
+    return with_bounds(totals, F.col("time_start")).withColumn("report", F.lit(report))

@@ -38,6 +38,10 @@ class PageStore:
         self.quarantine = DayTable(spark, f"{path}/quarantine", QUARANTINE, "logged_at", LOG_ORDER)
         self.progress = DayTable(spark, f"{path}/progress", PROGRESS, "last_logged_at")
 
+    def tables(self) -> tuple[DayTable, ...]:
+        """All tables of the store."""
+        return self.writes, self.quarantine, self.progress
+
     def pages(self, hours: Collection[datetime] | None = None) -> DataFrame:
         """The current pages of the given event hours, or of all time."""
         return self.latest(self.writes.read() if hours is None else self.writes.read_times(hours))

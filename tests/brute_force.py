@@ -3,8 +3,10 @@
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
+from datetime import datetime, timedelta
 from itertools import pairwise
+from operator import itemgetter
 
 from tests.compare import stated_rows
 
@@ -19,7 +21,7 @@ def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hasha
 
 def pages(data_dir: str) -> list[dict]:
     """The current pages, oldest first."""
-    return sorted(stated_rows(data_dir, "latest_writes"), key=lambda p: (p["created_at"], p["page_id"]))
+    return sorted(stated_rows(data_dir, "latest_writes"), key=itemgetter("created_at", "page_id"))
 
 
 def components(links: Iterable[Iterable[int]]) -> list[set[int]]:
@@ -56,8 +58,8 @@ def recreation_rings(data_dir: str) -> list[tuple]:
 def redirect_chains(data_dir: str) -> list[tuple]:
     """Every redirect with its target, its final title, the hops to it and its status."""
     order = ("created_at", "logged_at", "log_partition", "log_offset")
-    events = sorted(stated_rows(data_dir, "accepted_records"), key=lambda e: [e[k] for k in order])
-    current = {(e["domain"], e["title"]): e for e in events if None not in (e["domain"], e["title"])}
+    events = sorted(stated_rows(data_dir, "accepted_records"), key=itemgetter(*order))
+    current = {name: e for e in events if None not in (name := (e["domain"], e["title"]))}
     targets = {
         name: (name[0], links[-1].replace(" ", "_"))
         for name, found in current.items()
@@ -84,14 +86,56 @@ def domain_flow_rank(data_dir: str) -> list[tuple]:
     sites = {page["domain"] for page in kept}
     moves_out = Counter(source for source, _ in moves.elements())
     moves_in = Counter(target for _, target in moves.elements())
+    scores = flow_scores(sites, moves, steps=20)
+    return [(site, moves_in[site], moves_out[site], scores[site]) for site in sites]
+
+
+def flow_scores(sites: Collection[str], moves: Mapping[tuple, int], steps: int) -> dict[str, float]:
+    """Each site's PageRank after so many steps over the counted moves."""
+    moves_out = Counter(source for source, _ in Counter(moves).elements())
     scores = dict.fromkeys(sites, 1 / len(sites))
-    for _ in range(20):
+    for _ in range(steps):
         stranded = sum(scores[site] for site in sites if not moves_out[site])
         received = dict.fromkeys(sites, stranded / len(sites))
         for (source, target), count in moves.items():
             received[target] += scores[source] * count / moves_out[source]
         scores = {site: 0.15 / len(sites) + 0.85 * received[site] for site in sites}
-    return [(site, moves_in[site], moves_out[site], scores[site]) for site in sites]
+    return scores
+
+
+def timely_and_all_pages(data_dir: str, allowance: timedelta) -> tuple[Counter, Counter]:
+    """Per hour and site, the logged pages that came within the allowance, and all of them."""
+    events = stated_rows(data_dir, "accepted_records")
+    timely, every, front = set(), set(), datetime.min
+    for _, logged in sorted(grouped(events, itemgetter("logged_at")).items()):
+        front = max(front, *(event["created_at"] for event in logged))
+        for event in logged:
+            page = itemgetter("event_hour", "domain", "page_id", "created_at")(event)
+            every.add(page)
+            if front - event["created_at"] < allowance:
+                timely.add(page)
+    return tuple(Counter(p[:2] for p in found if p[1] is not None) for found in (timely, every))
+
+
+def author_profiles(data_dir: str) -> list[tuple]:
+    """Every author's pages, sites, active hours and share of flagged pages."""
+    return [
+        (
+            user,
+            len(own),
+            len({page["domain"] for page in own} - {None}),
+            len({page["event_hour"] for page in own}),
+            sum(page["is_bot"] is True for page in own) / len(own),
+        )
+        for user, own in grouped(pages(data_dir), itemgetter("user_id")).items()
+        if user
+    ]
+
+
+def area_under_roc(positives: Collection[float], negatives: Collection[float]) -> float:
+    """The chance that a positive scores above a negative, a tie counting half."""
+    wins = sum((high > low) + (high == low) / 2 for high in positives for low in negatives)
+    return wins / (len(positives) * len(negatives))
 
 
 def is_json(text: str) -> bool:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -29,7 +29,9 @@ def after(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
     return START + timedelta(hours=hours, minutes=minutes, seconds=seconds)
 
 
-def write(write_id: int, page_id: int | None = None, created_at: datetime = START, **values) -> dict:
+def write(
+    write_id: int, page_id: int | None = None, created_at: datetime = START, **values
+) -> dict:
     """A write to the store, by default of a page of its own that is stored at once."""
     return {
         "write_id": write_id,
@@ -83,11 +85,12 @@ def record(offset: int, payload: str | bytes | None, **values) -> dict:
 
 def line(line_id: int, text: str, **values) -> dict:
     """A feed line, by default received so many seconds after ``START``."""
-    received_at = after(seconds=line_id)
-    return {"line_id": line_id, "connection_id": 1, "received_at": received_at} | {
+    return {
+        "line_id": line_id,
+        "connection_id": 1,
+        "received_at": after(seconds=line_id),
         "line_text": text,
-        **values,
-    }
+    } | values
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
@@ -103,6 +106,11 @@ def add_file(folder: Path, table: str, rows: Iterable[dict]) -> None:
     (folder / f".{name}").rename(folder / f"{name}.parquet")
 
 
+def in_parts(rows: Sequence[dict], count: int = 3) -> list[Sequence[dict]]:
+    """The rows in order, cut into so many parts."""
+    return [rows[len(rows) * n // count : len(rows) * (n + 1) // count] for n in range(count)]
+
+
 def save_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Make a folder of all input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

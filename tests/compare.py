@@ -49,9 +49,10 @@ def largest_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> int:
-    """The frame has the columns, types and rows of the statement of this name; count the rows."""
-    actual, expected = frame.toArrow(), run_sql(data_dir, cross_check_sql(name))
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -> int:
+    """The result has the columns, types and rows of the statement of this name; count the rows."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, cross_check_sql(name))
     assert _columns(actual.schema) == _columns(expected.schema)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     return len(actual)

@@ -2,12 +2,15 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pagetide.operators.joins import BROADCAST_SETTING
+from pagetide.reports.report_store import ReportStore
 from pagetide.session import SHARED_FOLDER_SETTING, build_session, with_settings
+from pagetide.store.page_store import PageStore
 from tests import odd_tables
 from tests.builders import save_tables
 
@@ -43,6 +46,21 @@ def large_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def store(spark: SparkSession, tmp_path: Path) -> PageStore:
+    return PageStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def reports(spark: SparkSession, tmp_path: Path) -> ReportStore:
+    return ReportStore(spark, str(tmp_path / "reports"))
+
+
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    return str(tmp_path / "checkpoint")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -53,6 +71,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> dict[str, list[dict]]:
     return odd_tables.build()

@@ -1,11 +1,15 @@
 """Every ready-made query against its SQL statement or a brute-force version."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pagetide.catalog import QUERIES
 from pagetide.plans.cross_check import has_cross_check
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.conftest import LARGE_CLUSTER
 
 STATED = [name for name in QUERIES if has_cross_check(name)]
 BRUTE_FORCE = ["recreation_rings", "redirect_chains", "domain_flow_rank"]
@@ -13,29 +17,57 @@ BRUTE_FORCE = ["recreation_rings", "redirect_chains", "domain_flow_rank"]
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def started(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected tests' queries, run side by side since each leaves most cores idle."""
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        result = QUERIES[name](session, data_dir)
+        return result, result.toArrow()
+
+    pool, runs = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            case = test.callspec.params
+            data_dir = request.getfixturevalue(case["tables"])
+            runs[test.name] = pool.submit(run, case["name"], data_dir, case.get("settings", {}))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started):
+    frame, rows = started[request.node.name].result()
+    plan = plan_of(frame)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    return rows
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
+@pytest.mark.parametrize("tables", ["small_dir"])
+def test_query_matches_its_statement(result, small_dir, name, tables):
     assert_matches_sql(result, small_dir, name)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(result)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_odd_rows(spark, large_cluster, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
+@pytest.mark.parametrize(("tables", "settings"), [("odd_dir", LARGE_CLUSTER)], ids=["odd_dir"])
+def test_query_matches_its_statement_on_odd_rows(result, odd_dir, name, tables, settings):
     assert assert_matches_sql(result, odd_dir, name) > 0
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = getattr(brute_force, name)(data_dir)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_query_matches_brute_force(request, result, name, tables):
+    expected = getattr(brute_force, name)(request.getfixturevalue(tables))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir).collect(), expected)
+    assert_same_rows(result.to_pylist(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_runs_on_empty_tables(result, name, tables):
     always_there = 16 if name == "required_field_violations" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == always_there
+    assert len(result) == always_there
