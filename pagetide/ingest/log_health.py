@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.clock import floor_to
 from pagetide.ingest.events import field, judge_records, logged_pages, with_event
+from pagetide.operators.joins import Lookup, lookup_join
 from pagetide.operators.ordered import greatest_before, scan_groups
+from pagetide.plans.lineage import materialize
 from pagetide.schemas import PAGE_KEY
 from pagetide.sources.event_log import LIVE_BATCH_RECORDS
 from pagetide.store.pages import current_pages
 
+_BLOCK = ("log_partition", "block")
 _RECONCILED = ("domain", "title", "user_id", "is_bot")
 
 
@@ -30,22 +33,36 @@ def trigger_load(
     )
 
 
-def offset_gaps(records: DataFrame) -> DataFrame:
-    """The stretches of offsets that are missing between two records of a log partition."""
-    neighbours = scan_groups(
-        records.select("log_partition", "log_offset", "logged_at"),
-        ["log_partition"],
-        ["log_offset"],
-        previous=greatest_before(F.struct("log_offset", "logged_at")),
+def offset_gaps(records: DataFrame, block_offsets: int = 1024) -> DataFrame:
+    """The stretches of offsets that are missing between two records of a log partition.
+
+    A block of offsets that has no gap inside is reduced to its two ends before any shuffle.
+    Only the records of the other blocks are looked at one by one.
+    """
+    record = F.struct("log_offset", "logged_at")
+    block = F.call_function("div", F.col("log_offset"), F.lit(block_offsets))
+    singles = records.withColumns({"block": block, "first": record, "last": record})
+    length = F.col("last.log_offset") - F.col("first.log_offset") + 1
+    blocks = materialize(
+        singles.groupBy(*_BLOCK)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
+        .withColumn("is_unbroken", F.col("n") == length)
     )
-    first_missing = F.col("previous.log_offset") + 1
-    return neighbours.where(F.col("log_offset") > first_missing).select(
-        "log_partition",
-        first_missing.alias("first_missing"),
-        (F.col("log_offset") - 1).alias("last_missing"),
-        (F.col("log_offset") - first_missing).alias("missing_records"),
-        F.col("previous.logged_at").alias("logged_before"),
-        F.col("logged_at").alias("logged_after"),
+    broken = Lookup(blocks.where("NOT is_unbroken").select(*_BLOCK))
+    run = ("log_partition", "first", "last")
+    runs = broken.join_to(singles, _BLOCK, "left_semi").select(*run)
+    runs = runs.union(blocks.where("is_unbroken").select(*run))
+    return (
+        scan_groups(runs, ["log_partition"], ["first"], before=greatest_before(F.col("last")))
+        .selectExpr(
+            "log_partition",
+            "before.log_offset + 1 AS first_missing",
+            "first.log_offset - 1 AS last_missing",
+            "first.log_offset - before.log_offset - 1 AS missing_records",
+            "before.logged_at AS logged_before",
+            "first.logged_at AS logged_after",
+        )
+        .where("missing_records > 0")
     )
 
 
@@ -77,11 +94,15 @@ def redeliveries(records: DataFrame) -> DataFrame:
 def reconcile(records: DataFrame, writes: DataFrame) -> DataFrame:
     """Tell for each logged page whether the store lacks it, holds other content, or agrees.
 
-    Records logged after the store's last write are left out: they are not due yet.
+    Records logged after the store's last write are left out: they are not due yet. Of the
+    store, which reaches back much further than the log, only the logged hours are shuffled.
     """
     last_write = writes.agg(F.max("written_at")).scalar()
-    logged = logged_pages(records.where(F.col("logged_at") <= last_write))
-    stored = current_pages(writes).select(*PAGE_KEY, F.struct(*_RECONCILED).alias("stored"))
+    due = logged_pages(records.where(F.col("logged_at") <= last_write))
+    logged = materialize(due.select(*PAGE_KEY, "log_partition", "log_offset", *_RECONCILED))
+    hours = logged.select("event_hour").distinct()
+    recent = lookup_join(writes, hours, ["event_hour"], "left_semi")
+    stored = current_pages(recent).select(*PAGE_KEY, F.struct(*_RECONCILED).alias("stored"))
     status = (
         F.when(F.col("stored").isNull(), "missing")
         .when(F.col("stored") == F.struct(*_RECONCILED), "same")

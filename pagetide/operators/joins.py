@@ -1,19 +1,18 @@
 """A join for the common case that a few keys hold much of the larger side."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from pagetide.operators.skew import tasks_needed
 from pagetide.plans.lineage import materialize
 
 BROADCAST_SETTING = "spark.pagetide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
-_BUCKETS_PER_TASK = 64
 
 
 class Lookup:
@@ -60,17 +59,11 @@ def _size_in_bytes(rows: DataFrame) -> int:
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals the facts of crowded keys out to copies of their lookup rows.
 
-    Keys are counted in a fixed number of hash buckets. A bucket with more than a task's fair
-    share of the facts gets one copy per share, so the lookup grows by a few percent at most.
+    Few keys can be crowded, so the lookup grows by a few percent at most.
     """
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*on), tasks * _BUCKETS_PER_TASK)
-    counts = dict(facts.groupBy(bucket).count().collect())
-    share = sum(counts.values()) / tasks
-    crowded = [f"{key}L, {math.ceil(n / share)}" for key, n in counts.items() if n > share]
-    if not crowded:
+    copies = tasks_needed(facts, on)
+    if copies is None:
         return facts.join(lookup.hint("merge"), list(on), how)
-    copies = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(crowded)})"), bucket), F.lit(1))
     # The input partition spreads even identical rows, and is the same when a task is retried.
     dealt = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

@@ -12,8 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.operators.skew import tasks_needed
 from pagetide.plans.lineage import materialize
 
+# A function with the arguments and the result of ``scan_groups``.
+Scanner = Callable[..., DataFrame]
+
 _SLICE = "_slice"
 _ROW_BEFORE = -1
 _GROUP_END = Window.unboundedFollowing
@@ -32,9 +36,9 @@ class Scan:
     reach: int
     backwards: bool = False
 
-    def within_slice(self, group: Sequence[str], order: Sequence[str]) -> Column:
-        """The scan over the rows that a group has in one slice."""
-        return self._over(self.value, [*group, _SLICE], order, self.reach)
+    def within(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan as a plain window function, which takes each group in one task."""
+        return self._over(self.value, group, order, self.reach)
 
     def across_slices(self, total: Column, group: Sequence[str]) -> Column:
         """The carry, from one row per group and slice that holds the ``total`` of that piece."""
@@ -83,9 +87,7 @@ def scan_groups(
     # The cuts come from a sample, so they are fixed before two passes rely on them.
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     slices = max(sliced.rdd.getNumPartitions(), 1)
-    scanned = sliced.repartitionById(slices, _SLICE).withColumns(
-        {name: scan.within_slice(group, order) for name, scan in scans.items()}
-    )
+    scanned = _scan_whole(sliced.repartitionById(slices, _SLICE), [*group, _SLICE], order, **scans)
     if slices > 1:
         # Only a slice's first and last group can go on elsewhere: two carries per slice at most.
         carries = F.broadcast(_carries(sliced, group, scans))
@@ -96,6 +98,27 @@ def scan_groups(
     return scanned.select(*rows.columns, *scans)
 
 
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], job: Callable[[DataFrame, Scanner], DataFrame]
+) -> DataFrame:
+    """Run ``job`` over stored rows, slicing only their crowded groups.
+
+    ``job`` gets whole groups and the function with which to scan them. For ordinary groups that
+    uses plain window functions, so any number of scans over them share a single shuffle.
+    """
+    tasks = tasks_needed(rows, group)
+    if tasks is None:
+        return job(rows.repartition(*group), _scan_whole)
+    ordinary = job(rows.where(tasks == 1).repartition(*group), _scan_whole)
+    return ordinary.unionByName(job(rows.where(tasks > 1), scan_groups))
+
+
+def _scan_whole(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    return rows.withColumns({name: scan.within(group, order) for name, scan in scans.items()})
+
+
 def _carries(sliced: DataFrame, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
     """For each piece of a group that spans slices, what its other pieces contribute."""
     pieces = sliced.groupBy(*group, _SLICE).agg(

@@ -12,9 +12,8 @@ from pagetide.operators.joins import lookup_join
 from pagetide.operators.ordered import running_sum, scan_groups
 from pagetide.operators.ranking import first_per_key
 from pagetide.plans.lineage import materialize
-from pagetide.schemas import PAGE_KEY
 from pagetide.serving.lookups import PAGE_DETAILS, PAGE_SUMMARY, activity
-from pagetide.store.history import visible_spans
+from pagetide.store.history import site_count_changes
 from pagetide.store.pages import current_pages, has_named_author
 
 _RANGE = ("start_time", "end_time")
@@ -38,19 +37,11 @@ def domain_page_counts(requests: DataFrame, writes: DataFrame) -> DataFrame:
 def domain_page_counts_as_of(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """For each request, the number of pages that its site had when the request came.
 
-    A write adds one to its site while it is visible. These changes and the requests are put
-    on one timeline per site, whose running sum is the answer.
+    The changes in a site's count and its requests are put on one timeline, whose running sum
+    is the answer.
     """
-    spans = visible_spans(writes.select(*PAGE_KEY, "write_id", "written_at", "domain"))
-    steps = F.explode(F.create_map(F.lit(1), "written_at", F.lit(-1), "hidden_at"))
-    changes = (
-        spans.select("domain", steps.alias("change", "at"))
-        .dropna()
-        .groupBy("domain", "at")
-        .agg(F.sum("change").alias("change"))
-    )
     asked = requests.select("request_id", F.col("requested_at").alias("at"), "domain").distinct()
-    timeline = changes.unionByName(asked, allowMissingColumns=True)
+    timeline = site_count_changes(writes).unionByName(asked, allowMissingColumns=True)
     # A change has no request id, so it sorts before the requests of the same instant.
     order = ["at", "request_id"]
     totals = scan_groups(timeline, ["domain"], order, total=running_sum(F.col("change")))

@@ -79,8 +79,7 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current pages and report rows have a null that would break a response."""
-    tables = {name: read_table(spark, data_dir, name) for name in REQUIRED_COLUMNS}
-    return null_violations(tables | {"page_rows": read_pages(spark, data_dir)})
+    return null_violations({name: read_table(spark, data_dir, name) for name in REQUIRED_COLUMNS})
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

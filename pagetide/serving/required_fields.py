@@ -7,6 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.schemas import PAGE_KEY
+from pagetide.store.pages import current_pages
+
 ANY_COLUMN = "*"
 
 # The columns of each table that clients read as non-null.
@@ -19,8 +22,15 @@ REQUIRED_COLUMNS = {
 
 
 def null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and required column, and for any of them, the rows checked and the null ones."""
-    return reduce(DataFrame.unionByName, (_nulls(name, rows) for name, rows in tables.items()))
+    """Per table and required column, and for any of them, the rows checked and the null ones.
+
+    Of ``page_rows`` only each page's last write counts. Values are reduced to whether they are
+    there before that write is picked, so no text is shuffled.
+    """
+    values = [name for name in REQUIRED_COLUMNS["page_rows"] if name not in PAGE_KEY]
+    present = {name: F.when(F.isnotnull(name), True) for name in values}
+    checked = {**tables, "page_rows": current_pages(tables["page_rows"].withColumns(present))}
+    return reduce(DataFrame.unionByName, (_nulls(name, rows) for name, rows in checked.items()))
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -4,32 +4,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import Lookup, lookup_join
-from pagetide.operators.ordered import greatest_before, least_after, running_sum, scan_groups
+from pagetide.operators.ordered import (
+    Scanner,
+    by_group_size,
+    greatest_before,
+    least_after,
+    running_sum,
+    scan_groups,
+)
 from pagetide.operators.ranking import last_per_key
 from pagetide.plans.lineage import materialize
 from pagetide.schemas import PAGE_KEY, PAGE_VALUES, SITE_PAGE_KEY
 from pagetide.store.pages import current_pages
 
 
-def split_by_rewrites(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct writes in two parts: those of keys written once, and all the others.
-
-    Few keys are written again, and only their writes have to be put in order.
-    """
-    rewritten = Lookup(materialize(_keys_with_several(writes, F.col("write_id"))))
-    single = rewritten.join_to(writes, PAGE_KEY, "left_anti")
-    several = rewritten.join_to(writes, PAGE_KEY, "left_semi")
-    return single.distinct(), several.distinct()
-
-
 def page_versions(writes: DataFrame) -> DataFrame:
     """Every write that changed its page, numbered, with what it changed and when it was valid."""
-    single, several = split_by_rewrites(
-        writes.select(*PAGE_KEY, "write_id", "written_at", *PAGE_VALUES)
-    )
-    content = F.struct("write_id", *PAGE_VALUES)
-    compared = scan_groups(several, PAGE_KEY, ["write_id"], previous=greatest_before(content))
-    previous = F.col("previous")
+    needed = writes.select(*PAGE_KEY, "write_id", "written_at", *PAGE_VALUES)
+    return by_group_size(needed, PAGE_KEY, _versions)
+
+
+def _versions(writes: DataFrame, scan: Scanner) -> DataFrame:
+    content, previous = F.struct("write_id", *PAGE_VALUES), F.col("previous")
+    compared = scan(writes.distinct(), PAGE_KEY, ["write_id"], previous=greatest_before(content))
     changes = [
         F.when(previous.isNotNull() & ~previous[name].eqNullSafe(F.col(name)), name)
         for name in PAGE_VALUES
@@ -39,15 +36,14 @@ def page_versions(writes: DataFrame) -> DataFrame:
         .where(previous.isNull() | (F.size("changed_columns") > 0))
         .drop("previous")
     )
-    numbered = scan_groups(
+    numbered = scan(
         changing,
         PAGE_KEY,
         ["write_id"],
         version=running_sum(F.lit(1)),
         successor=least_after(F.struct("write_id", "written_at")),
     )
-    first_and_last = single.withColumns({"version": F.lit(1), "changed_columns": F.array()})
-    return numbered.unionByName(first_and_last, allowMissingColumns=True).select(
+    return numbered.select(
         "created_at",
         "page_id",
         "version",
@@ -61,9 +57,8 @@ def page_versions(writes: DataFrame) -> DataFrame:
 
 def lost_to_collisions(writes: DataFrame) -> DataFrame:
     """The pages that were overwritten by a page of another site with the same number and time."""
-    # A struct makes null a domain like any other, which a minimum and a maximum would skip.
-    contested_keys = _keys_with_several(writes, F.struct("domain"))
-    contested = lookup_join(writes, contested_keys, PAGE_KEY, "left_semi")
+    moved = writes.groupBy(*PAGE_KEY).agg(_has_moved()).where("has_moved")
+    contested = lookup_join(writes, moved.select(*PAGE_KEY), PAGE_KEY, "left_semi")
     per_site = materialize(
         last_per_key(contested, SITE_PAGE_KEY, ["write_id"]).select(
             *PAGE_KEY, "write_id", "domain", "title", "user_id"
@@ -89,19 +84,38 @@ def lost_to_collisions(writes: DataFrame) -> DataFrame:
     )
 
 
-def visible_spans(writes: DataFrame) -> DataFrame:
-    """The writes that were ever a page's latest, from ``written_at`` to before ``hidden_at``.
+def site_count_changes(writes: DataFrame) -> DataFrame:
+    """Each ``change`` in a site's number of pages, with the time ``at`` which it was stored.
 
-    ``hidden_at`` is the first time at which a later write had been stored, null if there is
-    none. A write that arrived only after a later one was never visible and is left out.
+    A page that never leaves its site adds one with its first write, however often it is
+    rewritten. Only the writes of the few others have to be put in order.
     """
-    single, several = split_by_rewrites(writes)
-    spans = scan_groups(several, PAGE_KEY, ["write_id"], hidden_at=least_after(F.col("written_at")))
-    return spans.where(_ever_visible("written_at")).unionByName(single, allowMissingColumns=True)
+    pages = writes.groupBy(*PAGE_KEY).agg(
+        _has_moved(), F.min("domain").alias("domain"), F.min("written_at").alias("at")
+    )
+    mover = F.when(F.col("has_moved"), F.struct(*PAGE_KEY)).alias("mover")
+    arrivals = materialize(pages.groupBy("domain", "at", mover).agg(F.count("*").alias("change")))
+    movers = Lookup(arrivals.where("mover IS NOT NULL").select("mover.*"))
+    needed = writes.select(*PAGE_KEY, "write_id", "written_at", "domain")
+    spans = scan_groups(
+        movers.join_to(needed, PAGE_KEY, "left_semi").distinct(),
+        PAGE_KEY,
+        ["write_id"],
+        hidden_at=least_after(F.col("written_at")),
+    )
+    steps = F.explode(F.create_map(F.lit(1), "written_at", F.lit(-1), "hidden_at"))
+    return (
+        spans.where(_ever_visible("written_at"))
+        .select("domain", steps.alias("change", "at"))
+        .unionByName(arrivals.where("mover IS NULL").drop("mover"))
+        .dropna()
+        .groupBy("domain", "at")
+        .agg(F.sum("change").alias("change"))
+    )
 
 
 def visible_to_readers(writes: DataFrame, first_reader: Column) -> DataFrame:
-    """Like :func:`visible_spans` for a handful of readers per page, which is much cheaper.
+    """The writes that any of a handful of readers per page saw as the page's latest.
 
     ``first_reader`` gives the first reader that a write is in time for, null if none. A write
     is what readers see from ``visible_at`` to before ``hidden_at``. Only the last write per
@@ -121,9 +135,11 @@ def visible_to_readers(writes: DataFrame, first_reader: Column) -> DataFrame:
 
 
 def _ever_visible(since: str) -> Column:
+    """A write that was stored only after a later one was never seen."""
     return F.col("hidden_at").isNull() | (F.col(since) < F.col("hidden_at"))
 
 
-def _keys_with_several(writes: DataFrame, value: Column) -> DataFrame:
-    varies = (F.min(value) != F.max(value)).alias("varies")
-    return writes.groupBy(*PAGE_KEY).agg(varies).where("varies").select(*PAGE_KEY)
+def _has_moved() -> Column:
+    """Aggregate: whether a page's writes name several sites. In a struct, null counts as one."""
+    site = F.struct("domain")
+    return (F.min(site) != F.max(site)).alias("has_moved")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.clock import hour_of, micros_between, minutes, moment
 from pagetide.ingest.events import field, with_event
 from pagetide.ingest.feed import payload_lines
-from pagetide.operators.ordered import least_after, scan_groups
+from pagetide.operators.ordered import Scanner, by_group_size, least_after
 from pagetide.sources.day_table import DayTable
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
 from pagetide.streaming.history import History
@@ -73,20 +73,21 @@ def start_delivery_watch(
         front = max(filter(None, [newest, table.findings.time_mark(_LOG_FRONT)]), default=None)
         fresh = everything.dropna(subset="event_id")
         earlier = history.earlier(batch, fresh, ["event_id"], margin_hours=1)
-        table.findings.append(_findings(fresh, earlier), {**batch.mark, _LOG_FRONT: front})
+        timeline = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
+            earlier.withColumn("is_fresh", F.lit(False))
+        )
+        findings = by_group_size(timeline, ["event_id"], _findings)
+        table.findings.append(findings, {**batch.mark, _LOG_FRONT: front})
 
     return start_batches(sightings, update, checkpoint, trigger)
 
 
-def _findings(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+def _findings(timeline: DataFrame, scan: Scanner) -> DataFrame:
     """The fresh lines, and the earlier lines whose next record is a fresh one."""
-    timeline = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-        earlier.withColumn("is_fresh", F.lit(False))
-    )
     record = F.when(F.col("in_log"), F.struct("seen_at", "is_fresh"))
     # Lines sort before the records of the same instant, so those count as coming after them.
     order = ["seen_at", "in_log", "line_id"]
-    scanned = scan_groups(timeline.distinct(), ["event_id"], order, next=least_after(record))
+    scanned = scan(timeline.distinct(), ["event_id"], order, next=least_after(record))
     matches = F.col("next.seen_at") <= _deadline(F.col("seen_at"))
     return scanned.where(
         ~F.col("in_log") & (F.col("is_fresh") | (matches & F.col("next.is_fresh")))

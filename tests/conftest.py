@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pagetide.operators.joins import BROADCAST_SETTING
+from pagetide.operators.skew import TASK_ROWS_SETTING
 from pagetide.reports.report_store import ReportStore
 from pagetide.session import SHARED_FOLDER_SETTING, build_session, with_settings
 from pagetide.store.page_store import PageStore
@@ -17,6 +18,7 @@ from tests.builders import save_tables
 # Small inputs take the paths of large ones: nothing is broadcast, and groups span several tasks.
 LARGE_CLUSTER = {
     BROADCAST_SETTING: "0",
+    TASK_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
@@ -31,6 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
+        # Generated code is compiled once for all tests and streams.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # No result may depend on the zone. This one skips an hour within the tables' time span.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

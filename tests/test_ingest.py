@@ -9,6 +9,7 @@ from pagetide.ingest import queries, republish
 from pagetide.ingest.archive import archive_events, open_archive
 from pagetide.ingest.events import accepted_events, judge_records
 from pagetide.ingest.intake import quarantine_faults
+from pagetide.ingest.log_health import offset_gaps
 from pagetide.ingest.merge import merge_backlog
 from pagetide.ingest.schema_drift import field_census
 from pagetide.schemas import PAGE_COLUMNS
@@ -93,6 +94,15 @@ def test_archiving_again_adds_only_new_records(spark, tmp_path):
     assert archive.days() == [START.date(), after(hours=9).date()]
 
 
+def test_gaps_are_found_within_and_between_blocks(spark):
+    offsets = [2, 3, 4, 5, 8, 10, 11, 12, 13, 14, 15, 41]
+    records = frame(spark, "log_records", [record(offset, None) for offset in offsets])
+    assert rows_of(offset_gaps(records, block_offsets=4)) == [
+        (0, first, last, last - first + 1, after(seconds=first - 1), after(seconds=last + 1))
+        for first, last in [(6, 7), (9, 9), (16, 40)]
+    ]
+
+
 def test_the_census_counts_a_record_once_per_path_and_type(spark):
     records = records_of(spark, '{"a":{"b":1},"a.b":2}', '{"a":null,"A":[{"x":1}],"A":[]}', "[{}]")
     assert rows_of(field_census(records), "field_path", "json_type", "records") == [

@@ -59,6 +59,19 @@ def test_a_scan_spreads_a_hot_group_over_tasks(large_cluster, skewed):
     assert largest_share(scanned.where("place > 0")) < 1 / 3
 
 
+def test_only_crowded_groups_are_sliced(large_cluster, skewed):
+    sliced = []
+
+    def number(rows, scan):
+        if scan is ordered.scan_groups:
+            sliced.extend(rows_of(rows.select("key").distinct()))
+        return scan(rows, ["key"], ["id"], place=ordered.running_sum(F.lit(1)))
+
+    expected = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
+    assert rows_of(ordered.by_group_size(skewed, ["key"], number)) == rows_of(expected)
+    assert sliced == [(0,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_large_lookup_joins_like_a_plain_join(large_cluster, skewed, names, how):
     joined = Lookup(names).join_to(skewed, ["key"], how)
