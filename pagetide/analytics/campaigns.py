@@ -1,24 +1,38 @@
-"""Discover mass creation: families of pages whose titles were filled into one pattern."""
+"""Discover mass creation: pages whose titles were filled into one pattern.
+
+``File:Harbour_view_1957_003.jpg`` fits three patterns: the *series* ``harbour view # #``, in
+which only numbers vary, and ``harbour * # #`` and ``* view # #``, which keep just one word. A
+*campaign* is the pages of one pattern. Campaigns of the same shape, here ``* * # #``, form a
+*family*, which holds no words and so reaches across languages and scripts. All of this is found
+by grouping; no two titles are ever compared.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions import titles
-from pagetide.operators.joins import Lookup
+from pagetide.operators.joins import Lookup, lookup_join
 from pagetide.operators.ranking import most_frequent
 from pagetide.plans.lineage import evaluate_once, materialize
 from pagetide.store.pages import has_title
 
+# A *run* is an hour in which one pattern makes up this many of an author's pages, and this share.
+RUN_PAGES = 5
+RUN_SHARE = 0.25
+
+_AUTHOR_HOUR = ("user_id", "event_hour")
+_GROUP = ["scope", "family", "pattern"]
+
 
-def campaigns(pages: DataFrame, min_pages: int = 10, min_pages_per_author: int = 5) -> DataFrame:
-    """One row per title pattern that looks mass-produced, with its reach and its main author.
+def campaigns(pages: DataFrame, min_pages: int = 10) -> DataFrame:
+    """One row per campaign of ``min_pages`` or more, and one per family, told apart by ``scope``.
 
-    Many people may happen to begin a title with the same word. A family is a campaign only
-    if its titles are numbered, or if its authors made ``min_pages_per_author`` on average.
+    Each row gives the pages, authors, sites and scripts, the main author and two sample titles.
     """
+    candidates = materialize(_with_patterns(pages))
     contributions = materialize(
-        pattern_members(pages, min_pages)
-        .groupBy("pattern", "user_id", "domain")
+        _with_best_pattern(candidates, min_pages)
+        .groupBy("pattern", *_AUTHOR_HOUR, "domain")
         .agg(
             F.count("*").alias("pages"),
             F.count_if("is_bot").alias("bots"),
@@ -28,57 +42,89 @@ def campaigns(pages: DataFrame, min_pages: int = 10, min_pages_per_author: int =
             F.max("title").alias("last_title"),
         )
     )
-    families = contributions.groupBy("pattern").agg(
+    found = _mass_produced(contributions, candidates, min_pages)
+    return _summary(lookup_join(contributions, found, ["pattern"]))
+
+
+def _with_patterns(pages: DataFrame) -> DataFrame:
+    """The pages whose title has a part to vary, with its ``series``, ``head`` and ``tail``."""
+    bare, shape, words = map(F.col, ("bare", "shape", "words"))
+    parts = evaluate_once(pages.where(has_title()), bare=titles.bare_title(F.col("title")))
+    parts = evaluate_once(parts, shape=titles.shape(bare), words=titles.words(bare))
+    is_numbered, has_words = shape.contains(titles.ANY_NUMBER), F.size(words) > 1
+    return parts.where(is_numbered | has_words).select(
+        F.when(is_numbered, titles.without_numbers(bare)).alias("series"),
+        F.when(has_words, titles.with_first_word(shape, words[0])).alias("head"),
+        F.when(has_words, titles.with_last_word(shape, F.element_at(words, -1))).alias("tail"),
+        *(*_AUTHOR_HOUR, "title", "domain", "is_bot", "created_at"),
+    )
+
+
+def _with_best_pattern(candidates: DataFrame, min_pages: int) -> DataFrame:
+    """Put a page in its series if that is large enough, else with its more common word."""
+    kinds = ("series", "head", "tail")
+    fitted = candidates.select(F.explode(F.array_compact(F.array(*kinds))).alias("pattern"))
+    common = materialize(fitted.groupBy("pattern").count().where(F.col("count") >= min_pages))
+    for kind in kinds:
+        candidates = Lookup(common.toDF(kind, f"{kind}_pages")).join_to(candidates, [kind], "left")
+    series, head, tail = (F.zeroifnull(f"{kind}_pages") for kind in kinds)
+    pattern = (
+        F.when(series > 0, F.col("series"))
+        .when(tail > head, F.col("tail"))
+        .when(head > 0, F.col("head"))
+    )
+    return candidates.withColumn("pattern", pattern).dropna(subset="pattern")
+
+
+def _mass_produced(contributions: DataFrame, candidates: DataFrame, min_pages: int) -> DataFrame:
+    """The patterns that are campaigns, each with its ``family`` and its ``script``.
+
+    Titles share a word, or are bare numbers, by chance. So any pattern but a named series counts
+    only if most of its pages were made in runs. One title created many times is no campaign.
+    """
+    hourly_pages = candidates.groupBy(*_AUTHOR_HOUR).agg(F.count("*").alias("all_pages"))
+    pattern, pages = F.col("pattern"), F.col("pages")
+    is_run = (pages >= RUN_PAGES) & (pages >= RUN_SHARE * F.col("all_pages"))
+    is_named_series = pattern.rlike(titles.WORD) & ~pattern.contains(titles.ANY_WORD)
+    return (
+        lookup_join(contributions, hourly_pages, _AUTHOR_HOUR)
+        .groupBy(pattern)
+        .agg(
+            F.sum(pages).alias("pages"),
+            F.sum(F.when(is_run, pages).otherwise(0)).alias("run_pages"),
+            (F.min("first_title") != F.max("last_title")).alias("varies"),
+        )
+        .where((pages >= min_pages) & F.col("varies"))
+        .where(is_named_series | (2 * F.col("run_pages") > pages))
+        .select(pattern, titles.shape(pattern), titles.script(pattern))
+        .toDF("pattern", "family", "script")
+    )
+
+
+def _summary(contributions: DataFrame) -> DataFrame:
+    scopes = F.create_map(F.lit("campaign"), "campaign", F.lit("family"), "family")
+    scoped = contributions.withColumnRenamed("pattern", "campaign").select(
+        "*", F.explode(scopes).alias("scope", "pattern")
+    )
+    reach = scoped.groupBy(*_GROUP).agg(
+        F.count_distinct("campaign").alias("campaigns"),
         F.sum("pages").alias("page_count"),
         F.sum("bots").alias("created_by_bots"),
         F.count_distinct("domain").alias("domains"),
+        F.sort_array(F.collect_set("script")).alias("scripts"),
         F.min("first").alias("first_created_at"),
         F.max("last").alias("last_created_at"),
         F.min("first_title").alias("first_title"),
         F.max("last_title").alias("last_title"),
     )
     authorship = (
-        contributions.groupBy("pattern", "user_id")
+        scoped.groupBy(*_GROUP, "user_id")
         .agg(F.sum("pages").alias("pages"))
-        .groupBy("pattern")
+        .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("authors"),
             most_frequent("user_id", "pages").alias("top_user_id"),
             F.max("pages").alias("top_user_pages"),
         )
     )
-    size = F.col("page_count")
-    is_numbered = F.col("pattern").contains(titles.ANY_NUMBER)
-    return (
-        families.where((size >= min_pages) & (F.col("first_title") != F.col("last_title")))
-        .join(authorship, "pattern")
-        .where(is_numbered | (size >= min_pages_per_author * F.col("authors")))
-    )
-
-
-def pattern_members(pages: DataFrame, min_pages: int) -> DataFrame:
-    """The pages whose title fits a ``pattern`` that at least ``min_pages`` titles fit.
-
-    ``File:Harbour_view_1957_003.jpg`` fits ``harbour * # #`` and ``* view # #``: its shape
-    with the first or the last word kept. A page goes with the more common of the two, so
-    families are found by grouping, and no two titles are ever compared.
-    """
-    bare, shape, words = map(F.col, ("bare", "shape", "words"))
-    parts = evaluate_once(pages.where(has_title()), bare=titles.bare_title(F.col("title")))
-    parts = evaluate_once(parts, shape=titles.shape(bare), words=titles.words(bare))
-    has_blank = (F.size(words) > 1) | shape.contains(titles.ANY_NUMBER)
-    candidates = materialize(
-        parts.where(has_blank).select(
-            F.coalesce(titles.with_first_word(shape, F.get(words, 0)), shape).alias("head"),
-            titles.with_last_word(shape, F.try_element_at(words, F.lit(-1))).alias("tail"),
-            *("title", "domain", "user_id", "is_bot", "created_at"),
-        )
-    )
-    fitted = F.explode(F.array_distinct(F.array_compact(F.array("head", "tail"))))
-    support = candidates.select(fitted.alias("pattern")).groupBy("pattern").count()
-    common = materialize(support.where(F.col("count") >= min_pages))
-    for end in ("head", "tail"):
-        candidates = Lookup(common.toDF(end, f"{end}_support")).join_to(candidates, [end], "left")
-    head, tail = F.zeroifnull("head_support"), F.zeroifnull("tail_support")
-    pattern = F.when(tail > head, F.col("tail")).when(head > 0, F.col("head"))
-    return candidates.withColumn("pattern", pattern).dropna(subset="pattern")
+    return reach.join(authorship, _GROUP)

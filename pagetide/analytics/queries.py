@@ -90,7 +90,7 @@ def domain_author_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mass-creation campaigns: families of titles built on one pattern."""
+    """Mass-creation campaigns, whose titles follow one pattern, and their families by shape."""
     return campaigns(read_pages(spark, data_dir))
 
 

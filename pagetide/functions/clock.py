@@ -6,7 +6,7 @@ zone of the session or of the machine.
 """
 
 from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -113,6 +113,11 @@ def parse_instant(text: Column) -> Column:
     return from_zoned(F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp_ltz")))
 
 
+def is_in_calendar(time: Column) -> Column:
+    """Whether there is a time, and no zone offset has pushed it out of the years 1 to 9999."""
+    return F.year(time).between(MINYEAR, MAXYEAR).eqNullSafe(True)
+
+
 def format_instant(time: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SSZ``, with six decimals only if the second has a fraction."""
     text = F.translate(time.cast("string"), " ", "T")

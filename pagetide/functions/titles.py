@@ -14,6 +14,9 @@ NUMBER = r"\p{Nd}+"
 ANY_WORD = "*"
 ANY_NUMBER = "#"
 
+# Unicode's names of common scripts. Han and Latin come last, as other scripts mix them in.
+SCRIPTS = "Arabic Cyrillic Devanagari Greek Hangul Hebrew Hiragana Katakana Thai Han Latin".split()
+
 # The accented letters of the Latin and Greek blocks, each with its plain letter.
 _PLAIN_LETTERS = {
     letter: decomposed[0]
@@ -34,9 +37,20 @@ def words(title: Column) -> Column:
     return F.regexp_extract_all(title, F.lit(WORD), 0)
 
 
+def script(title: Column) -> Column:
+    """The first of ``SCRIPTS`` in which a title has a letter, else ``Other``; null without any."""
+    named = (F.when(title.rlike(rf"\p{{Is{name}}}"), name) for name in SCRIPTS)
+    return F.coalesce(*named, F.when(title.rlike(WORD), "Other"))
+
+
+def without_numbers(title: Column) -> Column:
+    """A title with ``#`` for each number."""
+    return F.regexp_replace(title, NUMBER, ANY_NUMBER)
+
+
 def shape(title: Column) -> Column:
     """A title with ``*`` for each word and ``#`` for each number: ``* * (#)``."""
-    return F.regexp_replace(F.regexp_replace(title, WORD, ANY_WORD), NUMBER, ANY_NUMBER)
+    return without_numbers(F.regexp_replace(title, WORD, ANY_WORD))
 
 
 def with_first_word(title_shape: Column, word: Column) -> Column:

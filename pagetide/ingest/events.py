@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pagetide.functions.clock import hour_of, parse_instant
+from pagetide.functions.clock import hour_of, is_in_calendar, parse_instant
 from pagetide.functions.json_text import string_value, whole_number, with_json_object
 from pagetide.operators.ranking import last_per_key
 from pagetide.plans.lineage import evaluate_once
@@ -134,7 +134,7 @@ def judge_records(records: DataFrame, **extra: str) -> DataFrame:
     rejection = (
         F.when(F.col("event").isNull(), "bad_json")
         .when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("created_at").isNull(), "bad_timestamp")
+        .when(~is_in_calendar(F.col("created_at")), "bad_timestamp")
         .when(F.col("page_id").isNull(), "bad_page_id")
     )
     return typed.withColumns(

@@ -7,6 +7,7 @@ from pagetide.functions.json_text import is_json
 from pagetide.plans.lineage import evaluate_once
 
 PAYLOAD_PREFIX = "data: "
+_MISSPELT_PREFIX = r"(?i)\A\s*data:"
 
 
 def payload_lines(lines: DataFrame) -> DataFrame:
@@ -15,8 +16,20 @@ def payload_lines(lines: DataFrame) -> DataFrame:
 
 
 def feed_messages(lines: DataFrame) -> DataFrame:
-    """The payload lines, with ``well_formed`` telling whether each may be published."""
-    return evaluate_once(payload_lines(lines), well_formed=is_json(F.col("message")))
+    """The lines that are meant to carry a payload, as a ``message`` and a ``reason``.
+
+    The reason is null if the message may be published. A line with a misspelt prefix is kept
+    whole, since it probably holds an event that would otherwise vanish unnoticed.
+    """
+    text, message = F.col("line_text"), F.col("message")
+    reason = (
+        F.when(~_has_payload(), "bad_prefix")
+        .when(message == "", "empty_payload")
+        .when(~is_json(message), "bad_json")
+    )
+    meant = lines.where(_has_payload() | text.rlike(_MISSPELT_PREFIX))
+    messages = meant.withColumn("message", F.when(_has_payload(), _payload()).otherwise(text))
+    return evaluate_once(messages, reason=reason).drop("line_text")
 
 
 def connection_census(lines: DataFrame) -> DataFrame:

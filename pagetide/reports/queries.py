@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import hours
+from pagetide.ingest.events import accepted_events
 from pagetide.reports import audits, refresh, runs
 from pagetide.reports.definitions import leader_pages
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
@@ -16,6 +17,7 @@ from pagetide.reports.windows import in_windows, window_due_at, windows_due_betw
 from pagetide.schemas import WINDOW_BOUNDS
 from pagetide.session import work_folder
 from pagetide.sources.inputs import read_table
+from pagetide.store.page_store import PageStore
 from pagetide.store.pages import read_pages
 
 DEFAULT_CLOCK = datetime(2025, 3, 29, 3, 10)
@@ -137,6 +139,16 @@ def incremental_hourly_refresh(
     return refresh.refresh_hourly(writes, hourly)
 
 
+def sync_reports_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the stored pages, add the log's, redo the windows they touch; digest every window."""
+    store, reports = PageStore(spark, work_folder(spark, "sync")), _new_reports(spark, data_dir)
+    store.load(read_table(spark, data_dir, "page_rows"))
+    runs.sync_with_store(store, reports)
+    store.upsert(accepted_events(read_table(spark, data_dir, "log_records")))
+    runs.sync_with_store(store, reports)
+    return runs.window_digest(reports)
+
+
 def late_pages_missed_by_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the pages that were stored too late for its first report run and for all six."""
     return audits.late_pages(read_table(spark, data_dir, "page_rows"))

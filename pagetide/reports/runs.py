@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from datetime import datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -147,12 +147,17 @@ def sync_with_store(store: PageStore, reports: ReportStore) -> None:
     """
     marks = {_STORE_VERSION: store.writes.version()}
     synced = min(reports.table(report).marks().get(_STORE_VERSION, 0) for report in REPORTS)
-    if not synced:
+    touched = store.hours_written_since(synced) if synced else []
+    # Windows at either end of the calendar have starts or hours that Python cannot name.
+    if not synced or any(hour.year in (MINYEAR, MAXYEAR) for hour in touched):
         backfill(store.pages(), reports, marks=marks)
-        return
-    touched = store.writes.read_since(synced).select("event_hour").distinct().collect()
-    if not (starts := windows_holding(hour for (hour,) in touched)):
-        return
+    elif touched:
+        _redo_windows(store, reports, windows_holding(touched), marks)
+
+
+def _redo_windows(
+    store: PageStore, reports: ReportStore, starts: Collection[datetime], marks: Marks
+) -> None:
     pages = materialize(store.pages(hours_of(starts)).select(*_REPORTED_COLUMNS))
 
     def redo(report: str) -> None:

@@ -165,7 +165,7 @@ class DayTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Store each row under its key, in place of any row with that key; return those rows."""
-        if not self.days():
+        if not self.revisions():
             return self.rewrite([], lambda _: rows)
         rows = materialize(rows.select(self.columns))
         self.rewrite(
@@ -177,7 +177,7 @@ class DayTable:
     def merge(self, rows: DataFrame, combine: Change, marks: Marks | None = None) -> None:
         """Put ``rows`` with the stored rows of their days; keep what ``combine`` makes of both."""
         days = []
-        if self.days():
+        if self.revisions():
             rows = materialize(rows)
             days = self.days_of(rows)
         self.rewrite(days, lambda stored: combine(rows.unionByName(stored)), marks)

@@ -43,10 +43,11 @@ class FolderLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records in the log now."""
-        return self._all_topics(spark).where(F.col("topic") != TOPIC + BROKEN_SUFFIX)
+        published = self._all_topics(spark).where(F.col("topic") != TOPIC + BROKEN_SUFFIX)
+        return published.drop("reason")
 
     def read_broken(self, spark: SparkSession) -> DataFrame:
-        """The payloads that were set aside instead of published."""
+        """The payloads that were set aside instead of published, each with its ``reason``."""
         return self._all_topics(spark).where(F.col("topic") == TOPIC + BROKEN_SUFFIX)
 
     def append(self, records: DataFrame) -> None:
@@ -62,6 +63,7 @@ class FolderLog:
             F.col("received_at").alias("logged_at"),
             F.col("message").cast("binary").alias("payload"),
             "connection_id",
+            "reason",
             _topic_of(TOPIC),
         )
         return (
@@ -100,7 +102,8 @@ class FolderLog:
         return backlog.groupBy("log_partition", "start_after").count().collect()
 
     def _all_topics(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(f"connection_id bigint, {LOG_RECORDS}").parquet(self.path)
+        schema = f"connection_id bigint, reason string, {LOG_RECORDS}"
+        return spark.read.schema(schema).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -122,8 +125,13 @@ class KafkaLog:
         return self.incoming(spark.readStream.format("kafka").options(**options).load())
 
     def outgoing(self, messages: DataFrame) -> DataFrame:
-        """Feed messages as Kafka records, without a key so that no partition is favoured."""
-        return messages.select(F.col("message").alias("value"), _topic_of(self.topic))
+        """Feed messages as Kafka records, without a key so that no partition is favoured.
+
+        A broken message has its reason in a header.
+        """
+        reason = "named_struct('key', 'reason', 'value', CAST(reason AS BINARY))"
+        headers = F.when(F.isnotnull("reason"), F.array(F.expr(reason))).alias("headers")
+        return messages.select(F.col("message").alias("value"), _topic_of(self.topic), headers)
 
     @staticmethod
     def incoming(records: DataFrame) -> DataFrame:
@@ -169,4 +177,4 @@ def start_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def _topic_of(topic: str) -> Column:
-    return F.when(F.col("well_formed"), topic).otherwise(topic + BROKEN_SUFFIX).alias("topic")
+    return F.when(F.isnull("reason"), topic).otherwise(topic + BROKEN_SUFFIX).alias("topic")

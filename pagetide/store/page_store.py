@@ -67,6 +67,11 @@ class PageStore:
         """Store accepted events, each in place of any earlier page with its key; return them."""
         return self.writes.append(self.as_writes(events))
 
+    def hours_written_since(self, version: int) -> list[datetime]:
+        """The event hours whose pages may have changed since ``writes`` had this version."""
+        hours = self.writes.read_since(version).select("event_hour").distinct()
+        return [hour for (hour,) in hours.collect()]
+
     def last_write(self) -> datetime | None:
         """The time of the latest write; the days before it are closed. None for an empty store."""
         return self.writes.read().agg(F.max("written_at")).first()[0]

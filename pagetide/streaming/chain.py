@@ -14,8 +14,8 @@ def run_chain(lines: DataFrame, root: str) -> ReportStore:
     """Relay and ingest what is new in a stream of feed lines, then update the three reports.
 
     The log, the store, the reports and both checkpoints lie in folders below ``root``. Broken
-    payloads stay in the log under their own topic, and faulty events in the store's
-    quarantine. Running again without new lines leaves every table the same.
+    lines stay in the log under their own topic and faulty events in the store's quarantine,
+    each with its reason. Running again without new lines leaves every table the same.
     """
     spark = lines.sparkSession
     log = FolderLog(f"{root}/log", BULK_SEGMENT_RECORDS)

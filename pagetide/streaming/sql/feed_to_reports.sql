@@ -1,14 +1,6 @@
-WITH fed_pages AS (
+WITH reported AS (
     SELECT * FROM {{judged_lines}}
     WHERE rejection IS NULL
     QUALIFY row_number() OVER (PARTITION BY page_id, created_at ORDER BY received_at DESC, line_id DESC) = 1
-), windowed AS (
-    SELECT *, event_hour - to_hours(back) AS time_start, event_hour + to_hours(6 - back) AS time_end
-    FROM (SELECT *, unnest(range(6)) AS back FROM fed_pages)
-), leaders AS (
-    SELECT time_start, list(user_id ORDER BY user_rank) AS top_user_ids FROM {{ranked_users}} GROUP BY 1
 )
-SELECT time_start, time_end, count(domain) AS page_count, count(DISTINCT domain) AS domains,
-       count(domain) FILTER (is_bot) AS created_by_bots, top_user_ids
-FROM windowed JOIN leaders USING (time_start)
-GROUP BY ALL
+SELECT * FROM {{window_digest}}

@@ -29,6 +29,7 @@ REASONS = [
     (event(performer__user_id=ABSENT), "no_user"),
     (event("x9", "soon", performer__user_id=2**63), "no_user"),
     (event("x9", "2025-02-30T10:00:00Z"), "bad_timestamp"),
+    (event(time="9999-12-31T23:00:00-05:00"), "bad_timestamp"),
     (event("x9"), "bad_page_id"),
     (event(1.5), "bad_page_id"),
     (event(meta__domain=None), "null_domain"),

@@ -113,6 +113,14 @@ def test_syncing_equals_a_backfill_and_leaves_other_days_alone(spark, tmp_path,
     assert versions(synced) == before
 
 
+def test_pages_at_the_ends_of_the_calendar_stop_no_job(spark, store, reports):
+    for number, time in enumerate([datetime.max, datetime.min]):
+        store.load(frame(spark, "page_rows", [write(number, created_at=time, is_bot=True)]))
+        runs.sync_with_store(store, reports)
+    runs.run_reports(store.pages(), reports, {BOTS: [START]})
+    assert reports.bots.read().count() == 12
+
+
 def test_refreshing_equals_a_rebuild_and_a_second_time_changes_nothing(spark, odd_dir, reports):
     writes, hourly = read_table(spark, odd_dir, "page_rows"), reports.hourly
     refresh.refresh_hourly(writes, hourly, until=after(hours=3))

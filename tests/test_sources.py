@@ -79,7 +79,8 @@ def test_messages_go_through_kafka_records_without_a_key(spark):
     # The second payload is cut short for the test.
     lines = frame(spark, "feed_lines", [line(1, "data: [1]"), line(2, "data: [1"), line(3, ":ok")])
     sent = log.outgoing(feed_messages(lines))
-    assert sent.columns == ["value", "topic"]
+    assert sent.columns == ["value", "topic", "headers"]
+    assert rows_of(sent, "headers") == [(None,), ([("reason", b"bad_json")],)]
 
     placed = {"partition": F.lit(2), "offset": F.lit(5), "timestamp": F.timestamp_seconds(F.lit(9))}
     received = log.incoming(sent.withColumns(placed | {"value": F.col("value").cast("binary")}))

@@ -139,7 +139,10 @@ def test_the_chain_takes_only_new_lines_and_keeps_broken_ones(spark, odd, odd_di
 
     log, census = FolderLog(f"{target}/log"), stated_rows(odd_dir, "feed_connection_census")
     assert log.read(spark).count() == sum(row["published_lines"] for row in census)
-    assert log.read_broken(spark).count() == sum(row["broken_lines"] for row in census)
+    reasons = dict(log.read_broken(spark).groupBy("reason").count().collect())
+    assert reasons.pop("bad_prefix") == 15
+    assert reasons.keys() == {"bad_json", "empty_payload"}
+    assert sum(reasons.values()) == sum(row["broken_lines"] for row in census)
 
 
 @pytest.mark.parametrize(
