@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pagetide.cli.commands import COMMANDS
 from pagetide.session import build_session
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that ``arguments`` name, by default those of this process."""
@@ -25,8 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if rows is not None and options.output:
         rows.write.parquet(options.output)
     elif rows is not None:
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        for (line,) in rows.select(as_json).toLocalIterator():
+        for (line,) in rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).toLocalIterator():
             print(line)
     return 0
 

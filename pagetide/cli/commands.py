@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +29,19 @@ from pagetide.serving.page_index import build_index, indexed_pages_of
 from pagetide.serving.responses import response_at
 from pagetide.sources.event_log import FolderLog
 from pagetide.sources.inputs import literal_rows, stream_files
-from pagetide.streaming import closed_hours, dedup, live_reports, sessions, site_totals
+from pagetide.streaming import closed_hours, live_reports, sessions
 from pagetide.streaming.batches import run_with_restarts
 from pagetide.streaming.chain import run_chain
+from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
 from pagetide.streaming.ingest import start_ingest, start_relay
 from pagetide.streaming.report_loop import ReportLoop, run_side_by_side
+from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
 COMMANDS: dict[Job, tuple[options.Group, ...]] = {}
 
-# The streams that keep a table from the log: how each opens that table, and how it starts.
-LOG_STREAMS = {
-    "closed-hours": (closed_hours.open_closed_hours, closed_hours.start_hour_counts),
-    "first-deliveries": (dedup.open_passed_events, dedup.start_dedup),
-    "site-totals": (site_totals.open_site_totals, site_totals.start_site_totals),
-}
-
 FOLDER_LOG = options.folder("--log", "the event log")
 INDEX = options.folder("--index", "the index of authors' pages")
 MODEL = options.folder("--model", "the model and its measured quality")
@@ -190,15 +186,33 @@ def keep_sessions(spark: SparkSession, given: Namespace) -> DataFrame:
     return table.read()
 
 
-@command(single("table", choices=list(LOG_STREAMS)), options.log_stream, TARGET)
-def keep_table(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Keep a table live straight from the event log."""
-    open_table, start = LOG_STREAMS[given.table]
-    records, table = open_records(spark, given), open_table(spark, given.target)
-    run_with_restarts(lambda: start(records, table, given.checkpoint, given.trigger))
+@command(options.log_stream, TARGET)
+def keep_site_totals(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Keep the list of sites and their page totals live from the event log."""
+    records, table = open_records(spark, given), open_site_totals(spark, given.target)
+    run_with_restarts(lambda: start_site_totals(records, table, given.checkpoint, given.trigger))
+    return table.read()
+
+
+@command(options.log_stream, TARGET, single("--final", action="store_true", help="close all hours"))
+def count_hours(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count pages per hour and site from the event log, writing each hour once when it closes."""
+    records = open_records(spark, given)
+    table = closed_hours.open_closed_hours(spark, given.target)
+    begin = partial(closed_hours.start_hour_counts, records, table, given.checkpoint, given.trigger)
+    closed_hours.report_late_rows(run_with_restarts(begin))
+    if given.final:
+        closed_hours.close_open_hours(table, given.checkpoint)
     return table.read()
 
 
+@command(options.log_stream, TARGET)
+def dedup(spark: SparkSession, given: Namespace) -> None:
+    """Pass each event of the log on once, however often it was delivered."""
+    records, table = open_records(spark, given), open_passed_events(spark, given.target)
+    run_with_restarts(lambda: start_dedup(records, table, given.checkpoint, given.trigger))
+
+
 @command(options.feed, options.log_stream, TARGET)
 def watch_delivery(spark: SparkSession, given: Namespace) -> DataFrame:
     """Match the feed with the log, to measure delays and find lost events."""

@@ -25,15 +25,15 @@ def page_versions(writes: DataFrame) -> DataFrame:
 
 
 def _versions(writes: DataFrame, scan: Scanner) -> DataFrame:
-    content, previous = F.struct("write_id", *PAGE_VALUES), F.col("previous")
-    compared = scan(writes.distinct(), PAGE_KEY, ["write_id"], previous=greatest_before(content))
-    changes = [
-        F.when(previous.isNotNull() & ~previous[name].eqNullSafe(F.col(name)), name)
-        for name in PAGE_VALUES
-    ]
+    content, previous = F.struct(*PAGE_VALUES), F.col("previous.content")
+    write = F.struct("write_id", content.alias("content"))
+    differing = (F.when(~previous[name].eqNullSafe(F.col(name)), name) for name in PAGE_VALUES)
+    changed = F.when(previous.isNull(), F.array()).otherwise(F.array_compact(F.array(*differing)))
+    # A replayed write equals the one before it, so it falls out like any that changes nothing.
     changing = (
-        compared.withColumn("changed_columns", F.array_compact(F.array(*changes)))
-        .where(previous.isNull() | (F.size("changed_columns") > 0))
+        scan(writes, PAGE_KEY, ["write_id"], previous=greatest_before(write))
+        .where(~previous.eqNullSafe(content))
+        .withColumn("changed_columns", changed)
         .drop("previous")
     )
     numbered = scan(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import last_per_key
+from pagetide.operators.skew import tasks_needed
 from pagetide.schemas import LOG_ORDER, LOG_POSITION, PAGE, PAGE_KEY, PAGE_ORDER
 from pagetide.sources.day_table import DayTable
 
@@ -84,7 +85,14 @@ class PageStore:
         """
         days = [day for day in self.writes.appended_days() if day < before]
         if days:
-            self.writes.rewrite(
-                days, lambda writes: self.latest(writes).repartitionByRange(*PAGE_ORDER)
-            )
+            self.writes.rewrite(days, self._latest_by_time)
         return days
+
+    def _latest_by_time(self, writes: DataFrame) -> DataFrame:
+        """One shuffle both gathers a page's writes and cuts time into ranges.
+
+        It would send all writes of a crowded page to one task, so those are resolved beforehand.
+        """
+        if (tasks := tasks_needed(writes, PAGE_KEY)) is not None:
+            writes = writes.where(tasks == 1).union(self.latest(writes.where(tasks > 1)))
+        return self.latest(writes.repartitionByRange(*PAGE_ORDER))

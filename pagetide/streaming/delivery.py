@@ -87,7 +87,7 @@ def _findings(timeline: DataFrame, scan: Scanner) -> DataFrame:
     record = F.when(F.col("in_log"), F.struct("seen_at", "is_fresh"))
     # Lines sort before the records of the same instant, so those count as coming after them.
     order = ["seen_at", "in_log", "line_id"]
-    scanned = scan(timeline.distinct(), ["event_id"], order, next=least_after(record))
+    scanned = scan(timeline, ["event_id"], order, next=least_after(record))
     matches = F.col("next.seen_at") <= _deadline(F.col("seen_at"))
     return scanned.where(
         ~F.col("in_log") & (F.col("is_fresh") | (matches & F.col("next.is_fresh")))

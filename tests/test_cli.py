@@ -53,7 +53,8 @@ def test_from_the_feed_to_reports_and_lookups(run, tmp_path):
     assert "/pages/revision=append" in unused["folder"]
 
     reading = "--log @log --drain --checkpoint"
-    assert len(run(f"keep-table site-totals {reading} @totals --target @sites")) == 2
+    assert len(run(f"keep-site-totals {reading} @totals --target @sites")) == 2
+    assert len(run(f"count-hours {reading} @counts --target @hours --final")) == 2
     watched = run(f"watch-delivery --feed-text @feed {reading} @watch --target @deliveries")
     assert [row["status"] for row in watched] == ["delivered"] * 2
 
