@@ -97,6 +97,13 @@ def load(spark: SparkSession, given: Namespace) -> None:
     open_store(spark, given).load(spark.read.schema(PAGE_ROWS).parquet(given.writes))
 
 
+@command(options.external, options.store, single("--time-column", default="created_at"))
+def import_pages(spark: SparkSession, given: Namespace) -> None:
+    """Add the current pages of a table in another system to the store."""
+    pages = options.open_external(given).read_pages(spark, given.time_column)
+    open_store(spark, given).load(pages.withColumn("written_at", pages.created_at))
+
+
 @command(FOLDER_LOG, options.store)
 def merge(spark: SparkSession, given: Namespace) -> DataFrame:
     """Upsert a folder log into the store in one batch, and count what that did."""
@@ -228,6 +235,13 @@ def show_report(spark: SparkSession, given: Namespace) -> DataFrame:
     return response_at(ReportStore(spark, given.reports), given.report, given.clock)
 
 
+@command(REPORT_NAME, REPORTS, options.clock, options.external)
+def publish_report(spark: SparkSession, given: Namespace) -> None:
+    """Append the stored report for the window that is due to a table in another system."""
+    rows = ReportStore(spark, given.reports).window(given.report, window_due_at(given.clock))
+    options.open_external(given).append(rows.drop("user_rank"))
+
+
 @command(options.store)
 def domains(spark: SparkSession, given: Namespace) -> DataFrame:
     """Every site that has a page, in order."""

@@ -16,6 +16,7 @@ from pagetide.sources.event_log import (
     KafkaLog,
     Start,
 )
+from pagetide.sources.external import ExternalTable
 from pagetide.sources.feed_files import stream_feed_files
 from pagetide.sources.inputs import stream_files
 from pagetide.store.page_store import PageStore
@@ -133,3 +134,21 @@ def store(command: ArgumentParser) -> None:
 def open_store(spark: SparkSession, given: Namespace) -> PageStore:
     """The page store that the options name."""
     return PageStore(spark, given.store, SITE_PAGE_KEY if given.key_by_site else PAGE_KEY)
+
+
+def external(command: ArgumentParser) -> None:
+    """How Spark reaches a table in another system."""
+    command.add_argument("--format", required=True, help="the name of a Spark data source")
+    command.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of that source; may be repeated",
+    )
+
+
+def open_external(given: Namespace) -> ExternalTable:
+    """The external table that the options name."""
+    return ExternalTable(given.format, dict(given.option))

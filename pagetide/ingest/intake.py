@@ -1,7 +1,7 @@
 """Take one batch of log records into the page store, setting faulty records aside."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -14,14 +14,30 @@ from pagetide.sources.day_table import DayTable
 logger = logging.getLogger(__name__)
 
 
+def with_verdicts(records: DataFrame) -> DataFrame:
+    """Log records, stored or streaming, as their positions, pages and faults.
+
+    Payloads make up most of a record and are kept only for the few that go to quarantine.
+    """
+    is_faulty = F.col("reason").isNotNull()
+    return judge_records(records).select(
+        *LOG_ORDER,
+        *PAGE_COLUMNS,
+        "reason",
+        "rejected",
+        F.when(is_faulty, field("meta.id")).alias("faulty_id"),
+        F.when(is_faulty, F.col("payload")).alias("payload"),
+    )
+
+
 class Intake:
     """Log records that were parsed once, to be counted, stored and quarantined."""
 
-    def __init__(self, judged: DataFrame):
-        self._judged = judged
+    def __init__(self, verdicts: DataFrame):
+        self._verdicts = verdicts
         # One row per log partition.
         self.tallies = (
-            judged.groupBy("log_partition")
+            verdicts.groupBy("log_partition")
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(~F.col("rejected")).alias("accepted"),
@@ -39,39 +55,27 @@ class Intake:
 
     def accepted(self) -> DataFrame:
         """The events that the store takes, with their positions in the log."""
-        return self._judged.where(~F.col("rejected")).select(*LOG_ORDER, *PAGE_COLUMNS)
+        return self._verdicts.where(~F.col("rejected")).select(*LOG_ORDER, *PAGE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The faulty records, each with its reason and its untouched payload."""
-        faulty = self._judged.where(F.col("reason").isNotNull())
+        faulty = self._verdicts.where(F.col("reason").isNotNull())
         event_id = F.col("faulty_id").alias("event_id")
         return faulty.select(*LOG_ORDER, "reason", "rejected", event_id, "payload")
 
 
 @contextmanager
-def take_in(records: DataFrame, columns: Sequence[str] = PAGE_COLUMNS) -> Iterator[Intake]:
-    """Parse ``records`` and hold their verdicts and page ``columns`` for the length of a block.
-
-    Payloads make up most of a record and are held only for the few that go to quarantine.
-    """
-    is_faulty = F.col("reason").isNotNull()
-    judged = judge_records(records).select(
-        *LOG_ORDER,
-        *columns,
-        "reason",
-        "rejected",
-        F.when(is_faulty, field("meta.id")).alias("faulty_id"),
-        F.when(is_faulty, F.col("payload")).alias("payload"),
-    )
+def take_in(verdicts: DataFrame) -> Iterator[Intake]:
+    """Hold the rows that :func:`with_verdicts` made for the length of a block."""
     try:
-        yield Intake(judged.persist())
+        yield Intake(verdicts.persist())
     finally:
-        judged.unpersist()
+        verdicts.unpersist()
 
 
 def quarantine_faults(records: DataFrame, quarantine: DayTable) -> None:
     """Set the faulty records aside; fail unless accepted and rejected ones add up to all."""
-    with take_in(records, columns=()) as intake:
+    with take_in(with_verdicts(records).drop(*PAGE_COLUMNS)) as intake:
         accepted, rejected = intake.total("accepted"), intake.total("rejected")
         if accepted + rejected != (expected := records.count()):
             raise RuntimeError(f"{accepted} accepted and {rejected} rejected of {expected} records")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.ingest.intake import take_in
+from pagetide.ingest.intake import take_in, with_verdicts
 from pagetide.schemas import PAGE_COLUMNS, PAGE_KEY
 from pagetide.store.page_store import WRITE_ORDER, PageStore
 
@@ -17,7 +17,7 @@ def merge_backlog(records: DataFrame, store: PageStore) -> DataFrame:
     be repeated at any point, since a record only ever overwrites itself with itself.
     """
     stored = _versions(store.pages(), store.key)
-    with take_in(records) as intake:
+    with take_in(with_verdicts(records)) as intake:
         store.quarantine.upsert(intake.quarantined())
         added = _versions(store.latest(store.upsert(intake.accepted())), store.key)
 

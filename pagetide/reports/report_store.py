@@ -45,6 +45,10 @@ class ReportStore:
         """The table of the report with this name."""
         return {HOURLY: self.hourly, BOTS: self.bots, TOP_USERS: self.top_users}[report]
 
+    def window(self, report: str, start: datetime) -> DataFrame:
+        """A report's stored rows for one window, read without touching other days."""
+        return self.table(report).read_times(stored_times(report, [start]))
+
     def load(self, report: str, rows: DataFrame) -> None:
         """Start a report from an existing table. Its top users have no stored rank."""
         table = self.table(report)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.clock import clock_label, hours
 from pagetide.operators.ranking import top_per_group
 from pagetide.reports.definitions import TOP_USERS, by_pages
-from pagetide.reports.report_store import BOTS, HOURLY, ReportStore, stored_times
+from pagetide.reports.report_store import BOTS, HOURLY, ReportStore
 from pagetide.reports.windows import window_due_at, with_bounds, with_due_window, with_each_hour
 from pagetide.schemas import WINDOW_BOUNDS
 from pagetide.sources.inputs import literal_rows
@@ -83,7 +83,7 @@ def response_at(reports: ReportStore, report: str, clock: datetime) -> DataFrame
     start = window_due_at(clock)
     asked = literal_rows(reports.spark, "time_start timestamp_ntz", [(start,)])
     window = with_bounds(asked, F.col("time_start"))
-    stored = reports.table(report).read_times(stored_times(report, [start]))
+    stored = reports.window(report, start)
     if report == HOURLY:
         return hourly_responses(window, hourly_report(window, stored))
     if report == BOTS:

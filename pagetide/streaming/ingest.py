@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.feed import feed_messages
-from pagetide.ingest.intake import take_in
+from pagetide.ingest.intake import take_in, with_verdicts
 from pagetide.plans.parallel import in_parallel
 from pagetide.sources.event_log import LIVE_BATCH_RECORDS, EventLog, Start, start_positions
 from pagetide.sources.inputs import literal_rows
@@ -38,11 +38,11 @@ def start_ingest(
     A faulty record goes to quarantine and costs no other its place. A failed write stops the
     stream before the batch is committed, so a restart tries the same batch again.
     """
-    records = log.stream(store.spark, checkpoint, start, batch_records)
-    return start_batches(records, lambda batch: ingest_batch(batch, store), checkpoint, trigger)
+    records = with_verdicts(log.stream(store.spark, checkpoint, start, batch_records))
+    return start_batches(records, lambda batch: _store_batch(batch, store), checkpoint, trigger)
 
 
-def ingest_batch(batch: Batch, store: PageStore) -> None:
+def _store_batch(batch: Batch, store: PageStore) -> None:
     """Store a batch's pages, its faulty records and its figures; write nothing that is empty."""
     with take_in(batch.rows) as intake:
         figures = [(batch.number, *tally) for tally in intake.tallies]

@@ -1,7 +1,10 @@
 """The command line, from captured feed lines to answers."""
 
 import json
+from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pagetide.cli import build_parser, main
@@ -77,6 +80,21 @@ def test_from_existing_tables_to_an_index_an_archive_and_an_export(run, spark, t
     assert spark.read.text(str(tmp_path / "events")).count() == 2
 
 
+def test_pages_come_from_and_reports_go_to_another_system(run, tmp_path):
+    names = ("page_id", "event_id", "domain", "title", "user_name", "is_bot")
+    page = {name: write(1)[name] for name in names} | {"user_id": "7"}
+    instant = START.replace(tzinfo=UTC)
+    pq.write_table(pa.Table.from_pylist([page | {"made": instant}]), tmp_path / "theirs")
+    due = f"--reports @reports --clock {CLOCK.isoformat()}"
+
+    run("import-pages --format parquet --option path @theirs --time-column made --store @store")
+    run("sync --store @store --reports @reports")
+    run(f"publish-report hourly {due} --format json --option path @published")
+    (published,) = (json.loads(file.read_text()) for file in tmp_path.glob("published/*.json"))
+    assert datetime.fromisoformat(published.pop("hour_bucket")) == instant
+    assert published == {"domain": "a.example", "page_count": 1}
+
+
 def test_a_query_is_written_as_parquet(run, spark, tmp_path, small_dir):
     assert run(f"query required_field_violations --tables {small_dir} --output @result") == []
     assert spark.read.parquet(str(tmp_path / "result")).count() == 16

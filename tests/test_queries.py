@@ -1,7 +1,9 @@
 """Every ready-made query against its SQL statement or a brute-force version."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,8 @@ from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.conftest import LARGE_CLUSTER
 
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 STATED = [name for name in QUERIES if has_cross_check(name)]
 BRUTE_FORCE = ["recreation_rings", "redirect_chains", "domain_flow_rank"]
 
@@ -68,6 +72,8 @@ def test_query_matches_brute_force(request, result, name, tables):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty_dir"])
-def test_query_runs_on_empty_tables(result, name, tables):
+def test_query_gives_its_documented_columns_on_empty_tables(result, name, tables):
     always_there = 16 if name == "required_field_violations" else 0
     assert len(result) == always_there
+    listed = re.search(rf"### {name}\n.*?Columns: ([^#]*)", GUIDE.read_text("utf-8"), re.DOTALL)
+    assert result.column_names == re.findall(r"\w+", listed[1])
