@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pagetide.functions.clock import MICROS_PER_SECOND, epoch_micros, hour_number
 from pagetide.operators.joins import lookup_join
 from pagetide.operators.ordered import (
+    Scanner,
+    by_group_size,
     greatest_before,
     group_max,
     group_sum,
@@ -18,6 +20,7 @@ from pagetide.operators.ordered import (
     scan_groups,
 )
 from pagetide.operators.ranking import most_frequent
+from pagetide.operators.spans import condense
 from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import leaderboard
 from pagetide.reports.windows import in_windows
@@ -68,34 +71,46 @@ def _rank_of_each_count(authors: DataFrame) -> DataFrame:
 def name_history(pages: DataFrame) -> DataFrame:
     """One row per unbroken run of an author's pages under the same name.
 
-    A run begins at a page whose name differs from the one before, and ends where the next
-    run begins, so after the first scan only those pages are needed.
+    Renames are rare, so each day under a single name is first reduced to one span. A run begins
+    at a span whose name differs from the one before, and ends where the next run begins.
     """
-    one = F.lit(1)
-    numbered = scan_groups(
-        pages.where(has_named_author()).select("user_id", *PAGE_ORDER, "user_name"),
+    name = F.col("user_name")
+    spans = condense(
+        materialize(pages.where(has_named_author()).select("user_id", *PAGE_ORDER, name)),
         ["user_id"],
-        PAGE_ORDER,
-        number=running_sum(one),
-        total=group_sum(one),
-        latest=group_max(F.col("created_at")),
-        previous=greatest_before(F.struct(*PAGE_ORDER, "user_name")),
+        block=F.to_date("created_at"),
+        row=F.struct(*PAGE_ORDER, name),
+        is_uniform=F.min(name) == F.max(name),
     )
-    beginnings = numbered.where(~F.col("previous.user_name").eqNullSafe(F.col("user_name")))
-    runs = scan_groups(
-        beginnings,
+    return by_group_size(spans, ["user_id"], _name_runs)
+
+
+def _name_runs(spans: DataFrame, scan: Scanner) -> DataFrame:
+    size, last = F.col("size"), F.col("last")
+    counted = scan(
+        spans,
+        ["user_id"],
+        ["first"],
+        so_far=running_sum(size),
+        total=group_sum(size),
+        latest=group_max(last["created_at"]),
+        previous=greatest_before(last),
+    )
+    beginnings = counted.where("previous.user_name IS DISTINCT FROM first.user_name")
+    runs = scan(
+        beginnings.withColumn("before", F.col("so_far") - size),
         ["user_id"],
-        ["number"],
-        name_number=running_sum(one),
-        next_run=least_after(F.struct("number", F.col("previous.created_at").alias("after"))),
+        ["first"],
+        name_number=running_sum(F.lit(1)),
+        next_run=least_after(F.struct("before", "previous")),
     )
     return runs.select(
         "user_id",
         "name_number",
-        "user_name",
-        F.col("created_at").alias("first_seen"),
-        F.coalesce("next_run.after", "latest").alias("last_seen"),
-        (F.coalesce("next_run.number", F.col("total") + 1) - F.col("number")).alias("page_count"),
+        "first.user_name",
+        F.col("first.created_at").alias("first_seen"),
+        F.coalesce("next_run.previous.created_at", "latest").alias("last_seen"),
+        (F.coalesce("next_run.before", "total") - F.col("before")).alias("page_count"),
         F.isnull("next_run").alias("is_current"),
     )
 

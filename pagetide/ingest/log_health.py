@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.clock import floor_to
 from pagetide.ingest.events import field, judge_records, logged_pages, with_event
-from pagetide.operators.joins import Lookup, lookup_join
+from pagetide.operators.joins import lookup_join
 from pagetide.operators.ordered import greatest_before, scan_groups
+from pagetide.operators.spans import condense
 from pagetide.plans.lineage import materialize
 from pagetide.schemas import PAGE_KEY
 from pagetide.sources.event_log import LIVE_BATCH_RECORDS
 from pagetide.store.pages import current_pages
 
-_BLOCK = ("log_partition", "block")
 _RECONCILED = ("domain", "title", "user_id", "is_bot")
 
 
@@ -39,21 +39,16 @@ def offset_gaps(records: DataFrame, block_offsets: int = 1024) -> DataFrame:
     A block of offsets that has no gap inside is reduced to its two ends before any shuffle.
     Only the records of the other blocks are looked at one by one.
     """
-    record = F.struct("log_offset", "logged_at")
-    block = F.call_function("div", F.col("log_offset"), F.lit(block_offsets))
-    singles = records.withColumns({"block": block, "first": record, "last": record})
-    length = F.col("last.log_offset") - F.col("first.log_offset") + 1
-    blocks = materialize(
-        singles.groupBy(*_BLOCK)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
-        .withColumn("is_unbroken", F.col("n") == length)
+    offset = F.col("log_offset")
+    spans = condense(
+        records,
+        ["log_partition"],
+        block=F.call_function("div", offset, F.lit(block_offsets)),
+        row=F.struct(offset, "logged_at"),
+        is_uniform=F.count("*") == F.max(offset) - F.min(offset) + 1,
     )
-    broken = Lookup(blocks.where("NOT is_unbroken").select(*_BLOCK))
-    run = ("log_partition", "first", "last")
-    runs = broken.join_to(singles, _BLOCK, "left_semi").select(*run)
-    runs = runs.union(blocks.where("is_unbroken").select(*run))
     return (
-        scan_groups(runs, ["log_partition"], ["first"], before=greatest_before(F.col("last")))
+        scan_groups(spans, ["log_partition"], ["first"], before=greatest_before(F.col("last")))
         .selectExpr(
             "log_partition",
             "before.log_offset + 1 AS first_missing",

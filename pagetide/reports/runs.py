@@ -70,7 +70,7 @@ def run_reports(
     def write(report: str) -> DataFrame:
         starts = wanted[report]
         written = reports.table(report).upsert(compute_report(report, pages, starts))
-        logger.info("%s: wrote %d windows from %s on", report, len(starts), min(starts))
+        logger.info("%s: stored %d window(s) from %s on", report, len(starts), min(starts))
         return reports.record_run(_summary(report, written, starts))
 
     # The bot report is written last, so a window that has it has the other two as well.
@@ -82,7 +82,10 @@ def run_reports(
 
 def run_hourly(pages: DataFrame, reports: ReportStore, clock: datetime) -> DataFrame:
     """The hourly job: all three reports for the window that is due at ``clock``."""
-    return run_reports(pages, reports, dict.fromkeys(REPORTS, [window_due_at(clock)]))
+    summary = run_reports(pages, reports, dict.fromkeys(REPORTS, [window_due_at(clock)]))
+    for start, end, report, rows_written, _ in summary.collect():
+        logger.info("%s from %s to %s: %d rows written", report, start, end, rows_written)
+    return summary
 
 
 def run_unless_stored(

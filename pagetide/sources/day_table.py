@@ -73,14 +73,6 @@ class DayTable:
         """The days that hold rows."""
         return sorted(map(date.fromisoformat, self.revisions()))
 
-    def appended_days(self) -> list[date]:
-        """The days to which rows were appended since their last rewrite."""
-        return sorted(
-            date.fromisoformat(day)
-            for day, revisions in self.revisions().items()
-            if not all(revision.startswith("rewrite") for revision in revisions)
-        )
-
     def revisions(self, days: Iterable[date] | None = None) -> Revisions:
         """The writes that make up each of ``days``, or each stored day."""
         stored = self._latest()["days"]
@@ -182,6 +174,17 @@ class DayTable:
             days = self.days_of(rows)
         self.rewrite(days, lambda stored: combine(rows.unionByName(stored)), marks)
 
+    def compact(self, before: date, change: Change) -> list[date]:
+        """Rewrite the earlier days that were appended to since their last rewrite; return them."""
+        days = sorted(
+            date.fromisoformat(day)
+            for day, revisions in self.revisions().items()
+            if day < str(before) and not all(name.startswith("rewrite") for name in revisions)
+        )
+        if days:
+            self.rewrite(days, change)
+        return days
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never committed.
 

@@ -80,13 +80,12 @@ class PageStore:
     def compact(self, before: date) -> list[date]:
         """Rewrite days before ``before`` to one row per page in few files; return those days.
 
-        A day is left alone if nothing was written to it since it was last compacted. Each
-        file covers a short range of time, so a filter on hours skips most of a day's files.
+        Each file covers a short range of time, so a filter on hours skips most of a day's files.
+        The many small files of the quarantine and the progress table are gathered as well.
         """
-        days = [day for day in self.writes.appended_days() if day < before]
-        if days:
-            self.writes.rewrite(days, self._latest_by_time)
-        return days
+        for table in (self.quarantine, self.progress):
+            table.compact(before, lambda rows: rows.hint("rebalance"))
+        return self.writes.compact(before, self._latest_by_time)
 
     def _latest_by_time(self, writes: DataFrame) -> DataFrame:
         """One shuffle both gathers a page's writes and cuts time into ranges.

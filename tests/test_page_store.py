@@ -59,6 +59,15 @@ def test_a_day_is_compacted_again_only_after_a_late_write(filled):
     assert rows_of(filled.writes.read([CLOSED_DAY]), "title") == [("Late",)]
 
 
+def test_compaction_gathers_the_quarantine_too(spark, store):
+    for offset in range(2):
+        faulty = frame(spark, "log_records", [record(offset, None)])
+        store.quarantine.append(store.quarantine.padded(faulty))
+    store.compact(before=OPEN_DAY)
+    assert rows_of(store.quarantine.read(), "log_offset") == [(0,), (1,)]
+    assert len(store.quarantine.read().inputFiles()) == 1
+
+
 def test_a_stop_during_compaction_loses_no_row(filled):
     writes = rows_of(filled.writes.read())
     with crashing("pages"), pytest.raises(Crash):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,14 @@ def test_instalments_follow_the_clock_and_never_split_a_tie(spark, checkpoint):
     assert sorted(row.log_offset for batch in batches for row in batch) == list(range(3600))
 
 
+def test_without_a_record_limit_batches_are_bounded_in_bytes(spark, tmp_path, checkpoint):
+    for part in in_parts(BACKLOG):
+        add_file(tmp_path / "log", "log_records", part)
+    with patch("pagetide.sources.inputs.BATCH_BYTES_PER_CORE", 100):
+        stream = FolderLog(str(tmp_path / "log")).stream(spark, checkpoint, "earliest", None)
+    assert list(map(len, drained(stream, checkpoint))) == [1200] * 3
+
+
 def test_a_folder_log_refuses_a_batch_limit_that_it_cannot_keep(spark, tmp_path, checkpoint):
     with pytest.raises(ValueError, match="whole file"):
         FolderLog(str(tmp_path), segment_records=100).stream(spark, checkpoint, "earliest", 10)
