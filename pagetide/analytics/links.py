@@ -130,6 +130,7 @@ def author_overlap(pages: DataFrame) -> DataFrame:
             codes, weights = names.indices.to_numpy(), batch["count"].to_numpy()
             sizes = batch["sites"].value_lengths().to_numpy()
             sets = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), codes)
+            # The transpose: for each site in turn, the ``rows`` of the sets that hold it.
             owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(codes)]
             for site, rows in enumerate(np.split(owners, np.bincount(codes).cumsum()[:-1])):
                 others = sets.take(rows).flatten().to_numpy()

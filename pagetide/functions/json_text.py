@@ -43,7 +43,10 @@ def with_json_object(rows: DataFrame, text: Column, schema: StructType, name: st
     )
     items, fits = F.col("_parsed")[_ITEMS], F.col("_parsed")[_ERROR].isNull()
     whole = F.when(fits, F.get(items, 1)[_SEAL_NAME] == _SEAL_VALUE).otherwise(is_json(text))
-    value = {name: F.when(whole, F.get(items, 0))}
+    # A variant refuses an object that repeats a name, and can take the whole parse down with it.
+    rescued = F.from_json(text, _variants_hidden(item), _STRICT).cast(item)
+    found = F.coalesce(F.get(items, 0), F.when(text.rlike(r"\A\s*\{"), rescued))
+    value = {name: F.when(whole, found)}
     return evaluate_once(evaluate_once(rows, _parsed=parsed), **value).drop("_parsed")
 
 
@@ -67,3 +70,16 @@ def string_value(variant: Column) -> Column:
 
 def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))
+
+
+def _variants_hidden(schema: StructType) -> StructType:
+    """The same shape, with the members that hold variants under names that no text has."""
+    hidden = StructType()
+    for member in schema:
+        if isinstance(member.dataType, StructType):
+            hidden.add(member.name, _variants_hidden(member.dataType))
+        elif "variant" in member.dataType.simpleString():
+            hidden.add(f"{member.name}_{_SEAL_VALUE}", member.dataType)
+        else:
+            hidden.add(member)
+    return hidden

@@ -11,21 +11,27 @@ TASK_ROWS_SETTING = "spark.pagetide.minTaskRows"
 DEFAULT_TASK_ROWS = 10_000
 
 _BUCKETS_PER_TASK = 64
+# Counting this many of the smallest crowded key's rows gives its size within about a tenth.
+_ROWS_TO_COUNT = 100
 
 
 def tasks_needed(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Over how many tasks each key's rows should be spread; None if one will do for every key.
 
-    Keys are counted in a fixed number of hash buckets. A bucket is *crowded* if it holds more
-    than a task's fair share of the rows, and then needs one task per share.
+    Keys are hashed into buckets. A bucket is *crowded* if it holds more than a task's fair share
+    of the rows, and then needs one task per share. Sizes are estimates: they decide only where
+    rows go, never what the result is.
     """
     settings = rows.sparkSession.conf
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     least = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    fraction = _ROWS_TO_COUNT / max(least, _ROWS_TO_COUNT)
     bucket = F.pmod(F.xxhash64(*key), tasks * _BUCKETS_PER_TASK)
-    counts = dict(rows.groupBy(bucket).count().collect())
-    share = max(sum(counts.values()) / tasks, least)
-    crowded = [f"{number}L, {math.ceil(n / share)}" for number, n in counts.items() if n > share]
+    sizes = rows.select(bucket.alias("bucket")).sample(fraction, seed=0).rollup("bucket").count()
+    # The total comes first, and fewer buckets than there are tasks can be crowded.
+    largest = dict(sizes.orderBy(F.desc("count"), "bucket").take(tasks))
+    share = max(largest.pop(None, 0) / tasks, least * fraction)
+    crowded = [f"{number}L, {math.ceil(n / share)}" for number, n in largest.items() if n > share]
     if not crowded:
         return None
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(crowded)})"), bucket), F.lit(1))

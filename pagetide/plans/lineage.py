@@ -15,7 +15,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # With its source's own columns, a checkpoint cannot always be joined back to that source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_a_record_gets_the_first_reason_that_applies(spark):
     assert kept == {None, "null_domain"}
 
 
+def test_awkward_values_in_one_field_leave_the_page_intact(spark):
+    values = ["1e999", "9" * 60, '"\\ud800"', "[" * 200 + "]" * 200, '{"a":{"b":1,"b":2},"c":3}']
+    payloads = [
+        event(**{path: "?"}).replace('"?"', value)
+        for path in ("meta__id", "page_title", "performer__user_is_bot", "meta__unknown")
+        for value in values
+    ]
+    records = records_of(spark, *payloads)
+    pages = rows_of(accepted_events(records), "page_id", "user_id", "domain", "created_at")
+    assert pages == [(1, 7, "a.example", START)] * len(payloads)
+    assert field_census(records).where("field_path = 'page_id'").first().records == len(payloads)
+
+
 def test_filters_do_not_parse_a_payload_again(spark, small_dir):
     events = accepted_events(read_table(spark, small_dir, "log_records")).where("is_bot")
     assert plan_of(events.select("title")).count("from_json(StructField(items") == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pagetide.operators import ordered
 from pagetide.operators.joins import BROADCAST_SETTING, Lookup
 from pagetide.operators.ranking import last_per_key, most_frequent, top_per_group
+from pagetide.operators.skew import tasks_needed
 from pagetide.session import with_settings
 from pagetide.sources.inputs import literal_rows
 from tests.compare import largest_share, plan_of, rows_of
@@ -59,6 +60,15 @@ def test_a_scan_spreads_a_hot_group_over_tasks(large_cluster, skewed):
     assert largest_share(scanned.where("place > 0")) < 1 / 3
 
 
+def test_a_key_gets_a_task_for_each_fair_share_that_it_holds(spark):
+    rows = spark.range(900_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        assert tasks_needed(rows, ["id"]) is None
+        assert tasks_needed(rows.where("id < 9000"), ["key"]) is None
+        tasks = tasks_needed(rows, ["key"])
+    assert rows_of(rows.where("id < 2").select("key", tasks)) == [(0, 7), (1, 1)]
+
+
 def test_only_crowded_groups_are_sliced(large_cluster, skewed):
     sliced = []
 

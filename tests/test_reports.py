@@ -6,8 +6,10 @@ import pytest
 
 from pagetide.reports import refresh, runs
 from pagetide.reports.definitions import hourly_stats, top_users
+from pagetide.reports.queries import backfill_top_users
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.windows import in_windows, window_due_at
+from pagetide.session import with_settings
 from pagetide.sources.inputs import read_table
 from pagetide.store.pages import current_pages
 from tests.builders import CLOCK, START, Crash, after, crashing, frame, write
@@ -66,6 +68,11 @@ def test_a_tie_for_the_last_place_goes_to_the_smaller_id(spark):
     assert rows_of(leaders, "user_rank", "user_id") == list(enumerate([21, *range(19)], start=1))
 
 
+def test_top_users_are_the_same_without_adaptive_execution(spark, odd_dir):
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(backfill_top_users(spark, odd_dir), odd_dir, "backfill_top_users")
+
+
 def test_a_start_up_redoes_a_half_written_window_and_skips_a_stored_one(pages, reports):
     with crashing(TOP_USERS), pytest.raises(Crash):
         runs.run_hourly(pages, reports, CLOCK)
