@@ -2,17 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from pagetide.operators.skew import tasks_needed
 from pagetide.plans.lineage import materialize
+from pagetide.plans.names import unused_name
 
 BROADCAST_SETTING = "spark.pagetide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = NumericType | TimestampType | TimestampNTZType
 
 
 class Lookup:
@@ -29,42 +42,73 @@ class Lookup:
         self.size = _size_in_bytes(rows)
         self.is_small = self.size <= limit
 
-    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(rows, on, how)`` for an inner, left, left semi or left anti join."""
+    def join_to(
+        self,
+        facts: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        stored: DataFrame | None = None,
+    ) -> DataFrame:
+        """An inner, left, left semi or left anti join; see :func:`salted_join` for ``stored``."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be joined as {how!r}")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(on), how)
-        return _salted_join(facts, self.rows, on, how)
+        return salted_join(facts, self.rows, on, how, stored)
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Compute ``lookup`` and join it to ``facts`` as a :class:`Lookup`."""
-    return Lookup(materialize(lookup)).join_to(facts, on, how)
+    return Lookup(materialize(lookup)).join_to(facts, on, how, stored)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of ``rows`` in memory, which compressed files understate many times over."""
-    width = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            width += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType | MapType | StructType):
-            width += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(F.sum(width)).first()[0] or 0
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    stored: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that deals the facts of crowded keys out to copies of their lookup rows.
 
-    Few keys can be crowded, so the lookup grows by a few percent at most.
+    Crowded keys are found by a pass over ``facts``. If those are costly to compute, pass the
+    ``stored`` rows they derive from. Few keys can be crowded, so the lookup barely grows.
     """
-    copies = tasks_needed(facts, on)
+    copies = tasks_needed(facts if stored is None else stored, on)
     if copies is None:
         return facts.join(lookup.hint("merge"), list(on), how)
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    dealt = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # A row's numbers and times spread a key that lies in one input partition, and the partition
+    # spreads identical rows. Both are the same when a task is retried.
+    cheap = [_column(field) for field in facts.schema if isinstance(field.dataType, _FIXED_WIDTH)]
+    salt = unused_name("salt", facts, lookup)
+    dealt = facts.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *cheap), copies))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return dealt.join(copied.hint("merge"), [*on, salt], how).drop(salt)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` in memory, which compressed files understate many times over."""
+    widths = (_width(_column(field), field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(widths))).first()[0] or 0
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    width = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return width + F.zeroifnull(F.octet_length(value))
+        case ArrayType() if isinstance(kind.elementType, _FIXED_WIDTH):
+            return width * (1 + F.zeroifnull(F.array_size(value)))
+        case ArrayType() | MapType() | StructType():
+            return width + F.zeroifnull(F.octet_length(value.cast("string")))
+    return width
+
+
+def _column(field: StructField) -> Column:
+    return F.col(f"`{field.name.replace('`', '``')}`")

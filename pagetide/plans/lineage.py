@@ -7,7 +7,9 @@ carries on from them when executors are lost.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.session import shared_folder, work_folder
+from pagetide.session import shared_folder, with_settings, work_folder
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,14 +22,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table and read them back, for the state of a loop.
+    """Write ``rows`` as a table and read them back, for a large result or the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in
     a loop they grow until planning stalls. A written table starts again from its real size.
+    Nothing needs the shuffles that led to it any more, so Spark is told to release them.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "stage")
-    rows.write.parquet(path)
+    with with_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
