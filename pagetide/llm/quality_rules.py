@@ -75,12 +75,12 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fit_rules(
-    measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256, seed: int = 0
+    measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, seed: int = 0
 ) -> QualityRules:
     """Fit on stored results of :func:`measure`, and ``labels`` ``(doc_id, quality)`` with 0 for junk.
 
     Each tree is grown on ``tree_rows`` of the documents that pass the fixed rules, out of a seeded
-    draw of ``trees * tree_rows`` from all of them. The threshold is the one that misjudges the
+    draw of ``trees * tree_rows`` from all of them. Trees are small because junk comes in clusters, which hide in large samples. The threshold is the one that misjudges the
     fewest of all labelled rows. Null labels are ignored; with no junk label, nothing is rejected.
     """
     passing = measured.where("NOT base_failed").select("doc_id", _ratios().alias("ratios"))
