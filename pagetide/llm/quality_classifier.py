@@ -1,8 +1,9 @@
 """Score quality by the labels of the nearest documents in a latent semantic space.
 
-A text is a bag of hashed terms: its words, and the *form* of each word, which is the kind of its
-first and last byte, its rough length and whether it lies in a repeated phrase. The space is spanned
-by the leading singular vectors of the whole corpus's term matrix (Deerwester et al., 1990).
+A text is a bag of three terms per word: its hash; its *form*, which is the kind of its first and
+last byte and its rough length; and its *echo*, whether it repeats the word before it or lies in a
+repeated phrase. The space is spanned by the leading singular vectors of the whole corpus's term
+matrix (Deerwester et al., 1990).
 """
 
 import string
@@ -19,8 +20,8 @@ from pagetide.llm.arrays import as_lists, as_struct
 from pagetide.llm.frames import sum_over_tasks, with_text_columns
 from pagetide.llm.texts import Texts, Words
 
-_WORD_TERMS, _FORM_TERMS = 640, 128
-_TERMS = _WORD_TERMS + _FORM_TERMS
+_WORD_TERMS, _FORM_TERMS, _ECHO_TERMS = 700, 64, 3
+_TERMS = _WORD_TERMS + _FORM_TERMS + _ECHO_TERMS
 # Kinds of bytes; all others, that is, small and non-ASCII letters, are of kind 0.
 _KINDS = (string.ascii_uppercase, string.digits, string.punctuation)
 _KIND_OF = np.array(
@@ -125,8 +126,10 @@ def _term_matrix(texts: Texts) -> np.ndarray:
     words = Words(texts)
     form = 4 * _KIND_OF[texts.data[words.starts]] + _KIND_OF[texts.data[words.ends - 1]]
     form = 4 * form + np.minimum((words.ends - words.starts + 2) // 4, 3)
-    form = 2 * form + words.in_repeats(3)
-    terms = np.stack([(words.hashes % _WORD_TERMS).view(np.int64), _WORD_TERMS + form])
+    doubled = (words.hashes == np.roll(words.hashes, 1)) & (words.positions() > 0)
+    echo = np.where(doubled, 2, words.in_repeats(3))
+    word = (words.hashes % _WORD_TERMS).view(np.int64)
+    terms = np.stack([word, _WORD_TERMS + form, _WORD_TERMS + _FORM_TERMS + echo])
     counts = np.bincount((terms + words.owners * _TERMS).ravel(), minlength=len(texts) * _TERMS)
     return _unit_rows(np.sqrt(counts.reshape(-1, _TERMS), dtype=np.float32))
 
