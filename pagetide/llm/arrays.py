@@ -75,7 +75,7 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into consecutive portions, none of which exceeds ``limit`` by more than one item."""
+    """Cut items into consecutive portions that exceed ``limit`` by one item at most."""
     bounds = run_bounds(offsets_of(sizes)[:-1] // limit).tolist()
     return (slice(start, end) for start, end in pairwise(bounds))
 

@@ -48,7 +48,8 @@ class ChatEncoder:
     ):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.template = ChatTemplate(role_markers, [token.content for token in added if token.special])
+        reserved = [token.content for token in added if token.special]
+        self.template = ChatTemplate(role_markers, reserved)
         self.tokenizer.add_special_tokens(
             [AddedToken(marker, normalized=False) for marker in self.template.controls]
         )
@@ -59,7 +60,7 @@ class ChatEncoder:
         self.loss_roles = frozenset(loss_roles)
 
     def encode(self, turns: list[Turn], opens: bool = True) -> dict:
-        """The rendered ``text``, and each token's id, character offsets and place under the loss."""
+        """The rendered ``text``, and each token's id, character offsets and mask."""
         text, spans = self.template.render(turns, opens)
         encoding = self.tokenizer.encode(text)
         starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
@@ -82,22 +83,23 @@ def format_conversations(
 ) -> DataFrame:
     """Encode rows ``(conv_id, turn, role, text)``; other columns are ignored.
 
-    Returns ``conv_id``, ``part`` and the columns of :meth:`ChatEncoder.encode`. A conversation of up
-    to ``part_bytes`` is one row with part 0. A longer one is cut between turns and encoded by several
-    tasks; its parts, in ascending order, hold the very tokens that one encoding would give.
+    Returns ``conv_id``, ``part`` and the columns of :meth:`ChatEncoder.encode`. A conversation of
+    up to ``part_bytes`` is one row with part 0. A longer one is cut between turns and encoded by
+    several tasks; its parts, in ascending order, hold the very tokens that one encoding would give.
 
     Null roles and texts are empty, and the rows with a null ``conv_id`` form one conversation. Rows
     are ordered by turn with nulls last, then by role and text. Repeated rows are repeated turns.
     An empty table gives an empty result.
     """
 
+    def encode_part(row: dict) -> dict:
+        said = [Turn(turn["role"], turn["text"]) for turn in row["turns"]]
+        return encoder.encode(said, opens=row["part"] == 0)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["size"].to_numpy(), _PORTION_BYTES):
-                encoded = [
-                    encoder.encode([Turn(t["role"], t["text"]) for t in row["turns"]], row["part"] == 0)
-                    for row in batch[rows].to_pylist()
-                ]
+                encoded = list(map(encode_part, batch[rows].to_pylist()))
                 yield _beside(batch[rows].select(["conv_id", "part"]), encoded)
 
     turn = F.struct("unnumbered", "turn", "role", "text")
@@ -113,8 +115,8 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
     """Read formatted conversations back into digests, to compare them with their source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn that the rendered text
-    holds. ``loss_sha256`` and ``loss_chars`` cover the unescaped text of the masked tokens. Parts are
-    read in parallel and then streamed through the hashes, so no conversation is held whole.
+    holds. ``loss_sha256`` and ``loss_chars`` cover the unescaped text of the masked tokens. Parts
+    are read in parallel and then streamed through the hashes, so no conversation is held whole.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +167,8 @@ def _read_part(template: ChatTemplate, rendered: pa.Scalar, *tokens: pa.ListScal
     text = rendered.as_py()
     starts, ends, mask = (column.values.to_numpy(zero_copy_only=False) for column in tokens)
     first, beyond = true_runs(mask)
-    loss = "".join(template.unescape(text[run]) for run in map(slice, starts[first], ends[beyond - 1]))
+    masked = map(slice, starts[first], ends[beyond - 1])
+    loss = "".join(template.unescape(text[run]) for run in masked)
     turns = template.parse(text)
     counts = (len(turns), len(loss), len(text), len(mask), int(mask.sum()))
     return {

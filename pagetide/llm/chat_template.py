@@ -54,7 +54,9 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(r"\1", text)
 
-    def render(self, turns: Iterable[Turn], opens: bool = True) -> tuple[str, list[tuple[int, int]]]:
+    def render(
+        self, turns: Iterable[Turn], opens: bool = True
+    ) -> tuple[str, list[tuple[int, int]]]:
         """The turns as one text, led by the start marker if it ``opens``, and each text's span."""
         pieces, spans = [START] if opens else [], []
         length = sum(map(len, pieces))

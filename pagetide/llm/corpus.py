@@ -20,7 +20,7 @@ OTHER_LANGUAGE_WEIGHT = 0.02
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``labels`` and ``conversations``, with all its columns."""
+    """One of ``documents``, ``benchmark``, ``labels`` and ``conversations``, whole."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -31,7 +31,7 @@ def domain() -> Column:
 
 
 def production_recipe() -> Recipe:
-    """Four fifths of the corpus's tokens, no document more than twice, sources of a domain alike."""
+    """Four fifths of all tokens, no document more than twice, and a domain's sources alike."""
     levels = (
         Level(domain(), DOMAIN_WEIGHTS),
         Level("lang", LANGUAGE_WEIGHTS, default=OTHER_LANGUAGE_WEIGHT),

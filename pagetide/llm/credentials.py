@@ -1,9 +1,9 @@
 """Find credentials in texts, including those that only give themselves away in combination.
 
 A credential has up to three *roles*: an identifier, a secret and an endpoint. Some patterns are
-telling on their own. Others, such as a user name, an address or a random-looking string, are *weak*:
-they are reported only if a complementary part lies nearby in the same *scope*, that is, the same
-paragraph or configuration section. Everything here runs as built-in Spark functions.
+telling on their own. Others, such as a user name, an address or a random-looking string, are
+*weak*: they are reported only if a complementary part lies nearby in the same *scope*, that is, the
+same paragraph or configuration section. Everything here runs as built-in Spark functions.
 """
 
 from collections.abc import Sequence
@@ -36,6 +36,11 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
+
+def _setting(names: str, value: str) -> str:
+    return rf"(?i)(?<![a-z])(?:{names}){_ASSIGNED}{value}"
+
+
 DETECTORS = (
     Detector(
         "assign",
@@ -52,19 +57,19 @@ DETECTORS = (
         "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{32,}={0,2}",
         check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
     ),
-    Detector("pass", SECRET, rf"(?i)(?<![a-z])(?:pwd|pass|passphrase|pin){_ASSIGNED}[^\s\"',;]{{4,}}"),
+    Detector("pass", SECRET, _setting("pwd|pass|passphrase|pin", r"""[^\s"',;]{4,}""")),
     Detector(
         "user",
         IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:client|account)_?id){_ASSIGNED}[\w.@-]{{2,}}",
+        _setting("user(?:_?name)?|login|uid|(?:client|account)_?id", r"[\w.@-]{2,}"),
     ),
     Detector("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]{1,15}+://[^\s"'<>]+"""),
     Detector(
         "host",
         ENDPOINT,
-        rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w.-]{{3,}}+(?!://)(?::\d+)?",
+        _setting("host(?:name)?|server|endpoint", r"[\w.-]{3,}+(?!://)(?::\d+)?"),
     ),
-    Detector("address", ENDPOINT, rf"(?=\d)(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)(?::\d+)?"),
+    Detector("address", ENDPOINT, rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)(?::\d+)?"),
 )
 
 # A scope ends at an empty line, or at a section header in square brackets.
@@ -92,7 +97,8 @@ def find_secrets(
         F.col("linked").isNotNull().alias("linked"),
     )
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", finding.alias("finding"))))
-    found = judged.where("linked OR NOT weak").groupBy("row").agg(ordered["finding"].alias("findings"))
+    reported = judged.where("linked OR NOT weak")
+    found = reported.groupBy("row").agg(ordered["finding"].alias("findings"))
     return join_back(docs, stage(found)).withColumn("findings", or_empty("findings"))
 
 
@@ -115,7 +121,7 @@ def redact(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Every candidate with its ``start``, ``end`` and ``scope``, in the texts that may report any."""
+    """Each candidate with its span and ``scope``, in the texts that may report any."""
     telling = (found for found in detectors if found.role == SECRET or not found.weak)
     suspects = docs.where(reduce(or_, (F.col("text").rlike(found.pattern) for found in telling)))
     matches = (_matches(number, found) for number, found in enumerate([*detectors, _SCOPE_END]))
@@ -130,7 +136,7 @@ def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _matches(number: int, detector: Detector) -> Column:
-    """A detector's matches, each with the ``gap`` since the last one, from which positions follow."""
+    """A detector's matches, each with the ``gap`` before it, from which positions follow."""
     pieces = F.arrays_zip(
         F.regexp_extract_all("text", F.lit(detector.pattern), 0).alias("match"),
         F.split("text", detector.pattern).alias("gap"),
@@ -156,7 +162,7 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     """
     width = max(reach, 1)
     bins = F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") + reach) / width))
-    binned = parts.withColumn("bin", F.explode(bins)).withColumn("is_secret", F.col("role") == SECRET)
+    binned = parts.withColumns({"bin": F.explode(bins), "is_secret": F.col("role") == SECRET})
     others = binned.toDF(*(f"other_{name}" for name in binned.columns))
     near = [
         *(F.col(name) == F.col(f"other_{name}") for name in ("row", "scope", "bin")),

@@ -23,7 +23,7 @@ def row_key() -> Column:
 
 
 def join_back(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``results``, one per ``row``, to the documents. Texts move only if those are many."""
+    """Join stored ``results``, one per ``row``; texts move only if there are many of them."""
     key = unused_name("row", docs, results)
     keyed = docs.withColumn(key, row_key()).drop(*results.drop("row").columns)
     return Lookup(results.withColumnRenamed("row", key)).join_to(keyed, [key], how).drop(key)

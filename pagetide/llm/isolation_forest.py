@@ -47,7 +47,7 @@ def grow_forest(points: np.ndarray, trees: int, tree_points: int, seed: int) ->
                 cut = min(random.uniform(low[feature], high[feature]), _below(high[feature]))
                 forest.feature[tree, node], forest.cut[tree, node] = feature, cut
                 right = held[:, feature] > cut
-                pending += [(2 * node, depth + 1, held[~right]), (2 * node + 1, depth + 1, held[right])]
+                pending += [(2 * node + side, depth + 1, held[right == side]) for side in (0, 1)]
             else:
                 leftmost = node * (width >> depth) - width
                 length = depth + _average_path(len(held))

@@ -111,8 +111,9 @@ def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
     totals = counts.groupBy(F.pmod("word", slots)).agg(F.sum("n"), F.count("*")).toArrow()
     slot, slot_occurrences, slot_words = (column.to_numpy() for column in totals.columns)
     # The totals include the words that have a token of their own, which are taken out again.
-    rest = np.bincount(slot, slot_occurrences, slots) - np.bincount(words % slots, occurrences, slots)
-    sharers = np.bincount(slot, slot_words, slots) - np.bincount(words % slots, minlength=slots)
+    own = words % slots
+    rest = np.bincount(slot, slot_occurrences, slots) - np.bincount(own, occurrences, slots)
+    sharers = np.bincount(slot, slot_words, slots) - np.bincount(own, minlength=slots)
     return Vocabulary(
         pd.Index(words),
         np.concatenate([occurrences, rest]),

@@ -54,23 +54,25 @@ def word_count(text: str = "text") -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(r"\S+"))).cast("bigint")
 
 
-def plan_budgets(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
-    """Every node of the tree: its ``path``, the ``tokens`` below it, their ``capacity``, its ``budget``."""
+def plan_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | str) -> DataFrame:
+    """Each node's ``path``, the ``tokens`` below it, their ``capacity`` and its ``budget``."""
     levels = _budgets(_sizes(docs, recipe, tokens), recipe)
-    return reduce(lambda above, below: above.union(below), (_public(level) for level in levels))
+    nodes = (level.select("path", "tokens", "capacity", "budget") for level in levels)
+    return reduce(DataFrame.union, nodes)
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column, epoch_column: str = "epoch") -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Column | str, epoch_column: str = "epoch") -> DataFrame:
     """The chosen rows, once for each epoch that takes them; ``tokens`` is a row's size.
 
-    A document is taken if its leaf's budget is not yet met when its turn comes, so a leaf overshoots
-    by less than one document. Rows of one leaf that share an id are taken or left together. Null and
-    negative sizes count as 0, and a leaf without tokens gives nothing. No text is shuffled unless
-    the table of leaves is too large to broadcast.
+    A document is taken if its leaf's budget is not yet met when its turn comes, so a leaf
+    overshoots by less than one document. Rows of one leaf that share an id are taken or left
+    together. Null and negative sizes count as 0, and a leaf without tokens gives nothing. No text
+    is shuffled unless the table of leaves is too large to broadcast.
     """
     sizes = stage(_sizes(docs, recipe, tokens))
     leaves = _budgets(sizes, recipe)[-1].where("budget > 0")
-    leaves = stage(leaves.selectExpr("path", "rows", "budget div tokens AS full", "budget % tokens AS rest"))
+    whole_and_rest = ("budget div tokens AS full", "budget % tokens AS rest")
+    leaves = stage(leaves.selectExpr("path", "rows", *whole_and_rest))
     plans = leaves.join(_last_ranks(sizes, leaves, recipe.seed), "path", "left")
 
     path, plan = (unused_name(stem, docs) for stem in ("path", "plan"))
@@ -84,25 +86,22 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column, epoch_column: str = "ep
 
 
 def _path(recipe: Recipe) -> Column:
-    columns = (level.column for level in recipe.levels)
-    return F.array(*((F.col(one) if isinstance(one, str) else one).cast("string") for one in columns))
+    given = (level.column for level in recipe.levels)
+    columns = (F.col(column) if isinstance(column, str) else column for column in given)
+    return F.array(*(column.cast("string") for column in columns))
 
 
 def _rank(seed: int, epoch: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch, "doc_id")
 
 
-def _sizes(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
-    size = F.greatest(tokens.cast("bigint"), F.lit(0))
+def _sizes(docs: DataFrame, recipe: Recipe, tokens: Column | str) -> DataFrame:
+    size = F.greatest(tokens, F.lit(0)).cast("bigint")
     return docs.select(_path(recipe).alias("path"), "doc_id", size.alias("tokens"))
 
 
-def _public(nodes: DataFrame) -> DataFrame:
-    return nodes.select("path", "tokens", "capacity", "budget")
-
-
 def _budgets(sizes: DataFrame, recipe: Recipe) -> list[DataFrame]:
-    """The nodes of each depth, from the root on. Capacities add up first, then budgets flow down."""
+    """The nodes of each depth, root first. Capacities add up, and then budgets flow down."""
     nodes = sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     nodes = stage(nodes).withColumn("capacity", F.col("tokens") * recipe.max_epochs)
     below = []
@@ -152,10 +151,10 @@ def _share_out(children: DataFrame) -> DataFrame:
     drained = F.col("drained")
     remainder = purse - F.sum(F.when(drained, capacity).otherwise(0)).over(siblings)
     open_weight = F.sum(F.when(~drained, weight))
-    reached = F.round(remainder * F.try_divide(open_weight.over(so_far), open_weight.over(siblings)))
-    children = children.withColumn("reached", F.zeroifnull(reached).cast("bigint"))
-    share = F.col("reached") - F.lag("reached", default=0).over(in_order)
-    return children.withColumn("budget", F.when(drained, capacity).otherwise(F.least(share, capacity)))
+    reached = remainder * F.try_divide(open_weight.over(so_far), open_weight.over(siblings))
+    children = children.withColumn("reached", F.zeroifnull(F.round(reached)).cast("bigint"))
+    share = F.least(F.col("reached") - F.lag("reached", default=0).over(in_order), capacity)
+    return children.withColumn("budget", F.when(drained, capacity).otherwise(share))
 
 
 def _last_ranks(sizes: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:

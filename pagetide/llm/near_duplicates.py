@@ -21,6 +21,8 @@ from pagetide.plans.lineage import stage
 
 # Boundaries up to this prefix length are costed; a longer prefix has thousands of subsets.
 _LONGEST_LIGHT_PREFIX = 64
+# Two sets, and their components.
+_PAIR = ("id", "other_id", "a", "b")
 
 
 def near_duplicate_components(
@@ -33,13 +35,14 @@ def near_duplicate_components(
     component is all that links reach; its id is its least ``doc_id``, and its size counts rows.
 
     A text without words has an empty set and no link, not even to its copies. Repeated rows with
-    words are linked. ``boundary`` overrides the longest light prefix, which never changes the result.
+    words are linked. ``boundary`` overrides the longest light prefix, which never changes the
+    result.
     """
     return join_back(docs, stage(_components(docs, words, percent, boundary).drop("first", "rows")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row, unchanged, of each component: that with the least id, and of repeated rows any one."""
+    """One row of each component, unchanged: that with the least id, and only once."""
     found = stage(_components(docs, words, percent, None))
     stays = F.col("row") == F.col("first")
     single = without_rows(docs, found.where(~stays | (F.col("rows") > 1)))
@@ -76,7 +79,7 @@ def choose_boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _components(docs: DataFrame, words: int, percent: int, boundary: int | None) -> DataFrame:
-    """Per ``row``: how many ``rows`` it stands for, its results, and its component's ``first`` row."""
+    """Per ``row``: its results, how many ``rows`` it stands for, its component's ``first``."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be within 1 to 100 percent")
     members = document_sets(docs, words, percent)
@@ -92,7 +95,7 @@ def _components(docs: DataFrame, words: int, percent: int, boundary: int | None)
         F.when(F.col("component").isNull(), F.struct(*SET)).alias("set"),
         F.when(F.col("size") == 0, F.col("row")).alias("row"),
     )
-    rows = stage(rows.select("row", "rows", F.col("size").alias("n_shingles"), group.alias("group")))
+    rows = stage(rows.select("row", "rows", "size", group.alias("group")))
     groups = rows.groupBy("group").agg(
         F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row")).alias("first"),
         F.sum("rows").alias("component_size"),
@@ -105,7 +108,7 @@ def _components(docs: DataFrame, words: int, percent: int, boundary: int | None)
         .select(
             "row",
             "rows",
-            "n_shingles",
+            F.col("size").alias("n_shingles"),
             first.alias("first"),
             first["doc_id"].alias("component_id"),
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
@@ -140,9 +143,11 @@ def _entries(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
         overlap = (F.col("n_shared") - F.col("position") + earlier).cast("bigint")
         reach = F.floor(overlap * (100 + percent) / percent) - size
         entry = (name.alias("list"), reach.alias("reach"), passive.alias("passive"))
-        return rows.where(overlap >= needed_overlap(size, percent)).select("id", "size", "rarity", *entry)
+        early_enough = rows.where(overlap >= needed_overlap(size, percent))
+        return early_enough.select("id", "size", "rarity", *entry)
 
-    subsets = last.where(light).withColumn("before", F.explode(F.slice(prefix, 1, F.col("position"))))
+    earlier_shingles = F.slice(prefix, 1, F.col("position"))
+    subsets = last.where(light).withColumn("before", F.explode(earlier_shingles))
     return listed(last, F.col("shingle"), 0, light).union(
         listed(subsets, F.xxhash64("before", "shingle"), 1, F.lit(False))
     )
@@ -153,9 +158,8 @@ def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
     leader = F.min(F.struct("rarity", "id", "size", "reach", "passive")).alias("other")
     leaders = stage(_as_smaller(entries).groupBy("list").agg(leader))
     met = salted_join(entries, leaders, ["list"]).where(_may_link() & F.expr("id != other.id"))
-    return met.select("id", F.col("other.id").alias("other_id")).withColumns(
-        {"a": F.col("id"), "b": F.col("other_id")}
-    )
+    # As yet, each set is a component of its own.
+    return met.select("id", "other.id", "id", "other.id").toDF(*_PAIR)
 
 
 def _pairs_across_components(entries: DataFrame) -> DataFrame:
@@ -182,7 +186,7 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
         )
     )
     met = salted_join(_as_smaller(entries), stage(near), cell).where("probe.size <= reach")
-    return met.select("probe.id", "id", "probe.component", "component").toDF("id", "other_id", "a", "b")
+    return met.select("probe.id", "id", "probe.component", "component").toDF(*_PAIR)
 
 
 def _as_smaller(entries: DataFrame) -> DataFrame:
@@ -214,4 +218,5 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _prefix(percent: int) -> Column:
     """The shared shingles among which a set has the first two in common with any linked set."""
-    return F.slice("shared", 1, F.size("shared") - needed_overlap(F.col("size"), percent).cast("int") + 2)
+    spare = F.size("shared") - needed_overlap(F.col("size"), percent).cast("int")
+    return F.slice("shared", 1, spare + 2)

@@ -8,7 +8,7 @@ matrix (Deerwester et al., 1990).
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import batched
 
 import numpy as np
@@ -48,7 +48,7 @@ def fit_neighbours(
     max_labelled: int = 16_384,
     seed: int = 0,
 ) -> NeighbourModel:
-    """Build the space from all ``docs``, and place the rows of ``labels`` ``(doc_id, quality)`` in it.
+    """Build the space from all ``docs``, and place in it the ``labels`` ``(doc_id, quality)``.
 
     A seeded draw of at most ``max_labelled`` labelled documents is kept, which bounds the model at
     ``4 * dimensions`` bytes each. Labels other than 0 and 1, or without a document, are ignored.
@@ -77,7 +77,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9) -
     The search is exact, and all that tie for the last place vote. A text that resembles no labelled
     one, such as an empty text, gets the mean of all labels, or 0.5 if there are none.
     """
-    arrays = docs.sparkSession.sparkContext.broadcast((model.projection, model.vectors, model.labels))
+    arrays = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
     def compute(texts: Texts) -> pa.StructArray:
         projection, vectors, labels = arrays.value

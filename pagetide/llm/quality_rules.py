@@ -38,7 +38,7 @@ STATISTICS = (
     "n_top_word",
 )
 
-# What the forest sees. Repeats are left to the fixed rule: below it, they are boilerplate, not junk.
+# What the forest sees. Repeats are left to the fixed rule: below it, they are mere boilerplate.
 _RATIOS = (
     ("n_symbols", "n_words"),
     ("n_symbols", "word_chars"),
@@ -77,11 +77,12 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_rules(
     measured: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 64, seed: int = 0
 ) -> QualityRules:
-    """Fit on stored results of :func:`measure`, and ``labels`` ``(doc_id, quality)`` with 0 for junk.
+    """Fit on stored results of :func:`measure` and ``labels`` ``(doc_id, quality)``; 0 is junk.
 
     Each tree is grown on ``tree_rows`` of the documents that pass the fixed rules, out of a seeded
-    draw of ``trees * tree_rows`` from all of them. Trees are small because junk comes in clusters, which hide in large samples. The threshold is the one that misjudges the
-    fewest of all labelled rows. Null labels are ignored; with no junk label, nothing is rejected.
+    draw of ``trees * tree_rows`` from all of them. Trees are small because junk comes in clusters,
+    which hide in large samples. The threshold is the one that misjudges the fewest of all labelled
+    rows. Null labels are ignored; with no junk label, nothing is rejected.
     """
     passing = measured.where("NOT base_failed").select("doc_id", _ratios().alias("ratios"))
     drawn = passing.orderBy(F.xxhash64(F.lit(seed), "doc_id", "ratios")).limit(trees * tree_rows)
@@ -97,7 +98,7 @@ def fit_rules(
 
 
 def judge(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Add the ``anomaly_score``, and ``kept`` for those that pass the fixed rules and the forest."""
+    """Add the ``anomaly_score``, and ``kept`` where the fixed rules and the forest agree to."""
     scored = evaluate_once(
         measured.drop("anomaly_score"), anomaly_score=_score(rules.forest, _ratios())
     )

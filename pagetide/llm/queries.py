@@ -44,7 +44,7 @@ def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the findings as ``kind:start:end``, with counts and a digest of the sure ones."""
+    """Per document, all findings as ``kind:start:end``; counts and a digest of the sure ones."""
     sure = [detector.kind for detector in DETECTORS if not detector.weak]
 
     def of_kinds(*kinds: str) -> Column:
@@ -79,7 +79,7 @@ def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes as part of a repeated 200-byte string, and a digest of the rest."""
+    """Per document, how much lies in repeated 200-byte strings, and a digest of the rest."""
     return remove_repeats(_texts(spark, data_dir)).select(
         "doc_id",
         (F.length("kept") + total_length("removed_spans")).alias("n_bytes"),
@@ -90,12 +90,12 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its group of copies and near copies at a similarity of 0.8 on 5-word shingles."""
+    """Per document, its group of near copies at a similarity of 0.8 on 5-word shingles."""
     return near_duplicate_components(_texts(spark, data_dir)).drop("text")
 
 
 def neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, a quality score. A fifth of the ids is ``held_out``: their labels are not used."""
+    """Per document, a quality score. The labels of the ``held_out`` fifth are not used."""
     docs = _texts(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = fit_neighbours(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
@@ -108,14 +108,15 @@ def neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its size and its shard."""
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return assign_shards(_texts(spark, data_dir).withColumn("n_bytes", size), SHARD_BYTES).drop("text")
+    docs = _texts(spark, data_dir).withColumn("n_bytes", size)
+    return assign_shards(docs, SHARD_BYTES).drop("text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the production recipe takes, with a row for each epoch that takes one."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("domain", domain())
     sized = stage(docs.select("doc_id", "domain", "lang", "source", word_count().alias("n_tokens")))
-    return mix(sized, production_recipe(), F.col("n_tokens"))
+    return mix(sized, production_recipe(), "n_tokens")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

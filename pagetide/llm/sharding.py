@@ -22,20 +22,20 @@ _RESULT = ("shard_id", "shard_depth", "shard_bytes", "oversized")
 def assign_shards(docs: DataFrame, limit_bytes: int, seed: int = 0) -> DataFrame:
     """Add ``shard_id``, ``shard_depth``, ``shard_bytes`` and ``oversized``.
 
-    In binary, the id is a one followed by the ``shard_depth`` bits that the shard's hashes start with.
-    Sizes count the UTF-8 bytes of texts, of which a null text has none. The hash covers id and text.
-    What it cannot tell apart, one huge text or many repeats of a row, stays whole: it is split from
-    all else and marked ``oversized``. Every other shard is within ``limit_bytes``.
+    In binary, the id is a one followed by the ``shard_depth`` bits that the shard's hashes start
+    with. Sizes count the UTF-8 bytes of texts, of which a null text has none. The hash covers id
+    and text. What it cannot tell apart, one huge text or many repeats of a row, stays whole: it is
+    split from all else and marked ``oversized``. Every other shard is within ``limit_bytes``.
     """
     if limit_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")
     hashed = _hash(seed)
     size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    directories = _directories(stage(docs.select(hashed.alias("hash"), size.alias("bytes"))), limit_bytes)
+    sizes = stage(docs.select(hashed.alias("hash"), size.alias("bytes")))
 
     slot, entry, shard = (unused_name(stem, docs) for stem in ("slot", "entry", "shard"))
     rows = docs.drop(*_RESULT).withColumn(shard, F.lit(None))
-    for depth, directory in directories:
+    for depth, directory in _directories(sizes, limit_bytes):
         rows = rows.withColumn(slot, F.shiftright(hashed, _HASH_BITS - depth))
         rows = Lookup(directory.toDF(slot, entry)).join_to(rows, [slot], "left")
         rows = rows.withColumn(shard, F.coalesce(shard, entry)).drop(slot, entry)

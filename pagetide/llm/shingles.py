@@ -1,7 +1,7 @@
 """The distinct sets of word shingles of a corpus, prepared for a similarity join.
 
-Words are separated by white space, with A-Z in lower case. A shingle is a 64-bit hash of consecutive
-words, and a set is known by its ``size`` and a 128-bit digest, ``low`` and ``high``.
+Words are separated by white space, with A-Z in lower case. A shingle is a 64-bit hash of
+consecutive words, and a set is known by its ``size`` and a 128-bit digest, ``low`` and ``high``.
 """
 
 import numpy as np
@@ -27,7 +27,7 @@ def needed_overlap(size: Column, percent: int) -> Column:
 
 
 def document_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each ``row`` with its ``SET``, and the ``screen``: its shingles in the lowest range of hashes."""
+    """Each ``row`` with its ``SET``, and as ``screen`` its shingles of lowest hash."""
     ceiling = np.uint64(min(int(_SCREEN_MARGIN * (100 - percent) / 100 * 2**64), 2**64 - 1))
 
     def compute(texts: Texts) -> pa.StructArray:

@@ -128,7 +128,8 @@ def _emit(
         members = step.astype(np.int64)
         groups, rests = group[members].astype(np.int64), exits[members]
         below = np.minimum(groups - slot_of[rests], base - 1)
-        members = members[((groups * base + (rests - members)) * base - below).argsort(kind="stable")]
+        keys = (groups * base + (rests - members)) * base - below
+        members = members[keys.argsort(kind="stable")]
         bounds = run_bounds(groups)
         slots = ranges(groups[bounds[:-1]], bounds[1:] - bounds[:-1])
         array[slots] = members

@@ -1,9 +1,9 @@
 """A network that predicts a token from the tokens on both sides of it, in numpy.
 
-The neighbours' embeddings are joined and pass one hidden layer. The output spells the token's number
-digit by digit, each digit being a small softmax whose bias is the digit's corpus frequency given the
-digits before it. That is a normalised distribution over all tokens at the cost of a few dozen
-outputs, and an untrained network equals the unigram model.
+The neighbours' embeddings are joined and pass one hidden layer. The output spells the token's
+number digit by digit, each digit being a small softmax whose bias is the digit's corpus frequency
+given the digits before it. That is a normalised distribution over all tokens at the cost of a few
+dozen outputs, and an untrained network equals the unigram model.
 """
 
 import math
@@ -63,7 +63,7 @@ class WindowNetwork:
         self.neighbours = [side for side in range(2 * shape.reach + 1) if side != shape.reach]
         self.digits, self.priors = _spell(frequencies, shape.digits)
         self.digit_sums = np.eye(shape.digits, dtype=np.float32).repeat(_BASE, axis=0)
-        self.mean_squares = [np.zeros_like(layer) for layer in self.layers]
+        self.squares = [np.zeros_like(layer) for layer in self.layers]
         self.steps = 0
 
     def log_probabilities(self, tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -85,12 +85,12 @@ class WindowNetwork:
             np.add.at(self.weights, cells.ravel(), (by_position * steps[:, None]).ravel())
             self.steps += 1
             blend = (1 - _DECAY) / (1 - _DECAY**self.steps)
-            for layer, square, gradient in zip(self.layers, self.mean_squares, gradients, strict=True):
+            for layer, square, gradient in zip(self.layers, self.squares, gradients, strict=True):
                 square += blend * (gradient * gradient - square)
                 layer -= _LAYER_STEP * gradient / (np.sqrt(square) + 1e-3)
 
     def gradients(self, batch: np.ndarray) -> list[np.ndarray]:
-        """The loss's gradient for the embedding at each position of a batch, then for each layer."""
+        """The loss's gradient for the embedding at each position, then for each layer."""
         inputs, hidden, errors, sums, right = self._forward(batch)
         hidden_weights, _, output_weights = self.layers
         errors *= (1 / sums) @ self.digit_sums.T
@@ -104,7 +104,7 @@ class WindowNetwork:
         return [by_position, inputs.T @ hidden_errors, hidden_errors.sum(axis=0), hidden.T @ errors]
 
     def _forward(self, batch: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, hidden values, the odds of all digits, their sums, and where the right ones are."""
+        """Inputs, hidden values, all digits' odds, their sums, and where the right ones are."""
         hidden_weights, bias, output_weights = self.layers
         targets = batch[self.shape.reach : -self.shape.reach]
         around = np.stack([batch[side : side + len(targets)] for side in self.neighbours], axis=1)
