@@ -61,7 +61,9 @@ def plan_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | str) -> DataF
     return reduce(DataFrame.union, nodes)
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column | str, epoch_column: str = "epoch") -> DataFrame:
+def mix(
+    docs: DataFrame, recipe: Recipe, tokens: Column | str, epoch_column: str = "epoch"
+) -> DataFrame:
     """The chosen rows, once for each epoch that takes them; ``tokens`` is a row's size.
 
     A document is taken if its leaf's budget is not yet met when its turn comes, so a leaf

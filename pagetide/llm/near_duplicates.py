@@ -10,6 +10,8 @@ never spelt out. Every set first meets the list's most typical set, which connec
 one comparison each. After that, only sets that still lie in different components meet.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from pagetide.llm.frames import join_back, without_rows
 from pagetide.llm.shingles import SET, document_sets, linkable_sets, needed_overlap, ordered_sets
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import Lookup, salted_join
-from pagetide.plans.lineage import stage
+from pagetide.plans.lineage import evaluate_once, stage
+
+logger = logging.getLogger(__name__)
 
 # Boundaries up to this prefix length are costed; a longer prefix has thousands of subsets.
 _LONGEST_LIGHT_PREFIX = 64
@@ -52,6 +56,30 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     return single.union(join_back(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
+def jaccard_join(
+    docs: DataFrame, words: int = 5, percent: int = 80, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have each set.
+
+    The least ``doc_id`` with a set represents it. Returns the links ``(doc_id, other_id,
+    similarity)`` between representatives, the smaller first, and each row with words as ``(doc_id,
+    representative)``. A large group of near copies has quadratically many links, which this lists;
+    :func:`near_duplicate_components` does without them.
+    """
+    members, linkable, sets = _prepared(docs, words, percent)
+    entries = _entries(sets, percent, boundary).withColumn("component", F.col("id"))
+    links = stage(_verified(_pairs_across_components(entries), sets, percent))
+
+    members = members.where("size > 0").select("row.doc_id", *SET)
+    least = stage(members.groupBy(*SET).agg(F.min("doc_id").alias("representative")))
+    names = stage(linkable.join(least, SET).select("id", "representative"))
+    for end in "ab":
+        links = Lookup(names.toDF(end, f"{end}_id")).join_to(links, [end])
+    ends = F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id")
+    membership = Lookup(least).join_to(members, SET).drop(*SET)
+    return links.select(*ends, "similarity").distinct(), membership
+
+
 def choose_boundary(sets: DataFrame, percent: int) -> int:
     """The longest light prefix for which subsets and list scans together cost least.
 
@@ -78,14 +106,19 @@ def choose_boundary(sets: DataFrame, percent: int) -> int:
     return best
 
 
-def _components(docs: DataFrame, words: int, percent: int, boundary: int | None) -> DataFrame:
-    """Per ``row``: its results, how many ``rows`` it stands for, its component's ``first``."""
+def _prepared(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row with its set, the sets that may have a link, and their shared shingles."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be within 1 to 100 percent")
     members = document_sets(docs, words, percent)
     linkable = linkable_sets(members, percent)
-    sets = ordered_sets(docs, linkable, words, percent)
-    labels = _link(sets, percent, choose_boundary(sets, percent) if boundary is None else boundary)
+    return members, linkable, ordered_sets(docs, linkable, words, percent)
+
+
+def _components(docs: DataFrame, words: int, percent: int, boundary: int | None) -> DataFrame:
+    """Per ``row``: its results, how many ``rows`` it stands for, its component's ``first``."""
+    members, linkable, sets = _prepared(docs, words, percent)
+    labels = _link(sets, percent, boundary)
 
     linked = stage(linkable.join(labels, "id").select(*SET, "component"))
     rows = members.groupBy("row", *SET).agg(F.count("*").alias("rows"))
@@ -116,22 +149,24 @@ def _components(docs: DataFrame, words: int, percent: int, boundary: int | None)
     )
 
 
-def _link(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
+def _link(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """A ``component`` label for each set's ``id``."""
-    entries = stage(_entries(sets, percent, boundary))
+    entries = _entries(sets, percent, boundary)
     labels = sets.select("id", F.col("id").alias("component"))
     labels = _merge(labels, _verified(_pairs_with_leaders(entries), sets, percent))
     entries = stage(Lookup(labels).join_to(entries, ["id"]))
     return _merge(labels, _verified(_pairs_across_components(entries), sets, percent))
 
 
-def _entries(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
+def _entries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """Each set in each of its lists.
 
     ``reach`` is the size of the largest set it could be linked to if that list named their first
     common shingles. A light set is also entered in the inverted lists, but as ``passive``: it is
     there to be found by heavy sets. A set that one common shingle could link counts as heavy.
     """
+    boundary = choose_boundary(sets, percent) if boundary is None else boundary
+    logger.info("sets with a prefix of up to %d shingles are light", boundary)
     size, prefix = F.col("size"), F.col("prefix")
     light = (F.size(prefix) <= boundary) & (needed_overlap(size, percent) > 1)
     sets = sets.select(
@@ -148,9 +183,8 @@ def _entries(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
 
     earlier_shingles = F.slice(prefix, 1, F.col("position"))
     subsets = last.where(light).withColumn("before", F.explode(earlier_shingles))
-    return listed(last, F.col("shingle"), 0, light).union(
-        listed(subsets, F.xxhash64("before", "shingle"), 1, F.lit(False))
-    )
+    by_subset = listed(subsets, F.xxhash64("before", "shingle"), 1, F.lit(False))
+    return stage(listed(last, F.col("shingle"), 0, light).union(by_subset))
 
 
 def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
@@ -199,14 +233,16 @@ def _may_link() -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels ``(a, b)`` of the pairs ``(id, other_id)`` that are similar enough."""
+    """The components ``(a, b)`` and the ``similarity`` of the pairs that are similar enough."""
     pairs = stage(pairs.distinct())
     ours = sets.select("id", "size", "shared")
     theirs = ours.toDF("other_id", "other_size", "other_shared")
     both = salted_join(salted_join(pairs, ours, ["id"]), theirs, ["other_id"], stored=pairs)
     common = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
-    similar = (100 + percent) * common >= percent * (F.col("size") + F.col("other_size"))
-    return both.where(similar).select("a", "b")
+    both = evaluate_once(both, common=common)
+    union = F.col("size") + F.col("other_size") - F.col("common")
+    similar = both.where(100 * F.col("common") >= percent * union)
+    return similar.select("a", "b", (F.col("common") / union).alias("similarity"))
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The similarity join against comparing all pairs."""
 
 import random
+from itertools import combinations
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +10,7 @@ from pagetide.llm import near_duplicates
 from pagetide.llm.near_duplicates import (
     choose_boundary,
     drop_near_duplicates,
+    jaccard_join,
     near_duplicate_components,
 )
 from pagetide.llm.queries import jaccard_components
@@ -27,6 +29,12 @@ def assert_groups_as_brute_force(spark, docs, words=5, percent=80, boundary=None
     return len({component for *_, component in expected})
 
 
+def crowded_small_sets(percent):
+    draw = random.Random(percent)
+    vocabulary = [f"w{n}" for n in range(18 if percent == 80 else 45)]
+    return [" ".join(draw.sample(vocabulary, draw.randint(1, 12))) for _ in range(400)]
+
+
 def test_chains_of_edits_near_the_threshold(spark):
     draw = random.Random(7)
     texts = [prose(draw, words) for words in (3, 6, 9, 14, 30, 60, 60, 150, 400)]
@@ -39,12 +47,23 @@ def test_chains_of_edits_near_the_threshold(spark):
 
 
 @pytest.mark.parametrize(("percent", "boundary"), [(80, 0), (80, 3), (80, 64), (50, 4)])
-def test_any_boundary_finds_the_same_links_among_crowded_small_sets(spark, percent, boundary):
-    draw = random.Random(percent)
-    vocabulary = [f"w{n}" for n in range(18 if percent == 80 else 45)]
-    texts = [" ".join(draw.sample(vocabulary, draw.randint(1, 12))) for _ in range(400)]
-    components = assert_groups_as_brute_force(spark, list(enumerate(texts)), 1, percent, boundary)
-    assert 100 < components < 380
+def test_any_boundary_finds_every_link_among_crowded_small_sets(spark, percent, boundary):
+    texts = crowded_small_sets(percent)
+    links, membership = jaccard_join(documents(spark, enumerate(texts)), 1, percent, boundary)
+    sets = [frozenset(text.split()) for text in texts]
+    assert rows_of(membership) == list(enumerate(map(sets.index, sets)))
+    expected = [
+        (sets.index(ours), sets.index(theirs), len(ours & theirs) / len(ours | theirs))
+        for ours, theirs in combinations(dict.fromkeys(sets), 2)
+        if 100 * len(ours & theirs) >= percent * len(ours | theirs)
+    ]
+    assert len(expected) > 20 and rows_of(links) == expected
+
+
+@pytest.mark.parametrize("percent", [80, 50])
+def test_components_of_crowded_small_sets(spark, percent):
+    docs = list(enumerate(crowded_small_sets(percent)))
+    assert 100 < assert_groups_as_brute_force(spark, docs, 1, percent, boundary=3) < 380
 
 
 def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, large_cluster):
