@@ -31,7 +31,7 @@ def assert_groups_as_brute_force(spark, docs, words=5, percent=80, boundary=None
 
 def crowded_small_sets(percent):
     draw = random.Random(percent)
-    vocabulary = [f"w{n}" for n in range(18 if percent == 80 else 45)]
+    vocabulary = [f"w{n}" for n in range(14 if percent == 80 else 45)]
     return [" ".join(draw.sample(vocabulary, draw.randint(1, 12))) for _ in range(400)]
 
 
