@@ -21,14 +21,15 @@ def forecast_and_report(pages: DataFrame, day: date, folder: str) -> DataFrame:
 
 
 def forecast_day(
-    pages: DataFrame, day: date, history_days: int = 28, prior_pages: float = 20_000.0
+    pages: DataFrame, day: date, half_life_days: float = 28.0, prior_pages: float = 20_000.0
 ) -> DataFrame:
     """For each known site and each of the 24 hours of ``day``: forecast, naive guess, outcome.
 
     The forecast is the site's mean pages per day times its share for that hour of the day.
     Pages come in bursts, so a site's own daily rhythm is noisy: it is blended with that of
-    all sites, which weighs as much as ``prior_pages`` of the site's own. Only the
-    ``history_days`` before ``day`` are learnt from. The naive guess is the day before.
+    all sites, which weighs as much as ``prior_pages`` of the site's own. All days before
+    ``day`` are learnt from, with a weight that halves every ``half_life_days``. The naive guess
+    is the day before.
     """
     midnight = moment(datetime.combine(day, time.min))
     age = hour_number(midnight) - hour_number(F.col("hour_bucket"))
@@ -40,26 +41,27 @@ def forecast_day(
             F.ceil(age / HOURS_PER_DAY).alias("days_back"),
         )
     )
-    is_learnt = F.col("days_back").between(1, history_days)
+    counts = counts.withColumn("weight", F.pow(0.5, F.col("days_back") / half_life_days))
+    counts = counts.withColumn("weighted", F.col("weight") * F.col("page_count"))
+    is_learnt = F.col("days_back") >= 1
+    history = counts.where(is_learnt)
 
-    def pages_if(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("page_count")).otherwise(0))
+    def pages_if(condition: Column, count: str = "page_count") -> Column:
+        return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
     observed = counts.groupBy("domain", "hour").agg(
         pages_if(F.col("days_back") == 0).alias("actual_pages"),
         pages_if(F.col("days_back") == 1).alias("naive_pages"),
-        pages_if(is_learnt).alias("learnt"),
+        pages_if(is_learnt, "weighted").alias("learnt"),
     )
     every_hour = (
-        counts.where(F.col("days_back") >= 1)
-        .select("domain")
+        history.select("domain")
         .distinct()
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
     )
-    history = counts.where(is_learnt)
     site_pages = F.sum("learnt").over(Window.partitionBy("domain"))
     common_share = F.try_divide(
-        F.sum("learnt").over(Window.partitionBy("hour")), history.agg(F.sum("page_count")).scalar()
+        F.sum("learnt").over(Window.partitionBy("hour")), history.agg(F.sum("weighted")).scalar()
     )
     share = (F.col("learnt") + prior_pages * common_share) / (site_pages + prior_pages)
     forecast = F.try_divide(site_pages, _days_observed(history)) * share
@@ -84,9 +86,10 @@ def squared_errors(forecast: DataFrame) -> Quality:
 
 
 def _days_observed(history: DataFrame) -> Column:
-    """The history's length in typical days.
+    """The history's weighted length in typical days.
 
     Days before the feed began, and days that hold only a few imported pages, hardly count.
     """
-    daily = history.groupBy("days_back").agg(F.sum("page_count").cast("double").alias("pages"))
-    return daily.agg(F.try_divide(F.sum("pages") ** 2, F.sum(F.col("pages") ** 2))).scalar()
+    daily = history.groupBy("days_back", "weight").agg(F.sum("page_count").alias("pages"))
+    weighted = F.col("weight") * F.col("pages")
+    return daily.agg(F.try_divide(F.sum(weighted) ** 2, F.sum(weighted * F.col("pages")))).scalar()

@@ -13,6 +13,7 @@ from pagetide.plans.lineage import materialize, stage
 
 # A task holds this many Arrow batches of links at a time: two million links by default.
 _BATCHES_PER_CHUNK = 200
+_STEPS_PER_STAGE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -109,14 +110,14 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def flow_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """Each ``node``'s PageRank ``score`` after so many steps over ``(source, target, weight)``."""
-    flows = Lookup(materialize(_flows(nodes, edges, damping)))
+    flows = stage(_flows(nodes, edges, damping))
     # The first scores are what the pool hands out when it holds everything.
-    scores = flows.rows.where("source.node IS NULL").select("target", "share")
-    # Over a graph that is small enough to broadcast, all steps run as one stage.
-    settle = (lambda rows: rows.coalesce(1)) if flows.is_small else stage
-    for _ in range(steps):
-        received = flows.join_to(settle(scores.toDF("source", "score")), ["source"])
-        scores = received.groupBy("target").agg(F.expr("sum(score * share)"))
+    scores = flows.where("source.node IS NULL").select("target", "share")
+    for step in range(1, steps + 1):
+        received = flows.join(scores.toDF("source", "score"), "source")
+        scores = received.groupBy("target").agg(F.expr("sum(score * share) AS score"))
+        if step % _STEPS_PER_STAGE == 0:
+            scores = stage(scores)
     return scores.toDF("name", "score").select("name.node", "score").dropna(subset="node")
 
 

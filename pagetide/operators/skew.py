@@ -27,7 +27,8 @@ def tasks_needed(rows: DataFrame, key: Sequence[str]) -> Column | None:
     least = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     fraction = _ROWS_TO_COUNT / max(least, _ROWS_TO_COUNT)
     bucket = F.pmod(F.xxhash64(*key), tasks * _BUCKETS_PER_TASK)
-    sizes = rows.select(bucket.alias("bucket")).sample(fraction, seed=0).rollup("bucket").count()
+    drawn = rows.select(bucket.alias("bucket")).sample(fraction=fraction, seed=0)
+    sizes = drawn.rollup("bucket").count()
     # The total comes first, and fewer buckets than there are tasks can be crowded.
     largest = dict(sizes.orderBy(F.desc("count"), "bucket").take(tasks))
     share = max(largest.pop(None, 0) / tasks, least * fraction)

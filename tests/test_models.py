@@ -115,3 +115,11 @@ def test_later_pages_do_not_move_the_forecast(spark, odd_dir):
     )
     assert any(forecast > 0 for *_, forecast in with_day)
     assert_same_rows(with_day, without_day)
+
+
+def test_pages_of_any_age_move_the_forecast_and_newer_ones_more(spark):
+    noon = datetime(DAY.year, DAY.month, DAY.day, 12)
+    writes = [write(age, created_at=noon - timedelta(age), domain=str(age)) for age in (1, 60, 400)]
+    forecast = forecast_day(frame(spark, "page_rows", writes), DAY)
+    totals = dict(forecast.groupBy("domain").sum("forecast_pages").collect())
+    assert totals["1"] > totals["60"] > totals["400"] > 0

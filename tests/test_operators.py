@@ -122,3 +122,9 @@ def test_the_last_row_wins_whole_and_a_null_order_loses(spark):
 def test_most_frequent_skips_null_and_gives_ties_to_the_smaller_value(spark):
     counts = literal_rows(spark, "name string, n bigint", [(None, 9), ("b", 4), ("B", 4), ("A", 1)])
     assert counts.agg(most_frequent("name", "n")).first()[0] == "B"
+
+
+def test_a_crowded_key_is_spread_even_from_a_single_partition(spark, large_cluster):
+    facts = spark.range(0, 5000, numPartitions=1).selectExpr("id", "if(id < 4500, 0, id) AS key")
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        assert largest_share(Lookup(spark.range(5000).toDF("key")).join_to(facts, ["key"])) < 1 / 4
