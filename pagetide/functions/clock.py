@@ -7,6 +7,7 @@ zone of the session or of the machine.
 
 from collections.abc import Iterable
 from datetime import MAXYEAR, MINYEAR, UTC, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
+_LISTED_HOURS = 12
 
 
 def as_utc(value: datetime) -> datetime:
@@ -42,9 +44,20 @@ def moment(value: datetime) -> Column:
 
 
 def among(column: str, values: Iterable[datetime]) -> Column:
-    """Whether a timestamp column holds one of ``values``."""
-    literals = ", ".join(_literal(value) for value in sorted(values))
-    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    """Whether a timestamp column holds one of ``values``. Long runs of hours become ranges."""
+    singles, tests = [], []
+    numbered = enumerate(sorted(set(values)))
+    for _, run in groupby(numbered, lambda pair: pair[1] - datetime.min - timedelta(hours=pair[0])):
+        literals = [_literal(value) for _, value in run]
+        if len(literals) <= _LISTED_HOURS:
+            singles += literals
+            continue
+        first, last = literals[0], literals[-1]
+        on_the_hour = f"{first} + INTERVAL 1 HOUR * ((`{column}` - {first}) div INTERVAL 1 HOUR)"
+        tests.append(f"`{column}` BETWEEN {first} AND {last} AND `{column}` = {on_the_hour}")
+    if singles:
+        tests.append(f"`{column}` IN ({', '.join(singles)})")
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def hours(count: Column | int) -> Column:
@@ -118,11 +131,16 @@ def is_in_calendar(time: Column) -> Column:
     return F.year(time).between(MINYEAR, MAXYEAR).eqNullSafe(True)
 
 
-def format_instant(time: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SSZ``, with six decimals only if the second has a fraction."""
+def format_time(time: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS``, with six decimals only if the second has a fraction."""
     text = F.translate(time.cast("string"), " ", "T")
     padded = F.rpad(text, len("YYYY-MM-DDTHH:MM:SS.ffffff"), "0")
-    return F.concat(F.when(text.contains("."), padded).otherwise(text), F.lit("Z"))
+    return F.when(text.contains("."), padded).otherwise(text)
+
+
+def format_instant(time: Column) -> Column:
+    """:func:`format_time` with the zone ``Z``."""
+    return F.concat(format_time(time), F.lit("Z"))
 
 
 def _literal(value: datetime) -> str:

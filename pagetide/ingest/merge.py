@@ -16,8 +16,10 @@ def merge_backlog(records: DataFrame, store: PageStore) -> DataFrame:
     Returns the merged pages, with ``action`` telling what the merge did to each. A merge can
     be repeated at any point, since a record only ever overwrites itself with itself.
     """
-    stored = _versions(store.pages(), store.key)
     with take_in(with_verdicts(records)) as intake:
+        days = store.writes.days_of(intake.accepted())
+        untouched = store.pages_of_days(set(store.writes.days()) - set(days))
+        stored = _versions(store.pages_of_days(days), store.key)
         store.quarantine.upsert(intake.quarantined())
         added = _versions(store.latest(store.upsert(intake.accepted())), store.key)
 
@@ -34,6 +36,7 @@ def merge_backlog(records: DataFrame, store: PageStore) -> DataFrame:
         .join(added.alias("new"), [_same(column) for column in store.key], "full")
         .select(page.alias("page"), action.alias("action"))
         .select("page.*", "action")
+        .union(untouched.select(*PAGE_COLUMNS, F.lit("kept")))
     )
 
 

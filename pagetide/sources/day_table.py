@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.functions.clock import among, hour_number, hour_of, hours_since_epoch
+from pagetide.operators.joins import lookup_join
 from pagetide.plans.lineage import materialize
 from pagetide.sources.files import Folder
 from pagetide.sources.inputs import literal_rows
@@ -47,7 +48,7 @@ class ConcurrentChangeError(RuntimeError):
 class DayTable:
     """Rows of ``schema`` under ``path``, divided by the date of the column ``time``.
 
-    A table with a ``key`` holds one row per key, which must include ``time``.
+    In a table with a ``key``, which must include ``time``, a key's rows are replaced together.
     """
 
     def __init__(
@@ -91,18 +92,24 @@ class DayTable:
         value = self.marks().get(name)
         return datetime.fromisoformat(str(value)) if value else None
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of ``days``, or all rows, as they are now; later changes do not show."""
-        return self._read(self.revisions(days))
+    def read(self, days: Iterable[date] | None = None, tidy: Change | None = None) -> DataFrame:
+        """The rows of ``days``, or all rows, as they are now; later changes do not show.
 
-    def read_times(self, times: Collection[datetime]) -> DataFrame:
+        ``tidy`` is applied to just those days that were appended to since their last rewrite.
+        """
+        return self._tidied(self.revisions(days), self._read, tidy)
+
+    def read_times(self, times: Collection[datetime], tidy: Change | None = None) -> DataFrame:
         """The rows whose time is one of ``times``, without reading other days or hours."""
-        days = self.revisions({time.date() for time in times})
-        rows = self._read(days, f"{self.schema}, {_HOUR} bigint")
-        if times:
-            first, last = map(hours_since_epoch, (min(times), max(times)))
-            rows = rows.where(F.col(_HOUR).between(first, last))
-        return rows.where(among(self.time, times)).drop(_HOUR)
+
+        def read(days: Revisions) -> DataFrame:
+            rows = self._read(days, f"{self.schema}, {_HOUR} bigint")
+            if times:
+                first, last = map(hours_since_epoch, (min(times), max(times)))
+                rows = rows.where(F.col(_HOUR).between(first, last))
+            return rows.where(among(self.time, times)).drop(_HOUR)
+
+        return self._tidied(self.revisions({time.date() for time in times}), read, tidy)
 
     def read_since(self, version: int) -> DataFrame:
         """The rows that were appended or rewritten after the table had this version."""
@@ -160,9 +167,10 @@ class DayTable:
         if not self.revisions():
             return self.rewrite([], lambda _: rows)
         rows = materialize(rows.select(self.columns))
+        keys = rows.select(self.key).distinct()
         self.rewrite(
             self.days_of(rows),
-            lambda stored: stored.join(rows, self.key, "left_anti").unionByName(rows),
+            lambda stored: lookup_join(stored, keys, self.key, "left_anti").unionByName(rows),
         )
         return rows
 
@@ -174,15 +182,15 @@ class DayTable:
             days = self.days_of(rows)
         self.rewrite(days, lambda stored: combine(rows.unionByName(stored)), marks)
 
-    def compact(self, before: date, change: Change) -> list[date]:
+    def compact(self, before: date, change: Change, marks: Marks | None = None) -> list[date]:
         """Rewrite the earlier days that were appended to since their last rewrite; return them."""
         days = sorted(
             date.fromisoformat(day)
             for day, revisions in self.revisions().items()
-            if day < str(before) and not all(name.startswith("rewrite") for name in revisions)
+            if day < str(before) and _has_appends(revisions)
         )
         if days:
-            self.rewrite(days, change)
+            self.rewrite(days, change, marks)
         return days
 
     def unused_folders(self) -> list[str]:
@@ -197,6 +205,16 @@ class DayTable:
         ]
         return sorted(set(present) - set(self._folders(self.revisions())))
 
+    @staticmethod
+    def _tidied(
+        days: Revisions, read: Callable[[Revisions], DataFrame], tidy: Change | None
+    ) -> DataFrame:
+        untidy = {day: names for day, names in days.items() if tidy and _has_appends(names)}
+        settled = {day: names for day, names in days.items() if names and day not in untidy}
+        if not untidy:
+            return read(settled)
+        return tidy(read(untidy)).unionByName(read(settled)) if settled else tidy(read(untidy))
+
     def _gather(self, days: Iterable[str]) -> None:
         """Copy a day's many appends into one write, so each row is copied once at most."""
         stored = self.revisions()
@@ -224,13 +242,12 @@ class DayTable:
         revision = f"{kind}-{uuid.uuid4().hex}"
         folder = f"{self.path}/revision={revision}"
         time = F.col(self.time)
-        (
-            rows.select(self.columns)
-            .withColumns({self.day: F.to_date(time), _HOUR: hour_number(hour_of(time))})
-            .sortWithinPartitions(self.day, _HOUR)
-            .write.partitionBy(self.day)
-            .parquet(folder)
-        )
+        placing = {self.day: F.to_date(time), _HOUR: hour_number(hour_of(time))}
+        rows = rows.select(self.columns).withColumns(placing)
+        if self.key and kind == "rewrite":
+            # A day's files then follow its size, and not the number of tasks that made its rows.
+            rows = rows.hint("rebalance", self.day)
+        rows.sortWithinPartitions(self.day, _HOUR).write.partitionBy(self.day).parquet(folder)
         written = Folder(self.spark, folder).names(f"{self.day}=*")
         return {name.partition("=")[2]: [revision] for name in written}
 
@@ -271,5 +288,9 @@ class DayTable:
         return known
 
 
+def _has_appends(revisions: list[str]) -> bool:
+    return not all(name.startswith("rewrite") for name in revisions)
+
+
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -1,15 +1,17 @@
 """The page store on disk."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import last_per_key
 from pagetide.operators.skew import tasks_needed
 from pagetide.schemas import LOG_ORDER, LOG_POSITION, PAGE, PAGE_KEY, PAGE_ORDER
-from pagetide.sources.day_table import DayTable
+from pagetide.sources.day_table import Change, DayTable
 
 WRITES = f"write_id bigint, written_at timestamp_ntz, {PAGE}, {LOG_POSITION}"
 QUARANTINE = f"{LOG_POSITION}, reason string, rejected boolean, event_id string, payload binary"
@@ -19,7 +21,11 @@ PROGRESS = (
 )
 
 # The order of a page's writes. Loaded rows have no log position, so logged events outrank them.
-WRITE_ORDER = (*LOG_ORDER, "write_id")
+# Relayed events carry their feed line as ``write_id``, which decides within one instant.
+WRITE_ORDER = ("logged_at", "write_id", "log_partition", "log_offset")
+
+LOGGED_UNTIL = "logged_until"
+_COMPACTED_BY_SITE = "compacted_by_site"
 
 
 class PageStore:
@@ -44,12 +50,26 @@ class PageStore:
         return self.writes, self.quarantine, self.progress
 
     def pages(self, hours: Collection[datetime] | None = None) -> DataFrame:
-        """The current pages of the given event hours, or of all time."""
-        return self.latest(self.writes.read() if hours is None else self.writes.read_times(hours))
+        """The current pages of the given event hours, or of all time.
+
+        Only the days that were written to since their compaction need a shuffle.
+        """
+        if hours is None:
+            return self.pages_of_days(None)
+        return self._resolved(partial(self.writes.read_times, hours), self.latest)
+
+    def pages_of_days(self, days: Collection[date] | None) -> DataFrame:
+        """The current pages of these days, or of all."""
+        return self._resolved(partial(self.writes.read, days), self.latest)
 
-    def pages_of_days(self, first: date, last: date) -> DataFrame:
-        """The current pages of the days from ``first`` to ``last``, both included."""
-        return self.latest(self.writes.read(d for d in self.writes.days() if first <= d <= last))
+    def pages_where(self, condition: Column) -> DataFrame:
+        """The current pages that meet a condition. Only pages that ever met it are shuffled."""
+
+        def narrowed(writes: DataFrame) -> DataFrame:
+            candidates = writes.where(condition).select(*PAGE_KEY).distinct()
+            return self.latest(lookup_join(writes, candidates, PAGE_KEY, "left_semi"))
+
+        return self._resolved(partial(self.writes.read, None), narrowed).where(condition)
 
     def latest(self, writes: DataFrame) -> DataFrame:
         """The last of these writes for each page."""
@@ -57,13 +77,19 @@ class PageStore:
 
     def as_writes(self, events: DataFrame) -> DataFrame:
         """Accepted events as writes. They date from their logging, which a replay does not move."""
-        no_id = F.lit(None).cast("bigint")
-        return events.withColumns({"write_id": no_id, "written_at": F.col("logged_at")})
+        line = F.col("line_id") if "line_id" in events.columns else F.lit(None).cast("bigint")
+        return events.withColumns({"write_id": line, "written_at": F.col("logged_at")})
 
     def load(self, page_rows: DataFrame) -> None:
         """Add the writes of an existing store, as they are."""
         self.writes.append(self.writes.padded(page_rows))
 
+    def import_pages(self, pages: DataFrame) -> None:
+        """Add another system's current pages, which outrank all earlier loads and imports."""
+        greatest = self.writes.read().agg(F.max("write_id")).first()[0] or 0
+        write = {"write_id": F.lit(greatest + 1).cast("bigint"), "written_at": F.col("created_at")}
+        self.load(pages.withColumns(write))
+
     def upsert(self, events: DataFrame) -> DataFrame:
         """Store accepted events, each in place of any earlier page with its key; return them."""
         return self.writes.append(self.as_writes(events))
@@ -77,6 +103,10 @@ class PageStore:
         """The time of the latest write; the days before it are closed. None for an empty store."""
         return self.writes.read().agg(F.max("written_at")).first()[0]
 
+    def logged_until(self) -> datetime | None:
+        """How far the ingest has come in the log's time, as saved with its last batch."""
+        return self.writes.time_mark(LOGGED_UNTIL)
+
     def compact(self, before: date) -> list[date]:
         """Rewrite days before ``before`` to one row per page in few files; return those days.
 
@@ -85,7 +115,14 @@ class PageStore:
         """
         for table in (self.quarantine, self.progress):
             table.compact(before, lambda rows: rows.hint("rebalance"))
-        return self.writes.compact(before, self._latest_by_time)
+        marks = {_COMPACTED_BY_SITE: 1} if "domain" in self.key else None
+        return self.writes.compact(before, self._latest_by_time, marks)
+
+    def _resolved(self, read: Callable[..., DataFrame], resolve: Change) -> DataFrame:
+        """Days that were compacted by site can still hold several rows for a key without it."""
+        if "domain" not in self.key and _COMPACTED_BY_SITE in self.writes.marks():
+            return resolve(read())
+        return read(resolve)
 
     def _latest_by_time(self, writes: DataFrame) -> DataFrame:
         """One shuffle both gathers a page's writes and cuts time into ranges.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.ranking import last_per_key
-from pagetide.schemas import PAGE_COLUMNS, PAGE_KEY
+from pagetide.schemas import PAGE_COLUMNS, PAGE_KEY, PAGE_VALUES
 from pagetide.sources.inputs import read_table
 
 
@@ -21,12 +21,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_with_write_counts(writes: DataFrame) -> DataFrame:
     """The current pages with the number of their distinct writes and the time of the first."""
     summary = writes.groupBy(*PAGE_KEY).agg(
-        F.count_distinct("write_id").alias("writes"), F.min("written_at").alias("first_written_at")
+        F.max(F.struct("write_id", *PAGE_VALUES)).alias("last"),
+        F.count_distinct("write_id").alias("writes"),
+        F.min("written_at").alias("first_written_at"),
     )
-    return (
-        current_pages(writes)
-        .join(summary, list(PAGE_KEY))
-        .select(*PAGE_COLUMNS, "write_id", "writes", "first_written_at")
+    return summary.select("*", "last.*").select(
+        *PAGE_COLUMNS, "write_id", "writes", "first_written_at"
     )
 
 

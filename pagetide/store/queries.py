@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.operators.ranking import last_per_key
 from pagetide.schemas import PAGE_COLUMNS, SITE_PAGE_KEY
 from pagetide.session import work_folder
 from pagetide.sources.inputs import read_table
@@ -41,9 +42,8 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_keyed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of a store whose key includes the site, and which so loses none to collisions."""
-    store = PageStore(spark, work_folder(spark, "site-keyed"), SITE_PAGE_KEY)
-    store.load(read_table(spark, data_dir, "page_rows"))
-    return store.pages().select(*PAGE_COLUMNS)
+    writes = read_table(spark, data_dir, "page_rows")
+    return last_per_key(writes, SITE_PAGE_KEY, ["write_id"]).select(*PAGE_COLUMNS)
 
 
 def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

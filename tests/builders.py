@@ -93,6 +93,11 @@ def line(line_id: int, text: str, **values) -> dict:
     } | values
 
 
+def request_to(endpoint: str | None, request_id: int, **arguments) -> dict:
+    """A read request, by default made at ``CLOCK``."""
+    return {"request_id": request_id, "requested_at": CLOCK, "endpoint": endpoint} | arguments
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table as a frame."""
     return spark.createDataFrame(_arrow(table, rows), StructType.fromDDL(INPUT_TABLES[table]))

@@ -8,12 +8,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.plans.cross_check import cross_check_sql
 from pagetide.schemas import INPUT_TABLES
 
+_READ_BY_STAGE: dict[int, int] = {}
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
@@ -43,6 +45,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession) -> int:
+    """How many rows the session's tasks have read so far from files and checkpoints."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store = context.statusStore()
+    defaults = (getattr(store, f"stageList$default${number}")() for number in range(2, 6))
+    stages = store.stageList(None, *defaults).iterator()
+    # The newest stage comes first, and Spark forgets old ones.
+    while stages.hasNext() and (stage := stages.next()).stageId() not in _READ_BY_STAGE:
+        _READ_BY_STAGE[stage.stageId()] = stage.inputRecords()
+    return sum(_READ_BY_STAGE.values())
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of a frame's rows that its fullest partition holds."""
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]

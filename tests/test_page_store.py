@@ -1,11 +1,13 @@
 """The page store: which write wins, and compaction that changes no page."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagetide.ingest.events import accepted_events
-from pagetide.schemas import SITE_PAGE_KEY
+from pagetide.schemas import PAGE_COLUMNS, SITE_PAGE_KEY
 from pagetide.store.page_store import PageStore
 from pagetide.store.pages import read_pages
+from pagetide.store.queries import current_pages
 from tests.builders import START, Crash, after, crashing, event, frame, record, write
 from tests.compare import plan_of, rows_of
 
@@ -41,6 +43,34 @@ def test_sites_overwrite_each_other_unless_the_site_is_in_the_key(spark, tmp_pat
     assert rows_of(by_site.pages(), "domain") == [(None,), ("a.example",)]
 
 
+def test_a_later_import_wins(spark, store):
+    store.load(frame(spark, "page_rows", [write(99, 1, title="Loaded")]))
+    for title in ("First", "Second", "Again"):
+        page = frame(spark, "page_rows", [write(1, title=title)]).select(*PAGE_COLUMNS)
+        store.import_pages(page)
+        assert rows_of(store.pages(), "title") == [(title,)]
+
+
+def test_compacted_days_are_read_without_a_shuffle(filled):
+    assert "Exchange" in plan_of(filled.pages([START]))
+    filled.compact(before=OPEN_DAY)
+    assert "Exchange" not in plan_of(filled.pages([START]))
+    assert rows_of(filled.pages([START, OPEN_HOUR]), "write_id") == [(2,), (4,)]
+
+
+def test_a_day_compacted_by_site_is_still_resolved_for_the_shorter_key(spark, tmp_path):
+    by_site = PageStore(spark, str(tmp_path), SITE_PAGE_KEY)
+    upsert(by_site, record(1, event()), record(2, event(meta__domain="b.example")))
+    by_site.compact(before=OPEN_DAY)
+    assert rows_of(PageStore(spark, str(tmp_path)).pages(), "domain") == [("b.example",)]
+
+
+def test_a_narrowed_read_leaves_out_pages_that_only_used_to_match(spark, store):
+    writes = [write(1, 1), write(2, 1, user_id=8), write(3, 2, user_id=8), write(4, 2)]
+    store.load(frame(spark, "page_rows", writes))
+    assert rows_of(store.pages_where(F.col("user_id") == 7), "write_id") == [(4,)]
+
+
 def test_compaction_leaves_one_file_per_closed_day_and_open_days_alone(filled):
     pages, open_files = rows_of(filled.pages()), filled.writes.read([OPEN_DAY]).inputFiles()
     assert filled.compact(before=OPEN_DAY) == [CLOSED_DAY]
@@ -80,3 +110,7 @@ def test_resolving_writes_reads_only_the_columns_in_use(spark, small_dir):
     plan = plan_of(read_pages(spark, small_dir).select("domain"))
     (read,) = (line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "domain" in read and "title" not in read and "user_name" not in read
+
+
+def test_current_pages_with_their_write_counts_take_one_scan(spark, small_dir):
+    assert plan_of(current_pages(spark, small_dir)).count("ReadSchema") == 1
