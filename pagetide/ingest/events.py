@@ -80,6 +80,8 @@ INGESTED_FIELDS = (
     "performer.user_is_bot",
 )
 
+_SPELT_OUT = r"\A(?:[\[{]|true\z|false\z)"
+
 
 def payload_text() -> Column:
     """A log record's payload as text; null if it is not UTF-8."""
@@ -108,10 +110,10 @@ def raw_field(path: str) -> Column:
 
 
 def typed_event() -> Column:
-    """The whole parsed event as a nested struct of typed values."""
+    """The whole parsed payload as a nested struct of typed values."""
 
     def nest(tree: dict) -> Column:
-        members = {k: nest(v) if isinstance(v, dict) else field(v) for k, v in tree.items()}
+        members = {k: nest(v) if isinstance(v, dict) else _strict(v) for k, v in tree.items()}
         return F.struct(*(value.alias(name) for name, value in members.items()))
 
     return nest(_tree(EVENT_FIELDS))
@@ -167,6 +169,20 @@ def logged_pages(records: DataFrame, **extra: str) -> DataFrame:
     return last_deliveries(accepted_events(records, **extra))
 
 
+def _strict(path: str) -> Column:
+    """As :func:`field`, but an object, a list or a boolean is no text.
+
+    The parser spells such values out. Only a text that looks like one is parsed again, to tell
+    it from a string with the same content.
+    """
+    if EVENT_FIELDS[path] is not TEXT:
+        return field(path)
+    again = F.from_json(payload_text(), _read_schema(_tree([path]), VariantType()))
+    for name in path.split("."):
+        again = again[name]
+    return F.when(field(path).rlike(_SPELT_OUT), string_value(again)).otherwise(field(path))
+
+
 def _tree(paths: Collection[str]) -> dict:
     """The chosen declared fields as nested dictionaries whose leaves are their paths."""
     root: dict = {}
@@ -179,9 +195,11 @@ def _tree(paths: Collection[str]) -> dict:
     return root
 
 
-def _read_schema(tree: dict) -> StructType:
+def _read_schema(tree: dict, leaf: DataType | None = None) -> StructType:
     schema = StructType()
     for name, member in tree.items():
-        is_branch = isinstance(member, dict)
-        schema.add(name, _read_schema(member) if is_branch else EVENT_FIELDS[member][0])
+        if isinstance(member, dict):
+            schema.add(name, _read_schema(member, leaf))
+        else:
+            schema.add(name, leaf or EVENT_FIELDS[member][0])
     return schema

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from pagetide.ingest import queries, republish
-from pagetide.ingest.archive import archive_events, open_archive
+from pagetide.ingest.archive import archive_events, full_events, open_archive
 from pagetide.ingest.events import accepted_events, judge_records
 from pagetide.ingest.intake import quarantine_faults
 from pagetide.ingest.log_health import offset_gaps
@@ -153,3 +153,12 @@ def test_republishing_fails_if_the_files_do_not_give_back_the_pages(spark, tmp_p
         pytest.raises(RuntimeError, match="do not give back"),
     ):
         republish.republish(frame(spark, "page_rows", [write(1)]), str(tmp_path / "events"))
+
+
+def test_the_archive_takes_no_object_list_or_boolean_for_text(spark):
+    values = [[1, 2], {"a": 1}, True, "[1,2]", "true", 15]
+    events = [event(meta__domain=value, **{"$schema": value}) for value in values]
+    archived = full_events(frame(spark, "log_records", map(record, range(6), events)))
+    texts = rows_of(archived, "log_offset", "event.meta.domain", "event.$schema")
+    expected = [None, None, None, "[1,2]", "true", "15"]
+    assert texts == [(offset, text, text) for offset, text in enumerate(expected)]
