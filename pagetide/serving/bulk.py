@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import hour_of
-from pagetide.operators.joins import lookup_join
+from pagetide.operators.joins import Lookup, lookup_join
 from pagetide.operators.ordered import running_sum, scan_groups
 from pagetide.operators.ranking import first_per_key
 from pagetide.plans.lineage import materialize
@@ -22,7 +22,8 @@ _RANGE = ("start_time", "end_time")
 def pages_of_users(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """All pages of every requested author, once however often the author is requested."""
     pages = current_pages(writes).select("user_id", *PAGE_SUMMARY)
-    return lookup_join(pages, requests.select("user_id").distinct(), ["user_id"], "left_semi")
+    wanted = requests.select("user_id").distinct()
+    return lookup_join(pages, wanted, ["user_id"], "left_semi", stored=writes)
 
 
 def domain_page_counts(requests: DataFrame, writes: DataFrame) -> DataFrame:
@@ -53,11 +54,16 @@ def domain_page_counts_as_of(requests: DataFrame, writes: DataFrame) -> DataFram
     )
 
 
-def page_details(requests: DataFrame, writes: DataFrame) -> DataFrame:
-    """For each request, the earliest page with its page id, or ``found`` false."""
+def earliest_pages(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """The earliest current page of each requested page id."""
     # The page id is part of the key, so the writes can be narrowed before they are resolved.
     wanted = lookup_join(writes, requests.select("page_id").distinct(), ["page_id"], "left_semi")
-    earliest = first_per_key(wanted, ["page_id"], ["created_at", F.desc("write_id")])
+    return first_per_key(wanted, ["page_id"], ["created_at", F.desc("write_id")])
+
+
+def page_details(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """For each request, the earliest page with its page id, or ``found`` false."""
+    earliest = earliest_pages(requests, writes)
     asked = requests.select("request_id", "page_id").distinct()
     answered = lookup_join(asked, earliest.select("page_id", *PAGE_DETAILS), ["page_id"], "left")
     found = F.col("created_at").isNotNull().alias("found")
@@ -67,12 +73,14 @@ def page_details(requests: DataFrame, writes: DataFrame) -> DataFrame:
 def active_users(requests: DataFrame, writes: DataFrame) -> DataFrame:
     """For each requested time range, the named authors with pages in it, both ends included.
 
-    A page meets only the ranges that touch its hour.
+    Only the writes of requested hours are resolved, and a page meets only the ranges of its hour.
     """
     ranges = requests.select(*_RANGE).where("start_time <= end_time").distinct()
-    pages = current_pages(writes).where(has_named_author())
+    hours = Lookup(materialize(_stored_hours_of(ranges, writes)))
+    wanted = hours.join_to(writes, ["event_hour"], "left_semi")
+    pages = current_pages(wanted).where(has_named_author())
     return (
-        lookup_join(pages, _stored_hours_of(ranges, writes), ["event_hour"])
+        hours.join_to(pages, ["event_hour"], stored=writes)
         .where(F.col("created_at").between(*map(F.col, _RANGE)))
         .groupBy(*_RANGE, "user_id")
         .agg(*activity())

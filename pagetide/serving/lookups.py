@@ -10,6 +10,14 @@ from pagetide.operators.ordered import running_sum, scan_groups
 from pagetide.schemas import PAGE_ORDER
 from pagetide.store.pages import has_named_author
 
+LOOKUP_ARGUMENTS = {
+    "domains": (),
+    "pages_by_user": ("user_id",),
+    "domain_count": ("domain",),
+    "page_detail": ("page_id",),
+    "active_users": ("start_time", "end_time"),
+}
+
 PAGE_SUMMARY = ("page_id", "title", "domain", "created_at")
 PAGE_DETAILS = ("domain", "is_bot", "created_at", "title", "user_id", "user_name")
 

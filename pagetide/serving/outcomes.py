@@ -1,6 +1,6 @@
 """How requests fare: which fail and why, and which come before their report is ready."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,54 +9,46 @@ from pyspark.sql import functions as F
 from pagetide.functions.clock import hour_number, hour_of
 from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import first_per_key
+from pagetide.plans.lineage import materialize
 from pagetide.reports.windows import with_bounds, with_due_window, with_each_window
 from pagetide.schemas import WINDOW_BOUNDS
-from pagetide.serving.lookups import PAGE_SUMMARY
+from pagetide.serving.bulk import active_users
+from pagetide.serving.lookups import LOOKUP_ARGUMENTS
 from pagetide.serving.required_fields import REQUIRED_COLUMNS, any_null
 from pagetide.serving.responses import served_users
-from pagetide.store.pages import current_pages
+from pagetide.store.pages import current_pages, has_site
 
 REPORT_ENDPOINTS = ("hourly_stats", "bot_stats", "top_users")
 
 # Each endpoint with the arguments that a request to it must have.
-ARGUMENTS = {
-    **dict.fromkeys(REPORT_ENDPOINTS, ()),
-    "domains": (),
-    "pages_by_user": ("user_id",),
-    "domain_count": ("domain",),
-    "page_detail": ("page_id",),
-    "active_users": ("start_time", "end_time"),
-}
+ARGUMENTS = dict.fromkeys(REPORT_ENDPOINTS, ()) | LOOKUP_ARGUMENTS
 
 
 def request_outcomes(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each request's ``outcome``, given the ``tables`` that ``REQUIRED_COLUMNS`` names.
 
-    ``invalid``: the endpoint is unknown or an argument is missing. ``not_found``: no page has
-    the id, or nothing is stored for the report's window. ``broken``: the answer has a null in
-    a required field, so a typed client would reject it. Otherwise ``ok``.
+    ``invalid``: the endpoint is unknown or an argument is missing. ``not_found``: the answer is
+    empty, that is, it lists or counts no page, site, author or report row. ``broken``: the answer
+    has a null in a required field, so a typed client would reject it; the list of sites has one if
+    any page lacks its site. Otherwise ``ok``.
     """
     endpoint = F.col("endpoint")
     complete = [(endpoint == name) & ~any_null(needed) for name, needed in ARGUMENTS.items()]
-    subject = (
-        F.when(endpoint.isin(*REPORT_ENDPOINTS), _window_number())
-        .when(endpoint == "pages_by_user", F.col("user_id"))
-        .when(endpoint == "page_detail", F.col("page_id"))
-    )
+    subject = F.coalesce(*(F.when(endpoint == name, _subject(name)) for name in ARGUMENTS))
     asked = with_due_window(requests, "requested_at").select(
         "request_id",
         endpoint,
         subject.alias("subject"),
         F.array_contains(F.array(*complete), True).eqNullSafe(True).alias("is_valid"),
     )
-    must_exist = endpoint.isin(*REPORT_ENDPOINTS, "page_detail")
     outcome = (
         F.when(~F.col("is_valid"), "invalid")
-        .when(must_exist & F.isnull("is_broken"), "not_found")
+        .when(F.isnull("is_broken"), "not_found")
         .when(F.col("is_broken"), "broken")
         .otherwise("ok")
     )
-    answered = lookup_join(asked.distinct(), _answers(tables), ["endpoint", "subject"], "left")
+    answers = _answers(requests, tables)
+    answered = lookup_join(asked.distinct(), answers, ["endpoint", "subject"], "left", stored=asked)
     return answered.select("request_id", endpoint, outcome.alias("outcome"))
 
 
@@ -81,30 +73,41 @@ def early_requests(requests: DataFrame, triggers: DataFrame) -> DataFrame:
     )
 
 
-def _answers(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per endpoint and subject that has an answer: whether a required field of it is null."""
+def _subject(endpoint: str) -> Column:
+    """What a request to this endpoint, or a row of its answer, is about, as one text."""
+    if endpoint in REPORT_ENDPOINTS:
+        return _window_number().cast("string")
+    return F.concat_ws("/", *ARGUMENTS[endpoint])
+
 
-    def verdicts(endpoint: str, rows: DataFrame, subject: Column, table: str) -> DataFrame:
-        needed = PAGE_SUMMARY if endpoint == "pages_by_user" else REQUIRED_COLUMNS[table]
-        grouped = rows.groupBy(F.lit(endpoint).alias("endpoint"), subject.alias("subject"))
-        return grouped.agg(F.bool_or(any_null(needed)).alias("is_broken"))
+def _answers(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per endpoint and subject whose answer is not empty: whether a required field is null."""
+
+    def stored(table: str, rows: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+        return _on_whole_windows(rows), REQUIRED_COLUMNS[table]
 
     writes = tables["page_rows"]
+    # Only whether a title is there matters, so none is shuffled.
+    pages = current_pages(writes.withColumn("title", F.when(F.isnotnull("title"), True)))
+    pages = materialize(pages.select("user_id", "domain", "title"))
     earliest = first_per_key(writes, ["page_id"], ["created_at", F.desc("write_id")])
     hourly = with_each_window(tables["stored_hourly_stats"], "hour_bucket")
-    reports = {
-        "hourly_stats": ("stored_hourly_stats", hourly),
-        "bot_stats": ("stored_bot_stats", tables["stored_bot_stats"]),
-        "top_users": ("stored_top_users", served_users(tables["stored_top_users"])),
+    rows_and_required = {
+        "hourly_stats": stored("stored_hourly_stats", hourly),
+        "bot_stats": stored("stored_bot_stats", tables["stored_bot_stats"]),
+        "top_users": stored("stored_top_users", served_users(tables["stored_top_users"])),
+        "domains": (pages, ["domain"]),
+        "pages_by_user": (pages, ["domain", "title"]),
+        "domain_count": (pages.where(has_site()), []),
+        "page_detail": (earliest, REQUIRED_COLUMNS["page_rows"]),
+        "active_users": (active_users(requests.where("endpoint = 'active_users'"), writes), []),
     }
-    answers = [
-        verdicts("pages_by_user", current_pages(writes), F.col("user_id"), "page_rows"),
-        verdicts("page_detail", earliest, F.col("page_id"), "page_rows"),
-        *(
-            verdicts(endpoint, _on_whole_windows(rows), _window_number(), table)
-            for endpoint, (table, rows) in reports.items()
-        ),
-    ]
+    answers = (
+        rows.groupBy(F.lit(endpoint).alias("endpoint"), _subject(endpoint).alias("subject")).agg(
+            F.bool_or(any_null(required)).alias("is_broken")
+        )
+        for endpoint, (rows, required) in rows_and_required.items()
+    )
     return reduce(DataFrame.union, answers)
 
 

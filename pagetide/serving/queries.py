@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.plans.lineage import materialize
-from pagetide.serving import bulk, lookups, outcomes, responses
+from pagetide.serving import bulk, lookup_responses, lookups, outcomes, responses
 from pagetide.serving.page_index import build_index, read_index
 from pagetide.serving.required_fields import REQUIRED_COLUMNS, null_violations
 from pagetide.session import work_folder
@@ -77,6 +77,14 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk.active_users(requests, read_table(spark, data_dir, "page_rows"))
 
 
+def serve_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the JSON body of each distinct lookup that was requested, and return the answers."""
+    requests, writes = (read_table(spark, data_dir, name) for name in ("api_requests", "page_rows"))
+    answers = materialize(lookup_responses.answer_lookups(requests, writes))
+    lookup_responses.write_bodies(answers, work_folder(spark, "lookup-responses"))
+    return answers
+
+
 def required_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current pages and report rows have a null that would break a response."""
     return null_violations({name: read_table(spark, data_dir, name) for name in REQUIRED_COLUMNS})

@@ -19,6 +19,11 @@ WITH asked AS (
         WHEN 'top_users' THEN (
             SELECT bool_or(user_name IS NULL OR page_count IS NULL OR page_titles IS NULL)
             FROM leaders WHERE time_start = window_start AND time_end = window_end)
+        WHEN 'domains' THEN (SELECT bool_or(p.domain IS NULL) FROM pages p)
+        WHEN 'domain_count' THEN (SELECT bool_or(false) FROM pages p WHERE p.domain = a.domain)
+        WHEN 'active_users' THEN (
+            SELECT bool_or(false) FROM pages p
+            WHERE created_at BETWEEN start_time AND end_time AND p.user_id != 0 AND user_name != '')
         WHEN 'pages_by_user' THEN (
             SELECT bool_or(p.title || p.domain IS NULL) FROM pages p WHERE p.user_id = a.user_id)
         WHEN 'page_detail' THEN (
@@ -35,8 +40,7 @@ SELECT request_id, endpoint,
                 OR endpoint = 'page_detail' AND page_id IS NOT NULL
                 OR endpoint = 'active_users' AND start_time IS NOT NULL AND end_time IS NOT NULL,
                 false) THEN 'invalid'
-            WHEN endpoint IN ('hourly_stats', 'bot_stats', 'top_users', 'page_detail')
-                 AND is_broken IS NULL THEN 'not_found'
+            WHEN is_broken IS NULL THEN 'not_found'
             WHEN is_broken THEN 'broken'
             ELSE 'ok' END AS outcome
 FROM judged

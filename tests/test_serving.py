@@ -6,11 +6,11 @@ from datetime import timedelta, timezone
 import pytest
 
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS
-from pagetide.serving import lookups
+from pagetide.serving import lookups, queries
 from pagetide.serving.page_index import build_index, indexed_pages_of
 from pagetide.serving.responses import response_at, write_responses
 from pagetide.store.pages import read_pages
-from tests.builders import CLOCK, START, after, frame, write
+from tests.builders import CLOCK, START, after, frame, request_to, save_tables, write
 from tests.compare import plan_of, rows_of
 
 WINDOW = {"time_start": START, "time_end": after(hours=6)}
@@ -103,3 +103,56 @@ def test_the_index_serves_an_author_page_by_page(spark, large_cluster, tmp_path)
     assert "PartitionFilters: [isnotnull(bucket" in plan_of(second)
     assert "EqualTo(user_id,7)" in plan_of(second)
     assert indexed_pages_of(spark, path, 0).count() == 30
+
+
+def test_an_empty_answer_is_not_found_on_every_endpoint(spark, tmp_path):
+    cases = [
+        ("domains", {}, "broken"),
+        ("pages_by_user", {"user_id": 7}, "ok"),
+        ("pages_by_user", {"user_id": 8}, "broken"),
+        ("pages_by_user", {"user_id": 9}, "not_found"),
+        ("pages_by_user", {"page_id": 1}, "invalid"),
+        ("domain_count", {"domain": "a.example"}, "ok"),
+        ("domain_count", {"domain": ""}, "not_found"),
+        ("page_detail", {"page_id": 1}, "ok"),
+        ("page_detail", {"page_id": 2}, "broken"),
+        ("page_detail", {"page_id": 3}, "not_found"),
+        ("active_users", {"start_time": START, "end_time": CLOCK}, "ok"),
+        ("active_users", {"start_time": CLOCK, "end_time": START}, "not_found"),
+        ("active_users", {"start_time": CLOCK, "end_time": CLOCK}, "not_found"),
+        ("bot_stats", {}, "not_found"),
+        (None, {}, "invalid"),
+    ]
+    requests = [request_to(name, n, **arguments) for n, (name, arguments, _) in enumerate(cases)]
+    writes = [write(0, 1, user_id=9), write(1), write(2, user_id=8, domain=None)]
+    tables = save_tables(tmp_path, api_requests=requests, page_rows=writes)
+    outcomes = rows_of(queries.request_outcomes(spark, tables), "request_id", "outcome")
+    assert outcomes == [(number, outcome) for number, (*_, outcome) in enumerate(cases)]
+
+
+def test_a_past_count_sees_only_what_was_stored_by_then(spark, tmp_path):
+    writes = [write(1), write(2, written_at=after(1)), write(3, 1, written_at=after(2), domain="b")]
+    times = [after(seconds=-1), START, after(1), after(2, seconds=-1), after(2)]
+    requests = [
+        request_to("domain_count", number, domain="a.example", requested_at=time)
+        for number, time in enumerate(times)
+    ]
+    tables = save_tables(tmp_path, api_requests=requests, page_rows=writes)
+    counts = rows_of(queries.count_domain_as_of(spark, tables), "request_id", "page_count")
+    assert counts == list(enumerate([0, 1, 2, 2, 1]))
+
+
+def test_requests_before_the_first_run_of_their_window_are_early(spark, tmp_path):
+    times = [after(7, 9), CLOCK, after(7, 11), after(8)]
+    requests = [request_to("top_users", n, requested_at=time) for n, time in enumerate(times)]
+    triggers = [{"trigger_id": 1, "fired_at": CLOCK, "cause": "hourly"}]
+    tables = save_tables(tmp_path, api_requests=requests * 2, report_triggers=triggers)
+    assert rows_of(queries.early_report_requests(spark, tables).drop("time_end")) == [
+        (START, CLOCK, 3, 1),
+        (after(1), None, 1, 1),
+    ]
+
+
+def test_active_users_are_narrowed_to_the_requested_hours_before_the_shuffle(spark, small_dir):
+    tree = plan_of(queries.active_users(spark, small_dir)).split("\n\n")[0]
+    assert "LeftSemi" in tree[tree.rindex("WindowGroupLimit") :]
