@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.catalog import QUERIES
@@ -20,6 +21,7 @@ from pagetide.ingest.republish import republish
 from pagetide.models import bots, segments
 from pagetide.models.forecast import forecast_and_report
 from pagetide.reports import runs
+from pagetide.reports.external import run_hourly_externally
 from pagetide.reports.refresh import refresh_hourly
 from pagetide.reports.report_store import ReportStore
 from pagetide.reports.windows import hours_of, window_due_at, windows_due_between
@@ -34,7 +36,7 @@ from pagetide.streaming.batches import run_with_restarts
 from pagetide.streaming.chain import run_chain
 from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
-from pagetide.streaming.ingest import start_ingest, start_relay
+from pagetide.streaming.ingest import start_external_ingest, start_ingest, start_relay
 from pagetide.streaming.report_loop import ReportLoop, run_side_by_side
 from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 
@@ -97,11 +99,25 @@ def load(spark: SparkSession, given: Namespace) -> None:
     open_store(spark, given).load(spark.read.schema(PAGE_ROWS).parquet(given.writes))
 
 
-@command(options.external, options.store, single("--time-column", default="created_at"))
+@command(options.external, options.store)
 def import_pages(spark: SparkSession, given: Namespace) -> None:
     """Add the current pages of a table in another system to the store."""
-    pages = options.open_external(given).read_pages(spark, given.time_column)
-    open_store(spark, given).load(pages.withColumn("written_at", pages.created_at))
+    open_store(spark, given).import_pages(options.open_external(given).read_pages(spark))
+
+
+@command(options.log_stream, options.external)
+def ingest_external(spark: SparkSession, given: Namespace) -> None:
+    """Stream the event log into the page table of another system."""
+    ends = open_log(given), options.open_external(given)
+    pace = given.start, given.batch_records, given.trigger
+    run_with_restarts(lambda: start_external_ingest(spark, *ends, given.checkpoint, *pace))
+
+
+@command(options.external, options.external_reports, options.clock)
+def report_external(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Run the hourly job on the page table and the report tables of another system."""
+    pages, reports = options.open_external(given), options.open_external_reports(given)
+    return run_hourly_externally(spark, pages, reports, given.clock)
 
 
 @command(FOLDER_LOG, options.store)
@@ -179,9 +195,8 @@ def refresh(spark: SparkSession, given: Namespace) -> DataFrame:
 def keep_report(spark: SparkSession, given: Namespace) -> None:
     """Keep one report live from a growing folder of store writes."""
     writes = stream_files(spark, given.writes, PAGE_ROWS)
-    table = ReportStore(spark, given.reports).table(given.report)
-    start = live_reports.STREAMS[given.report]
-    run_with_restarts(lambda: start(writes, table, given.checkpoint, given.trigger))
+    reports, start = ReportStore(spark, given.reports), live_reports.STREAMS[given.report]
+    run_with_restarts(lambda: start(writes, reports, given.checkpoint, given.trigger))
 
 
 @command(WRITES, TARGET, options.stream)
@@ -205,12 +220,12 @@ def keep_site_totals(spark: SparkSession, given: Namespace) -> DataFrame:
 def count_hours(spark: SparkSession, given: Namespace) -> DataFrame:
     """Count pages per hour and site from the event log, writing each hour once when it closes."""
     records = open_records(spark, given)
-    table = closed_hours.open_closed_hours(spark, given.target)
+    table = closed_hours.ClosedHours(spark, given.target)
     begin = partial(closed_hours.start_hour_counts, records, table, given.checkpoint, given.trigger)
-    closed_hours.report_late_rows(run_with_restarts(begin))
+    run_with_restarts(begin)
     if given.final:
         closed_hours.close_open_hours(table, given.checkpoint)
-    return table.read()
+    return table.counts.read()
 
 
 @command(options.log_stream, TARGET)
@@ -251,13 +266,15 @@ def domains(spark: SparkSession, given: Namespace) -> DataFrame:
 @command(USER_ID, options.store)
 def user_pages(spark: SparkSession, given: Namespace) -> DataFrame:
     """An author's pages, oldest first."""
-    return lookups.pages_of_user(open_store(spark, given).pages(), given.user_id)
+    pages = open_store(spark, given).pages_where(F.col("user_id") == given.user_id)
+    return lookups.pages_of_user(pages, given.user_id)
 
 
 @command(single("domain"), options.store)
 def domain_count(spark: SparkSession, given: Namespace) -> DataFrame:
     """A site's number of pages."""
-    return lookups.domain_page_count(open_store(spark, given).pages(), given.domain)
+    pages = open_store(spark, given).pages_where(F.col("domain") == given.domain)
+    return lookups.domain_page_count(pages, given.domain)
 
 
 @command(single("page_id", type=int), options.store)
@@ -269,8 +286,9 @@ def page(spark: SparkSession, given: Namespace) -> DataFrame:
 @command(single("start", type=parse_time), single("end", type=parse_time), options.store)
 def active_users(spark: SparkSession, given: Namespace) -> DataFrame:
     """The authors who made pages between two times, both included."""
-    pages = open_store(spark, given).pages_of_days(given.start.date(), given.end.date())
-    return lookups.users_active_between(pages, given.start, given.end)
+    store = open_store(spark, given)
+    days = [day for day in store.writes.days() if given.start.date() <= day <= given.end.date()]
+    return lookups.users_active_between(store.pages_of_days(days), given.start, given.end)
 
 
 @command(options.store, INDEX)

@@ -1,12 +1,13 @@
 """Groups of options that several commands share, and the objects that they describe."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.functions.clock import as_utc, utc_now
+from pagetide.reports.runs import REPORTS
 from pagetide.schemas import FEED_LINES, PAGE_KEY, SITE_PAGE_KEY
 from pagetide.sources.event_log import (
     LIVE_BATCH_RECORDS,
@@ -24,6 +25,8 @@ from pagetide.streaming.batches import DRAIN, LIVE
 
 Group = Callable[[ArgumentParser], object]
 
+_PAIRS = {"nargs": 2, "action": "append", "metavar": ("NAME", "VALUE")}
+
 
 def single(name: str, **settings) -> Group:
     """A group of one option, with the settings of ``add_argument``."""
@@ -139,16 +142,26 @@ def open_store(spark: SparkSession, given: Namespace) -> PageStore:
 def external(command: ArgumentParser) -> None:
     """How Spark reaches a table in another system."""
     command.add_argument("--format", required=True, help="the name of a Spark data source")
+    command.add_argument("--option", default=[], **_PAIRS, help="an option of that source")
+    command.add_argument("--time-column", default="created_at", help="its name for a page's time")
     command.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option of that source; may be repeated",
+        "--overwrites", action="store_true", help="the system replaces rows by key, unlike files"
     )
 
 
-def open_external(given: Namespace) -> ExternalTable:
-    """The external table that the options name."""
-    return ExternalTable(given.format, dict(given.option))
+def open_external(given: Namespace, own_options: Iterable[Sequence[str]] = ()) -> ExternalTable:
+    """The external table that the options name; ``own_options`` take precedence."""
+    settings, names = dict(given.option) | dict(own_options), {"created_at": given.time_column}
+    return ExternalTable(given.format, settings, names, given.overwrites)
+
+
+def external_reports(command: ArgumentParser) -> None:
+    """What sets each report's table apart from the page table of the same system."""
+    for report in REPORTS:
+        name = f"--{report.replace('_', '-')}-option"
+        command.add_argument(name, dest=report, required=True, **_PAIRS, help="such as its path")
+
+
+def open_external_reports(given: Namespace) -> dict[str, ExternalTable]:
+    """The external report tables that the options name."""
+    return {report: open_external(given, getattr(given, report)) for report in REPORTS}

@@ -21,7 +21,7 @@ def with_verdicts(records: DataFrame) -> DataFrame:
     """
     is_faulty = F.col("reason").isNotNull()
     return judge_records(records).select(
-        *LOG_ORDER,
+        *_position(records),
         *PAGE_COLUMNS,
         "reason",
         "rejected",
@@ -55,7 +55,8 @@ class Intake:
 
     def accepted(self) -> DataFrame:
         """The events that the store takes, with their positions in the log."""
-        return self._verdicts.where(~F.col("rejected")).select(*LOG_ORDER, *PAGE_COLUMNS)
+        accepted = self._verdicts.where(~F.col("rejected"))
+        return accepted.select(*_position(accepted), *PAGE_COLUMNS)
 
     def quarantined(self) -> DataFrame:
         """The faulty records, each with its reason and its untouched payload."""
@@ -81,3 +82,8 @@ def quarantine_faults(records: DataFrame, quarantine: DayTable) -> None:
             raise RuntimeError(f"{accepted} accepted and {rejected} rejected of {expected} records")
         quarantine.upsert(intake.quarantined())
     logger.info("%d records: %d accepted, %d rejected", expected, accepted, rejected)
+
+
+def _position(records: DataFrame) -> list[str]:
+    """A record's place in the log, and its feed line if a relay has noted that."""
+    return [name for name in (*LOG_ORDER, "line_id") if name in records.columns]

@@ -9,10 +9,12 @@ from pagetide.ingest.events import accepted_events
 from pagetide.ingest.feed import connection_census
 from pagetide.ingest.intake import quarantine_faults
 from pagetide.ingest.merge import merge_backlog
+from pagetide.ingest.refill import refill_log
 from pagetide.ingest.republish import republish
 from pagetide.ingest.schema_drift import field_census
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
+from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
 from pagetide.sources.inputs import read_table
 from pagetide.store.page_store import PageStore
 from pagetide.store.pages import read_pages
@@ -98,3 +100,17 @@ def log_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged pages, each marked as missing from the store, different there, or the same."""
     records = read_table(spark, data_dir, "log_records")
     return log_health.reconcile(records, read_table(spark, data_dir, "page_rows"))
+
+
+def refill_log_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to a copy of the log the feed's events that it lacks, and return those records."""
+    log = FolderLog(work_folder(spark, "refill"), BULK_SEGMENT_RECORDS)
+    log.append(read_table(spark, data_dir, "log_records"))
+    return refill_log(read_table(spark, data_dir, "feed_lines"), log).select(
+        "event_id",
+        "line_id",
+        F.col("logged_at").alias("received_at"),
+        "log_partition",
+        "log_offset",
+        F.col("payload").cast("string").alias("message"),
+    )

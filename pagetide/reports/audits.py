@@ -92,8 +92,8 @@ def with_origin(
         .otherwise("replaced")
     )
     return (
-        after.join(before.select(*key, F.lit(True).alias("_before")), list(key), "left")
-        .join(upserted.select(*key, F.lit(True).alias("_upserted")), list(key), "left")
+        after.join(before.select(*key, F.lit(True).alias("_before")).distinct(), list(key), "left")
+        .join(upserted.select(*key, F.lit(True).alias("_upserted")).distinct(), list(key), "left")
         .select(*after.columns, origin.alias("origin"))
     )
 

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import Lookup
+from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import top_per_group
-from pagetide.plans.lineage import materialize
 from pagetide.reports.windows import SPAN, WindowedPages, with_each_hour
 from pagetide.schemas import PAGE_ORDER, WINDOW_BOUNDS
 from pagetide.store.pages import has_site
 
 TOP_USERS = 20
 
-_AUTHOR_HOUR = ("user_id", "event_hour")
+LEADER = (*WINDOW_BOUNDS, "user_id")
 
 
 def hourly_stats(pages: DataFrame) -> DataFrame:
@@ -36,38 +35,42 @@ def leaderboard(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
 
 
 def top_users(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
-    """The leaderboard with each leader's latest name and all their titles, sorted.
+    """The top users report as it is stored. The pages should be stored or materialized."""
+    return describe_leaders(leaderboard(pages, limit), pages.rows)
 
-    Authors are ranked by counts alone, so no titles are gathered but those of the result.
-    They are gathered once per hour, and only those lists are copied into the hour's windows.
+
+def describe_leaders(leaders: DataFrame, pages: DataFrame) -> DataFrame:
+    """A row for each leader with their latest name, and a row for each of their titles.
+
+    One author may make a third of all pages, so titles are never gathered for storing.
     """
-    leaders = _leader_hours(pages, limit)
-    per_hour = (
-        leaders.join_to(pages.rows, _AUTHOR_HOUR, "left_semi")
-        .groupBy(*_AUTHOR_HOUR, *SPAN)
-        .agg(
-            F.max(F.struct(*PAGE_ORDER, "user_name")).alias("last_page"),
-            F.collect_list("title").alias("titles"),
-        )
-    )
-    return (
-        _in_leading_windows(per_hour, leaders)
-        .groupBy(*WINDOW_BOUNDS, "user_id", "user_rank")
-        .agg(
-            F.max("last_page")["user_name"].alias("user_name"),
-            F.max("page_count").alias("page_count"),
-            F.sort_array(F.flatten(F.collect_list("titles"))).alias("page_titles"),
-        )
+    theirs = _in_leading_windows(pages, leaders)
+    heads = theirs.groupBy(*LEADER, "user_rank", "page_count").agg(
+        latest("user_name").alias("user_name"), F.array().cast("array<string>").alias("page_titles")
     )
+    titles = theirs.select(*LEADER, "title").dropna(subset="title")
+    return heads.unionByName(titles, allowMissingColumns=True)
 
 
-def leader_pages(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
-    """The leaderboard with one row per page of each leader, instead of a list of titles.
+def without_titles(stored: DataFrame) -> DataFrame:
+    """One row per leader of a stored top users report."""
+    return stored.where(F.isnull("title")).drop("title")
+
 
-    Use it where a leader makes more titles in six hours than one row can hold, about 2 GB.
+def with_title_lists(stored: DataFrame) -> DataFrame:
+    """One row per leader with all their titles as a sorted list, for readers that need that form.
+
+    Spark limits a row to about 2 GB. A list that was loaded as such is returned as it is.
     """
-    return _in_leading_windows(pages.rows, _leader_hours(pages, limit)).select(
-        *WINDOW_BOUNDS, "user_id", "user_rank", "page_count", *PAGE_ORDER, "domain", "title"
+    figures = (F.max(name).alias(name) for name in ("user_rank", "user_name", "page_count"))
+    titles = F.concat(F.max("page_titles"), F.sort_array(F.collect_list("title")))
+    return stored.groupBy(*LEADER).agg(*figures, titles.alias("page_titles"))
+
+
+def leader_pages(pages: WindowedPages, limit: int = TOP_USERS) -> DataFrame:
+    """The leaderboard with one row per page of each leader, instead of a list of titles."""
+    return _in_leading_windows(pages.rows, leaderboard(pages, limit)).select(
+        *LEADER, "user_rank", "page_count", *PAGE_ORDER, "domain", "title"
     )
 
 
@@ -81,10 +84,7 @@ def latest(value: Column | str) -> Column:
     return F.max_by(value, F.struct(*PAGE_ORDER))
 
 
-def _leader_hours(pages: WindowedPages, limit: int) -> Lookup:
-    return Lookup(materialize(with_each_hour(leaderboard(pages, limit), "event_hour")))
-
-
-def _in_leading_windows(rows: DataFrame, leaders: Lookup) -> DataFrame:
-    """Repeat each row for the windows in which it counts and its author is a leader."""
-    return leaders.join_to(rows, _AUTHOR_HOUR).where(F.col("time_start").between(*map(F.col, SPAN)))
+def _in_leading_windows(pages: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Repeat each page for the windows in which it counts and its author is a leader."""
+    joined = lookup_join(pages, with_each_hour(leaders, "event_hour"), ["user_id", "event_hour"])
+    return joined.where(F.col("time_start").between(*map(F.col, SPAN)))

@@ -8,19 +8,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.clock import hours
+from pagetide.functions.clock import among, hours
 from pagetide.ingest.events import accepted_events
-from pagetide.reports import audits, refresh, runs
+from pagetide.plans.lineage import materialize
+from pagetide.reports import audits, external, refresh, runs
 from pagetide.reports.definitions import leader_pages
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
-from pagetide.reports.windows import in_windows, window_due_at, windows_due_between, with_due_window
-from pagetide.schemas import WINDOW_BOUNDS
+from pagetide.reports.windows import (
+    hours_of,
+    in_windows,
+    window_due_at,
+    windows_due_between,
+    with_due_window,
+)
+from pagetide.schemas import PAGE_KEY, WINDOW_BOUNDS
 from pagetide.session import work_folder
+from pagetide.sources.file_tables import export_pages, export_table
 from pagetide.sources.inputs import read_table
 from pagetide.store.page_store import PageStore
 from pagetide.store.pages import read_pages
 
 DEFAULT_CLOCK = datetime(2025, 3, 29, 3, 10)
+DEFAULT_EXTERNAL_CLOCK = datetime(2025, 3, 31, 2)
 DEFAULT_LAST_REFRESH = datetime(2025, 3, 30, 12)
 
 _STORED_TABLES = {
@@ -36,21 +45,21 @@ def hourly_report_run(
     """Run the hourly job at ``clock`` and return the rows of all three tables."""
     reports = _new_reports(spark, data_dir)
     runs.run_hourly(read_pages(spark, data_dir), reports, clock)
-    hourly = reports.hourly.read().select(
-        F.lit(HOURLY).alias("report"),
-        F.col("hour_bucket").alias("time_start"),
-        (F.col("hour_bucket") + hours(1)).alias("time_end"),
-        "domain",
-        "page_count",
-    )
-    bots = reports.bots.read().withColumnRenamed("created_by_bots", "page_count")
-    top_users = reports.top_users.read().withColumn("report", F.lit(TOP_USERS))
-    figures = ("domain", "user_id", "user_name", "page_count", "page_titles")
-    return (
-        hourly.unionByName(bots.withColumn("report", F.lit(BOTS)))
-        .unionByName(top_users, allowMissingColumns=True)
-        .select("report", *WINDOW_BOUNDS, *figures)
-    )
+    return _in_one_table({report: reports.read(report) for report in runs.REPORTS})
+
+
+def external_table_reports(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_EXTERNAL_CLOCK
+) -> DataFrame:
+    """Run the hourly job on pages and reports that lie in plain files; return all report rows."""
+    folder = work_folder(spark, "external")
+    stored = {report: read_table(spark, data_dir, name) for report, name in _STORED_TABLES.items()}
+    stored[TOP_USERS] = stored[TOP_USERS].withColumn("user_id", F.col("user_id").cast("string"))
+    tables = {report: export_table(rows, f"{folder}/{report}") for report, rows in stored.items()}
+    pages = export_pages(read_pages(spark, data_dir), f"{folder}/pages")
+    external.run_hourly_externally(spark, pages, tables, clock)
+    rows = _in_one_table({name: external.read_report(spark, name, t) for name, t in tables.items()})
+    return rows.withColumn("user_id", F.col("user_id").cast("string"))
 
 
 def report_startup_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +135,8 @@ def backfill_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top users report for every window, with one row per page instead of lists of titles."""
-    return leader_pages(in_windows(read_pages(spark, data_dir)))
+    pages = read_pages(spark, data_dir).select(*PAGE_KEY, "user_id", "domain", "title")
+    return leader_pages(in_windows(materialize(pages)))
 
 
 def incremental_hourly_refresh(
@@ -174,14 +184,28 @@ def _new_reports(spark: SparkSession, data_dir: str, *copied: str) -> ReportStor
 
 
 def _upserted(spark: SparkSession, data_dir: str, report: str, clock: datetime) -> DataFrame:
-    table = _new_reports(spark, data_dir, report).table(report)
+    reports, starts = _new_reports(spark, data_dir, report), [window_due_at(clock)]
+    table, pages = reports.table(report), read_pages(spark, data_dir)
     before = table.read()
-    rows = runs.compute_report(report, read_pages(spark, data_dir), [window_due_at(clock)])
-    upserted = table.upsert(rows)
-    return audits.with_origin(table.read(), before, upserted, table.key)
+    if report == TOP_USERS:
+        pages = materialize(pages.where(among("event_hour", hours_of(starts))))
+    upserted = table.upsert(runs.compute_report(report, pages, starts))
+    return audits.with_origin(reports.read(report), before, upserted, table.key)
 
 
 def _backfilled(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     reports = _new_reports(spark, data_dir)
     runs.backfill(read_pages(spark, data_dir), reports, [report])
-    return reports.table(report).read()
+    return reports.read(report)
+
+
+def _in_one_table(reports: dict[str, DataFrame]) -> DataFrame:
+    hourly, bots, top_users = (reports[r].withColumn("report", F.lit(r)) for r in runs.REPORTS)
+    hour = F.col("hour_bucket")
+    figures = ("domain", "user_id", "user_name", "page_count", "page_titles")
+    return (
+        hourly.withColumns({"time_start": hour, "time_end": hour + hours(1)})
+        .unionByName(bots.withColumnRenamed("created_by_bots", "page_count"), True)
+        .unionByName(top_users, allowMissingColumns=True)
+        .select("report", *WINDOW_BOUNDS, *figures)
+    )

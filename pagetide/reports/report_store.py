@@ -4,17 +4,26 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide import schemas
 from pagetide.functions.clock import moment, utc_now
 from pagetide.operators.ranking import last_per_key
+from pagetide.plans.lineage import materialize
+from pagetide.reports.definitions import LEADER, describe_leaders, with_title_lists
 from pagetide.reports.windows import Starts, hours_of
 from pagetide.schemas import WINDOW, WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
 
 HOURLY, BOTS, TOP_USERS = "hourly", "bots", "top_users"
 
+KEYS = {HOURLY: ("hour_bucket", "domain"), BOTS: (*WINDOW_BOUNDS, "domain"), TOP_USERS: LEADER}
+
 RUN_SUMMARY = f"{WINDOW}, report string, rows_written bigint, page_count bigint"
+_LIVE_PAGES = (
+    "page_id bigint, created_at timestamp_ntz, event_hour timestamp_ntz, user_id bigint, "
+    "user_name string, title string, first_start timestamp_ntz, last_start timestamp_ntz, sign int"
+)
 
 
 def stored_times(report: str, starts: Collection[datetime]) -> Collection[datetime]:
@@ -23,31 +32,49 @@ def stored_times(report: str, starts: Collection[datetime]) -> Collection[dateti
 
 
 class ReportStore:
-    """The three report tables, and a log of each report that was finished for a window."""
+    """The three report tables, and a log of each report that was finished for a window.
+
+    A stream that keeps the top users live writes only their figures to the report's table. Their
+    names and titles come from ``live_pages``, to which it appends each page with a ``sign``: 1 when
+    the page comes to count, and -1 when a rewrite takes that back.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        def keyed(name: str, schema: str, *key: str) -> DayTable:
-            return DayTable(spark, f"{path}/{name}", schema, key[0], key)
+        def keyed(report: str, schema: str) -> DayTable:
+            return DayTable(spark, f"{path}/{report}", schema, KEYS[report][0], KEYS[report])
 
         self.spark = spark
-        self.hourly = keyed(HOURLY, schemas.HOURLY_STATS, "hour_bucket", "domain")
-        self.bots = keyed(BOTS, schemas.BOT_STATS, *WINDOW_BOUNDS, "domain")
-        self.top_users = keyed(TOP_USERS, schemas.RANKED_USERS, *WINDOW_BOUNDS, "user_id")
+        self.hourly = keyed(HOURLY, schemas.HOURLY_STATS)
+        self.bots = keyed(BOTS, schemas.BOT_STATS)
+        self.top_users = keyed(TOP_USERS, schemas.TOP_USER_ROWS)
+        self.live_pages = DayTable(spark, f"{path}/live_pages", _LIVE_PAGES, "event_hour")
         self._run_log = DayTable(
             spark, f"{path}/runs", f"{RUN_SUMMARY}, finished_at timestamp_ntz", "time_start"
         )
 
     def tables(self) -> tuple[DayTable, ...]:
-        """The report tables and the log of runs."""
-        return self.hourly, self.bots, self.top_users, self._run_log
+        """The report tables, the pages of live reports and the log of runs."""
+        return self.hourly, self.bots, self.top_users, self.live_pages, self._run_log
 
     def table(self, report: str) -> DayTable:
         """The table of the report with this name."""
         return {HOURLY: self.hourly, BOTS: self.bots, TOP_USERS: self.top_users}[report]
 
+    def read(self, report: str, starts: Starts = None) -> DataFrame:
+        """A report for these windows or for all, one row per key, with titles as lists."""
+        table = self.table(report)
+        rows = table.read() if starts is None else table.read_times(stored_times(report, starts))
+        if report != TOP_USERS:
+            return rows
+        if self.live_pages.days():
+            is_live = F.isnotnull("user_rank") & F.isnull("page_titles")
+            live = rows.where(is_live).select(*LEADER, "user_rank", "page_count")
+            rows = rows.where(~is_live).unionByName(describe_leaders(live, self._counting(starts)))
+        return with_title_lists(rows)
+
     def window(self, report: str, start: datetime) -> DataFrame:
-        """A report's stored rows for one window, read without touching other days."""
-        return self.table(report).read_times(stored_times(report, [start]))
+        """A report for one window, read without touching other days."""
+        return self.read(report, [start])
 
     def load(self, report: str, rows: DataFrame) -> None:
         """Start a report from an existing table. Its top users have no stored rank."""
@@ -63,3 +90,10 @@ class ReportStore:
         """The summary of each report's latest run for these windows, or for all."""
         log = self._run_log.read() if starts is None else self._run_log.read_times(starts)
         return last_per_key(log, ["time_start", "report"], ["finished_at"]).drop("finished_at")
+
+    def _counting(self, starts: Starts) -> DataFrame:
+        """The live pages of these windows that have not been taken back."""
+        table = self.live_pages
+        entries = table.read() if starts is None else table.read_times(hours_of(starts))
+        balances = entries.groupBy(entries.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return materialize(balances.where("sign > 0").drop("sign"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.clock import among
 from pagetide.plans.lineage import materialize
 from pagetide.plans.parallel import in_parallel
-from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
+from pagetide.reports.definitions import bot_stats, hourly_stats, top_users, without_titles
 from pagetide.reports.report_store import (
     BOTS,
     HOURLY,
@@ -45,7 +45,10 @@ _STORE_VERSION = "store_version"
 
 
 def compute_report(report: str, pages: DataFrame, starts: Starts = None) -> DataFrame:
-    """The rows of one report for the windows that begin at ``starts``, or for all time."""
+    """The rows of one report for the windows that begin at ``starts``, or for all time.
+
+    The top users report reads the pages more than once, so give it stored or materialized ones.
+    """
     windowed = in_windows(pages, starts)
     if report == HOURLY:
         return hourly_stats(windowed.rows)
@@ -71,7 +74,7 @@ def run_reports(
         starts = wanted[report]
         written = reports.table(report).upsert(compute_report(report, pages, starts))
         logger.info("%s: stored %d window(s) from %s on", report, len(starts), min(starts))
-        return reports.record_run(_summary(report, written, starts))
+        return reports.record_run(run_summary(report, written, starts))
 
     # The bot report is written last, so a window that has it has the other two as well.
     summaries = in_parallel(reports.spark, (partial(write, name) for name in due if name != BOTS))
@@ -133,7 +136,7 @@ def backfill(
     marks: Marks | None = None,
 ) -> None:
     """Rebuild the named reports for all time, in place of whatever their tables hold."""
-    if len(names) > 1:
+    if len(names) > 1 or TOP_USERS in names:
         pages = materialize(pages.select(*_REPORTED_COLUMNS))
 
     def rebuild(report: str) -> None:
@@ -181,7 +184,7 @@ def window_digest(reports: ReportStore) -> DataFrame:
     sites = per_window(hourly, page_count=F.sum("page_count"), domains=F.count_distinct("domain"))
     bots = per_window(reports.bots.read(), created_by_bots=F.sum("created_by_bots"))
     return (
-        per_window(reports.top_users.read(), top_user_ids=ranked["user_id"])
+        per_window(without_titles(reports.top_users.read()), top_user_ids=ranked["user_id"])
         .join(sites, list(WINDOW_BOUNDS), "left")
         .join(bots, list(WINDOW_BOUNDS), "left")
         .select(*WINDOW_BOUNDS, "page_count", "domains", "created_by_bots", "top_user_ids")
@@ -189,7 +192,8 @@ def window_digest(reports: ReportStore) -> DataFrame:
     )
 
 
-def _summary(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
+def run_summary(report: str, written: DataFrame, starts: Collection[datetime]) -> DataFrame:
+    """For each window, the rows that a report has in ``written``, and the pages that they count."""
     if report == HOURLY:
         written = with_each_window(written, "hour_bucket").where(among("time_start", starts))
     counted = written.select("time_start", "created_by_bots" if report == BOTS else "page_count")

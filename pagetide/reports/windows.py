@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import among, as_utc, hour_of, hours, moment
-from pagetide.plans.lineage import materialize
 
 WINDOW_HOURS = 6
 # A window is reported this long after its end, to give late pages time to arrive.
@@ -88,10 +87,6 @@ class WindowedPages:
         """Only the pages that meet ``condition``."""
         return replace(self, rows=self.rows.where(condition))
 
-    def materialized(self) -> Self:
-        """The same pages, computed now."""
-        return replace(self, rows=materialize(self.rows))
-
     def count(self, *by: str, **conditions: Column) -> DataFrame:
         """Per window and ``by``: ``page_count``, and the pages that meet each condition."""
         counts = {"page_count": F.count("*")} | {k: F.count_if(v) for k, v in conditions.items()}
@@ -118,3 +113,10 @@ def in_windows(pages: DataFrame, starts: Starts = None) -> WindowedPages:
     hour = F.col("event_hour")
     span = {"first_start": hour - hours(WINDOW_HOURS - 1), "last_start": hour}
     return WindowedPages(pages.withColumns(span), starts)
+
+
+def net_per_window(changes: DataFrame, by: str, starts: Starts = None) -> DataFrame:
+    """Per window and ``by``, the ``page_count`` of pages that have a ``SPAN`` and a ``sign``."""
+    counts = WindowedPages(changes, starts).count(by, taken_back=F.col("sign") < 0)
+    net = F.col("page_count") - 2 * F.col("taken_back")
+    return counts.withColumn("page_count", net).drop("taken_back")

@@ -30,9 +30,10 @@ BOT_STATS = f"{WINDOW}, domain string, created_by_bots bigint"
 TOP_USERS = (
     f"{WINDOW}, user_id bigint, user_name string, page_count bigint, page_titles array<string>"
 )
-RANKED_USERS = (
+# A leader is one row with figures and, under the same key, one row for each title.
+TOP_USER_ROWS = (
     f"{WINDOW}, user_id bigint, user_rank bigint, user_name string, page_count bigint, "
-    "page_titles array<string>"
+    "page_titles array<string>, title string"
 )
 REPORT_TRIGGERS = "trigger_id bigint, fired_at timestamp_ntz, cause string"
 

@@ -1,64 +1,44 @@
-"""Feed a stored log to a stream in batches of bounded size.
+"""Prepare a stored log for a stream with a given batch limit.
 
-A stream over files takes whole files, in no order of their content. A backlog whose files are
-too large for a batch, or that is needed in time order, has to be laid out anew first.
+A stream over files takes whole files, oldest first. So files that are too large for a batch have to
+be split, and a log that is needed in time order has to be sorted, once, before the stream starts.
 """
 
-import math
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.clock import epoch_micros
-from pagetide.session import work_folder
-from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, LIVE_BATCH_RECORDS, FolderLog
+from pagetide.schemas import LOG_ORDER
+from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
 from pagetide.sources.files import Folder
 
-# A backlog is cut into at least this many batches, so that a failure never repeats all of it.
-MIN_BATCHES = 3
-
 
-def bounded_backlog(spark: SparkSession, path: str) -> tuple[FolderLog, int]:
-    """The records at ``path`` as a log, and a number of records per batch that its files fit.
+def within_limit(spark: SparkSession, path: str, batch_records: int, spare: str) -> list[FolderLog]:
+    """Logs that together hold the records at ``path``, in files that each fit a batch.
 
-    The files are read in place unless one of them alone exceeds a batch.
+    Files that fit are read in place. Only the others are split, into the new folder ``spare``.
     """
     records = FolderLog(path).read(spark)
-    files = records.groupBy("_metadata.file_path").count()
-    total, largest = files.agg(F.sum("count"), F.max("count")).first()
-    limit = _batch_records(spark, total or 0)
-    if not total or largest <= limit:
-        return FolderLog(path, largest or limit), limit
-    cores = spark.sparkContext.defaultParallelism
-    log = FolderLog(work_folder(spark, "log"), math.ceil(limit / cores))
-    log.append(records)
-    return log, log.segment_records * cores
-
-
-def in_log_order(records: DataFrame) -> Iterator[DataFrame]:
-    """Streams of ``records`` that each reach one instalment further in ``logged_at``.
-
-    A job that drains them in turn, with one checkpoint, gets every instalment as one batch and
-    no record before an earlier one. The instalments are written in one pass, with no shuffle.
-    """
-    spark, logged = records.sparkSession, epoch_micros(F.col("logged_at"))
-    total = records.count()
-    count = max(math.ceil(total / _batch_records(spark, total)), 1)
-    shares = [step / count for step in range(1, count + 1)]
-    ends = F.lit(records.agg(F.percentile_approx(logged, shares)).first()[0] or [0])
-    folder = work_folder(spark, "instalments")
-    numbered = records.withColumn("instalment", F.size(F.filter(ends, lambda end: end < logged)))
-    numbered.write.partitionBy("instalment").parquet(folder)
-
-    names = Folder(spark, folder).names("instalment=*")
-    names.sort(key=lambda name: int(name.partition("=")[2]))
-    for reached in range(1, len(names) + 1):
-        pattern = "{" + ",".join(names[:reached]) + "}"
-        yield spark.readStream.schema(records.schema).parquet(f"{folder}/{pattern}")
-
-
-def _batch_records(spark: SparkSession, total: int) -> int:
-    """No fewer than in a live batch, and no more than one large file per core."""
-    most = BULK_SEGMENT_RECORDS * spark.sparkContext.defaultParallelism
-    return min(max(LIVE_BATCH_RECORDS, math.ceil(total / MIN_BATCHES)), most)
+    file = F.col("_metadata.file_path")
+    sizes = dict(records.groupBy(file).agg(F.max("_metadata.row_index") + 1).collect())
+    oversized = tuple(name for name, size in sizes.items() if size > batch_records)
+    largest = max((size for size in sizes.values() if size <= batch_records), default=None)
+    logs = [FolderLog(path, largest, skipped_files=oversized)] if largest else []
+    if oversized:
+        logs.append(FolderLog(spare, min(batch_records, BULK_SEGMENT_RECORDS)))
+        logs[-1].append(records.where(file.isin(*oversized)))
+    return logs
+
+
+def in_log_order(records: DataFrame, batch_records: int, path: str) -> FolderLog:
+    """A copy of ``records`` in a new folder, which a stream reads in order of time."""
+    log = FolderLog(path, min(batch_records, BULK_SEGMENT_RECORDS))
+    records.orderBy(*LOG_ORDER).write.option("maxRecordsPerFile", log.segment_records).parquet(path)
+    folder = Folder(records.sparkSession, path)
+    folder.date_in_order(sorted(folder.names("part-*"), key=_task_and_file))
+    return log
+
+
+def _task_and_file(name: str) -> tuple[int, int]:
+    """The two numbers in a name such as ``part-00003-<job>-c012.snappy.parquet``."""
+    _, task, *_, file = name.partition(".")[0].split("-")
+    return int(task), int(file.removeprefix("c"))

@@ -5,11 +5,13 @@ Both kinds yield the columns of ``schemas.LOG_RECORDS``. A reader starts at ``"e
 on from its checkpoint.
 """
 
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,62 +27,96 @@ TOPIC = "page-events"
 BROKEN_SUFFIX = "-broken"
 LIVE_BATCH_RECORDS = 1000
 BULK_SEGMENT_RECORDS = 500_000
+BULK_BATCH_RECORDS = 10_000_000
 
 START_POSITIONS = "log_partition bigint, start_after bigint, skipped bigint"
 _START_FILE = "start-positions.json"
+_STATE_FILE = "_state.json"
+_STORED = f"{LOG_RECORDS}, line_id bigint, connection_id bigint, reason string"
+_OVERSIZED = "%s holds over %d records; split it, or raise the limits for files and batches"
 
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log of Parquet files with at most ``segment_records`` records each.
+    """A log of Parquet files with at most ``segment_records`` records each, and one writer.
 
-    Broken payloads lie in the same folder under a topic of their own, so that one write
-    publishes a batch's good records and records its bad ones.
+    Each write adds a numbered folder, which appears whole or not at all. A relay deals messages
+    into so many ``partitions``. It puts broken payloads in the same files, under a topic of their
+    own and with a ``reason``, so that one write publishes a batch and records its faults.
     """
 
     path: str
     segment_records: int = LIVE_BATCH_RECORDS
+    partitions: int = 8
+    # Files that streams pass over, as their records are taken from elsewhere.
+    skipped_files: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records in the log now."""
-        published = self._all_topics(spark).where(F.col("topic") != TOPIC + BROKEN_SUFFIX)
-        return published.drop("reason")
+        """The records in the log now, whatever their topic."""
+        return self._all_rows(spark).where(F.isnull("reason")).drop("reason")
 
     def read_broken(self, spark: SparkSession) -> DataFrame:
         """The payloads that were set aside instead of published, each with its ``reason``."""
-        return self._all_topics(spark).where(F.col("topic") == TOPIC + BROKEN_SUFFIX)
+        return self._all_rows(spark).where(F.isnotnull("reason"))
+
+    def append(self, records: DataFrame, marks: Mapping[str, int] | None = None) -> None:
+        """Add records that have their offsets, and save ``marks`` in the same step."""
+        spark, draft = records.sparkSession, f"_draft-{uuid.uuid4().hex}"
+        before = self._state(spark)
+        records.write.option("maxRecordsPerFile", self.segment_records).parquet(
+            f"{self.path}/{draft}/records"
+        )
+        ends = FolderLog(f"{self.path}/{draft}/records")._scan_ends(spark)
+        state = {
+            "segments": before["segments"] + 1,
+            "ends": before["ends"] | {k: max(v, before["ends"].get(k, v)) for k, v in ends.items()},
+            "marks": {**before["marks"], **(marks or {})},
+        }
+        Folder(spark, f"{self.path}/{draft}").create_json(_STATE_FILE, state)
+        Folder(spark, self.path).rename(draft, f"segment-{state['segments']:010d}")
+
+    def publisher(self, messages: DataFrame, writer: str) -> DataStreamWriter:
+        """A writer, known as ``writer`` across restarts, for a stream of feed messages.
+
+        Offsets rise without gaps within each partition, however many connections are open.
+        """
 
-    def append(self, records: DataFrame) -> None:
-        """Add records in bulk, to a log that no stream publishes to."""
-        writer = records.write.option("maxRecordsPerFile", self.segment_records)
-        writer.mode("append").parquet(self.path)
+        def publish(rows: DataFrame, number: int) -> None:
+            state = self._state(rows.sparkSession)
+            if state["marks"].get(writer, -1) < number:
+                self.append(_with_offsets(rows, state["ends"]), {writer: number})
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of feed messages. A line's id is its offset in the log."""
         records = messages.select(
-            F.lit(0).cast("bigint").alias("log_partition"),
-            F.col("line_id").alias("log_offset"),
+            F.pmod(F.xxhash64("line_id"), self.partitions).alias("log_partition"),
             F.col("received_at").alias("logged_at"),
             F.col("message").cast("binary").alias("payload"),
+            _topic_of(TOPIC),
+            "line_id",
             "connection_id",
             "reason",
-            _topic_of(TOPIC),
-        )
-        return (
-            records.writeStream.format("parquet")
-            .partitionBy("topic")
-            .options(path=self.path, maxRecordsPerFile=self.segment_records)
         )
+        Folder(messages.sparkSession, self.path).create()
+        return records.writeStream.foreachBatch(publish)
 
     def stream(
         self, spark: SparkSession, checkpoint: str, start: Start, batch_records: int | None
     ) -> DataFrame:
-        """The records after ``start``; with no ``batch_records``, batches are bounded in bytes."""
+        """The records after ``start``; with no ``batch_records``, batches are bounded in bytes.
+
+        A batch takes whole files. A file with more than ``segment_records`` records could break the
+        limit, so it stops the stream with an error before anything of its batch is written.
+        """
         if batch_records is not None and batch_records < self.segment_records:
             raise ValueError(f"a batch must hold a whole file of {self.segment_records} records")
         files = batch_records and batch_records // self.segment_records
-        records = stream_files(spark, self.path, LOG_RECORDS, files)
-        records = records.where(F.col("topic") != TOPIC + BROKEN_SUFFIX)
+        records, file = stream_files(spark, self.path, _STORED, files), F.col("_metadata.file_path")
+        fits = F.lit(True)
+        if files:
+            message = F.format_string(_OVERSIZED, file, F.lit(self.segment_records))
+            within = F.col("_metadata.row_index") < self.segment_records
+            fits = F.when(within, True).otherwise(F.raise_error(message))
+        taken = F.when(file.isin(*self.skipped_files), False).otherwise(fits & F.isnull("reason"))
+        records = records.where(taken).drop("connection_id", "reason")
         saved = Folder(spark, checkpoint)
         if not saved.has(_START_FILE):
             saved.create_json(_START_FILE, self._backlog(spark, start))
@@ -101,9 +137,19 @@ class FolderLog:
         backlog = lookup_join(records, ends, ["log_partition"]).where("log_offset <= start_after")
         return backlog.groupBy("log_partition", "start_after").count().collect()
 
-    def _all_topics(self, spark: SparkSession) -> DataFrame:
-        schema = f"connection_id bigint, reason string, {LOG_RECORDS}"
-        return spark.read.schema(schema).parquet(self.path)
+    def _state(self, spark: SparkSession) -> dict:
+        """The number of segments, the ends of the partitions, and the writers' marks."""
+        folder = Folder(spark, self.path)
+        if segments := folder.names("segment-*"):
+            return Folder(spark, f"{self.path}/{segments[-1]}").read_json(_STATE_FILE)
+        ends = self._scan_ends(spark) if folder.names("[!_.]*") else {}
+        return {"segments": 0, "ends": ends, "marks": {}}
+
+    def _scan_ends(self, spark: SparkSession) -> dict[str, int]:
+        return dict(self._all_rows(spark).groupBy(_sequence()).agg(F.max("log_offset")).collect())
+
+    def _all_rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_STORED).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -113,7 +159,7 @@ class KafkaLog:
     servers: str
     topic: str = TOPIC
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+    def publisher(self, messages: DataFrame, writer: str) -> DataStreamWriter:
         """A writer for a stream of feed messages; broken ones go to a topic of their own."""
         return self.outgoing(messages).writeStream.format("kafka").options(**self.write_options())
 
@@ -176,5 +222,17 @@ def start_positions(spark: SparkSession, checkpoint: str) -> DataFrame:
     return literal_rows(spark, START_POSITIONS, positions)
 
 
+def _sequence() -> Column:
+    """What offsets count within: a partition of the published records, or of the broken ones."""
+    return F.concat_ws("", "log_partition", F.when(F.isnotnull("reason"), BROKEN_SUFFIX))
+
+
+def _with_offsets(records: DataFrame, ends: Mapping[str, int]) -> DataFrame:
+    known = F.create_map(*(F.lit(part) for entry in ends.items() for part in entry))
+    end = F.try_element_at(known.cast("map<string, bigint>"), _sequence())
+    place = F.row_number().over(Window.partitionBy(_sequence()).orderBy("logged_at", "line_id"))
+    return records.withColumn("log_offset", F.coalesce(end, F.lit(-1)) + place)
+
+
 def _topic_of(topic: str) -> Column:
     return F.when(F.isnull("reason"), topic).otherwise(topic + BROKEN_SUFFIX).alias("topic")

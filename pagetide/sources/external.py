@@ -1,37 +1,111 @@
-"""Tables in other systems, reached through any Spark data source such as Cassandra's or JDBC."""
+"""Tables in other systems, reached through any Spark data source such as Cassandra's."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
-from pagetide.functions.clock import from_zoned, hour_of, to_zoned
-from pagetide.schemas import PAGE
+from pagetide.functions.clock import from_zoned, hour_of, moment, to_zoned
+from pagetide.operators.ranking import last_per_key
+from pagetide.schemas import PAGE, PAGE_KEY, PAGE_ORDER
+
+VERSION = "write_version"
+
+# A column of times, the first time that is wanted, and the first that no longer is.
+TimeRange = tuple[str, datetime, datetime]
 
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A table that Spark reads and writes with this ``format`` and these ``options``.
+    """A keyed table that Spark reads and writes with this ``format`` and these ``options``.
 
-    Most connectors know only timestamps with a zone, so times cross over as instants.
+    ``names`` maps our column names to the table's where they differ. Values take the table's types.
+
+    A store that ``overwrites`` by key, as Cassandra does, makes every append an upsert, and the
+    write that arrives last wins. Plain files do not. There each written row gets the column
+    ``write_version``, and readers take the row of the greatest version for each key.
     """
 
     format: str
     options: Mapping[str, str]
+    names: Mapping[str, str] = field(default_factory=dict)
+    overwrites: bool = False
+
+    def read(
+        self, spark: SparkSession, schema: str, key: Sequence[str], within: TimeRange | None = None
+    ) -> DataFrame:
+        """The current rows as ``schema``. A range on a key column is pushed to the source."""
+        theirs = self._reader(spark).load().schema
+        reader = self._reader(spark)
+        if not self.overwrites and VERSION not in theirs.names:
+            reader = reader.schema(StructType(list(theirs)).add(VERSION, StringType()))
+        rows = reader.load()
+        if within:
+            column = theirs[self._name(within[0])]
+            first, end = (_outgoing(moment(time), column.dataType) for time in within[1:])
+            rows = rows.where((rows[column.name] >= first) & (rows[column.name] < end))
+        ours = [
+            _incoming(rows, self._name(own.name)).cast(own.dataType).alias(own.name)
+            for own in StructType.fromDDL(schema)
+        ]
+        if self.overwrites:
+            return rows.select(ours)
+        return last_per_key(rows.select(*ours, VERSION), key, [VERSION]).drop(VERSION)
 
-    def read_pages(self, spark: SparkSession, time_column: str = "created_at") -> DataFrame:
-        """The table as pages. Its columns have a page's names, but for the creation time."""
-        rows = spark.read.format(self.format).options(**self.options).load()
-        time = F.col(time_column)
-        is_zoned = dict(rows.dtypes)[time_column] == "timestamp"
-        created_at = from_zoned(time) if is_zoned else time.cast("timestamp_ntz")
-        timed = rows.withColumns({"created_at": created_at, "event_hour": hour_of(created_at)})
-        return timed.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(PAGE)])
+    def read_pages(
+        self, spark: SparkSession, hours: tuple[datetime, datetime] | None = None
+    ) -> DataFrame:
+        """The table as pages: all, or those from one whole hour to before another."""
+        if self._name("event_hour") in self._reader(spark).load().columns:
+            return self.read(spark, PAGE, PAGE_KEY, hours and ("event_hour", *hours))
+        stored = StructType.fromDDL(PAGE)[:-1].toDDL()
+        pages = self.read(spark, stored, PAGE_ORDER, hours and ("created_at", *hours))
+        return pages.withColumn("event_hour", hour_of(F.col("created_at")))
+
+    def upsert(self, rows: DataFrame, version: Sequence[Column]) -> None:
+        """Store rows with distinct keys in the existing table. Doing so again changes nothing.
+
+        ``version`` lists integers by which a row outranks the other writes of its key.
+        """
+        theirs = self._reader(rows.sparkSession).load().schema
+        ours = {self._name(name): name for name in rows.columns}
+        columns = [
+            _outgoing(F.col(ours[column.name]), column.dataType).alias(column.name)
+            for column in theirs
+            if column.name in ours
+        ]
+        if not self.overwrites:
+            columns.append(F.concat(*map(_sortable_text, version)).alias(VERSION))
+        self._write(rows.select(columns))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. A store that overwrites by key, as Cassandra does, makes this an upsert."""
+        """Add rows as they are, to a table that need not exist. Times cross over as instants."""
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         zoned = rows.withColumns({name: to_zoned(F.col(name)) for name in times})
-        zoned.write.format(self.format).options(**self.options).mode("append").save()
+        self._write(zoned.toDF(*map(self._name, rows.columns)))
+
+    def _name(self, ours: str) -> str:
+        return self.names.get(ours, ours)
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format(self.format).options(**self.options)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self.options).mode("append").save()
+
+
+def _incoming(rows: DataFrame, name: str) -> Column:
+    is_zoned = isinstance(rows.schema[name].dataType, TimestampType)
+    return from_zoned(rows[name]) if is_zoned else rows[name]
+
+
+def _outgoing(value: Column, kind: DataType) -> Column:
+    return to_zoned(value) if isinstance(kind, TimestampType) else value.cast(kind)
+
+
+def _sortable_text(number: Column) -> Column:
+    """A 64-bit integer as 16 hexadecimal digits that sort as the numbers do."""
+    return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")

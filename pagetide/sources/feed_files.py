@@ -1,8 +1,9 @@
 """The live feed as it was captured: text files of server-sent events.
 
-Whatever holds the connection writes the lines to a new file every few seconds or megabytes,
-and moves it into one folder when it is complete. A file's name begins with a number that
-rises from file to file, such as ``1743638400.txt``.
+Whatever holds the connection writes the lines to a new file every few seconds or megabytes, and
+moves it into one folder when it is complete. A file's name is a number that rises from file to
+file, such as its time in seconds or milliseconds: ``1743638400000.txt``. While a file is being
+written, its name must begin with a dot or an underscore.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,24 +11,37 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.clock import from_zoned
 
-_LINES_PER_FILE = 10**9
+LINES_PER_FILE = 10**6
+GREATEST_NUMBER = 2**63 // LINES_PER_FILE - 1
+
+# Without leading zeros or other endings, no two names have the same number.
+_NAME = r"\A(0|[1-9][0-9]*)\.txt\z"
 # A line of server-sent events ends in CR LF, LF or CR.
 _LINE_END = r"\r\n|[\r\n]"
+_MISFIT = (
+    f"the capture %s cannot be placed: it must be named <number>.txt, with a number up to "
+    f"{GREATEST_NUMBER}, and hold at most {LINES_PER_FILE} lines; rename or split it and restart"
+)
 
 
 def stream_feed_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The captured lines as a stream with the columns of ``schemas.FEED_LINES``.
 
-    A file counts as one connection, and its lines as received when it was last written. Line
-    ids follow from a file's number and the line's place in it, so a restart gives the same ids.
+    A file counts as one connection, and its lines as received when it was last written. Line ids
+    follow from a file's number and the line's place in it, so they are unique and a restart gives
+    the same. A file that breaks the rule stops the stream with an error until it is renamed.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(folder, wholetext=True, pathGlobFilter="[0-9]*")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
     text = F.regexp_replace("value", rf"(?:{_LINE_END})\z", "")
-    lines = files.select(
-        F.regexp_extract("_metadata.file_name", r"\A\d+", 0).cast("bigint").alias("connection_id"),
+    lines = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("name"),
+        F.regexp_extract("_metadata.file_name", _NAME, 1).try_cast("bigint").alias("connection_id"),
         from_zoned(F.col("_metadata.file_modification_time")).alias("received_at"),
         F.posexplode(F.split(text, _LINE_END)).alias("place", "line_text"),
     )
-    line_id = F.col("connection_id") * _LINES_PER_FILE + F.col("place")
-    return lines.select(line_id.alias("line_id"), "connection_id", "received_at", "line_text")
+    number, place = F.col("connection_id"), F.col("place")
+    fits = (number <= GREATEST_NUMBER) & (place < LINES_PER_FILE)
+    refusal = F.raise_error(F.format_string(_MISFIT, "name"))
+    placed = lines.where(F.when(fits, True).otherwise(refusal))
+    line_id = (number * LINES_PER_FILE + place).alias("line_id")
+    return placed.select(line_id, "connection_id", "received_at", "line_text")

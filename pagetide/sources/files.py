@@ -1,6 +1,7 @@
 """Small bookkeeping files, on whichever file system Spark itself reads the path from."""
 
 import json
+import time
 import uuid
 from typing import Any
 
@@ -16,6 +17,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         found = self._files.globStatus(self._child(pattern)) or []
@@ -48,5 +53,19 @@ class Folder:
                 return False
             raise
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{name} cannot become {new_name} in {self._path.toString()}")
+
+    def date_in_order(self, names: list[str]) -> None:
+        """Make the files' modification times rise in this order, which file streams follow."""
+        now = int(time.time())
+        for age, name in enumerate(reversed(names)):
+            path, millis = self._child(name), (now - age) * 1000
+            self._files.setTimes(path, millis, -1)
+            if self._files.getFileStatus(path).getModificationTime() != millis:
+                raise OSError(f"the file system does not let {path.toString()} be dated")
+
     def _child(self, name: str):
         return self._path_class(self._path, name)

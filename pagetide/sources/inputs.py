@@ -34,7 +34,7 @@ def stream_files(
 
     A batch takes ``files_per_batch`` files, or else about one task's worth of bytes per core.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -7,15 +7,17 @@ with a mark that names the batch, and a repeated batch skips the tables that hav
 import logging
 import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagetide.session import is_single_machine, with_settings
-from pagetide.sources.day_table import Change, DayTable, Marks
+from pagetide.plans.lineage import materialize
+from pagetide.session import with_settings
+from pagetide.sources.day_table import DayTable, Marks
 from pagetide.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -55,10 +57,10 @@ class Batch:
         """Whether an earlier attempt at this batch has written the table already."""
         return table.marks().get(self.writer, -1) >= self.number
 
-    def append_to(self, table: DayTable, rows: DataFrame) -> None:
+    def append_to(self, table: DayTable, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add ``rows`` to a table, unless an earlier attempt at this batch has done so."""
         if not self.is_in(table):
-            table.append(rows, self.mark)
+            table.append(rows, {**self.mark, **(marks or {})})
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -75,11 +77,7 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that passes each of its batches to ``handle``."""
-    # Batch numbers begin again with a new checkpoint, so the marks' name must be new as well.
-    folder = Folder(stream.sparkSession, checkpoint)
-    if not folder.has(_IDENTITY_FILE):
-        folder.create_json(_IDENTITY_FILE, f"stream-{uuid.uuid4().hex}")
-    name = folder.read_json(_IDENTITY_FILE)
+    name = writer_name(stream.sparkSession, checkpoint)
     writer = stream.writeStream.outputMode(mode).foreachBatch(
         lambda rows, number: handle(Batch(rows, number, name))
     )
@@ -88,31 +86,42 @@ def start_batches(
 
 def start_stateful(
     stream: DataFrame,
-    table: DayTable,
+    handle: Callable[[Batch], None],
     checkpoint: str,
     trigger: Trigger,
-    mode: str = "append",
-    finish: Change = lambda rows: rows,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Start a stream that keeps state in Spark's stores and appends its output to ``table``.
+    """As :func:`start_batches`, for a stream that keeps state in Spark's stores.
 
-    ``finish`` turns a batch's output into the table's rows. ``STATE_SETTINGS`` apply where the
-    session has no setting of its own.
+    Each batch is computed exactly once, which saves its state, so ``handle`` may read its rows
+    often or not at all. ``STATE_SETTINGS`` apply where the session has no setting of its own.
     """
 
-    def write(batch: Batch) -> None:
-        if batch.is_in(table):
-            # State is saved only when the rows are computed, needed or not.
-            batch.rows.write.format("noop").mode("append").save()
-        batch.append_to(table, finish(batch.rows))
+    def computed(batch: Batch) -> None:
+        handle(replace(batch, rows=materialize(batch.rows)))
 
     spark = stream.sparkSession
-    settings = dict(STATE_SETTINGS)
-    if is_single_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    unset = {k: v for k, v in STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
     with with_settings(spark, unset):
-        return start_batches(stream, write, checkpoint, trigger, mode)
+        return start_batches(stream, computed, checkpoint, trigger, mode)
+
+
+def keyed_state(stream: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream over all its batches, so that each batch tells its own rows from earlier.
+
+    The aggregates may use ``batch_time``, which names the batch that brought a row. In update mode
+    the result has a row for each key of the running batch, whose name is in the column ``now``.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*key).agg(*aggregates).withColumn("now", F.current_timestamp())
+
+
+def writer_name(spark: SparkSession, checkpoint: str) -> str:
+    """The name of a stream's marks, which like its batch numbers is new with each checkpoint."""
+    folder = Folder(spark, checkpoint)
+    if not folder.has(_IDENTITY_FILE):
+        folder.create_json(_IDENTITY_FILE, f"stream-{uuid.uuid4().hex}")
+    return folder.read_json(_IDENTITY_FILE)
 
 
 def has_run(spark: SparkSession, checkpoint: str) -> bool:

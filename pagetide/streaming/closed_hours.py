@@ -1,81 +1,103 @@
 """Count pages per hour and site straight from the log, writing each hour once when it closes."""
 
 import logging
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.clock import from_zoned, moment, to_zoned
+from pagetide.functions.clock import from_zoned, hours, moment, to_zoned
 from pagetide.ingest.events import accepted_events
 from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import hourly_stats
 from pagetide.schemas import HOURLY_STATS
 from pagetide.sources.day_table import DayTable
+from pagetide.sources.inputs import literal_rows
 from pagetide.store.pages import has_site
-from pagetide.streaming.batches import LIVE, Trigger, has_run, start_stateful
+from pagetide.streaming.batches import LIVE, Batch, Trigger, has_run, start_stateful
 
 logger = logging.getLogger(__name__)
 
-ALLOWANCE = "6 hours"
+ALLOWANCE = timedelta(hours=6)
+
+_LATE = "batch_id bigint, last_logged_at timestamp_ntz, late_rows bigint"
 _CLOSED_UNTIL = "closed_until"
+# The newest event time through the last batch, and through the one before it.
+_NEWEST, _NEWEST_BEFORE = "newest", "newest_before"
+
+
+class ClosedHours:
+    """The final hourly ``counts``, and for each batch how many rows came too ``late``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.counts = DayTable(spark, f"{path}/counts", HOURLY_STATS, "hour_bucket")
+        self.late = DayTable(spark, f"{path}/late", _LATE, "last_logged_at")
 
-def open_closed_hours(spark: SparkSession, path: str) -> DayTable:
-    """The table of final hourly counts at ``path``."""
-    return DayTable(spark, path, HOURLY_STATS, "hour_bucket")
+    def late_rows(self) -> int:
+        """How many rows were dropped as late over all batches and restarts, repeats included."""
+        return self.late.read().agg(F.sum("late_rows")).first()[0] or 0
 
 
 def start_hour_counts(
     records: DataFrame,
-    table: DayTable,
+    table: ClosedHours,
     checkpoint: str,
     trigger: Trigger = LIVE,
-    allowance: str = ALLOWANCE,
+    allowance: timedelta = ALLOWANCE,
 ) -> StreamingQuery:
     """Append an hour's counts once the newest event is ``allowance`` past its end.
 
     Spark holds one entry per page until its hour closes, so memory stays at about ``allowance``
     worth of page keys. Repeats of an event fall together before the shuffle and count once.
-    Events of closed hours are dropped.
+    Events of closed hours are dropped, and their number is stored and logged for each batch.
     """
-    pages = (
-        accepted_events(records)
-        .where(has_site())
-        .withColumn("instant", to_zoned(F.col("created_at")))
-        .withWatermark("instant", allowance)
+    events = accepted_events(records).where(has_site())
+    closed_pages = (
+        events.withColumn("instant", to_zoned(F.col("created_at")))
+        .withWatermark("instant", f"{allowance // timedelta(seconds=1)} seconds")
         .groupBy(F.window("instant", "1 hour"), "domain", "page_id", "created_at")
         .count()
     )
-    return start_stateful(pages, table, checkpoint, trigger, finish=partial(_hour_counts, table))
+
+    def write(batch: Batch) -> None:
+        batch.append_to(table.counts, _hour_counts(table.counts, batch.rows))
+        if not batch.is_in(table.late):
+            _record_lateness(batch, table.late, allowance)
+
+    # The aggregation does not say what it drops, so the times of all arrivals travel beside it.
+    arrivals = events.select("logged_at", "created_at", "event_hour")
+    both = closed_pages.unionByName(arrivals, allowMissingColumns=True)
+    return start_stateful(both, write, checkpoint, trigger, "append")
 
 
-def close_open_hours(table: DayTable, checkpoint: str) -> None:
+def close_open_hours(table: ClosedHours, checkpoint: str) -> None:
     """At the end of the input, append the hours that a stopped stream still holds open.
 
     They stay closed: if the stream is started again, it writes only later hours.
     """
-    if not has_run(table.spark, checkpoint):
+    counts = table.counts
+    if not has_run(counts.spark, checkpoint):
         return
-    state = table.spark.read.format("statestore").load(checkpoint)
-    remaining = materialize(_hour_counts(table, state.select("key.*")))
+    state = counts.spark.read.format("statestore").load(checkpoint)
+    remaining = materialize(_hour_counts(counts, state.select("key.*")))
     if last := remaining.agg(F.max("hour_bucket")).first()[0]:
-        table.append(remaining, {_CLOSED_UNTIL: last})
-
-
-def report_late_rows(query: StreamingQuery) -> int:
-    """Log and return how many rows the stream's recent batches dropped as late.
-
-    Repeats of an event within one batch count as one row.
-    """
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    logger.info("%d rows were dropped as late", dropped)
-    return dropped
+        counts.append(remaining, {_CLOSED_UNTIL: last})
+    logger.info("%d rows in all were dropped as late", table.late_rows())
+
+
+def _record_lateness(batch: Batch, late: DayTable, allowance: timedelta) -> None:
+    """A row is late if the last batch closed its hour, going by the events before that batch."""
+    closer, newest = late.time_mark(_NEWEST_BEFORE), late.time_mark(_NEWEST)
+    due = F.col("event_hour") + hours(1) + F.lit(allowance)
+    is_late = due <= moment(closer) if closer else F.lit(False)
+    arrivals = batch.rows.dropna(subset="logged_at")
+    figures = arrivals.agg(F.max("logged_at"), F.count_if(is_late), F.max("created_at"))
+    logged, dropped, created = figures.first()
+    rows = literal_rows(late.spark, _LATE, [(batch.number, logged, dropped)] if logged else [])
+    marks = {_NEWEST_BEFORE: newest, _NEWEST: max(filter(None, [newest, created]), default=None)}
+    batch.append_to(late, rows, marks)
+    logger.info("batch %d: %d rows were dropped as late", batch.number, dropped)
 
 
 def _hour_counts(table: DayTable, pages: DataFrame) -> DataFrame:

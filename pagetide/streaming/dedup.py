@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.events import accepted_events, field
+from pagetide.operators.joins import lookup_join
 from pagetide.schemas import LOG_ORDER, LOG_POSITION
 from pagetide.sources.day_table import DayTable
-from pagetide.streaming.batches import LIVE, Trigger, start_stateful
+from pagetide.streaming.batches import LIVE, Trigger, keyed_state, start_stateful
 
 PASSED = (
     f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
@@ -32,30 +33,26 @@ def start_dedup(
 
     Ids are remembered for good. A record without an id always passes.
     """
-    payloads = records.select(*LOG_ORDER, "payload")
+    payloads = accepted_events(records).select(*LOG_ORDER, "payload")
     both = _first_deliveries(records).unionByName(payloads, allowMissingColumns=True)
-    return start_stateful(both, passed, checkpoint, trigger, "update", _with_payloads)
+    return start_stateful(
+        both, lambda batch: batch.append_to(passed, _with_payloads(batch.rows)), checkpoint, trigger
+    )
 
 
 def _first_deliveries(records: DataFrame) -> DataFrame:
-    """For each id that a batch holds, its first delivery ever. An earlier batch always wins."""
+    """The first delivery of each id that a batch holds and no earlier batch held."""
     event_id = field("meta.id")
     stand_in = F.when(event_id.isNull(), F.struct("log_partition", "log_offset"))
-    return (
-        accepted_events(records)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(event_id.alias("event_id"), stand_in.alias("stand_in"))
-        .agg(F.min(F.struct("batch_time", *LOG_ORDER, "page_id", "created_at")).alias("first"))
-        .select("event_id", "first.*")
-        .drop("batch_time")
+    firsts = keyed_state(
+        accepted_events(records),
+        [event_id.alias("event_id"), stand_in.alias("stand_in")],
+        F.min(F.struct("batch_time", *LOG_ORDER, "page_id", "created_at")).alias("first"),
     )
+    return firsts.where("first.batch_time = now").select("event_id", "first.*").drop("batch_time")
 
 
 def _with_payloads(rows: DataFrame) -> DataFrame:
-    """The positions that have a verdict and a payload: the first deliveries of this batch."""
-    values = ("event_id", "page_id", "created_at", "payload")
-    return (
-        rows.groupBy(*LOG_ORDER)
-        .agg(*(F.max(name).alias(name) for name in values))
-        .dropna(subset=["page_id", "payload"])
-    )
+    """The first deliveries of a batch, each joined by the payload at its position."""
+    payloads = rows.dropna(subset="payload").select(*LOG_ORDER, "payload")
+    return lookup_join(payloads, rows.where(F.isnull("payload")).drop("payload"), LOG_ORDER)

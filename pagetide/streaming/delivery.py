@@ -2,25 +2,26 @@
 
 A join of the two streams would pair every line of a repeated event with every record of it,
 and would drop whatever falls behind its watermark. Here both are *sightings* of an event id
-on one timeline, and a line's match is simply the next record on it.
+on one timeline, and a line's match is simply the next record on it. Timelines are cut into slots
+of ten minutes, so a batch consults only the sightings that are close to its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.clock import hour_of, micros_between, minutes, moment
+from pagetide.functions.clock import floor_to, micros_between, minutes, moment
 from pagetide.ingest.events import field, with_event
 from pagetide.ingest.feed import payload_lines
 from pagetide.operators.ordered import Scanner, by_group_size, least_after
 from pagetide.sources.day_table import DayTable
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import History
+from pagetide.streaming.batches import LIVE, Batch, Trigger, keyed_state, start_stateful
 
 PATIENCE_MINUTES = 10
 
 _FINDINGS = "line_id bigint, event_id string, received_at timestamp_ntz, logged_at timestamp_ntz"
 _LOG_FRONT = "log_front"
+_TIMELINE = ("event_id", "slot")
 
 
 class DeliveryTable:
@@ -59,27 +60,36 @@ def start_delivery_watch(
     in_log = with_event(records, ["meta.id"]).select(
         event_id, F.col("logged_at").alias("seen_at"), F.lit(True).alias("in_log")
     )
-    sightings = on_feed.unionByName(in_log, allowMissingColumns=True).withColumn(
-        "event_hour", hour_of(F.col("seen_at"))
-    )
-    history = History(sightings, checkpoint)
+    timelines = _timelines(on_feed.unionByName(in_log, allowMissingColumns=True))
 
     def update(batch: Batch) -> None:
         if batch.is_in(table.findings):
             return
-        everything = history.record(batch, batch.rows)
-        # Even a record without an id shows how far the log has come.
-        newest = everything.where("in_log").agg(F.max("seen_at")).first()[0]
+        newest = batch.rows.agg(F.max("log_front")).first()[0]
         front = max(filter(None, [newest, table.findings.time_mark(_LOG_FRONT)]), default=None)
-        fresh = everything.dropna(subset="event_id")
-        earlier = history.earlier(batch, fresh, ["event_id"], margin_hours=1)
-        timeline = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
-            earlier.withColumn("is_fresh", F.lit(False))
-        )
-        findings = by_group_size(timeline, ["event_id"], _findings)
-        table.findings.append(findings, {**batch.mark, _LOG_FRONT: front})
-
-    return start_batches(sightings, update, checkpoint, trigger)
+        timeline = batch.rows.select(*_TIMELINE, "now", F.inline("sightings"))
+        timeline = timeline.withColumn("is_fresh", F.col("batch_time") == F.col("now"))
+        findings = by_group_size(timeline.drop("now", "batch_time"), _TIMELINE, _findings)
+        batch.append_to(table.findings, findings, {_LOG_FRONT: front})
+
+    return start_stateful(timelines, update, checkpoint, trigger)
+
+
+def _timelines(sightings: DataFrame) -> DataFrame:
+    """All sightings so far of each id and slot that a batch touches, from Spark's keyed state.
+
+    A record is also entered in the slot before its own, whose lines it may still answer. One
+    without an id only shows how far the log has come.
+    """
+    own = floor_to(F.col("seen_at"), PATIENCE_MINUTES * 60)
+    slots = F.array_compact(F.array(own, F.when(F.col("in_log"), own - minutes(PATIENCE_MINUTES))))
+    sighting = F.struct("seen_at", "in_log", "line_id", "batch_time")
+    return keyed_state(
+        sightings.withColumn("slot", F.explode(slots)),
+        _TIMELINE,
+        F.collect_set(F.when(F.isnotnull("event_id"), sighting)).alias("sightings"),
+        F.max(F.when(F.col("in_log"), F.col("seen_at"))).alias("log_front"),
+    )
 
 
 def _findings(timeline: DataFrame, scan: Scanner) -> DataFrame:
@@ -87,7 +97,7 @@ def _findings(timeline: DataFrame, scan: Scanner) -> DataFrame:
     record = F.when(F.col("in_log"), F.struct("seen_at", "is_fresh"))
     # Lines sort before the records of the same instant, so those count as coming after them.
     order = ["seen_at", "in_log", "line_id"]
-    scanned = scan(timeline, ["event_id"], order, next=least_after(record))
+    scanned = scan(timeline, _TIMELINE, order, next=least_after(record))
     matches = F.col("next.seen_at") <= _deadline(F.col("seen_at"))
     return scanned.where(
         ~F.col("in_log") & (F.col("is_fresh") | (matches & F.col("next.is_fresh")))

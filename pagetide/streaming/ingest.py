@@ -3,17 +3,27 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.functions.clock import epoch_micros
+from pagetide.ingest.events import last_deliveries
 from pagetide.ingest.feed import feed_messages
-from pagetide.ingest.intake import take_in, with_verdicts
+from pagetide.ingest.intake import Intake, take_in, with_verdicts
 from pagetide.plans.parallel import in_parallel
 from pagetide.sources.event_log import LIVE_BATCH_RECORDS, EventLog, Start, start_positions
+from pagetide.sources.external import ExternalTable
 from pagetide.sources.inputs import literal_rows
-from pagetide.store.page_store import PROGRESS, PageStore
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches, start_stream
+from pagetide.store.page_store import LOGGED_UNTIL, PROGRESS, PageStore
+from pagetide.streaming.batches import (
+    LIVE,
+    Batch,
+    Trigger,
+    start_batches,
+    start_stream,
+    writer_name,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +32,8 @@ def start_relay(
     lines: DataFrame, log: EventLog, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Publish the well-formed payloads of a stream of feed lines, and record the broken ones."""
-    return start_stream(log.publisher(feed_messages(lines)), checkpoint, trigger)
+    publisher = log.publisher(feed_messages(lines), writer_name(lines.sparkSession, checkpoint))
+    return start_stream(publisher, checkpoint, trigger)
 
 
 def start_ingest(
@@ -42,6 +53,32 @@ def start_ingest(
     return start_batches(records, lambda batch: _store_batch(batch, store), checkpoint, trigger)
 
 
+def start_external_ingest(
+    spark: SparkSession,
+    log: EventLog,
+    table: ExternalTable,
+    checkpoint: str,
+    start: Start = "earliest",
+    batch_records: int | None = LIVE_BATCH_RECORDS,
+    trigger: Trigger = LIVE,
+) -> StreamingQuery:
+    """Stream the log's accepted events straight into the keyed page table of another system.
+
+    A failed write stops the stream before the batch is committed, and a restart tries it again.
+    A page's version is its place in the log, so a batch that is written twice changes nothing.
+    """
+    version = [epoch_micros(F.col("logged_at")), F.col("log_partition"), F.col("log_offset")]
+
+    def write(batch: Batch) -> None:
+        with take_in(batch.rows) as intake:
+            if intake.total("accepted"):
+                table.upsert(last_deliveries(intake.accepted()), version)
+        _log_batch(batch, intake)
+
+    records = with_verdicts(log.stream(spark, checkpoint, start, batch_records))
+    return start_batches(records.drop("payload"), write, checkpoint, trigger)
+
+
 def _store_batch(batch: Batch, store: PageStore) -> None:
     """Store a batch's pages, its faulty records and its figures; write nothing that is empty."""
     with take_in(batch.rows) as intake:
@@ -52,7 +89,13 @@ def _store_batch(batch: Batch, store: PageStore) -> None:
             (store.progress, literal_rows(store.spark, PROGRESS, figures).coalesce(1), "records"),
         ]
         due = [(table, rows) for table, rows, count in outputs if intake.total(count)]
-        in_parallel(store.spark, (partial(batch.append_to, *output) for output in due))
+        reached = [store.logged_until(), *(tally.last_logged_at for tally in intake.tallies)]
+        marks = {LOGGED_UNTIL: max(filter(None, reached), default=None)}
+        in_parallel(store.spark, (partial(batch.append_to, *output, marks) for output in due))
+    _log_batch(batch, intake)
+
+
+def _log_batch(batch: Batch, intake: Intake) -> None:
     totals = map(intake.total, ("records", "accepted", "rejected"))
     logger.info("batch %d: %d records, %d stored, %d rejected", batch.number, *totals)
 

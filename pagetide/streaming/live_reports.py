@@ -1,126 +1,74 @@
 """Keep the three reports up to date from a stream of store writes.
 
-A rewrite takes back what its page counted for before, which a streaming aggregation cannot
-do, and lateness is judged by each write's own ``written_at`` rather than by a watermark. So
-each job keeps the writes it has taken in a table by event hour and consults only the hours
-that a batch touches. The result does not depend on the order or the cuts of the stream.
+Each batch is turned into signed changes of its own pages, and only those are added to the counts.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.clock import ceil_to_hour, hours
-from pagetide.reports.definitions import bot_stats, hourly_stats, top_users
-from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS
-from pagetide.reports.windows import (
-    DUE_AFTER_HOURS,
-    WINDOW_HOURS,
-    Starts,
-    WindowedPages,
-    hour_range,
-    hours_of,
-)
-from pagetide.schemas import PAGE_KEY
+from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
+from pagetide.reports.windows import net_per_window
 from pagetide.sources.day_table import DayTable
-from pagetide.store.history import visible_to_readers
-from pagetide.store.pages import current_pages
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import History
+from pagetide.store.pages import has_site
+from pagetide.streaming.batches import LIVE, Batch, Trigger, start_stateful
+from pagetide.streaming.page_changes import hourly_changes, window_changes
+from pagetide.streaming.shortlist import Shortlist
 
 
 def start_hourly_stats(
-    writes: DataFrame, table: DayTable, checkpoint: str, trigger: Trigger = LIVE
+    writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the pages per hour and site, taking writes until the hour's last report run."""
-    return _start_counts(
-        _in_time(writes, "domain"),
-        lambda rows: hourly_stats(current_pages(rows)),
-        table,
-        checkpoint,
-        trigger,
-    )
+    changes = hourly_changes(writes, ["domain"]).where(has_site())
+    names = {"event_hour": "hour_bucket", "sign": "page_count"}
+    update = _adding_to(reports.hourly, lambda rows: rows.withColumnsRenamed(names))
+    return start_stateful(changes.select("domain", *names), update, checkpoint, trigger)
 
 
 def start_bot_stats(
-    writes: DataFrame, table: DayTable, checkpoint: str, trigger: Trigger = LIVE
+    writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the bot pages per window and site, each window taking writes until it is due."""
-    return _start_counts(
-        _in_time(writes, "domain", "is_bot"),
-        lambda rows: bot_stats(as_windows_saw_them(rows)),
-        table,
-        checkpoint,
-        trigger,
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return net_per_window(rows, "domain").withColumnRenamed("page_count", "created_by_bots")
+
+    changes = window_changes(writes, ["domain", "is_bot"]).where(F.col("is_bot") & has_site())
+    return start_stateful(changes, _adding_to(reports.bots, count), checkpoint, trigger)
 
 
 def start_top_users(
-    writes: DataFrame, table: DayTable, checkpoint: str, trigger: Trigger = LIVE
+    writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Keep each window's top users. The windows that a batch reaches are ranked anew."""
-    writes = _in_time(writes, "user_id", "user_name", "title")
-    history = History(writes, checkpoint)
+    """Keep each window's top users. Titles are only appended; readers join them to the leaders."""
+    shortlist = Shortlist(reports.live_pages, f"{checkpoint}/shortlist")
 
     def update(batch: Batch) -> None:
-        if batch.is_in(table):
-            return
-        fresh = history.record(batch, batch.rows)
-        reach = fresh.groupBy("event_hour").agg(F.min(_first_window())).collect()
-        if starts := {start for hour, first in reach for start in hour_range(first, hour)}:
-            pages = as_windows_saw_them(history.read(hours_of(starts)), starts)
-            table.replace_times(starts, top_users(pages.materialized()), batch.mark)
+        table = reports.top_users
+        if not batch.is_in(table):
+            batch.append_to(reports.live_pages, batch.rows)
+            starts = shortlist.take_in(batch)
+            table.replace_times(starts, table.padded(shortlist.leaders(starts)), batch.mark)
 
-    return start_batches(writes, update, checkpoint, trigger)
+    changes = window_changes(writes, ["user_id", "user_name", "title"])
+    return start_stateful(changes, update, checkpoint, trigger)
 
 
 STREAMS = {HOURLY: start_hourly_stats, BOTS: start_bot_stats, TOP_USERS: start_top_users}
 
 
-def as_windows_saw_them(writes: DataFrame, starts: Starts = None) -> WindowedPages:
-    """Let a write count in each window that fell due while it was its page's latest."""
-    span = {
-        "first_start": F.col("visible_at"),
-        "last_start": F.coalesce(F.col("hidden_at") - hours(1), "event_hour"),
-    }
-    spans = visible_to_readers(writes, _first_window()).withColumns(span)
-    return WindowedPages(spans.drop("write_id", "written_at", "visible_at", "hidden_at"), starts)
-
-
-def _first_window() -> Column:
-    """The first of its six windows that a write is in time for; null if it missed them all."""
-    hour = F.col("event_hour")
-    still_open = ceil_to_hour(F.col("written_at")) - hours(DUE_AFTER_HOURS)
-    return F.when(still_open <= hour, F.greatest(still_open, hour - hours(WINDOW_HOURS - 1)))
-
-
-def _in_time(writes: DataFrame, *values: str) -> DataFrame:
-    timely = writes.where(F.col("written_at") <= F.col("event_hour") + hours(DUE_AFTER_HOURS))
-    return timely.select(*PAGE_KEY, "write_id", "written_at", *values)
-
-
-def _start_counts(
-    writes: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
-    table: DayTable,
-    checkpoint: str,
-    trigger: Trigger,
-) -> StreamingQuery:
-    """Add what a batch's pages count for now, less what the same pages counted for before."""
-    history = History(writes, checkpoint)
+def _adding_to(table: DayTable, count: Callable[[DataFrame], DataFrame]) -> Callable[[Batch], None]:
+    """Add to the table's one figure what ``count`` makes of a batch; a row that reaches 0 goes."""
     (figure,) = set(table.columns) - set(table.key)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(table.key).agg(F.sum(figure).alias(figure)).where(F.col(figure) > 0)
+        return rows.groupBy(table.key).agg(F.sum(figure).alias(figure)).where(F.col(figure) != 0)
 
     def update(batch: Batch) -> None:
-        if batch.is_in(table):
-            return
-        fresh = history.record(batch, batch.rows)
-        earlier = history.earlier(batch, fresh, PAGE_KEY)
-        taken_back = count(earlier).withColumn(figure, -F.col(figure))
-        table.merge(count(fresh.unionByName(earlier)).union(taken_back), add_up, batch.mark)
-
-    return start_batches(writes, update, checkpoint, trigger)
+        if not batch.is_in(table):
+            table.merge(add_up(count(batch.rows)), add_up, batch.mark)
+
+    return update

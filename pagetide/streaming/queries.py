@@ -1,7 +1,7 @@
 """Run the streams over a folder of input tables to their end, and return the tables they keep.
 
-Streams whose result does not depend on order read the tables' files in place. The two that
-need the log in time order get it replayed in instalments, and restart for each.
+Streams whose result does not depend on order read the tables' files in place. Those that
+need the log in time order run over one sorted copy of it.
 """
 
 from datetime import datetime
@@ -15,16 +15,29 @@ from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
-from pagetide.sources.backlog import bounded_backlog, in_log_order
-from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
+from pagetide.sources.backlog import in_log_order, within_limit
+from pagetide.sources.event_log import (
+    BULK_BATCH_RECORDS,
+    BULK_SEGMENT_RECORDS,
+    LIVE_BATCH_RECORDS,
+    FolderLog,
+)
+from pagetide.sources.file_tables import export_pages
 from pagetide.sources.inputs import read_table, stream_table, table_path
 from pagetide.store.page_store import PageStore
-from pagetide.streaming import closed_hours, live_reports
+from pagetide.store.pages import read_pages
+from pagetide.streaming import live_reports
 from pagetide.streaming.batches import DRAIN, run_with_restarts
 from pagetide.streaming.chain import run_chain
+from pagetide.streaming.closed_hours import ClosedHours, close_open_hours, start_hour_counts
 from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
-from pagetide.streaming.ingest import partition_progress, start_ingest, start_relay
+from pagetide.streaming.ingest import (
+    partition_progress,
+    start_external_ingest,
+    start_ingest,
+    start_relay,
+)
 from pagetide.streaming.report_loop import ReportLoop, run_side_by_side
 from pagetide.streaming.sessions import SessionTable, start_sessions
 from pagetide.streaming.site_totals import open_site_totals, start_site_totals
@@ -39,22 +52,35 @@ def feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "feed_lines")
     run_with_restarts(lambda: start_relay(lines, log, checkpoint, DRAIN))
     return with_event(log.read(spark), ["meta.id"]).select(
-        F.col("log_offset").alias("line_id"),
+        "line_id",
         "connection_id",
         field("meta.id").alias("event_id"),
         F.col("payload").cast("string").alias("message"),
     )
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, batch_records: int = BULK_BATCH_RECORDS
+) -> DataFrame:
     """Ingest the whole log into a new store in bounded batches, and return its pages."""
-    target, checkpoint = _locations(spark, "ingest")
-    log, limit = bounded_backlog(spark, table_path(data_dir, "log_records"))
-    store = PageStore(spark, target)
-    run_with_restarts(lambda: start_ingest(log, store, checkpoint, "earliest", limit, DRAIN))
+    store = PageStore(spark, work_folder(spark, "ingest"))
+    for log, checkpoint in _bounded_logs(spark, data_dir, batch_records):
+        begin = partial(start_ingest, log, store, checkpoint, "earliest", batch_records, DRAIN)
+        run_with_restarts(begin)
     return store.pages().select(*PAGE_COLUMNS)
 
 
+def external_table_ingest(
+    spark: SparkSession, data_dir: str, batch_records: int = BULK_BATCH_RECORDS
+) -> DataFrame:
+    """Ingest the whole log into the existing pages as plain files, and read that table back."""
+    table = export_pages(read_pages(spark, data_dir), work_folder(spark, "external-pages"))
+    for log, checkpoint in _bounded_logs(spark, data_dir, batch_records):
+        pace = {"batch_records": batch_records, "trigger": DRAIN}
+        run_with_restarts(partial(start_external_ingest, spark, log, table, checkpoint, **pace))
+    return table.read_pages(spark).withColumnsRenamed(table.names)
+
+
 def stream_ingest_from_latest(
     spark: SparkSession, data_dir: str, first_start: datetime = DEFAULT_FIRST_START
 ) -> DataFrame:
@@ -71,22 +97,32 @@ def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_digest(run_chain(lines, work_folder(spark, "chain")))
 
 
-def live_ingest_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_ingest_with_reports(
+    spark: SparkSession,
+    data_dir: str,
+    batch_records: int = LIVE_BATCH_RECORDS,
+    every: str = "200 milliseconds",
+) -> DataFrame:
     """Run the ingest and the report loop side by side over one store; return the runs made.
 
-    The store starts with the existing pages. Since the tables lie in the past, the loop's
-    clock is not the wall clock but the time of the store's latest write, which moves on as
-    the ingest works through the log. Like any live run, a report sees the pages stored by then.
+    The store starts with the existing pages. Since the tables lie in the past, the loop looks
+    ``every`` so often not at the wall clock but at how far the ingest has come in the log's time.
+    Like any live run, a report sees the pages stored by then.
     """
     target, checkpoint = _locations(spark, "live")
-    log = FolderLog(table_path(data_dir, "log_records"))
+    log = _ordered_log(spark, data_dir, batch_records)
     store, reports = PageStore(spark, f"{target}/store"), ReportStore(spark, f"{target}/reports")
     store.load(read_table(spark, data_dir, "page_rows"))
-    loop = ReportLoop(store, reports, store.last_write)
+    loaded_until = store.last_write()
+
+    def clock() -> datetime | None:
+        return max(filter(None, [loaded_until, store.logged_until()]), default=None)
+
     run_side_by_side(
-        lambda: start_ingest(log, store, f"{checkpoint}/ingest", "earliest", None, DRAIN),
-        loop,
+        lambda: start_ingest(log, store, f"{checkpoint}/ingest", "earliest", batch_records, DRAIN),
+        ReportLoop(store, reports, clock),
         f"{checkpoint}/reports",
+        every,
     )
     return reports.runs()
 
@@ -106,23 +142,26 @@ def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept_live(spark, data_dir, TOP_USERS)
 
 
-def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watermarked_counts(
+    spark: SparkSession, data_dir: str, batch_records: int = BULK_BATCH_RECORDS
+) -> DataFrame:
     """Pages per hour and site from the log, each hour written once when it closed."""
     target, checkpoint = _locations(spark, "closed-hours")
-    table = closed_hours.open_closed_hours(spark, target)
-    for records in in_log_order(read_table(spark, data_dir, "log_records")):
-        begin = partial(closed_hours.start_hour_counts, records, table, checkpoint, DRAIN)
-        closed_hours.report_late_rows(run_with_restarts(begin))
-    closed_hours.close_open_hours(table, checkpoint)
-    return table.read()
+    table, log = ClosedHours(spark, target), _ordered_log(spark, data_dir, batch_records)
+    records = log.stream(spark, checkpoint, "earliest", batch_records)
+    run_with_restarts(lambda: start_hour_counts(records, table, checkpoint, DRAIN))
+    close_open_hours(table, checkpoint)
+    return table.counts.read()
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(
+    spark: SparkSession, data_dir: str, batch_records: int = BULK_BATCH_RECORDS
+) -> DataFrame:
     """The first delivery of each event in the log."""
     target, checkpoint = _locations(spark, "dedup")
-    passed = open_passed_events(spark, target)
-    for records in in_log_order(read_table(spark, data_dir, "log_records")):
-        run_with_restarts(partial(start_dedup, records, passed, checkpoint, DRAIN))
+    passed, log = open_passed_events(spark, target), _ordered_log(spark, data_dir, batch_records)
+    records = log.stream(spark, checkpoint, "earliest", batch_records)
+    run_with_restarts(lambda: start_dedup(records, passed, checkpoint, DRAIN))
     return passed.read().drop("payload")
 
 
@@ -159,9 +198,20 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{folder}/target", f"{folder}/checkpoint"
 
 
+def _bounded_logs(spark: SparkSession, data_dir: str, limit: int) -> list[tuple[FolderLog, str]]:
+    """The log in files within the limit, each part with a new checkpoint."""
+    spare, checkpoints = _locations(spark, "backlog")
+    logs = within_limit(spark, table_path(data_dir, "log_records"), limit, spare)
+    return [(log, f"{checkpoints}/{number}") for number, log in enumerate(logs)]
+
+
+def _ordered_log(spark: SparkSession, data_dir: str, limit: int) -> FolderLog:
+    records = read_table(spark, data_dir, "log_records")
+    return in_log_order(records, limit, work_folder(spark, "ordered-log"))
+
+
 def _kept_live(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     target, checkpoint = _locations(spark, f"live-{report}")
-    table = ReportStore(spark, target).table(report)
-    writes = stream_table(spark, data_dir, "page_rows")
-    run_with_restarts(lambda: live_reports.STREAMS[report](writes, table, checkpoint, DRAIN))
-    return table.read()
+    reports, writes = ReportStore(spark, target), stream_table(spark, data_dir, "page_rows")
+    run_with_restarts(lambda: live_reports.STREAMS[report](writes, reports, checkpoint, DRAIN))
+    return reports.read(report)

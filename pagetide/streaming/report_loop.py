@@ -70,11 +70,13 @@ def run_side_by_side(
     """Run the report loop for as long as the ingest runs, restarting the ingest if it fails.
 
     Reports read a fixed state of the store, so neither job waits for the other. When the
-    ingest ends, whatever has fallen due is reported before the loop stops.
+    ingest ends, whatever has fallen due is reported before the loop stops. That last run gets a
+    second attempt, and only if both fail is the error raised.
     """
     ticks = loop.start(checkpoint, every)
     try:
         run_with_restarts(begin_ingest)
+        loop.tick()
         loop.run()
     finally:
         ticks.stop()

@@ -1,57 +1,47 @@
 """Group each author's page creations into working sessions as the writes stream in.
 
 Spark's own session windows send all of an author's rows to one task, and their watermark lets
-one event time in the future close everyone's sessions. Here creations are first reduced to one
-span per author and half hour, and any stored session can still grow or be joined to another.
+one event time in the future close everyone's sessions. Here Spark's keyed state only tells which
+creations are new. These are reduced to one span per author and half hour, and then to sessions.
 """
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.functions.clock import floor_to, hours, minutes, moment
-from pagetide.operators.joins import lookup_join
-from pagetide.plans.lineage import materialize
-from pagetide.schemas import PAGE_KEY
+from pagetide.functions.clock import floor_to, hours, minutes
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_author
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import History
+from pagetide.streaming.batches import LIVE, Batch, Trigger, keyed_state, start_stateful
 
 GAP_MINUTES = 30
 LATENESS_HOURS = 6
 
 _SESSION = ("user_id", "session_start", "session_end", "page_count")
-_ENTRIES = (
-    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "page_count bigint, sign bigint"
+_SCHEMA = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, page_count bigint"
 )
 
 
 class SessionTable:
-    """Sessions as a ledger that is only added to: one that grows is cancelled and entered anew."""
+    """The sessions of each batch, only ever added to, so a batch costs as much as its own rows.
+
+    A session that goes on in later batches has a piece from each. Readers join the pieces, so any
+    session can still grow or be bridged to another, and :meth:`compact` joins them for good.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = DayTable(spark, path, _ENTRIES, "session_end")
+        self.pieces = DayTable(spark, path, _SCHEMA, "session_end")
 
     def read(self) -> DataFrame:
         """All sessions as they stand, open ones included."""
-        return _balance(self.entries.read()).drop("sign")
-
-    def within_reach(self, creations: DataFrame) -> DataFrame:
-        """The sessions of these creations' authors that end late enough to be extended."""
-        days = self.entries.days()
-        first = creations.agg(F.min("created_at")).first()[0] if days else None
-        if first is None:
-            return self.entries.read([]).drop("sign")
-        since = first - timedelta(minutes=GAP_MINUTES)
-        recent = self.entries.read(day for day in days if day >= since.date())
-        recent = recent.where(F.col("session_end") >= moment(since))
-        authors = creations.select("user_id").distinct()
-        theirs = lookup_join(recent, authors, ["user_id"], "left_semi")
-        return materialize(_balance(theirs).drop("sign"))
+        return join_spans(self.pieces.read())
+
+    def compact(self, before: date) -> None:
+        """Store the sessions that end before this day whole."""
+        self.pieces.compact(before, join_spans)
 
 
 def start_sessions(
@@ -59,20 +49,16 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep ``sessions`` from a stream of store writes. A pause of over half an hour ends one."""
     in_time = F.col("written_at") <= F.col("created_at") + hours(LATENESS_HOURS)
-    creations = writes.where(has_author() & in_time).select(*PAGE_KEY, "user_id")
-    history = History(creations, checkpoint)
+    new_creations = keyed_state(
+        writes.where(has_author() & in_time),
+        ["user_id", "created_at", "page_id"],
+        F.min("batch_time").alias("first_seen"),
+    ).where("first_seen = now")
 
     def update(batch: Batch) -> None:
-        if batch.is_in(sessions.entries):
-            return
-        fresh = history.record(batch, batch.rows.distinct())
-        spans = _spans(history.unseen(batch, fresh, creations.columns))
-        known = sessions.within_reach(fresh)
-        entered = join_spans(spans.unionByName(known)).withColumn("sign", F.lit(1))
-        cancelled = known.withColumn("sign", F.lit(-1))
-        sessions.entries.append(_balance(entered.unionByName(cancelled)), batch.mark)
+        batch.append_to(sessions.pieces, join_spans(_spans(batch.rows)))
 
-    return start_batches(creations, update, checkpoint, trigger)
+    return start_stateful(new_creations, update, checkpoint, trigger)
 
 
 def join_spans(spans: DataFrame) -> DataFrame:
@@ -103,7 +89,3 @@ def _spans(creations: DataFrame) -> DataFrame:
         )
         .select(*_SESSION)
     )
-
-
-def _balance(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_SESSION).agg(F.sum("sign").alias("sign")).where("sign != 0")

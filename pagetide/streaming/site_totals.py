@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.ingest.events import accepted_events
-from pagetide.schemas import SITE_PAGE_KEY
+from pagetide.plans.lineage import materialize
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
-from pagetide.streaming.batches import LIVE, Batch, Trigger, start_batches
-from pagetide.streaming.history import History
+from pagetide.streaming.batches import LIVE, Batch, Trigger, keyed_state, start_stateful
 
 TOTALS = (
     "domain string, page_count bigint, deliveries bigint, "
@@ -27,36 +26,37 @@ def start_site_totals(
 ) -> StreamingQuery:
     """Add each batch of log records to its sites' totals; a repeated page counts once.
 
-    Events count however late they are, so no page can ever be forgotten. Counted pages are
-    kept in a table by event hour rather than in streaming state, where they would pile up.
+    Spark's keyed state has an entry for each page, which tells whether it is new, and one for each
+    site with its other figures. Events count however late they are, so no entry expires.
     """
-    events = accepted_events(records).where(has_site()).select(*SITE_PAGE_KEY, "logged_at")
-    history = History(_per_page(events), checkpoint)
+    page_and_site = F.explode(F.array(F.struct("page_id", "created_at"), F.lit(None)))
+    figures = keyed_state(
+        accepted_events(records).where(has_site()).withColumn("page", page_and_site),
+        ["domain", "page"],
+        F.min("batch_time").alias("first_seen"),
+        F.count("*").alias("deliveries"),
+        F.min("logged_at").alias("first_logged_at"),
+        F.max("created_at").alias("last_created_at"),
+    )
+    is_site, is_new = F.isnull("page"), F.expr("first_seen = now")
+    changes = figures.where(is_site | is_new).withColumn("page_count", (~is_site).cast("bigint"))
 
     def update(batch: Batch) -> None:
         if batch.is_in(totals):
             return
-        pages = history.record(batch, _per_page(batch.rows))
-        unseen = history.unseen(batch, pages, SITE_PAGE_KEY)
-        new = unseen.select("domain", F.lit(1).alias("page_count"))
-        additions = pages.unionByName(new, allowMissingColumns=True).select(totals.columns)
-        totals.rewrite(None, lambda stored: _sum_up(additions.union(stored)), batch.mark)
-
-    return start_batches(events, update, checkpoint, trigger)
+        changed = materialize(_sum_up(batch.rows))
+        known = totals.read().join(changed, "domain", "left_semi")
+        days = totals.days_of(changed.union(known))
+        totals.rewrite(days, lambda stored: _sum_up(changed.union(stored)), batch.mark)
 
-
-def _per_page(events: DataFrame) -> DataFrame:
-    return events.groupBy(*SITE_PAGE_KEY).agg(
-        F.count("*").alias("deliveries"),
-        F.min("logged_at").alias("first_logged_at"),
-        F.col("created_at").alias("last_created_at"),
-    )
+    return start_stateful(changes.select(totals.columns), update, checkpoint, trigger)
 
 
 def _sum_up(rows: DataFrame) -> DataFrame:
+    """Page counts are additions, while a site's deliveries are a running total."""
     return rows.groupBy("domain").agg(
         F.sum("page_count").alias("page_count"),
-        F.sum("deliveries").alias("deliveries"),
+        F.max("deliveries").alias("deliveries"),
         F.min("first_logged_at").alias("first_logged_at"),
         F.max("last_created_at").alias("last_created_at"),
     )

@@ -1,6 +1,7 @@
 """The hourly report loop, alone and beside the ingest."""
 
 import threading
+import time
 from unittest.mock import Mock
 
 from pagetide.reports.runs import REPORTS
@@ -71,6 +72,29 @@ def test_reports_see_what_the_ingest_stored_beside_them(tmp_path, store, reports
     assert not store.spark.streams.active
 
 
+def test_a_failed_run_is_made_up_for_while_the_ingest_goes_on(tmp_path, store, reports, checkpoint):
+    add_file(tmp_path / "log", "log_records", [record(0, event(), logged_at=CLOCK)])
+    loop = ReportLoop(store, reports, store.logged_until)
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    ingest = start_ingest(FolderLog(str(tmp_path / "log")), store, f"{checkpoint}/ingest")
+    try:
+        with crashing("hourly"):
+            loop.start(f"{checkpoint}/reports", every="100 milliseconds")
+            wait_until(lambda: loop.failures)
+        wait_until(lambda: reports.runs().count() == len(REPORTS))
+        assert ingest.isActive
+    finally:
+        for stream in store.spark.streams.active:
+            stream.stop()
+    assert rows_of(reports.hourly.read()) == [(START, "a.example", 1)]
+
+
 def test_every_window_that_falls_due_during_the_ingest_is_reported(spark, tmp_path):
     end = after(hours=10)
     tables = save_tables(

@@ -5,15 +5,15 @@ from datetime import datetime
 import pytest
 
 from pagetide.reports import refresh, runs
-from pagetide.reports.definitions import hourly_stats, top_users
+from pagetide.reports.definitions import hourly_stats, top_users, without_titles
 from pagetide.reports.queries import backfill_top_users
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.windows import in_windows, window_due_at
 from pagetide.session import with_settings
-from pagetide.sources.inputs import read_table
+from pagetide.sources.inputs import literal_rows, read_table
 from pagetide.store.pages import current_pages
 from tests.builders import CLOCK, START, Crash, after, crashing, frame, write
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 END = after(hours=6)
 SUMMARY = ("report", "time_start", "rows_written", "page_count")
@@ -33,7 +33,7 @@ def pages(spark):
 
 
 def contents(reports):
-    return {name: rows_of(reports.table(name).read()) for name in runs.REPORTS}
+    return {name: rows_of(reports.read(name)) for name in runs.REPORTS}
 
 
 def versions(reports):
@@ -64,10 +64,35 @@ def test_an_hourly_run_leaves_the_same_tables_after_a_stop_between_writes(pages,
 
 def test_a_tie_for_the_last_place_goes_to_the_smaller_id(spark):
     writes = [write(number, user_id=min(number, 21)) for number in range(23)]
-    leaders = top_users(in_windows(frame(spark, "page_rows", writes), [START]))
+    leaders = without_titles(top_users(in_windows(frame(spark, "page_rows", writes), [START])))
     assert rows_of(leaders, "user_rank", "user_id") == list(enumerate([21, *range(19)], start=1))
 
 
+def test_titles_are_stored_without_ever_being_gathered(pages, reports):
+    assert "collect_list" not in plan_of(runs.compute_report(TOP_USERS, pages))
+    runs.run_hourly(pages, reports, CLOCK)
+    stored = reports.top_users.read().where("user_id = 7")
+    assert rows_of(stored, "title", "page_titles") == [(None, []), ("B", None), ("b", None)]
+
+
+def test_a_backfill_of_top_users_computes_its_pages_once(spark, large_cluster, pages, reports):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    runs.backfill(pages.mapInArrow(counting, pages.schema), reports, [TOP_USERS])
+    assert seen.value == 6
+
+
+def test_the_files_of_a_report_day_do_not_follow_the_number_of_tasks(spark, reports):
+    rows = [(START, f"site-{number}", 1) for number in range(100)]
+    reports.hourly.replace_all(literal_rows(spark, reports.hourly.schema, rows).repartition(32))
+    assert len(reports.hourly.read().inputFiles()) == 1
+
+
 def test_top_users_are_the_same_without_adaptive_execution(spark, odd_dir):
     with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert_matches_sql(backfill_top_users(spark, odd_dir), odd_dir, "backfill_top_users")

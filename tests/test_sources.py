@@ -5,10 +5,11 @@ from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pagetide.ingest.feed import feed_messages
-from pagetide.sources.backlog import bounded_backlog, in_log_order
+from pagetide.sources.backlog import in_log_order, within_limit
 from pagetide.sources.event_log import FolderLog, KafkaLog
 from pagetide.sources.feed_files import stream_feed_files
 from pagetide.streaming.batches import DRAIN, start_batches
@@ -27,23 +28,24 @@ def drained(stream, checkpoint):
     return batches
 
 
-@pytest.mark.parametrize(("files", "in_place"), [(1, False), (6, True)])
-def test_a_backlog_is_copied_only_if_a_file_exceeds_a_batch(spark, tmp_path, files, in_place):
-    folder, checkpoint = tmp_path / "log", str(tmp_path / "checkpoint")
-    for part in in_parts(BACKLOG, files):
-        add_file(folder, "log_records", part)
-    log, limit = bounded_backlog(spark, str(folder))
-    batches = drained(log.stream(spark, checkpoint, "earliest", limit), checkpoint)
-    assert (log.path == str(folder)) == in_place
-    assert list(map(len, batches)) == [1200] * 3
+def test_only_the_files_that_exceed_a_batch_are_split(spark, tmp_path):
+    for part in (BACKLOG[:500], BACKLOG[500:1000], BACKLOG[1000:]):
+        add_file(tmp_path / "log", "log_records", part)
+    batches = []
+    for log in within_limit(spark, str(tmp_path / "log"), 1200, str(tmp_path / "spare")):
+        checkpoint = f"{log.path}-checkpoint"
+        batches += drained(log.stream(spark, checkpoint, "earliest", 1200), checkpoint)
+    assert FolderLog(str(tmp_path / "spare")).read(spark).count() == 2600
+    assert max(map(len, batches)) == 1200
+    assert sorted(row.log_offset for batch in batches for row in batch) == list(range(3600))
 
 
-def test_instalments_follow_the_clock_and_never_split_a_tie(spark, checkpoint):
-    streams = in_log_order(frame(spark, "log_records", BACKLOG))
-    batches = [batch for stream in streams for batch in drained(stream, checkpoint)]
-    clocks = [[row.logged_at for row in batch] for batch in batches]
-    assert len(batches) == 3
-    assert all(max(earlier) < min(later) for earlier, later in pairwise(clocks))
+def test_one_stream_reads_an_ordered_log_by_the_clock(spark, large_cluster, tmp_path, checkpoint):
+    log = in_log_order(frame(spark, "log_records", BACKLOG), 500, str(tmp_path / "ordered"))
+    batches = drained(log.stream(spark, checkpoint, "earliest", 500), checkpoint)
+    places = [[(row.logged_at, row.log_offset) for row in batch] for batch in batches]
+    assert max(map(len, batches)) == 500
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(places))
     assert sorted(row.log_offset for batch in batches for row in batch) == list(range(3600))
 
 
@@ -63,12 +65,24 @@ def test_a_folder_log_refuses_a_batch_limit_that_it_cannot_keep(spark, tmp_path,
 def test_captured_lines_are_numbered_in_order_of_receipt(spark, tmp_path, checkpoint):
     captures = tmp_path / "captures"
     captures.mkdir()
-    (captures / "10.txt").write_bytes("data: é".encode())
+    (captures / "1743638400000.txt").write_bytes("data: é".encode())
     (captures / "9.txt").write_bytes(b":ok\r\n\rdata: 1\n")
-    (captures / "draft.txt").write_bytes(b"data: 2\n")
+    (captures / ".draft.txt").write_bytes(b"data: 2\n")
     (rows,) = drained(stream_feed_files(spark, str(captures)), checkpoint)
     received = [(row.connection_id, row.line_text) for row in sorted(rows)]
-    assert received == [(9, ":ok"), (9, ""), (9, "data: 1"), (10, "data: é")]
+    assert received == [(9, ":ok"), (9, ""), (9, "data: 1"), (1743638400000, "data: é")]
+
+
+@pytest.mark.parametrize("name", ["2025-04-03T00.txt", "feed-3.txt", "03.txt", f"{10**30}.txt"])
+def test_a_misnamed_capture_is_refused_until_it_is_renamed(spark, tmp_path, checkpoint, name):
+    captures = tmp_path / "captures"
+    captures.mkdir()
+    (captures / name).write_text("data: 1")
+    with pytest.raises(StreamingQueryException, match=f"{name} cannot be placed"):
+        drained(stream_feed_files(spark, str(captures)), checkpoint)
+    (captures / name).rename(captures / "3.txt")
+    batches = drained(stream_feed_files(spark, str(captures)), checkpoint)
+    assert [row.line_text for batch in batches for row in batch] == ["data: 1"]
 
 
 def test_kafka_is_read_in_bounded_batches_past_expired_offsets():

@@ -6,28 +6,46 @@ before its table is written, and the third just after.
 
 import logging
 from datetime import timedelta
+from functools import partial
+from itertools import pairwise
 from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagetide.ingest.log_health import offset_gaps
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import INPUT_TABLES, LOG_ORDER, PAGE_COLUMNS
+from pagetide.session import with_settings
 from pagetide.sources.event_log import FolderLog
+from pagetide.sources.files import Folder
 from pagetide.sources.inputs import stream_files
 from pagetide.store.page_store import PageStore
 from pagetide.streaming import closed_hours, live_reports, queries
-from pagetide.streaming.batches import DRAIN, run_with_restarts
+from pagetide.streaming.batches import DRAIN, Batch, run_with_restarts
 from pagetide.streaming.chain import run_chain
 from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
-from pagetide.streaming.ingest import partition_progress, start_ingest
+from pagetide.streaming.ingest import partition_progress, start_ingest, start_relay
 from pagetide.streaming.sessions import SessionTable, start_sessions
 from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 from tests import brute_force
-from tests.builders import START, add_file, after, crashing, event, in_parts, record, write
-from tests.compare import assert_matches_sql, rows_of, stated_rows
+from tests.builders import (
+    START,
+    Crash,
+    add_file,
+    after,
+    crashing,
+    event,
+    in_parts,
+    line,
+    record,
+    save_tables,
+    write,
+)
+from tests.compare import assert_matches_sql, rows_of, rows_read, stated_rows
 
 
 class Inbox:
@@ -101,6 +119,55 @@ def test_the_ingest_bounds_its_batches_and_skips_empty_ones(records, store, chec
     assert store.writes.version() == 1
 
 
+def test_a_file_beyond_the_batch_limit_is_refused_until_the_limit_is_raised(
+    records, store, checkpoint
+):
+    records.add(record(offset, event(offset)) for offset in range(5))
+
+    def ingest(limit):
+        log = FolderLog(str(records.folder), segment_records=limit)
+        start_ingest(log, store, checkpoint, batch_records=limit, trigger=DRAIN).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="holds over 4 records"):
+        ingest(4)
+    assert store.writes.version() == 0
+    ingest(5)
+    assert store.pages().count() == 5
+
+
+def test_records_are_taken_whatever_their_topic(records, store, checkpoint):
+    records.add([record(0, event(0), topic="page-events-broken"), record(1, event(1), topic="x")])
+    log = FolderLog(str(records.folder))
+    start_ingest(log, store, checkpoint, trigger=DRAIN).awaitTermination()
+    assert rows_of(store.pages(), "page_id") == [(0,), (1,)]
+
+
+def test_open_connections_lose_nothing_and_leave_no_gaps(spark, lines, store, target, checkpoint):
+    log = FolderLog(target, partitions=2)
+    for connection, ids in ((1, range(900, 960, 3)), (2, range(10, 40, 3))):
+        texts = [(n, f"data: {event(n)}") for n in ids] + [(ids[0] + 1, "data: {")]
+        lines.add(line(n, text, connection_id=connection) for n, text in texts)
+        start_relay(lines.stream, log, f"{checkpoint}/relay", DRAIN).awaitTermination()
+        start_ingest(log, store, f"{checkpoint}/ingest", "latest", trigger=DRAIN).awaitTermination()
+    assert rows_of(store.pages(), "page_id") == [(n,) for n in range(10, 40, 3)]
+    assert log.read(spark).select("log_partition", "log_offset").distinct().count() == 30
+    assert offset_gaps(log.read(spark)).isEmpty()
+
+
+def test_a_relayed_batch_that_is_repeated_is_published_once(spark, lines, target, checkpoint):
+    lines.add([line(1, f"data: {event()}")])
+    log, rename = FolderLog(target), Folder.rename
+
+    def rename_and_fail(*arguments):
+        rename(*arguments)
+        raise Crash
+
+    with patch.object(Folder, "rename", rename_and_fail), pytest.raises(StreamingQueryException):
+        start_relay(lines.stream, log, checkpoint, DRAIN).awaitTermination()
+    start_relay(lines.stream, log, checkpoint, DRAIN).awaitTermination()
+    assert rows_of(log.read(spark), "line_id", "log_offset") == [(1, 0)]
+
+
 def test_a_batch_whose_write_fails_is_tried_again(records, store, checkpoint):
     records.add([record(0, event())])
     attempts = []
@@ -150,13 +217,55 @@ def test_the_chain_takes_only_new_lines_and_keeps_broken_ones(spark, odd, odd_di
     [(HOURLY, "stream_hourly_stats"), (BOTS, "stream_bot_stats"), (TOP_USERS, "stream_top_users")],
 )
 def test_live_reports(odd, odd_dir, writes, reports, checkpoint, report, statement):
-    table = reports.table(report)
     run_with_stops(
-        lambda: live_reports.STREAMS[report](writes.stream, table, checkpoint, DRAIN),
-        table.path,
+        lambda: live_reports.STREAMS[report](writes.stream, reports, checkpoint, DRAIN),
+        reports.table(report).path,
         arriving(writes, odd["page_rows"]),
     )
-    assert_matches_sql(table.read(), odd_dir, statement)
+    assert_matches_sql(reports.read(report), odd_dir, statement)
+
+
+def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
+    tmp_path, writes, reports, checkpoint
+):
+    leaders = [write(n, user_id=n % 20) for n in range(60)]
+    crowd = [write(n, user_id=n) for n in range(100, 400)]
+    rising = [[write(n, user_id=399) for n in ids] for ids in ((400,), (401, 402))]
+    handed_over = [write(500 + n, n, user_id=5) for n in (0, 1, 20, 21, 40, 41)]
+    so_far = []
+    for number, batch in enumerate([leaders + crowd, *rising, handed_over]):
+        writes.add(batch)
+        so_far += batch
+        live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
+        tables = save_tables(tmp_path / str(number), page_rows=so_far)
+        assert_matches_sql(reports.read(TOP_USERS), tables, "stream_top_users")
+
+
+@pytest.mark.parametrize("job", [HOURLY, BOTS, TOP_USERS, "sessions", "totals", "delivery"])
+def test_a_batch_reads_no_more_as_its_hour_fills(spark, tmp_path, reports, target, checkpoint, job):
+    def one_file_at_a_time(table, row):
+        for first in range(0, 20 * 50, 50):
+            add_file(tmp_path / table, table, map(row, range(first, first + 50)))
+        return stream_files(spark, str(tmp_path / table), INPUT_TABLES[table], 1)
+
+    writes = one_file_at_a_time("page_rows", lambda n: write(n, user_id=n % 25, is_bot=True))
+    records = one_file_at_a_time("log_records", lambda n: record(n, event(n)))
+    lines = one_file_at_a_time("feed_lines", lambda n: line(n, f"data: {event(n)}"))
+    begin = {name: partial(start, writes, reports) for name, start in live_reports.STREAMS.items()}
+    begin["sessions"] = partial(start_sessions, writes, SessionTable(spark, target))
+    begin["totals"] = partial(start_site_totals, records, open_site_totals(spark, target))
+    begin["delivery"] = partial(start_delivery_watch, lines, records, DeliveryTable(spark, target))
+    totals = []
+
+    def measured_batch(*fields):
+        totals.append(rows_read(spark))
+        return Batch(*fields)
+
+    with patch("pagetide.streaming.batches.Batch", measured_batch):
+        begin[job](checkpoint, DRAIN).awaitTermination()
+    per_batch = [later - earlier for earlier, later in pairwise([*totals, rows_read(spark)])]
+    assert len(per_batch) == 20
+    assert 0 < max(per_batch[-5:]) <= 1.1 * max(per_batch[1:4])
 
 
 def test_site_totals(spark, odd, odd_dir, records, target, checkpoint):
@@ -221,30 +330,56 @@ def test_an_id_passes_once_even_if_an_earlier_copy_comes_later(spark, records, t
 
 
 def test_closed_hours_are_written_once_and_forgotten(spark, records, target, checkpoint):
-    table, later = closed_hours.open_closed_hours(spark, target), after(hours=8)
+    table, later = closed_hours.ClosedHours(spark, target), after(hours=8)
 
     def begin():
         return closed_hours.start_hour_counts(records.stream, table, checkpoint, DRAIN)
 
     events = [event(1), event(2, later), event(1), event(3, later), event(2, later)]
     batches = [[record(n, events[n]) for n in offsets] for offsets in ([0, 1, 2], [3], [4])]
-    run_with_stops(begin, target, [(records, batch) for batch in batches])
-    assert rows_of(table.read()) == [(START, "a.example", 1)]
+    run_with_stops(begin, table.counts.path, [(records, batch) for batch in batches])
+    assert rows_of(table.counts.read()) == [(START, "a.example", 1)]
     assert spark.read.format("statestore").load(checkpoint).count() == 2
 
     records.add([record(5, event(5))])
-    assert closed_hours.report_late_rows(run_with_restarts(begin)) == 1
+    run_with_restarts(begin)
+    assert table.late_rows() == 1
     for _ in range(2):
         closed_hours.close_open_hours(table, checkpoint)
-    assert rows_of(table.read()) == [(START, "a.example", 1), (later, "a.example", 2)]
+    assert rows_of(table.counts.read()) == [(START, "a.example", 1), (later, "a.example", 2)]
+
+
+def test_every_row_is_counted_or_stored_as_late_across_restarts(spark, records, target, checkpoint):
+    table = closed_hours.ClosedHours(spark, target)
+    hours = ([0, 7], [0, 0, 1], [0, 0, 1, 8], [0, 1], [1, 2])
+    batches = [
+        [record(n, event(n, after(hour))) for n, hour in enumerate(some, start=10 * number)]
+        for number, some in enumerate(hours)
+    ]
+    with with_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"}):
+        run_with_stops(
+            lambda: closed_hours.start_hour_counts(records.stream, table, checkpoint, DRAIN),
+            table.late.path,
+            [(records, batch) for batch in batches],
+        )
+    closed_hours.close_open_hours(table, checkpoint)
+    assert rows_of(table.late.read(), "batch_id", "late_rows") == list(enumerate([0, 0, 2, 1, 1]))
+    counted = sum(count for (count,) in rows_of(table.counts.read(), "page_count"))
+    assert counted + closed_hours.ClosedHours(spark, target).late_rows() == 13
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_closed_hours_count_every_timely_page_and_no_page_twice(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     timely, every = brute_force.timely_and_all_pages(data_dir, timedelta(hours=6))
-    rows = queries.stream_watermarked_counts(spark, data_dir).collect()
+    rows = queries.stream_watermarked_counts(spark, data_dir, batch_records=400).collect()
     counts = {(hour, site): count for hour, site, count in rows}
     assert len(counts) == len(rows)
     assert timely.keys() <= counts.keys()
     assert all(max(timely[key], 1) <= count <= every[key] for key, count in counts.items())
+
+
+@pytest.mark.parametrize("name", ["stream_ingest", "external_table_ingest", "stream_dedup_events"])
+def test_a_small_batch_limit_changes_no_result(spark, odd, odd_dir, name):
+    result = getattr(queries, name)(spark, odd_dir, batch_records=len(odd["log_records"]) // 3)
+    assert_matches_sql(result, odd_dir, name)
