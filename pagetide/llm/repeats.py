@@ -10,11 +10,13 @@ whole corpus, so windows are first dealt into small buckets such that equal ones
    with their number of copies.
 3. Each bucket gets a suffix array, in which equal windows are neighbours.
 
-In these steps hashes only decide where bytes go. A bucket that is too large for a task, as when a
-third of all texts hold one passage in different surroundings, is dealt out window by window instead.
+A bucket can be too large for a task, as when a third of all texts hold one passage in different
+surroundings. Its passages are then cut again by a longer anchor, at most until the anchor is the
+whole window. Hashes only ever decide where bytes go, so the result is exact.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,9 @@ from pagetide.plans.lineage import evaluate_once, stage
 _HOME_BITS, _BLOCK_BITS = 10, 21
 # An anchor that occurs more often than this has a bucket of its own.
 _FREQUENT = 16
+# Each further cut leaves a window this many times fewer anchors to choose from.
+_NARROWING = 5
+_LONGEST_RUN = 256
 # A task sorts this many bytes at a time, and needs about fifty times as much memory.
 _SORT_BYTES = 1 << 21
 _COMPARE_BYTES = 1 << 19
@@ -58,30 +63,33 @@ def remove_repeats(docs: DataFrame, window: int = 200, bucket_bytes: int = 1 <<
 
     All occurrences go, also overlapping ones and those within one text; none spans two texts.
     Repeated rows are copies of each other. Null, empty and short texts lose nothing. Buckets over
-    ``bucket_bytes`` compare their windows by a 128-bit hash rather than in a suffix array.
+    ``bucket_bytes`` are split, which never changes the result.
     """
     if window < 1:
         raise ValueError("a window must hold at least one byte")
     wanted = _candidates(docs, window)
-    passages = _passages(join_back(docs.select("doc_id", "text"), wanted, "inner"), window)
-    sizes = passages.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = Lookup(stage(sizes.where(F.col("size") > bucket_bytes).select("bucket")))
-    lone = _lone_by_suffix_array(crowded.join_to(passages, ["bucket"], "left_anti"), window)
-    rest = _lone_by_count(crowded.join_to(passages, ["bucket"], "left_semi"), window)
-    marked = join_back(docs, stage(_removed_spans(wanted, lone.unionByName(rest), window)))
+    whole = docs.select(row_key(), F.col("text").cast("binary")).join(wanted.hint("merge"), "row")
+    whole = whole.withColumns({"start": F.lit(0), "copies": F.lit(1).cast("bigint")})
+    passages = _in_small_buckets(_passages(whole, window), window, bucket_bytes)
+    marked = join_back(docs, stage(_removed_spans(wanted, _lone_starts(passages, window), window)))
     marked = marked.withColumn("removed_spans", or_empty("removed_spans"))
     return marked.withColumn("kept", F.arrow_udf(_cut_out, "binary")("text", "removed_spans"))
 
 
 def _candidates(docs: DataFrame, window: int) -> DataFrame:
     """Per ``row``, the ranges of window starts whose anchor recurs, each with its ``bucket``."""
+
+    def find_runs(texts: Texts) -> pa.StructArray:
+        owners, *fields = _anchor_runs(texts, window, _first_choices(window))
+        runs = pa.StructArray.from_arrays(fields, ["start", "end", "anchor", "occurrences"])
+        return as_struct(runs=as_lists(runs, np.bincount(owners, minlength=len(texts))))
+
     schema = "runs array<struct<start: int, end: int, anchor: bigint, occurrences: int>>"
-    anchored = with_text_columns(
-        docs.select(row_key(), "text"), schema, lambda texts: _anchor_runs(texts, window)
-    )
+    anchored = with_text_columns(docs.select(row_key(), "text"), schema, find_runs)
     runs = stage(anchored.drop("text")).select("row", F.inline("runs"))
     block = F.shiftleft(F.xxhash64("row"), _BLOCK_BITS) + F.shiftright("start", _HOME_BITS)
-    anchors = runs.groupBy("anchor").agg(F.sum("occurrences").alias("n"), F.min(block).alias("home"))
+    figures = F.sum("occurrences").alias("n"), F.min(block).alias("home")
+    anchors = runs.groupBy("anchor").agg(*figures)
     bucket = F.when(F.col("n") > _FREQUENT, F.col("anchor")).otherwise(F.col("home"))
     homes = stage(anchors.where("n > 1").select("anchor", bucket.alias("bucket")))
     gathered = (
@@ -96,9 +104,16 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
     return stage(gathered.select("row", merge_spans("runs", continues).alias("candidates")))
 
 
-def _anchor_runs(texts: Texts, window: int) -> pa.StructArray:
-    """The runs of windows with one anchor, and how often that anchor was picked within each."""
-    length = (window + 1) // 2
+def _first_choices(window: int) -> int:
+    return window // 2 + 1
+
+
+def _anchor_runs(texts: Texts, window: int, choices: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows with one anchor, which each window picks from so many ``choices``.
+
+    For each run: its text, start and end, the anchor, and at how many places that was picked.
+    """
+    length = window - choices + 1
     covered = min(length, 8)
     hashes = texts.packed(slice(None), covered) * STEP
     while covered < length:
@@ -108,44 +123,75 @@ def _anchor_runs(texts: Texts, window: int) -> pa.StructArray:
         longer *= STEP
         hashes, covered = longer, covered + step
     starts = ranges(texts.starts, np.maximum(texts.lengths - window + 1, 0))
-    picks = window_minima(hashes, window - length + 1)[starts]
+    picks = window_minima(hashes, choices)[starts]
     changes = run_bounds(picks)
     anchors, owners = hashes[picks[changes[:-1]]], texts.owners(starts[changes[:-1]])
     bounds = run_bounds(anchors, owners)
     anchors, owners, changes = anchors[bounds[:-1]], owners[bounds[:-1]], changes[bounds]
-    first = starts[changes[:-1]] - texts.starts[owners]
-    runs = as_struct(
-        start=first.astype(np.int32),
-        end=(first + np.diff(changes)).astype(np.int32),
-        anchor=anchors.view(np.int64),
-        occurrences=np.diff(bounds).astype(np.int32),
-    )
-    return as_struct(runs=as_lists(runs, np.bincount(owners, minlength=len(texts))))
+    first = (starts[changes[:-1]] - texts.starts[owners]).astype(np.int32)
+    end = first + np.diff(changes).astype(np.int32)
+    return owners, first, end, anchors.view(np.int64), np.diff(bounds).astype(np.int32)
+
 
+def _passages(sources: DataFrame, window: int) -> DataFrame:
+    """Cut the ``candidates`` out of each ``text``, which lies at ``start`` in its ``row``.
 
-def _passages(wanted: DataFrame, window: int) -> DataFrame:
-    """The distinct ``bytes`` of each bucket, with their ``copies`` and the place of a sole one."""
+    Gives the distinct texts of each bucket, with their ``copies`` and the place of a sole one.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in in_portions(batch["text"]):
                 owners, starts, ends, buckets = _flatten(batch["candidates"][rows])
+                row, start, copies = batch[rows].select(["row", "start", "copies"]).take(owners)
                 origins = texts.starts[owners]
                 excerpts = texts.excerpts(origins + starts, origins + ends + window - 1)
-                columns = [batch["row"][rows].take(owners), starts, buckets, excerpts]
-                yield pa.record_batch(columns, ["row", "start", "bucket", "bytes"])
-
-    wanted = wanted.select(row_key(), "text", "candidates")
-    found = wanted.mapInArrow(cut, f"{_row_field(wanted)}, start int, bucket bigint, bytes binary")
-    return stage(found.groupBy("bucket", "bytes").agg(F.count("*").alias("copies"), *_sole_place()))
-
-
-def _lone_by_suffix_array(passages: DataFrame, window: int) -> DataFrame:
+                columns = [row, pc.add(start, starts), copies, buckets, excerpts]
+                yield pa.record_batch(columns, ["row", "start", "copies", "bucket", "text"])
+
+    schema = f"{_row_field(sources)}, start int, copies bigint, bucket bigint, text binary"
+    found = sources.select("row", "start", "copies", "text", "candidates").mapInArrow(cut, schema)
+    # Of a passage with copies every window repeats, so its place does not matter.
+    place = (F.min(name).alias(name) for name in ("row", "start"))
+    return stage(found.groupBy("bucket", "text").agg(F.sum("copies").alias("copies"), *place))
+
+
+def _in_small_buckets(passages: DataFrame, window: int, limit: int) -> DataFrame:
+    """The same windows, with the passages of buckets over the limit dealt out by longer anchors."""
+    settled, choices = [], _first_choices(window)
+    while choices:
+        sizes = passages.groupBy("bucket").agg(F.sum(F.length("text")).alias("size"))
+        crowded = Lookup(stage(sizes.where(F.col("size") > limit).select("bucket")))
+        if not crowded.size:
+            break
+        choices //= _NARROWING
+        settled.append(crowded.join_to(passages, ["bucket"], "left_anti"))
+        passages = _recut(crowded.join_to(passages, ["bucket"], "left_semi"), window, choices + 1)
+    return reduce(DataFrame.unionByName, settled, passages)
+
+
+def _recut(passages: DataFrame, window: int, choices: int) -> DataFrame:
+    """Give each anchor its own bucket. Long periodic runs become copies of short ones."""
+
+    def find_runs(texts: Texts) -> pa.StructArray:
+        owners, starts, ends, anchors, _ = _anchor_runs(texts, window, choices)
+        parts = -((starts - ends) // _LONGEST_RUN)
+        starts = (starts.repeat(parts) + _LONGEST_RUN * ranges(0, parts)).astype(np.int32)
+        ends = np.minimum(starts + _LONGEST_RUN, ends.repeat(parts))
+        runs = as_struct(start=starts, end=ends, bucket=anchors.repeat(parts))
+        counts = np.bincount(owners.repeat(parts), minlength=len(texts))
+        return as_struct(candidates=as_lists(runs, counts))
+
+    schema = "candidates array<struct<start: int, end: int, bucket: bigint>>"
+    return _passages(stage(with_text_columns(passages, schema, find_runs)), window)
+
+
+def _lone_starts(passages: DataFrame, window: int) -> DataFrame:
     """The ranges of starts whose window occurs only once in its bucket."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_buckets(batches):
-            texts = Texts(batch["bytes"].to_pylist())
+            texts = Texts(batch["text"].to_pylist())
             counts = texts.lengths - window + 1
             lone = np.zeros(len(texts.data), bool)
             lone[ranges(texts.starts, counts)] = True
@@ -158,7 +204,7 @@ def _lone_by_suffix_array(passages: DataFrame, window: int) -> DataFrame:
             yield found.filter(batch["copies"].to_numpy()[owners] == 1)
 
     # Buckets that are sorted side by side finish together if they are of like size.
-    size = F.sum(F.length("bytes")).over(Window.partitionBy("bucket"))
+    size = F.sum(F.length("text")).over(Window.partitionBy("bucket"))
     ordered = passages.withColumn("size", size).sortWithinPartitions(F.desc("size"), "bucket")
     return ordered.mapInArrow(search, f"{_row_field(passages)}, start int, end int")
 
@@ -179,7 +225,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _repeated_starts(
     texts: Texts, buckets: np.ndarray, is_start: np.ndarray, window: int
 ) -> np.ndarray:
-    """The window starts whose neighbour in the bucket's suffix array begins with the same window."""
+    """The starts whose neighbour in the bucket's suffix array begins with the same window."""
     # Each passage is led by a separator, so a byte's symbol lies one place after the byte.
     symbols = np.empty(texts.ends[-1] + 1, np.int16)
     np.add(texts.data[: texts.ends[-1]], _FIRST_BYTE, out=symbols[1:], dtype=np.int16)
@@ -199,21 +245,6 @@ def _repeated_starts(
     return order[repeated]
 
 
-def _lone_by_count(passages: DataFrame, window: int) -> DataFrame:
-    """The starts whose window occurs only once, with every distinct window as its own bucket."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - window)).alias("offset")
-    content = F.substring("bytes", F.col("offset") + 1, window)
-    windows = passages.select("*", offsets).select(
-        "row",
-        (F.col("start") + F.col("offset")).alias("start"),
-        "copies",
-        F.xxhash64(content).alias("low"),
-        F.xxhash64(F.lit(1), content).alias("high"),
-    )
-    counted = windows.groupBy("low", "high").agg(F.sum("copies").alias("copies"), *_sole_place())
-    return counted.where("copies = 1").select("row", "start", (F.col("start") + 1).alias("end"))
-
-
 def _removed_spans(wanted: DataFrame, lone: DataFrame, window: int) -> DataFrame:
     """The bytes under the candidate windows that are not lone.
 
@@ -248,11 +279,5 @@ def _flatten(lists: pa.ListArray) -> list[np.ndarray]:
     return [field.to_numpy() for field in fields]
 
 
-def _sole_place() -> list[Column]:
-    """Aggregates for the ``row`` and ``start`` of a group, which mean something if it has one row."""
-    row = F.struct(*(F.min(f"row.{field}").alias(field) for field in ("doc_id", "hash")))
-    return [row.alias("row"), F.min("start").alias("start")]
-
-
 def _row_field(rows: DataFrame) -> str:
     return f"row {rows.schema['row'].dataType.simpleString()}"
