@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pagetide.llm.texts import Texts, in_portions
 from pagetide.operators.joins import Lookup
+from pagetide.operators.skew import tasks_needed
 from pagetide.plans.lineage import stage
 from pagetide.plans.names import unused_name
 
@@ -26,7 +27,10 @@ def join_back(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFra
     """Join stored ``results``, one per ``row``; texts move only if there are many of them."""
     key = unused_name("row", docs, results)
     keyed = docs.withColumn(key, row_key()).drop(*results.drop("row").columns)
-    return Lookup(results.withColumnRenamed("row", key)).join_to(keyed, [key], how).drop(key)
+    lookup = Lookup(results.withColumnRenamed("row", key))
+    # Only a crowded id can make a crowded row, and ids are far cheaper to look through than texts.
+    is_even = lookup.is_small or tasks_needed(docs, ["doc_id"]) is None
+    return lookup.join_to(keyed, [key], how, stored=lookup.rows if is_even else keyed).drop(key)
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -34,6 +38,15 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_back(docs, stage(unwanted.select("row")), "left_anti")
 
 
+def seeded_draw(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of these stored rows, drawn by their content and so alike in every run.
+
+    Only about twice as many leave their tasks, however many tasks there are.
+    """
+    lot = F.xxhash64(F.lit(seed), *rows.columns) / 2.0**64 + 0.5
+    return rows.where(lot <= 2 * size / max(rows.count(), 1)).orderBy(lot).limit(size)
+
+
 def with_text_columns(
     docs: DataFrame, schema: str, compute: Callable[[Texts], pa.StructArray], lower: bool = False
 ) -> DataFrame:

@@ -104,7 +104,7 @@ def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
 
     partial = docs.select("text").mapInArrow(count, "word bigint, n bigint")
     counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    top = counts.orderBy(F.desc("n"), "word").limit(tokens * 3 // 4).toArrow()
+    top = _most_frequent(counts, tokens * 3 // 4).toArrow()
     words, occurrences = (column.to_numpy() for column in top.columns)
 
     slots = tokens - len(words)
@@ -121,6 +121,16 @@ def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
     )
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """A tally by powers of two first tells which words are too rare to need sending anywhere."""
+    tally = counts.groupBy(F.length(F.bin("n"))).count().collect()
+    least, found = 0, 0
+    for bits, words in sorted(tally, reverse=True):
+        if found < size:
+            least, found = 1 << bits - 1, found + words
+    return counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(size)
+
+
 def _improve(model: MaskedModel, docs: DataFrame) -> MaskedModel:
     def train(portions: Iterator[Texts]) -> np.ndarray:
         network, seen = model.network(), 0

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import as_lists, as_struct
-from pagetide.llm.frames import sum_over_tasks, with_text_columns
+from pagetide.llm.frames import seeded_draw, sum_over_tasks, with_text_columns
 from pagetide.llm.texts import Texts, Words
+from pagetide.plans.lineage import stage
 
 _WORD_TERMS, _FORM_TERMS, _ECHO_TERMS = 700, 64, 3
 _TERMS = _WORD_TERMS + _FORM_TERMS + _ECHO_TERMS
@@ -60,13 +61,13 @@ def fit_neighbours(
         vectors = _unit_rows(_term_matrix(texts) @ projection)
         return as_struct(vector=as_lists(vectors.ravel(), np.full(len(texts), vectors.shape[1])))
 
-    draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = F.broadcast(known.orderBy(draw, "quality").limit(max_labelled))
+    known = stage(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    drawn = F.broadcast(seeded_draw(known, max_labelled, seed))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id").distinct()
     placed = with_text_columns(labelled, "vector array<float>", place).drop("text")
-    table = placed.orderBy(draw, "quality", "vector").limit(max_labelled).toArrow()
+    # An id may have several texts, so the bound is applied once more.
+    table = placed.orderBy(F.xxhash64("vector"), "quality").limit(max_labelled).toArrow()
     vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, projection.shape[1])
     return NeighbourModel(projection, vectors, table["quality"].to_numpy().astype(np.float64))
 

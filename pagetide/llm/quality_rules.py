@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import as_struct, run_bounds
-from pagetide.llm.frames import row_key, with_text_columns, without_rows
+from pagetide.llm.frames import row_key, seeded_draw, with_text_columns, without_rows
 from pagetide.llm.isolation_forest import IsolationForest, grow_forest
 from pagetide.llm.texts import ALPHANUMERIC, NON_SPACE, Texts, Words
 from pagetide.plans.lineage import evaluate_once, stage
@@ -85,7 +85,7 @@ def fit_rules(
     rows. Null labels are ignored; with no junk label, nothing is rejected.
     """
     passing = measured.where("NOT base_failed").select("doc_id", _ratios().alias("ratios"))
-    drawn = passing.orderBy(F.xxhash64(F.lit(seed), "doc_id", "ratios")).limit(trees * tree_rows)
+    drawn = seeded_draw(passing, trees * tree_rows, seed)
     points = _as_points(drawn.toArrow()["ratios"].combine_chunks())
     forest = grow_forest(points, trees, tree_rows, seed)
 
