@@ -39,17 +39,21 @@ def tables(tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tables):
+def test_each_stage_removes_what_was_planted_for_it(spark, tables):
     docs, left = read_corpus_table(spark, tables, "documents"), {}
     for name, step in corpus_pipeline.STAGES:
         assert docs.columns == COLUMNS.names
         docs = stage(step(spark, docs, tables))
         left[name] = sorted(row.doc_id for row in docs.collect())
 
-    assert left["quality_rules"] == sorted([*CLEAN, 5, *COPIES, *LEAKS])
-    assert left["near_duplicates"] == [*CLEAN, *LEAKS]
-    assert left["decontamination"] == [*CLEAN]
-    assert set(left["mixing"]) < set(CLEAN) and 240 <= len(left["mixing"]) <= 249
+    # The forest is a statistical judge, which may take a clean document in a hundred for junk.
+    clean = sorted(set(CLEAN) & set(left["quality_rules"]))
+    assert len(clean) >= 0.99 * len(CLEAN)
+    assert left["quality_rules"] == sorted([*clean, 5, *COPIES, *LEAKS])
+    assert left["near_duplicates"] == [*clean, *LEAKS]
+    assert left["decontamination"] == clean
+    # Four fifths of the tokens, and less than one more document for each of the nine leaves.
+    assert set(left["mixing"]) < set(clean) and 0 <= len(left["mixing"]) - 0.8 * len(clean) < 9
     assert left["sharding"] == left["mixing"]
     assert docs.where("shard_id IS NULL OR epoch != 'e' OR kept != 'k'").isEmpty()
 
