@@ -296,6 +296,8 @@ def test_a_late_page_joins_two_sessions(spark, writes, target, checkpoint):
         counts.append(sessions.read().count())
     assert counts == [2, 1]
     assert rows_of(sessions.read()) == [(7, START, after(hours=1), 3)]
+    sessions.compact(before=after(hours=24).date())
+    assert rows_of(sessions.pieces.read()) == rows_of(sessions.read())
 
 
 def test_deliveries_when_either_side_runs_ahead(odd, odd_dir, lines, records, target, checkpoint):
