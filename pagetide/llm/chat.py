@@ -38,13 +38,18 @@ _DIGEST_ROWS = 4096
 
 
 class ChatEncoder:
-    """A template with a tokenizer file, to whose vocabulary the markers are appended."""
+    """A template with a tokenizer file, to whose vocabulary the markers are appended.
+
+    The loss covers the texts of ``loss_roles``, and with ``learn_ends`` also the marker that closes
+    each, from which a model learns to stop.
+    """
 
     def __init__(
         self,
         tokenizer_path: str,
         role_markers: dict[str, tuple[str, str]] = ROLE_MARKERS,
         loss_roles: Collection[str] = ("assistant",),
+        learn_ends: bool = False,
     ):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -58,6 +63,7 @@ class ChatEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.loss_roles = frozenset(loss_roles)
+        self.learn_ends = learn_ends
 
     def encode(self, turns: list[Turn], opens: bool = True) -> dict:
         """The rendered ``text``, and each token's id, character offsets and mask."""
@@ -66,7 +72,7 @@ class ChatEncoder:
         starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T
         learnt = np.array(spans).reshape(-1, 2)[[turn.role in self.loss_roles for turn in turns]]
         first = np.searchsorted(ends, learnt[:, 0], side="right")
-        beyond = np.searchsorted(starts, learnt[:, 1], side="left")
+        beyond = np.searchsorted(starts, learnt[:, 1], side="right" if self.learn_ends else "left")
         mask = np.zeros(len(starts), bool)
         mask[ranges(first, beyond - first)] = True
         return {

@@ -52,13 +52,13 @@ def fit_neighbours(
     """Build the space from all ``docs``, and place in it the ``labels`` ``(doc_id, quality)``.
 
     A seeded draw of at most ``max_labelled`` labelled documents is kept, which bounds the model at
-    ``4 * dimensions`` bytes each. Labels other than 0 and 1, or without a document, are ignored.
+    ``8 * dimensions`` bytes each. Labels other than 0 and 1, or without a document, are ignored.
     Repeated label rows count once, and a document with both labels votes for both.
     """
     projection = _latent_space(docs, dimensions)
 
     def place(texts: Texts) -> pa.StructArray:
-        vectors = _unit_rows(_term_matrix(texts) @ projection)
+        vectors = _unit_rows(_term_matrix(texts) @ projection).astype(np.float32)
         return as_struct(vector=as_lists(vectors.ravel(), np.full(len(texts), vectors.shape[1])))
 
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
@@ -69,14 +69,15 @@ def fit_neighbours(
     # An id may have several texts, so the bound is applied once more.
     table = placed.orderBy(F.xxhash64("vector"), "quality").limit(max_labelled).toArrow()
     vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, projection.shape[1])
-    return NeighbourModel(projection, vectors, table["quality"].to_numpy().astype(np.float64))
+    return NeighbourModel(projection, vectors.astype(np.float64), table["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9) -> DataFrame:
     """Add ``score``: the mean label of the nearest labelled documents, weighted by cosine.
 
-    The search is exact, and all that tie for the last place vote. A text that resembles no labelled
-    one, such as an empty text, gets the mean of all labels, or 0.5 if there are none.
+    The search is exact, all that tie for the last place vote, and equal texts get equal scores. A
+    text that resembles no labelled one, such as an empty text, gets the mean of all labels, or 0.5
+    if there are none.
     """
     arrays = docs.sparkSession.sparkContext.broadcast(astuple(model))
 
@@ -84,7 +85,9 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9) -
         projection, vectors, labels = arrays.value
         queries = _unit_rows(_term_matrix(texts) @ projection)
         blocks = np.array_split(queries, len(queries) * len(vectors) // _BLOCK_PRODUCTS + 1)
-        scores = [vote(block @ vectors.T, labels, neighbours) for block in blocks]
+        # The last bits of a product depend on its place in the block, so they are rounded off.
+        cosines = ((block @ vectors.T).astype(np.float32) for block in blocks)
+        scores = [vote(block, labels, neighbours) for block in cosines]
         return as_struct(score=np.concatenate(scores))
 
     return with_text_columns(docs, "score double", compute)
@@ -119,7 +122,7 @@ def _latent_space(docs: DataFrame, dimensions: int) -> np.ndarray:
     products, holders, count = np.split(totals, [_TERMS**2, -1])
     rarity = 1 + np.log((1 + count) / (1 + holders))
     _, axes = np.linalg.eigh(products.reshape(_TERMS, _TERMS) * np.outer(rarity, rarity))
-    return (rarity[:, None] * axes[:, -dimensions:]).astype(np.float32)
+    return rarity[:, None] * axes[:, -dimensions:]
 
 
 def _term_matrix(texts: Texts) -> np.ndarray:

@@ -50,6 +50,8 @@ _RATIOS = (
 )
 # Scores are rounded, so that the labelled rows have a bounded number of different ones.
 _SCORE_DIGITS = 4
+# The score of an average path. Whatever the labels say, no threshold lies below it.
+_ORDINARY_SCORE = 0.5
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,7 @@ def fit_rules(
         *(F.count_if(F.col("quality") == label) for label in (0, 1))
     )
     columns = (column.to_numpy() for column in tallies.toArrow().sort_by("score").columns)
-    return QualityRules(forest, _best_threshold(*columns))
+    return QualityRules(forest, max(_best_threshold(*columns), _ORDINARY_SCORE))
 
 
 def judge(measured: DataFrame, rules: QualityRules) -> DataFrame:

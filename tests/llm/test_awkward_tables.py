@@ -56,11 +56,26 @@ BYSTANDERS = (
 )
 
 
-@pytest.mark.parametrize("result", OPERATORS)
-def test_every_row_comes_back_with_a_result_and_its_other_columns(spark, large_cluster, result):
-    extra = (F.lit("own").alias(name) for name in (*BYSTANDERS, result.upper()))
-    rows = OPERATORS[result](documents(spark, ROWS).select("*", *extra)).toArrow()
+@pytest.fixture(scope="module")
+def on_awkward_rows(at_once):
+    def compute(spark, result):
+        extra = (F.lit("own").alias(name) for name in (*BYSTANDERS, result.upper()))
+        return OPERATORS[result](documents(spark, ROWS).select("*", *extra)).toArrow()
+
+    return at_once(compute, OPERATORS, like_a_cluster=True)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(at_once):
+    def compute(spark, result):
+        return OPERATORS[result](documents(spark, []).withColumn("path", F.lit("own"))).toArrow()
 
+    return at_once(compute, OPERATORS)
+
+
+@pytest.mark.parametrize("result", OPERATORS)
+def test_every_row_comes_back_with_a_result_and_its_other_columns(on_awkward_rows, result):
+    rows = on_awkward_rows[result].result()
     assert len({name.lower() for name in rows.column_names}) == rows.num_columns
     assert_same_rows(rows.select(["doc_id", "text"]).to_pylist(), ROWS)
     assert all(set(rows[name].to_pylist()) == {"own"} for name in BYSTANDERS)
@@ -70,6 +85,5 @@ def test_every_row_comes_back_with_a_result_and_its_other_columns(spark, large_c
 
 
 @pytest.mark.parametrize("result", OPERATORS)
-def test_an_empty_table_gives_an_empty_result(spark, result):
-    rows = OPERATORS[result](documents(spark, []).withColumn("path", F.lit("own")))
-    assert result in rows.columns and rows.collect() == []
+def test_an_empty_table_gives_an_empty_result(on_no_rows, result):
+    assert on_no_rows[result].result()[result].to_pylist() == []

@@ -23,9 +23,13 @@ TURNS = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant", "system"]
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
+def tokenizer_path():
+    return os.path.join(os.environ["TOKENIZER_DIR"], CHAT_TOKENIZER)
+
+
 @pytest.fixture(scope="module")
 def encoder():
-    return ChatEncoder(os.path.join(os.environ["TOKENIZER_DIR"], CHAT_TOKENIZER))
+    return ChatEncoder(tokenizer_path())
 
 
 def conversations(spark, rows):
@@ -57,6 +61,13 @@ def test_turns_come_back_from_the_tokens_and_the_mask_covers_just_the_replies(en
     assert not set(learnt) & set(map(encoder.tokenizer.token_to_id, template.controls))
 
 
+def test_the_loss_can_take_in_the_end_of_each_reply():
+    encoder = ChatEncoder(tokenizer_path(), learn_ends=True)
+    encoded = encoder.encode([Turn("user", "hi"), Turn("assistant", "yes"), Turn("assistant", "")])
+    learnt = encoded["token_ids"][encoded["loss_mask"]].tolist()
+    assert encoder.tokenizer.decode(learnt, skip_special_tokens=False) == "yes</s></s>"
+
+
 def test_only_imitations_of_markers_are_escaped():
     template, plain = ChatTemplate(), r"a[0] <b> C:\temp \[x\]"
     assert template.escape(plain) == plain

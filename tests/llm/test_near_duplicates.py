@@ -20,6 +20,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, prose, stored
 
 RESULT = ("doc_id", "n_shingles", "component_id")
+# Similarities in percent, each with a longest light prefix.
+BOUNDARIES = [(80, 0), (80, 3), (80, 64), (50, 4)]
 
 
 def assert_groups_as_brute_force(spark, docs, words=5, percent=80, boundary=None):
@@ -46,10 +48,18 @@ def test_chains_of_edits_near_the_threshold(spark):
     assert 30 < assert_groups_as_brute_force(spark, docs) < 250
 
 
-@pytest.mark.parametrize(("percent", "boundary"), [(80, 0), (80, 3), (80, 64), (50, 4)])
-def test_any_boundary_finds_every_link_among_crowded_small_sets(spark, percent, boundary):
+@pytest.fixture(scope="module")
+def joined(at_once):
+    def compute(spark, case):
+        return jaccard_join(documents(spark, enumerate(crowded_small_sets(case[0]))), 1, *case)
+
+    return at_once(compute, BOUNDARIES)
+
+
+@pytest.mark.parametrize(("percent", "boundary"), BOUNDARIES)
+def test_any_boundary_finds_every_link_among_crowded_small_sets(joined, percent, boundary):
     texts = crowded_small_sets(percent)
-    links, membership = jaccard_join(documents(spark, enumerate(texts)), 1, percent, boundary)
+    links, membership = joined[percent, boundary].result()
     sets = [frozenset(text.split()) for text in texts]
     assert rows_of(membership) == list(enumerate(map(sets.index, sets)))
     expected = [

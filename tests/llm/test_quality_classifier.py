@@ -56,6 +56,9 @@ def test_the_query_is_accurate_on_held_out_documents_without_their_labels(
     (_, of_junk), (_, of_clean) = rows_of(passed)
     assert of_junk < 0.15 and of_clean > 0.97
 
+    texts = scored.join(read_corpus_table(spark, medium_dir, "documents"), "doc_id")
+    assert len(set(rows_of(texts, "text", "score"))) == len(set(rows_of(texts, "text")))
+
     flipped = F.when(F.col("held_out"), 1 - F.col("quality")).otherwise(F.col("quality"))
     known.select("doc_id", flipped.alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
     shutil.copy(f"{medium_dir}/documents.parquet", tmp_path)
