@@ -2,20 +2,21 @@
 
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout, suppress
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.plans.cross_check import cross_check_sql
 from pagetide.schemas import INPUT_TABLES
 
-_READ_BY_STAGE: dict[int, int] = {}
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
@@ -45,17 +46,25 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-def rows_read(spark: SparkSession) -> int:
-    """How many rows the session's tasks have read so far from files and checkpoints."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    store = context.statusStore()
-    defaults = (getattr(store, f"stageList$default${number}")() for number in range(2, 6))
-    stages = store.stageList(None, *defaults).iterator()
-    # The newest stage comes first, and Spark forgets old ones.
-    while stages.hasNext() and (stage := stages.next()).stageId() not in _READ_BY_STAGE:
-        _READ_BY_STAGE[stage.stageId()] = stage.inputRecords()
-    return sum(_READ_BY_STAGE.values())
+def rows_read(spark: SparkSession, counted: set[int]) -> int:
+    """Within a stream: the rows read by those of its jobs that were not ``counted`` before."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    jobs = set(tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))) - counted
+    counted |= jobs
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    total = 0
+    for stage in stages:
+        # Spark soon forgets the stages that it skipped, which have read nothing.
+        with suppress(Py4JJavaError):
+            total += context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords()
+    return total
+
+
+def side_by_side[K](cases: Iterable[K], run: Callable[[K], object]) -> dict[K, Future]:
+    """Run the cases at once, as each leaves most cores idle. A result raises its case's error."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
 
 
 def largest_share(frame: DataFrame) -> float:

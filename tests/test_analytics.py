@@ -1,12 +1,10 @@
 """The analyses on a handful of rows, against results that were worked out by hand."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pagetide.catalog import QUERIES
 from tests.builders import ABSENT, START, after, event, record, save_tables, write
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, side_by_side
 
 A, B = "a.example", "b.example"
 LATER = after(hours=6)
@@ -101,8 +99,7 @@ EXPECTED = {
 def results(spark, tmp_path_factory):
     records = [record(offset, payload) for offset, payload in enumerate(EVENTS)]
     tables = save_tables(tmp_path_factory.mktemp("by-hand"), page_rows=WRITES, log_records=records)
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {n: pool.submit(lambda n=n: QUERIES[n](spark, tables).collect()) for n in EXPECTED}
+    return side_by_side(EXPECTED, lambda name: QUERIES[name](spark, tables).collect())
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -5,9 +5,8 @@ before its table is written, and the third just after.
 """
 
 import logging
+from collections import defaultdict
 from datetime import timedelta
-from functools import partial
-from itertools import pairwise
 from operator import itemgetter
 from unittest.mock import patch
 
@@ -15,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.ingest.log_health import offset_gaps
-from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS
+from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import INPUT_TABLES, LOG_ORDER, PAGE_COLUMNS
 from pagetide.session import with_settings
@@ -24,7 +23,7 @@ from pagetide.sources.files import Folder
 from pagetide.sources.inputs import stream_files
 from pagetide.store.page_store import PageStore
 from pagetide.streaming import closed_hours, live_reports, queries
-from pagetide.streaming.batches import DRAIN, Batch, run_with_restarts
+from pagetide.streaming.batches import DRAIN, Batch, run_with_restarts, writer_name
 from pagetide.streaming.chain import run_chain
 from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
@@ -45,7 +44,7 @@ from tests.builders import (
     save_tables,
     write,
 )
-from tests.compare import assert_matches_sql, rows_of, rows_read, stated_rows
+from tests.compare import assert_matches_sql, rows_of, rows_read, side_by_side, stated_rows
 
 
 class Inbox:
@@ -241,31 +240,45 @@ def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
         assert_matches_sql(reports.read(TOP_USERS), tables, "stream_top_users")
 
 
-@pytest.mark.parametrize("job", [HOURLY, BOTS, TOP_USERS, "sessions", "totals", "delivery"])
-def test_a_batch_reads_no_more_as_its_hour_fills(spark, tmp_path, reports, target, checkpoint, job):
+@pytest.fixture(scope="module")
+def rows_read_per_batch(spark, tmp_path_factory):
+    """For each live table, what its stream reads in each of 21 equal batches of one hour."""
+    folder = tmp_path_factory.mktemp("one-hour")
+
     def one_file_at_a_time(table, row):
-        for first in range(0, 20 * 50, 50):
-            add_file(tmp_path / table, table, map(row, range(first, first + 50)))
-        return stream_files(spark, str(tmp_path / table), INPUT_TABLES[table], 1)
+        for first in range(0, 21 * 50, 50):
+            add_file(folder / table, table, map(row, range(first, first + 50)))
+        return lambda session: stream_files(session, str(folder / table), INPUT_TABLES[table], 1)
 
     writes = one_file_at_a_time("page_rows", lambda n: write(n, user_id=n % 25, is_bot=True))
     records = one_file_at_a_time("log_records", lambda n: record(n, event(n)))
     lines = one_file_at_a_time("feed_lines", lambda n: line(n, f"data: {event(n)}"))
-    begin = {name: partial(start, writes, reports) for name, start in live_reports.STREAMS.items()}
-    begin["sessions"] = partial(start_sessions, writes, SessionTable(spark, target))
-    begin["totals"] = partial(start_site_totals, records, open_site_totals(spark, target))
-    begin["delivery"] = partial(start_delivery_watch, lines, records, DeliveryTable(spark, target))
-    totals = []
-
-    def measured_batch(*fields):
-        totals.append(rows_read(spark))
-        return Batch(*fields)
+    jobs = {name: (start, [writes], ReportStore) for name, start in live_reports.STREAMS.items()}
+    jobs["sessions"] = (start_sessions, [writes], SessionTable)
+    jobs["totals"] = (start_site_totals, [records], open_site_totals)
+    jobs["delivery"] = (start_delivery_watch, [lines, records], DeliveryTable)
+    figures = defaultdict(lambda: (set(), []))
+
+    def measured_batch(rows, number, writer):
+        counted, per_batch = figures[writer]
+        per_batch.append(rows_read(spark, counted))
+        return Batch(rows, number, writer)
+
+    def run(job):
+        (start, inputs, open_table), session = jobs[job], spark.newSession()
+        table, checkpoint = open_table(session, f"{folder}/{job}"), f"{folder}/{job}-checkpoint"
+        start(*(stream(session) for stream in inputs), table, checkpoint, DRAIN).awaitTermination()
+        return figures[writer_name(session, checkpoint)][1][1:]
 
     with patch("pagetide.streaming.batches.Batch", measured_batch):
-        begin[job](checkpoint, DRAIN).awaitTermination()
-    per_batch = [later - earlier for earlier, later in pairwise([*totals, rows_read(spark)])]
+        return side_by_side(jobs, run)
+
+
+@pytest.mark.parametrize("job", [HOURLY, BOTS, TOP_USERS, "sessions", "totals", "delivery"])
+def test_a_batch_reads_no_more_as_its_hour_fills(rows_read_per_batch, job):
+    per_batch = rows_read_per_batch[job].result()
     assert len(per_batch) == 20
-    assert 0 < max(per_batch[-5:]) <= 1.1 * max(per_batch[1:4])
+    assert 50 <= max(per_batch[-5:]) <= 1.1 * max(per_batch[1:4])
 
 
 def test_site_totals(spark, odd, odd_dir, records, target, checkpoint):
