@@ -41,13 +41,14 @@ class FolderLog:
     """A log of Parquet files with at most ``segment_records`` records each, and one writer.
 
     Each write adds a numbered folder, which appears whole or not at all. A relay deals messages
-    into so many ``partitions``. It puts broken payloads in the same files, under a topic of their
-    own and with a ``reason``, so that one write publishes a batch and records its faults.
+    into so many ``partitions``, by default one per shuffle partition. It puts broken payloads in
+    the same files, under a topic of their own and with a ``reason``, so that one write publishes a
+    batch and records its faults. A log whose folders are named ``column=value`` can only be read.
     """
 
     path: str
     segment_records: int = LIVE_BATCH_RECORDS
-    partitions: int = 8
+    partitions: int | None = None
     # Files that streams pass over, as their records are taken from elsewhere.
     skipped_files: tuple[str, ...] = ()
 
@@ -62,6 +63,8 @@ class FolderLog:
     def append(self, records: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add records that have their offsets, and save ``marks`` in the same step."""
         spark, draft = records.sparkSession, f"_draft-{uuid.uuid4().hex}"
+        if Folder(spark, self.path).partition_columns():
+            raise ValueError(f"{self.path} is divided by columns, so nothing can be added to it")
         before = self._state(spark)
         records.write.option("maxRecordsPerFile", self.segment_records).parquet(
             f"{self.path}/{draft}/records"
@@ -86,8 +89,10 @@ class FolderLog:
             if state["marks"].get(writer, -1) < number:
                 self.append(_with_offsets(rows, state["ends"]), {writer: number})
 
+        spark = messages.sparkSession
+        partitions = self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         records = messages.select(
-            F.pmod(F.xxhash64("line_id"), self.partitions).alias("log_partition"),
+            F.pmod(F.xxhash64("line_id"), partitions).alias("log_partition"),
             F.col("received_at").alias("logged_at"),
             F.col("message").cast("binary").alias("payload"),
             _topic_of(TOPIC),
@@ -95,7 +100,7 @@ class FolderLog:
             "connection_id",
             "reason",
         )
-        Folder(messages.sparkSession, self.path).create()
+        Folder(spark, self.path).create()
         return records.writeStream.foreachBatch(publish)
 
     def stream(
@@ -109,8 +114,8 @@ class FolderLog:
         if batch_records is not None and batch_records < self.segment_records:
             raise ValueError(f"a batch must hold a whole file of {self.segment_records} records")
         files = batch_records and batch_records // self.segment_records
-        records, file = stream_files(spark, self.path, _STORED, files), F.col("_metadata.file_path")
-        fits = F.lit(True)
+        records = stream_files(spark, self.path, _STORED, files, **self._layout(spark))
+        file, fits = F.col("_metadata.file_path"), F.lit(True)
         if files:
             message = F.format_string(_OVERSIZED, file, F.lit(self.segment_records))
             within = F.col("_metadata.row_index") < self.segment_records
@@ -149,7 +154,10 @@ class FolderLog:
         return dict(self._all_rows(spark).groupBy(_sequence()).agg(F.max("log_offset")).collect())
 
     def _all_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(_STORED).parquet(self.path, recursiveFileLookup=True)
+        return spark.read.schema(_STORED).parquet(self.path, **self._layout(spark))
+
+    def _layout(self, spark: SparkSession) -> dict[str, bool]:
+        return {"recursiveFileLookup": not Folder(spark, self.path).partition_columns()}
 
 
 @dataclass(frozen=True)
@@ -228,10 +236,15 @@ def _sequence() -> Column:
 
 
 def _with_offsets(records: DataFrame, ends: Mapping[str, int]) -> DataFrame:
-    known = F.create_map(*(F.lit(part) for entry in ends.items() for part in entry))
-    end = F.try_element_at(known.cast("map<string, bigint>"), _sequence())
-    place = F.row_number().over(Window.partitionBy(_sequence()).orderBy("logged_at", "line_id"))
-    return records.withColumn("log_offset", F.coalesce(end, F.lit(-1)) + place)
+    # Two rows per partition at most.
+    known = F.broadcast(literal_rows(records.sparkSession, "key string, end bigint", ends.items()))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("logged_at", "line_id"))
+    return (
+        records.withColumn("key", _sequence())
+        .join(known, "key", "left")
+        .withColumn("log_offset", F.coalesce("end", F.lit(-1)) + place)
+        .drop("key", "end")
+    )
 
 
 def _topic_of(topic: str) -> Column:

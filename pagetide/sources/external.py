@@ -6,11 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType, TimestampType
 
 from pagetide.functions.clock import from_zoned, hour_of, moment, to_zoned
 from pagetide.operators.ranking import last_per_key
 from pagetide.schemas import PAGE, PAGE_KEY, PAGE_ORDER
+from pagetide.sources.files import Folder
 
 VERSION = "write_version"
 
@@ -44,9 +45,12 @@ class ExternalTable:
             reader = reader.schema(StructType(list(theirs)).add(VERSION, StringType()))
         rows = reader.load()
         if within:
-            column = theirs[self._name(within[0])]
-            first, end = (_outgoing(moment(time), column.dataType) for time in within[1:])
-            rows = rows.where((rows[column.name] >= first) & (rows[column.name] < end))
+            name = self._name(within[0])
+            # Times that are stored as text must be compared as times too.
+            is_zoned = isinstance(theirs[name].dataType, TimestampType)
+            kind = TimestampType() if is_zoned else TimestampNTZType()
+            first, end = (_outgoing(moment(time), kind) for time in within[1:])
+            rows = rows.where((rows[name].cast(kind) >= first) & (rows[name].cast(kind) < end))
         ours = [
             _incoming(rows, self._name(own.name)).cast(own.dataType).alias(own.name)
             for own in StructType.fromDDL(schema)
@@ -94,7 +98,11 @@ class ExternalTable:
         return spark.read.format(self.format).options(**self.options)
 
     def _write(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
+        writer = rows.write.format(self.format).options(**self.options).mode("append")
+        # Readers of a folder that is divided by columns would not see files beside those divisions.
+        if path := self.options.get("path"):
+            writer = writer.partitionBy(*Folder(rows.sparkSession, path).partition_columns())
+        writer.save()
 
 
 def _incoming(rows: DataFrame, name: str) -> Column:

@@ -26,6 +26,15 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def partition_columns(self) -> list[str]:
+        """The columns by which the folder is divided into subfolders named ``column=value``."""
+        columns, pattern = [], "*=*"
+        while found := self._files.globStatus(self._child(pattern)):
+            name = found[0].getPath().getName()
+            columns.append(name.partition("=")[0])
+            pattern = f"{pattern.removesuffix('*=*')}{name}/*=*"
+        return columns
+
     def has(self, name: str) -> bool:
         """Whether an entry of this name exists."""
         return self._files.exists(self._child(name))

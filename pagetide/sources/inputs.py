@@ -28,13 +28,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
     """A Parquet file or growing folder as a stream.
 
     A batch takes ``files_per_batch`` files, or else about one task's worth of bytes per core.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

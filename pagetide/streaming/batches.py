@@ -116,6 +116,11 @@ def keyed_state(stream: DataFrame, key: Sequence[Column | str], *aggregates: Col
     return stamped.groupBy(*key).agg(*aggregates).withColumn("now", F.current_timestamp())
 
 
+def is_new_key() -> Column:
+    """An aggregate for :func:`keyed_state`: whether no earlier batch had the key."""
+    return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+
+
 def writer_name(spark: SparkSession, checkpoint: str) -> str:
     """The name of a stream's marks, which like its batch numbers is new with each checkpoint."""
     folder = Folder(spark, checkpoint)

@@ -14,7 +14,7 @@ from pagetide.ingest.events import accepted_events, field
 from pagetide.operators.joins import lookup_join
 from pagetide.schemas import LOG_ORDER, LOG_POSITION
 from pagetide.sources.day_table import DayTable
-from pagetide.streaming.batches import LIVE, Trigger, keyed_state, start_stateful
+from pagetide.streaming.batches import LIVE, Trigger, is_new_key, keyed_state, start_stateful
 
 PASSED = (
     f"{LOG_POSITION}, event_id string, page_id bigint, created_at timestamp_ntz, payload binary"
@@ -47,9 +47,10 @@ def _first_deliveries(records: DataFrame) -> DataFrame:
     firsts = keyed_state(
         accepted_events(records),
         [event_id.alias("event_id"), stand_in.alias("stand_in")],
-        F.min(F.struct("batch_time", *LOG_ORDER, "page_id", "created_at")).alias("first"),
+        is_new_key(),
+        F.min(F.struct(*LOG_ORDER, "page_id", "created_at")).alias("first"),
     )
-    return firsts.where("first.batch_time = now").select("event_id", "first.*").drop("batch_time")
+    return firsts.where("is_new").select("event_id", "first.*")
 
 
 def _with_payloads(rows: DataFrame) -> DataFrame:

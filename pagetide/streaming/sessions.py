@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.functions.clock import floor_to, hours, minutes
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_author
-from pagetide.streaming.batches import LIVE, Batch, Trigger, keyed_state, start_stateful
+from pagetide.streaming.batches import LIVE, Batch, Trigger, is_new_key, keyed_state, start_stateful
 
 GAP_MINUTES = 30
 LATENESS_HOURS = 6
 
+_CREATION = ("user_id", "created_at", "page_id")
 _SESSION = ("user_id", "session_start", "session_end", "page_count")
 _SCHEMA = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, page_count bigint"
@@ -49,16 +50,12 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep ``sessions`` from a stream of store writes. A pause of over half an hour ends one."""
     in_time = F.col("written_at") <= F.col("created_at") + hours(LATENESS_HOURS)
-    new_creations = keyed_state(
-        writes.where(has_author() & in_time),
-        ["user_id", "created_at", "page_id"],
-        F.min("batch_time").alias("first_seen"),
-    ).where("first_seen = now")
+    creations = keyed_state(writes.where(has_author() & in_time), _CREATION, is_new_key())
 
     def update(batch: Batch) -> None:
         batch.append_to(sessions.pieces, join_spans(_spans(batch.rows)))
 
-    return start_stateful(new_creations, update, checkpoint, trigger)
+    return start_stateful(creations.where("is_new"), update, checkpoint, trigger)
 
 
 def join_spans(spans: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pagetide.ingest.events import accepted_events
 from pagetide.plans.lineage import materialize
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
-from pagetide.streaming.batches import LIVE, Batch, Trigger, keyed_state, start_stateful
+from pagetide.streaming.batches import LIVE, Batch, Trigger, is_new_key, keyed_state, start_stateful
 
 TOTALS = (
     "domain string, page_count bigint, deliveries bigint, "
@@ -33,12 +33,12 @@ def start_site_totals(
     figures = keyed_state(
         accepted_events(records).where(has_site()).withColumn("page", page_and_site),
         ["domain", "page"],
-        F.min("batch_time").alias("first_seen"),
+        is_new_key(),
         F.count("*").alias("deliveries"),
         F.min("logged_at").alias("first_logged_at"),
         F.max("created_at").alias("last_created_at"),
     )
-    is_site, is_new = F.isnull("page"), F.expr("first_seen = now")
+    is_site, is_new = F.isnull("page"), F.col("is_new")
     changes = figures.where(is_site | is_new).withColumn("page_count", (~is_site).cast("bigint"))
 
     def update(batch: Batch) -> None:

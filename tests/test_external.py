@@ -54,6 +54,21 @@ def test_the_range_of_hours_reaches_the_source(spark, pages):
     assert rows_of(within, "page_id") == [(1,), (2,)]
 
 
+def test_a_table_that_is_divided_by_hour_keeps_its_layout(spark, tmp_path):
+    first, later = ([write(1, title=title), write(2, 2, END)] for title in ("Old", "New"))
+    frame(spark, "page_rows", first).write.partitionBy("event_hour").parquet(f"{tmp_path}/pages")
+    table = ExternalTable("parquet", {"path": f"{tmp_path}/pages", "timeZone": "UTC"})
+    table.upsert(frame(spark, "page_rows", later), [F.lit(1)])
+    assert rows_of(table.read_pages(spark, (START, END)), "event_hour", "title") == [(START, "New")]
+    assert not list((tmp_path / "pages").glob("*.parquet"))
+
+
+def test_times_that_are_stored_as_text_are_compared_as_times(spark, tmp_path):
+    frame(spark, "page_rows", [write(1), write(2, 2, after(-1))]).write.json(f"{tmp_path}/pages")
+    table = ExternalTable("json", {"path": f"{tmp_path}/pages"})
+    assert rows_of(table.read_pages(spark, (START, END)), "page_id") == [(1,)]
+
+
 def test_the_latest_record_wins_despite_replays_and_late_batches(
     spark, tmp_path, pages, checkpoint, caplog
 ):

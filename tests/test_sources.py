@@ -57,6 +57,16 @@ def test_without_a_record_limit_batches_are_bounded_in_bytes(spark, tmp_path, ch
     assert list(map(len, drained(stream, checkpoint))) == [1200] * 3
 
 
+def test_a_log_that_is_divided_by_a_column_is_read_with_it(spark, tmp_path, checkpoint):
+    records = frame(spark, "log_records", [record(0, None, log_partition=4)])
+    records.write.partitionBy("log_partition").parquet(str(tmp_path / "log"))
+    log = FolderLog(str(tmp_path / "log"))
+    ((streamed,),) = drained(log.stream(spark, checkpoint, "earliest", 1000), checkpoint)
+    assert streamed.log_partition == log.read(spark).first().log_partition == 4
+    with pytest.raises(ValueError, match="divided by columns"):
+        log.append(records)
+
+
 def test_a_folder_log_refuses_a_batch_limit_that_it_cannot_keep(spark, tmp_path, checkpoint):
     with pytest.raises(ValueError, match="whole file"):
         FolderLog(str(tmp_path), segment_records=100).stream(spark, checkpoint, "earliest", 10)
