@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
-from pagetide.reports.windows import net_per_window
+from pagetide.reports.windows import net_per_window, with_each_hour
+from pagetide.session import with_settings
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_stateful
 from pagetide.streaming.page_changes import hourly_changes, window_changes
 from pagetide.streaming.shortlist import Shortlist
 
+# Spark warns against aggregating an aggregation's updates: they could be counted twice, or be late
+# for a watermark. Here they are signed changes, made for adding up, and there is no watermark.
+_SUM_OF_CHANGES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 def start_hourly_stats(
     writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
@@ -45,16 +50,24 @@ def start_top_users(
 ) -> StreamingQuery:
     """Keep each window's top users. Titles are only appended; readers join them to the leaders."""
     shortlist = Shortlist(reports.live_pages, f"{checkpoint}/shortlist")
+    changes = window_changes(writes, ["user_id", "user_name", "title"])
+    totals = (
+        with_each_hour(window_changes(writes, ["user_id"]), "time_start", "first_start")
+        .where("time_start <= last_start")
+        .groupBy("time_start", "user_id")
+        .agg(F.sum("sign").alias("page_count"))
+    )
 
     def update(batch: Batch) -> None:
-        table = reports.top_users
+        table, is_total = reports.top_users, F.isnull("sign")
         if not batch.is_in(table):
-            batch.append_to(reports.live_pages, batch.rows)
-            starts = shortlist.take_in(batch)
+            batch.append_to(reports.live_pages, batch.rows.where(~is_total))
+            starts = shortlist.take_in(batch, batch.rows.where(is_total).select(totals.columns))
             table.replace_times(starts, table.padded(shortlist.leaders(starts)), batch.mark)
 
-    changes = window_changes(writes, ["user_id", "user_name", "title"])
-    return start_stateful(changes, update, checkpoint, trigger)
+    with with_settings(writes.sparkSession, _SUM_OF_CHANGES):
+        both = changes.unionByName(totals, allowMissingColumns=True)
+        return start_stateful(both, update, checkpoint, trigger)
 
 
 STREAMS = {HOURLY: start_hourly_stats, BOTS: start_bot_stats, TOP_USERS: start_top_users}

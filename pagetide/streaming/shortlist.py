@@ -1,10 +1,9 @@
-"""Rank each window's authors exactly without counting them all again in every batch.
+"""Rank each window's authors exactly without looking at them all in every batch.
 
-A window keeps a *shortlist* of its leading authors, and a *ceiling* that no other author's count
-exceeds. An author who comes from outside enters with the ceiling plus their new pages, which is
-only an upper bound (Metwally, Agrawal and El Abbadi, 2005). As long as the top places are held by
-exact counts above the ceiling, the ranking is proven. Only a window in doubt is counted again,
-which happens ever more rarely as the leaders pull away.
+A batch brings the new totals of its own authors. These compete with the window's *shortlist* of
+leading authors, and the best author who was ever cut from it is remembered as the *bar*. Nobody
+outside ranks above the bar, so leaders who clear it are proven. Only if rewrites take so many pages
+from the listed authors that a leader does not is the window counted again.
 """
 
 from collections.abc import Collection
@@ -21,12 +20,12 @@ from pagetide.reports.windows import hours_of, net_per_window, with_bounds
 from pagetide.sources.day_table import DayTable
 from pagetide.streaming.batches import Batch
 
-LENGTH = 10 * TOP_USERS
+LENGTH = 2 * TOP_USERS
 
 _KEY = ["time_start", "user_id"]
 _SCHEMA = (
     "time_start timestamp_ntz, user_id bigint, user_rank bigint, page_count bigint, "
-    "is_exact boolean, ceiling bigint"
+    "bar struct<shortfall: bigint, user_id: bigint>"
 )
 
 
@@ -37,13 +36,12 @@ class Shortlist:
         self._pages = pages
         self._table = DayTable(pages.spark, path, _SCHEMA, "time_start", _KEY)
 
-    def take_in(self, batch: Batch) -> list[datetime]:
-        """Account for a batch that the pages hold already; return the windows that it touches."""
-        changes = materialize(net_per_window(batch.rows, "user_id").drop("time_end"))
-        starts = _starts(changes)
+    def take_in(self, batch: Batch, totals: DataFrame) -> list[datetime]:
+        """Enter the ``totals`` of a batch whose pages are stored; return their windows."""
+        starts = _starts(totals)
         if not batch.is_in(self._table):
-            listed = materialize(_cut(_advanced(self._table.read_times(starts), changes)))
-            if doubtful := _starts(listed.where(_is_leading() & ~_is_proven())):
+            listed = materialize(_cut(_advanced(self._table.read_times(starts), totals)))
+            if doubtful := _starts(listed.where(_is_leading() & (_standing() > F.col("bar")))):
                 listed = listed.where(~among("time_start", doubtful))
                 listed = listed.unionByName(_cut(self._recount(doubtful)))
             self._table.replace_times(starts, listed, batch.mark)
@@ -52,40 +50,36 @@ class Shortlist:
     def leaders(self, starts: Collection[datetime]) -> DataFrame:
         """The top users of these windows with their ranks and counts."""
         top = self._table.read_times(starts).where(_is_leading() & (F.col("page_count") > 0))
-        return with_bounds(top, F.col("time_start")).drop("is_exact", "ceiling")
+        return with_bounds(top, F.col("time_start")).drop("bar")
 
     def _recount(self, starts: Collection[datetime]) -> DataFrame:
         counts = net_per_window(self._pages.read_times(hours_of(starts)), "user_id", starts)
-        return counts.selectExpr(*_KEY, "page_count", "true AS is_exact", "0L AS ceiling")
+        return self._table.padded(counts.drop("time_end"))
 
 
-def _advanced(listed: DataFrame, changes: DataFrame) -> DataFrame:
-    # One row per window.
-    ceilings = F.broadcast(listed.where("user_rank = 1").select("time_start", "ceiling"))
-    more = changes.withColumnRenamed("page_count", "more")
-    both = listed.drop("ceiling").join(more, _KEY, "full")
-    return both.join(ceilings, "time_start", "left").selectExpr(
-        *_KEY,
-        "coalesce(page_count, ceiling, 0) + coalesce(more, 0) AS page_count",
-        "coalesce(is_exact, ceiling = 0, true) AS is_exact",
-        "coalesce(ceiling, 0) AS ceiling",
-    )
+def _advanced(listed: DataFrame, totals: DataFrame) -> DataFrame:
+    both = listed.unionByName(totals.withColumnRenamed("page_count", "total"), True)
+    page_count = F.coalesce(F.max("total"), F.max("page_count")).alias("page_count")
+    return both.groupBy(_KEY).agg(page_count, F.min("bar").alias("bar"))
 
 
 def _cut(counts: DataFrame) -> DataFrame:
-    """Each window's first ``LENGTH`` authors. The best of the others may raise the ceiling."""
+    """Each window's first ``LENGTH`` authors. The best of the others may raise the bar."""
     top = top_per_group(counts, ["time_start"], by_pages(), LENGTH + 1, "user_rank")
+    bars = counts.groupBy("time_start").agg(F.min("bar").alias("bar"))
     is_out = F.col("user_rank") > LENGTH
-    best_out = F.max(F.when(is_out, F.col("page_count"))).over(Window.partitionBy("time_start"))
-    return top.withColumn("ceiling", F.greatest("ceiling", best_out)).where(~is_out)
+    best_out = F.min(F.when(is_out, _standing())).over(Window.partitionBy("time_start"))
+    barred = top.drop("bar").join(bars, "time_start").withColumn("bar", F.least("bar", best_out))
+    return barred.where(~is_out)
 
 
-def _is_leading() -> Column:
-    return F.col("user_rank") <= TOP_USERS
+def _standing() -> Column:
+    """An author's place in the order of a leaderboard: the less, the better."""
+    return F.struct((-F.col("page_count")).alias("shortfall"), "user_id")
 
 
-def _is_proven() -> Column:
-    return F.expr("is_exact AND (page_count > ceiling OR ceiling = 0)")
+def _is_leading() -> Column:
+    return F.col("user_rank") <= TOP_USERS
 
 
 def _starts(rows: DataFrame) -> list[datetime]:

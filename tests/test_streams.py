@@ -231,8 +231,9 @@ def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
     crowd = [write(n, user_id=n) for n in range(100, 400)]
     rising = [[write(n, user_id=399) for n in ids] for ids in ((400,), (401, 402))]
     handed_over = [write(500 + n, n, user_id=5) for n in (0, 1, 20, 21, 40, 41)]
+    nearly_all_listed = [write(600 + n, n, user_id=5) for n in (*range(60), *range(100, 119))]
     so_far = []
-    for number, batch in enumerate([leaders + crowd, *rising, handed_over]):
+    for number, batch in enumerate([leaders + crowd, *rising, handed_over, nearly_all_listed]):
         writes.add(batch)
         so_far += batch
         live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
@@ -250,7 +251,7 @@ def rows_read_per_batch(spark, tmp_path_factory):
             add_file(folder / table, table, map(row, range(first, first + 50)))
         return lambda session: stream_files(session, str(folder / table), INPUT_TABLES[table], 1)
 
-    writes = one_file_at_a_time("page_rows", lambda n: write(n, user_id=n % 25, is_bot=True))
+    writes = one_file_at_a_time("page_rows", lambda n: write(n, user_id=n % 700, is_bot=True))
     records = one_file_at_a_time("log_records", lambda n: record(n, event(n)))
     lines = one_file_at_a_time("feed_lines", lambda n: line(n, f"data: {event(n)}"))
     jobs = {name: (start, [writes], ReportStore) for name, start in live_reports.STREAMS.items()}
