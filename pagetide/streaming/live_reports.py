@@ -15,13 +15,9 @@ from pagetide.session import with_settings
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_stateful
-from pagetide.streaming.page_changes import hourly_changes, window_changes
+from pagetide.streaming.page_changes import CHAINED_STATE, hourly_changes, window_changes
 from pagetide.streaming.shortlist import Shortlist
 
-# Spark warns against aggregating an aggregation's updates: they could be counted twice, or be late
-# for a watermark. Here they are signed changes, made for adding up, and there is no watermark.
-_SUM_OF_CHANGES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-
 
 def start_hourly_stats(
     writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
@@ -30,7 +26,7 @@ def start_hourly_stats(
     changes = hourly_changes(writes, ["domain"]).where(has_site())
     names = {"event_hour": "hour_bucket", "sign": "page_count"}
     update = _adding_to(reports.hourly, lambda rows: rows.withColumnsRenamed(names))
-    return start_stateful(changes.select("domain", *names), update, checkpoint, trigger)
+    return _start(changes.select("domain", *names), update, checkpoint, trigger)
 
 
 def start_bot_stats(
@@ -42,7 +38,7 @@ def start_bot_stats(
         return net_per_window(rows, "domain").withColumnRenamed("page_count", "created_by_bots")
 
     changes = window_changes(writes, ["domain", "is_bot"]).where(F.col("is_bot") & has_site())
-    return start_stateful(changes, _adding_to(reports.bots, count), checkpoint, trigger)
+    return _start(changes, _adding_to(reports.bots, count), checkpoint, trigger)
 
 
 def start_top_users(
@@ -65,14 +61,20 @@ def start_top_users(
             starts = shortlist.take_in(batch, batch.rows.where(is_total).select(totals.columns))
             table.replace_times(starts, table.padded(shortlist.leaders(starts)), batch.mark)
 
-    with with_settings(writes.sparkSession, _SUM_OF_CHANGES):
-        both = changes.unionByName(totals, allowMissingColumns=True)
-        return start_stateful(both, update, checkpoint, trigger)
+    both = changes.unionByName(totals, allowMissingColumns=True)
+    return _start(both, update, checkpoint, trigger)
 
 
 STREAMS = {HOURLY: start_hourly_stats, BOTS: start_bot_stats, TOP_USERS: start_top_users}
 
 
+def _start(
+    changes: DataFrame, update: Callable[[Batch], None], checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    with with_settings(changes.sparkSession, CHAINED_STATE):
+        return start_stateful(changes, update, checkpoint, trigger)
+
+
 def _adding_to(table: DayTable, count: Callable[[DataFrame], DataFrame]) -> Callable[[Batch], None]:
     """Add to the table's one figure what ``count`` makes of a batch; a row that reaches 0 goes."""
     (figure,) = set(table.columns) - set(table.key)

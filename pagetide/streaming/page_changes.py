@@ -1,9 +1,12 @@
 """Turn a stream of store writes into the changes that they make to what the reports count.
 
 A rewrite takes back what its page counted for before. So Spark's keyed state holds, for each page,
-its distinct writes of the seven hours in which they can count, and a batch looks up only its own
-pages. Lateness is judged by each write's own ``written_at`` rather than by a watermark, so the
-changes add up to the same whatever the order and the cuts of the stream.
+the writes that were its latest at the end of some batch, and a batch looks up only its own pages.
+However often a batch writes a page, its tasks pass on only their latest write for each set of
+windows, and the page's entry grows by one such write at most.
+
+Lateness is judged by each write's own ``written_at`` rather than by a watermark, so the changes
+add up to the same whatever the order and the cuts of the stream.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +20,11 @@ from pagetide.reports.windows import DUE_AFTER_HOURS, WINDOW_HOURS
 from pagetide.schemas import PAGE_KEY
 from pagetide.streaming.batches import keyed_state
 
+# A stream of changes must start with these. Spark warns against aggregating an aggregation's
+# updates, which could be counted twice or be late for a watermark. Here only what is new in a batch
+# is passed on, and there is no watermark.
+CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 def hourly_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     """For each touched page, its latest ``values`` with ``sign`` 1, and its former ones with -1."""
@@ -38,7 +46,7 @@ def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
         lambda back: F.array_max(F.filter("writes", in_time_for(back))),
     )
     several = F.when(F.size("writes") > 1, F.array_distinct(F.array_compact(per_window)))
-    sides = _before_and_after(timed, ["first_start", *values])
+    sides = _before_and_after(timed, values, "first_start")
     seen = evaluate_once(sides, seen=several.otherwise(F.col("writes"))).drop("writes")
     next_start = F.get("seen", F.col("place") + 1)["first_start"]
     return seen.select("*", F.posexplode("seen").alias("place", "write")).select(
@@ -49,11 +57,16 @@ def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def _before_and_after(writes: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Each touched page's ``writes``: all of them with ``sign`` 1, any earlier ones with -1."""
+def _before_and_after(writes: DataFrame, values: Sequence[str], *apart: str) -> DataFrame:
+    """Each changed page's winning ``writes``: all with ``sign`` 1, any earlier ones with -1.
+
+    A write competes only with those of its page that have the same values in the columns ``apart``.
+    """
     timely = writes.where(F.col("written_at") <= F.col("event_hour") + hours(DUE_AFTER_HOURS))
-    write = F.struct("write_id", *values, "batch_time")
-    pages = keyed_state(timely, PAGE_KEY, F.collect_set(write).alias("so_far"))
+    write = F.struct("write_id", *apart, *values, "batch_time")
+    latest = keyed_state(timely, [*PAGE_KEY, *apart], F.max(write).alias("write"))
+    winners = latest.where(F.col("write.batch_time") == F.col("now"))
+    pages = keyed_state(winners, PAGE_KEY, F.collect_set("write").alias("so_far"))
     earlier = F.filter("so_far", lambda known: known["batch_time"] != F.col("now"))
     sides = F.stack(F.lit(2), F.lit(1), "so_far", F.lit(-1), earlier).alias("sign", "writes")
     return pages.select(*PAGE_KEY, sides).where(F.size("writes") > 0)

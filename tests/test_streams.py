@@ -224,6 +224,30 @@ def test_live_reports(odd, odd_dir, writes, reports, checkpoint, report, stateme
     assert_matches_sql(reports.read(report), odd_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [(HOURLY, "stream_hourly_stats"), (BOTS, "stream_bot_stats"), (TOP_USERS, "stream_top_users")],
+)
+def test_a_flood_of_writes_to_one_page_leaves_little_state(
+    spark, tmp_path, writes, reports, checkpoint, report, statement
+):
+    flood = [
+        write(n, 1, domain=f"{n}.example", user_id=n, is_bot=True, written_at=after(hours=n % 8))
+        for n in range(1, 3001)
+    ]
+    first, second, third = in_parts(flood)
+    for batch in (second, first, third):
+        writes.add(batch)
+        live_reports.STREAMS[report](writes.stream, reports, checkpoint, DRAIN).awaitTermination()
+    tables = save_tables(tmp_path / "tables", page_rows=flood)
+    assert_matches_sql(reports.read(report), tables, statement)
+
+    for operator in spark.read.format("state-metadata").load(checkpoint).collect():
+        state = spark.read.format("statestore").load(checkpoint, operatorId=operator.operatorId)
+        # Room for a dozen writes: two batches change the page, each in up to six windows.
+        assert max(len(repr(entry.value)) for entry in state.collect()) < 10_000
+
+
 def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
     tmp_path, writes, reports, checkpoint
 ):
