@@ -21,15 +21,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a table and read them back, for a large result or the state of a loop.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates, so in
     a loop they grow until planning stalls. A written table starts again from its real size.
     Nothing needs the shuffles that led to it any more, so Spark is told to release them.
+    ``path`` must be new, and defaults to a place in the shared folder.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "stage")
+    path = path or work_folder(spark, "stage")
     with with_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
