@@ -6,7 +6,7 @@ of the input, and when the corpus grows, shards split but documents never move b
 Everything here runs as built-in Spark functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import Lookup
@@ -17,34 +17,40 @@ _HASH_BITS = 62
 # A directory has about 2 ** 3 slots per shard, so that few buckets need a deeper one.
 _SPARE_BITS = 3
 _RESULT = ("shard_id", "shard_depth", "shard_bytes", "oversized")
+_WORKING = ("hash", "slot", "entry", "shard")
 
 
 def assign_shards(docs: DataFrame, limit_bytes: int, seed: int = 0) -> DataFrame:
     """Add ``shard_id``, ``shard_depth``, ``shard_bytes`` and ``oversized``.
 
     In binary, the id is a one followed by the ``shard_depth`` bits that the shard's hashes start
-    with. Sizes count the UTF-8 bytes of texts, of which a null text has none. The hash covers id
-    and text. What it cannot tell apart, one huge text or many repeats of a row, stays whole: it is
-    split from all else and marked ``oversized``. Every other shard is within ``limit_bytes``.
+    with. Sizes count the UTF-8 bytes of texts, of which a null text has none. Every shard is within
+    ``limit_bytes``, but for one that holds a single longer text, which is marked ``oversized``.
+
+    The hash covers id and text, so repeats of a row share a shard while they fit into one. Beyond
+    that they are numbered and each hashes its number too, which moves them all over the shards.
     """
     if limit_bytes < 1:
         raise ValueError("a shard must be allowed at least one byte")
-    hashed = _hash(seed)
-    size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    sizes = stage(docs.select(hashed.alias("hash"), size.alias("bytes")))
+    hashed, slot, entry, shard = (unused_name(stem, docs) for stem in _WORKING)
+    rows = docs.drop(*_RESULT).withColumn(hashed, _row_hash(seed))
+    rows, sizes = _with_floods_spread(rows, hashed, limit_bytes)
 
-    slot, entry, shard = (unused_name(stem, docs) for stem in ("slot", "entry", "shard"))
-    rows = docs.drop(*_RESULT).withColumn(shard, F.lit(None))
+    rows = rows.withColumn(shard, F.lit(None))
     for depth, directory in _directories(sizes, limit_bytes):
         rows = rows.withColumn(slot, F.shiftright(hashed, _HASH_BITS - depth))
         rows = Lookup(directory.toDF(slot, entry)).join_to(rows, [slot], "left")
         rows = rows.withColumn(shard, F.coalesce(shard, entry)).drop(slot, entry)
-    return rows.select("*", f"{shard}.*").drop(shard)
+    return rows.select("*", f"{shard}.*").drop(shard, hashed)
 
 
 def in_shard_order(sharded: DataFrame, seed: int = 0) -> DataFrame:
-    """Bring each shard's rows together, in the order of their hashes, which shuffles them."""
-    return sharded.repartition("shard_id").sortWithinPartitions("shard_id", _hash(seed))
+    """Bring each shard's rows together, in a seeded order that also parts the repeats of a row."""
+    turn = unused_name("turn", sharded)
+    rows = sharded.repartition("shard_id").withColumn(turn, _row_hash(seed))
+    repeat = F.row_number().over(Window.partitionBy("shard_id", turn).orderBy(turn))
+    rows = rows.withColumn(turn, _hash(turn, repeat))
+    return rows.sortWithinPartitions("shard_id", turn).drop(turn)
 
 
 def write_shards(sharded: DataFrame, path: str, seed: int = 0) -> None:
@@ -52,8 +58,39 @@ def write_shards(sharded: DataFrame, path: str, seed: int = 0) -> None:
     in_shard_order(sharded, seed).write.partitionBy("shard_id").parquet(path)
 
 
-def _hash(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
+def _hash(*parts: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS)
+
+
+def _row_hash(seed: int) -> Column:
+    return _hash(F.lit(seed), "doc_id", "text")
+
+
+def _with_floods_spread(rows: DataFrame, hashed: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their final hashes, and each one's stored ``hash`` and ``bytes``.
+
+    A *flood* is a row whose repeats exceed the limit, so there are fewer floods than shards.
+    """
+    size = F.zeroifnull(F.octet_length("text")).cast("bigint").alias("bytes")
+    sizes = stage(rows.select(hashed, size))
+    totals = sizes.groupBy(hashed).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
+    floods = Lookup(stage(totals.where(f"rows > 1 AND bytes > {limit}").select(hashed)))
+    if floods.size:
+        spread = _told_apart(floods.join_to(rows, [hashed], "left_semi", sizes), hashed)
+        rows = floods.join_to(rows, [hashed], "left_anti", sizes).unionByName(spread)
+        sizes = floods.join_to(sizes, [hashed], "left_anti").union(spread.select(hashed, size))
+    return rows, sizes.withColumnRenamed(hashed, "hash")
+
+
+def _told_apart(repeats: DataFrame, hashed: str) -> DataFrame:
+    """Give each repeat a hash of its own, from a number that counts on from task to task."""
+    task, before = (unused_name(stem, repeats) for stem in ("task", "before"))
+    repeats = stage(repeats.withColumn(task, F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.partitionBy(hashed).orderBy(task)) - F.col("count")
+    starts = repeats.groupBy(hashed, task).count().select(hashed, task, earlier.alias(before))
+    number = F.col(before) + F.row_number().over(Window.partitionBy(hashed, task).orderBy(task))
+    numbered = repeats.join(starts.hint("merge"), [hashed, task])
+    return stage(numbered.withColumn(hashed, _hash(hashed, number)).drop(task, before))
 
 
 def _directories(sizes: DataFrame, limit: int) -> list[tuple[int, DataFrame]]:

@@ -1,14 +1,16 @@
 """Extendible hashing against splitting buckets one by one."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pagetide.llm.queries import shard_assignment
-from pagetide.llm.sharding import assign_shards, write_shards
-from tests.compare import plan_of, rows_of
+from pagetide.llm.sharding import assign_shards, in_shard_order, write_shards
+from tests.compare import largest_share, plan_of, rows_of
 from tests.llm.corpora import documents, stored
 
 DRAW = random.Random(9)
@@ -18,7 +20,7 @@ DOCS = [(number, "é" * int(DRAW.paretovariate(1.2) * 20)) for number in range(5
 def split(rows, limit, prefix=""):
     """For rows ``(bits, id, size)``: each id with its shard's id, size and flag."""
     size = sum(size for *_, size in rows)
-    if size <= limit or len({bits for bits, *_ in rows}) == 1:
+    if size <= limit or len(rows) == 1:
         return [(key, int(f"1{prefix}", 2), size, size > limit) for _, key, _ in rows]
     halves = {prefix + bit: [row for row in rows if row[0][len(prefix)] == bit] for bit in "01"}
     return [row for longer, half in halves.items() for row in split(half, limit, longer)]
@@ -27,7 +29,11 @@ def split(rows, limit, prefix=""):
 @pytest.mark.parametrize("limit", [1, 3000, 10**9])
 def test_only_oversized_buckets_split(spark, limit):
     docs = documents(spark, [*DOCS, *[(900, "same" * 100)] * 20, (901, None), (902, "")])
-    hashed = docs.select(F.xxhash64(F.lit(0), "doc_id", "text"), "doc_id", "text").collect()
+    numbered = docs.groupBy("doc_id", "text").count().selectExpr("*", "explode(sequence(1, count))")
+    own = F.xxhash64(F.lit(0), "doc_id", "text")
+    is_flood = F.expr(f"count > 1 AND count * octet_length(text) > {limit}")
+    final = F.when(is_flood, F.xxhash64(F.shiftrightunsigned(own, 2), "col")).otherwise(own)
+    hashed = numbered.select(final, "doc_id", "text").collect()
     rows = [(f"{code % 2**64:064b}", key, len((text or "").encode())) for code, key, text in hashed]
     sharded = assign_shards(docs, limit)
     found = rows_of(sharded, "doc_id", "shard_id", "shard_bytes", "oversized")
@@ -35,6 +41,30 @@ def test_only_oversized_buckets_split(spark, limit):
     assert "Python" not in plan_of(sharded)
 
 
+def test_a_row_that_floods_the_corpus_is_spread_within_the_limit(spark, large_cluster):
+    extra = ("_hash", "_task", "_before", "count", "bytes", "a.b")
+    docs = documents(spark, [*((n, "own") for n in range(600)), *[(None, "same")] * 1200])
+    docs = docs.select("*", *(F.lit(name).alias(name) for name in extra))
+    few, many = (assign_shards(docs.repartition(tasks), 100) for tasks in (1, 7))
+    rows = rows_of(many)
+    assert rows == rows_of(few) and [row[:-4] for row in rows] == rows_of(docs)
+
+    held = Counter()
+    for _, text, *_, shard_id, _, shard_bytes, oversized in rows:
+        held[shard_id, shard_bytes, oversized] += len(text)
+    assert all(said == size <= 100 and not flag for (_, said, flag), size in held.items())
+    assert largest_share(in_shard_order(many)) < 0.35
+
+
+def test_the_repeats_of_a_row_do_not_follow_each_other(spark, tmp_path):
+    sharded = assign_shards(documents(spark, DOCS * 2), 10**9)
+    write_shards(sharded, str(tmp_path / "shards"))
+    ids = pq.read_table(tmp_path / "shards")["doc_id"].to_pylist()
+    assert sorted(ids) == sorted(doc_id for doc_id, _ in DOCS * 2)
+    assert sum(one == other for one, other in pairwise(ids)) < 10
+    assert plan_of(in_shard_order(sharded)).count("hashpartitioning") == 1
+
+
 def test_a_growing_corpus_splits_shards_but_moves_no_document_between_them(spark):
     before, after = (
         rows_of(assign_shards(documents(spark, some), 5000), "doc_id", "shard_id")
