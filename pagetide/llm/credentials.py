@@ -83,8 +83,9 @@ def find_secrets(
 
     Positions count code points from 0, with exclusive ends. Findings are ordered by start and then
     as the detectors are listed; those of different kinds may overlap. Two parts are ``linked`` if
-    exactly one is a secret and at most ``reach`` characters of one scope lie between them. Null and
-    empty texts have no findings.
+    exactly one is a secret and at most ``reach`` characters of one scope lie between them. A secret
+    also has the spans of its nearest linked ``identifier`` and ``endpoint``, or null; of two that
+    are equally near, the earlier counts. Null and empty texts have no findings.
     """
     parts = stage(_parts(docs, detectors))
     judged = parts.join(_linked_parts(parts, reach), ["row", "detector", "start"], "left")
@@ -95,6 +96,8 @@ def find_secrets(
         kinds[F.col("detector")].alias("kind"),
         "role",
         F.col("linked").isNotNull().alias("linked"),
+        IDENTIFIER,
+        ENDPOINT,
     )
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", finding.alias("finding"))))
     reported = judged.where("linked OR NOT weak")
@@ -102,6 +105,18 @@ def find_secrets(
     return join_back(docs, stage(found)).withColumn("findings", or_empty("findings"))
 
 
+def list_credentials(scanned: DataFrame) -> DataFrame:
+    """What has to be revoked, and where: a row for each linked secret among the ``findings``.
+
+    Returns ``doc_id``, the secret's ``kind``, and the spans of ``secret``, ``identifier`` and
+    ``endpoint``, of which one of the last two may be null. It holds no text, so it can be shared.
+    """
+    secrets = F.filter("findings", lambda found: found["linked"] & (found["role"] == SECRET))
+    return scanned.select("doc_id", F.inline(secrets)).select(
+        "doc_id", "kind", span(F.col("start"), F.col("end")).alias(SECRET), IDENTIFIER, ENDPOINT
+    )
+
+
 def redact(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
     """Replace each stretch of ``text`` that ``findings`` cover by ``mark``. Null stays null."""
     spans, letters = (unused_name(stem, scanned) for stem in ("spans", "letters"))
@@ -164,11 +179,16 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     bins = F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") + reach) / width))
     binned = parts.withColumns({"bin": F.explode(bins), "is_secret": F.col("role") == SECRET})
     others = binned.toDF(*(f"other_{name}" for name in binned.columns))
+    gap = F.greatest(F.col("other_start") - F.col("end"), F.col("start") - F.col("other_end"))
     near = [
         *(F.col(name) == F.col(f"other_{name}") for name in ("row", "scope", "bin")),
         F.col("is_secret") != F.col("other_is_secret"),
-        F.col("other_start") <= F.col("end") + reach,
-        F.col("start") <= F.col("other_end") + reach,
+        gap <= reach,
     ]
-    linked = binned.join(others, near, "left_semi").select("row", "detector", "start").distinct()
+    partner = F.struct(gap, span(F.col("other_start"), F.col("other_end")).alias("span"))
+    nearest = (
+        F.min(F.when(F.col("other_role") == role, partner))["span"].alias(role)
+        for role in (IDENTIFIER, ENDPOINT)
+    )
+    linked = binned.join(others, near).groupBy("row", "detector", "start").agg(*nearest)
     return linked.withColumn("linked", F.lit(True))

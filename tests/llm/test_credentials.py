@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from pagetide.llm.credentials import find_secrets, redact
+from pagetide.llm.credentials import find_secrets, list_credentials, redact
 from pagetide.llm.queries import secret_scan
 from tests.compare import plan_of, rows_of
 from tests.llm import brute_force
@@ -63,6 +63,22 @@ def test_links_end_at_the_reach_and_at_the_end_of_a_scope(spark):
     assert found_texts(spark, *texts, reach=50) == expected
 
 
+def test_each_secret_is_listed_with_its_nearest_identifier_and_endpoint(spark):
+    text = (
+        "😀 host=one.example user=ada pwd=first user=bo pwd=second host=two.example\n\n"
+        f"{ACCESS} {BLOB}\n\n10.0.0.1 {HEX}\n\ntoken=unlinked"
+    )
+    listed = list_credentials(find_secrets(documents(spark, [(1, text), (2, None), (3, "")])))
+    parts = rows_of(listed, "secret", "identifier", "endpoint")
+    assert [[span and text[span.start : span.end] for span in row] for row in parts] == [
+        ["pwd=first", "user=ada", "host=one.example"],
+        ["pwd=second", "user=bo", "host=two.example"],
+        [BLOB, ACCESS, None],
+        [HEX, None, "10.0.0.1"],
+    ]
+    assert "Python" not in plan_of(listed)
+
+
 def test_redaction_covers_overlapping_findings_once_and_leaves_the_rest(spark):
     texts = [f'😀 token = "{HEX}x" é {ACCESS}', f"{HEX}\nend", "clean", None]
     cleaned = redact(find_secrets(documents(spark, enumerate(texts))), "#")
