@@ -1,12 +1,15 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-    python corpus_pipeline.py TABLES SHARDS
+    python corpus_pipeline.py TABLES SHARDS [--progress FOLDER]
 
 ``TABLES`` holds ``documents``, ``labels`` and ``benchmark``. Each stage's result is written below
 ``spark.checkpoint.dir`` and read back by the next, so a lost executor costs part of one stage.
+With ``--progress`` they go to that folder, and a run that was cut off can be taken up again.
 """
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +21,10 @@ from pagetide.llm.quality_rules import drop_junk
 from pagetide.llm.sharding import assign_shards, in_shard_order, write_shards
 from pagetide.plans.lineage import stage
 from pagetide.plans.names import unused_name
-from pagetide.session import build_session
+from pagetide.session import build_session, work_folder
+from pagetide.sources.files import Folder
+
+logger = logging.getLogger(__name__)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard, and bring the rows of a shard together. Repeats of a row share one."""
+    """Add each row's shard, and bring the rows of a shard together in a shuffled order."""
     return in_shard_order(assign_shards(docs, SHARD_BYTES))
 
 
@@ -56,11 +62,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sharded corpus. Extra columns pass through, and an empty table gives an empty result."""
+def run(spark: SparkSession, sf_dir: str, progress: str | None = None) -> DataFrame:
+    """The sharded corpus. Extra columns pass through, and an empty table gives an empty result.
+
+    Each finished stage leaves its rows and a receipt in the shared folder ``progress``, by default
+    a new one. A stage with a receipt is not run again, so changed tables need a new folder.
+    """
+    progress = progress or work_folder(spark, "corpus")
+    receipts = Folder(spark, progress)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        if not receipts.has(f"{name}.json"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            rows = stage(step(spark, docs, sf_dir), f"{progress}/{attempt}").count()
+            receipts.create_json(f"{name}.json", {"from": sf_dir, "to": attempt, "rows": rows})
+        receipt = receipts.read_json(f"{name}.json")
+        if receipt["from"] != sf_dir:
+            raise ValueError(f"{progress} holds the progress of a run over {receipt['from']}")
+        logger.info("%s: %d rows", name, receipt["rows"])
+        docs = spark.read.parquet(f"{progress}/{receipt['to']}")
     return docs
 
 
@@ -68,5 +88,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into training shards.")
     parser.add_argument("tables", help="folder with documents, labels and benchmark")
     parser.add_argument("shards", help="new folder for one Parquet file per shard")
+    parser.add_argument("--progress", help="shared folder from which a stopped run goes on")
     arguments = parser.parse_args()
-    write_shards(run(build_session(), arguments.tables), arguments.shards)
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
+    write_shards(run(build_session(), arguments.tables, arguments.progress), arguments.shards)
