@@ -1,6 +1,7 @@
 """The corpus pipeline: each stage's decisions take effect on what the stage before it kept."""
 
 import random
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ import pytest
 import corpus_pipeline
 from pagetide.llm.corpus import read_corpus_table
 from pagetide.plans.lineage import stage
+from tests.builders import Crash
+from tests.compare import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, edited, junk, prose
 
 COLUMNS = pa.schema(
@@ -58,6 +61,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tables):
     assert docs.where("shard_id IS NULL OR epoch != 'e' OR kept != 'k'").isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, small_dir):
+    progress = f"{tables}/progress"
+    first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id < 3"))
+    with patch.object(corpus_pipeline, "STAGES", [("a", first), ("b", Mock(side_effect=Crash))]):
+        with pytest.raises(Crash):
+            corpus_pipeline.run(spark, tables, progress)
+    with patch.object(corpus_pipeline, "STAGES", [("a", first), ("b", corpus_pipeline.shard)]):
+        sharded = corpus_pipeline.run(spark, tables, progress)
+        with pytest.raises(ValueError, match="holds the progress of a run over"):
+            corpus_pipeline.run(spark, small_dir, progress)
+    assert first.call_count == 1
+    assert rows_of(sharded, "doc_id", "shard_id") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tables):
     pq.write_table(COLUMNS.empty_table(), f"{tables}/documents.parquet")
     result = corpus_pipeline.run(spark, tables)
