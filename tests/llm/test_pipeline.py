@@ -1,6 +1,7 @@
 """The corpus pipeline: each stage's decisions take effect on what the stage before it kept."""
 
 import random
+from collections import Counter
 from unittest.mock import Mock, patch
 
 import pyarrow as pa
@@ -61,6 +62,29 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tables):
     assert docs.where("shard_id IS NULL OR epoch != 'e' OR kept != 'k'").isEmpty()
 
 
+def test_each_stage_takes_awkward_rows_of_its_own(at_once, tables):
+    draw = random.Random(13)
+    short = [(n, text, None, None, None, None) for n, text in enumerate(AWKWARD_TEXTS)]
+    repeated = (400, prose(draw, 80), "en", "src1", "e", "k")
+    others = [
+        (None, prose(draw, 80), "en", None, "e", "k"),
+        (401, prose(draw, 50_000), None, "web", "e", "k"),
+    ]
+    rows = [*short, *others, *[repeated] * 3]
+    pq.write_table(pa.table(list(zip(*rows, strict=True)), schema=COLUMNS), f"{tables}/own.parquet")
+
+    def apply(spark, name):
+        docs = spark.read.parquet(f"{tables}/own.parquet")
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+        return Counter(rows_of(result, *COLUMNS.names))
+
+    left = at_once(apply, dict(corpus_pipeline.STAGES))
+    assert left["quality_rules"].result() == Counter(rows) - Counter(short)
+    assert left["near_duplicates"].result() == Counter(set(rows))
+    assert left["decontamination"].result() == left["sharding"].result() == Counter(rows)
+    assert Counter([repeated] * 3) <= left["mixing"].result() <= Counter(rows * 2)
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tables, small_dir):
     progress = f"{tables}/progress"
     first = Mock(side_effect=lambda _, docs, __: docs.where("doc_id < 3"))
