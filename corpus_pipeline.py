@@ -28,28 +28,44 @@ logger = logging.getLogger(__name__)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null, empty and very short texts."""
+    """Drop what the quality rules reject, which includes null, empty and very short texts.
+
+    Repeated rows stay or go together, and a null id is judged like any other.
+    """
     return drop_junk(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and one of any repeated rows."""
+    """Keep the least id of each group of near copies, and one of any repeated rows.
+
+    A null id counts as the greatest. Null and empty texts are nobody's copy, so they stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat rows until domains, languages and sources have their target weights."""
+    """Thin out and repeat rows until domains, languages and sources have their target weights.
+
+    A null source is one more source of the web, and a null language one more minor language. Null
+    and empty texts have no tokens, and repeated rows are taken or left together.
+    """
     epoch = unused_name("epoch", docs)
     return mix(docs, production_recipe(), word_count(), epoch_column=epoch).drop(epoch)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard, and bring the rows of a shard together in a shuffled order."""
+    """Add each row's shard, and bring the rows of a shard together in a shuffled order.
+
+    Every row stays. A null text has no bytes, and one beyond the limit is a shard of its own.
+    """
     return in_shard_order(assign_shards(docs, SHARD_BYTES))
 
 
