@@ -3,6 +3,10 @@
 Every word is hidden in turn and predicted from both sides by a :class:`WindowNetwork`; the sum of
 these log-probabilities is the document's score. Words are separated by white space, with A-Z in
 lower case. The vocabulary is counted on, and the network trained on, every word of the corpus.
+
+A word is predicted in two steps (Goodman, 2001): the network gives its token, and where words share
+a token, each has the part of it that its own count has. The counts stay a table in Spark, so the
+vocabulary can grow with the corpus.
 """
 
 from collections.abc import Iterator
@@ -15,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.arrays import as_struct
-from pagetide.llm.frames import sum_over_tasks, with_text_columns
+from pagetide.llm.arrays import as_lists, as_struct, run_bounds
+from pagetide.llm.frames import join_back, row_key, sum_over_tasks, with_text_columns
 from pagetide.llm.texts import Texts, Words, in_portions
 from pagetide.llm.window_network import Shape, WindowNetwork
+from pagetide.operators.joins import salted_join
 from pagetide.plans.lineage import stage
 
 # Words are counted over this many portions of text, about 16 MiB, before they leave a task.
 _PORTIONS_PER_COUNT = 64
+# Added to the count of every token. In a shared token it is the count of an unseen word.
 _SMOOTHING = 0.01
 
 
@@ -30,13 +36,11 @@ _SMOOTHING = 0.01
 class Vocabulary:
     """The most frequent words have a token each; all others share the remaining tokens by hash.
 
-    ``words`` holds the hashes of the former. For each token, ``frequencies`` tells how often it
-    occurs and ``sharers`` among how many different words its probability is divided.
+    ``words`` holds the hashes of the former, and ``frequencies`` how often each token occurs.
     """
 
     words: pd.Index
     frequencies: np.ndarray
-    sharers: np.ndarray
 
     def tokens_of(self, words: Words) -> np.ndarray:
         hashes = words.hashes.view(np.int64)
@@ -47,14 +51,12 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model, of a size that its ``shape`` fixes whatever the corpus."""
+    """A network of a fixed ``shape``, and the stored ``counts`` ``(word, n)`` of all words."""
 
     shape: Shape
     vocabulary: Vocabulary
     weights: np.ndarray
-
-    def network(self) -> WindowNetwork:
-        return WindowNetwork(self.shape, self.vocabulary.frequencies + _SMOOTHING, self.weights)
+    counts: DataFrame
 
 
 def train_masked_model(
@@ -67,7 +69,9 @@ def train_masked_model(
     again from the same weights. Without any words, the model finds all tokens equally likely.
     """
     shape = shape or Shape()
-    model = MaskedModel(shape, _count_vocabulary(docs, shape.tokens), shape.initial_weights(seed))
+    counts = _count_words(docs)
+    vocabulary = _assign_tokens(counts, shape.tokens)
+    model = MaskedModel(shape, vocabulary, shape.initial_weights(seed), counts)
     for epoch in range(epochs):
         share = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), merges)
         for number in range(merges):
@@ -78,24 +82,55 @@ def train_masked_model(
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` (in nats) and ``pseudo_perplexity``.
 
-    A text without words has likelihood 0 and a null perplexity. Unseen words get a finite score.
+    A text without words has likelihood 0 and a null perplexity. An unseen word counts as a
+    hundredth of an occurrence, so it scores below every word that was seen in its token.
     """
-    network, log_sharers = model.network(), np.log(model.vocabulary.sharers)
+    predicted = _predict_tokens(docs.select(row_key(), "text"), model).drop("text")
+    # A number tells repeated rows apart, and is less to shuffle with each word than the row's key.
+    predicted = stage(predicted.withColumn("number", F.monotonically_increasing_id()))
+    uses = predicted.select("number", F.inline("sharing"))
+    counted = salted_join(uses, model.counts, ["word"], "left")
+    log_count = F.log(F.coalesce("n", F.lit(_SMOOTHING)))
+    sums = counted.groupBy("number").agg(F.sum(F.col("times") * log_count).alias("log_counts"))
+    total = F.col("before_counts") + F.zeroifnull("log_counts")
+    scores = (
+        predicted.join(sums, "number", "left")
+        .groupBy("row")
+        .agg(F.max("n_tokens").alias("n_tokens"), F.max(total).alias("pseudo_log_likelihood"))
+    )
+    per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
+    return join_back(docs, stage(scores)).withColumn("pseudo_perplexity", F.exp(-per_token))
+
+
+def _predict_tokens(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Add each text's words that are ``sharing`` a token, and its score if each was seen once."""
+    vocabulary, totals = model.vocabulary, model.vocabulary.frequencies + _SMOOTHING
+    network = WindowNetwork(model.shape, totals, model.weights)
+    log_totals = np.log(totals)
+    log_totals[: len(vocabulary.words)] = 0
 
     def compute(texts: Texts) -> pa.StructArray:
         words = Words(texts)
-        tokens = model.vocabulary.tokens_of(words)
-        each = network.log_probabilities(tokens, words.owners) - log_sharers[tokens]
+        tokens = vocabulary.tokens_of(words)
+        each = network.log_probabilities(tokens, words.owners) - log_totals[tokens]
         total = np.bincount(words.owners, each, len(texts)).astype(np.float64)
-        return as_struct(n_tokens=words.counts, pseudo_log_likelihood=total)
+        sharing = _tally(words, np.flatnonzero(tokens >= len(vocabulary.words)))
+        return as_struct(n_tokens=words.counts, before_counts=total, sharing=sharing)
 
-    schema = "n_tokens bigint, pseudo_log_likelihood double"
-    scored = with_text_columns(docs, schema, compute, lower=True)
-    per_token = F.try_divide("pseudo_log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+    schema = "n_tokens bigint, before_counts double, sharing array<struct<word:bigint, times:int>>"
+    return with_text_columns(docs, schema, compute, lower=True)
 
 
-def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
+def _tally(words: Words, chosen: np.ndarray) -> pa.ListArray:
+    """For each text, the different words among the ``chosen`` and how many times it has each."""
+    chosen = chosen[np.lexsort((words.hashes[chosen], words.owners[chosen]))]
+    bounds = run_bounds(words.owners[chosen], words.hashes[chosen])
+    firsts, times = chosen[bounds[:-1]], np.diff(bounds).astype(np.int32)
+    entries = as_struct(word=words.hashes[firsts].view(np.int64), times=times)
+    return as_lists(entries, words.count(firsts))
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (texts for batch in batches for _, texts in in_portions(batch["text"], lower=True))
         for hashes in batched((Words(some).hashes for some in texts), _PORTIONS_PER_COUNT):
@@ -103,22 +138,20 @@ def _count_vocabulary(docs: DataFrame, tokens: int) -> Vocabulary:
             yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
     partial = docs.select("text").mapInArrow(count, "word bigint, n bigint")
-    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    return stage(partial.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _assign_tokens(counts: DataFrame, tokens: int) -> Vocabulary:
     top = _most_frequent(counts, tokens * 3 // 4).toArrow()
     words, occurrences = (column.to_numpy() for column in top.columns)
 
     slots = tokens - len(words)
-    totals = counts.groupBy(F.pmod("word", slots)).agg(F.sum("n"), F.count("*")).toArrow()
-    slot, slot_occurrences, slot_words = (column.to_numpy() for column in totals.columns)
+    totals = counts.groupBy(F.pmod("word", slots)).agg(F.sum("n")).toArrow()
+    slot, slot_occurrences = (column.to_numpy() for column in totals.columns)
     # The totals include the words that have a token of their own, which are taken out again.
     own = words % slots
     rest = np.bincount(slot, slot_occurrences, slots) - np.bincount(own, occurrences, slots)
-    sharers = np.bincount(slot, slot_words, slots) - np.bincount(own, minlength=slots)
-    return Vocabulary(
-        pd.Index(words),
-        np.concatenate([occurrences, rest]),
-        np.concatenate([np.ones(len(words)), np.maximum(sharers, 1)]),
-    )
+    return Vocabulary(pd.Index(words), np.concatenate([occurrences, rest]))
 
 
 def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
@@ -132,14 +165,17 @@ def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
 
 
 def _improve(model: MaskedModel, docs: DataFrame) -> MaskedModel:
+    # The table of counts cannot be sent to a task, so tasks get only these parts of the model.
+    shape, vocabulary, weights = model.shape, model.vocabulary, model.weights
+
     def train(portions: Iterator[Texts]) -> np.ndarray:
-        network, seen = model.network(), 0
+        network, seen = WindowNetwork(shape, vocabulary.frequencies + _SMOOTHING, weights), 0
         for texts in portions:
             words = Words(texts)
-            network.train(model.vocabulary.tokens_of(words), words.owners)
+            network.train(vocabulary.tokens_of(words), words.owners)
             seen += len(words)
-        return np.append(network.weights - model.weights, 1) * seen
+        return np.append(network.weights - weights, 1) * seen
 
-    total = sum_over_tasks(docs, len(model.weights) + 1, train, lower=True)
+    total = sum_over_tasks(docs, len(weights) + 1, train, lower=True)
     change = total[:-1] / max(total[-1], 1)
-    return replace(model, weights=(model.weights + change).astype(np.float32))
+    return replace(model, weights=(weights + change).astype(np.float32))

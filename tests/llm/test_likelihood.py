@@ -79,7 +79,7 @@ def test_every_word_is_counted_and_the_untrained_model_is_the_unigram_model(spar
     counts = Counter(word for text in texts for word in text.split())
     model = train_masked_model(documents(spark, enumerate(texts)), SMALL, epochs=0)
     assert model.vocabulary.frequencies.sum() == counts.total()
-    assert model.vocabulary.sharers.sum() == len(counts)
+    assert sorted(row.n for row in model.counts.collect()) == sorted(counts.values())
 
     scored = score_documents(documents(spark, enumerate(counts)), model)
     chances = dict(scored.select("text", F.exp("pseudo_log_likelihood")).collect())
@@ -88,6 +88,18 @@ def test_every_word_is_counted_and_the_untrained_model_is_the_unigram_model(spar
     assert chances[word] == pytest.approx(count / counts.total(), rel=1e-3)
 
 
+def test_words_that_share_a_token_score_by_their_own_counts(spark, large_cluster):
+    counts = Counter({f"w{n}": n for n in range(1, 3 * SMALL.tokens)})
+    corpus = documents(spark, [(0, " ".join(counts.elements()))])
+    model = train_masked_model(corpus, SMALL, epochs=0)
+    rows = [*enumerate([*counts, "unseen"]), *[(None, "w2 w190 w2 unseen w77 w2")] * 300]
+    scored = score_documents(documents(spark, rows), model).collect()
+    assert len(scored) == len(rows)
+    for row in scored:
+        chances = (counts.get(word, 0.01) / counts.total() for word in row.text.split())
+        assert row.pseudo_log_likelihood == pytest.approx(sum(map(math.log, chances)), abs=1e-3)
+
+
 def test_the_network_beats_word_frequencies_on_held_out_documents(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     model = train_masked_model(docs.where("doc_id % 5 != 0"))
