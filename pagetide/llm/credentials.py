@@ -2,7 +2,7 @@
 
 A credential has up to three *roles*: an identifier, a secret and an endpoint. Some patterns are
 telling on their own. Others, such as a user name, an address or a random-looking string, are
-*weak*: they are reported only if a complementary part lies nearby in the same *scope*, that is, the
+*weak*: they are reported only if a complementary part lies in the same *scope*, that is, the
 same paragraph or configuration section. Everything here runs as built-in Spark functions.
 """
 
@@ -77,25 +77,25 @@ _SCOPE_END = Detector("scope_end", None, r"\n[\t\r\x20]*+(?:\[[^\]\n]*+\][\t\r\x
 
 
 def find_secrets(
-    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int = 200
+    docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, reach: int | None = None
 ) -> DataFrame:
     """Add ``findings``: structs of ``start``, ``end``, ``kind``, ``role`` and ``linked``.
 
     Positions count code points from 0, with exclusive ends. Findings are ordered by start and then
     as the detectors are listed; those of different kinds may overlap. Two parts are ``linked`` if
-    exactly one is a secret and at most ``reach`` characters of one scope lie between them. A secret
-    also has the spans of its nearest linked ``identifier`` and ``endpoint``, or null; of two that
-    are equally near, the earlier counts. Null and empty texts have no findings.
+    they lie in one scope and exactly one is a secret: at any distance, unless a ``reach`` limits
+    the characters between them. A secret also has the spans of its nearest linked ``identifier``
+    and ``endpoint``, or null; of two that are equally near, the earlier counts. Null and empty
+    texts have no findings.
     """
-    parts = stage(_parts(docs, detectors))
-    judged = parts.join(_linked_parts(parts, reach), ["row", "detector", "start"], "left")
+    judged = _with_links(stage(_parts(docs, detectors)), reach)
     kinds = F.array(*(F.lit(detector.kind) for detector in detectors))
     finding = F.struct(
         "start",
         "end",
         kinds[F.col("detector")].alias("kind"),
         "role",
-        F.col("linked").isNotNull().alias("linked"),
+        "linked",
         IDENTIFIER,
         ENDPOINT,
     )
@@ -170,25 +170,30 @@ def _matches(number: int, detector: Detector) -> Column:
     )
 
 
-def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts with a complementary part in reach, by an interval join on bins of the text.
+def _with_links(parts: DataFrame, reach: int | None) -> DataFrame:
+    """Add whether each part is ``linked``, and a secret's ``identifier`` and ``endpoint``."""
+    is_secret = F.col("role") == SECRET
+    seekers = {IDENTIFIER: is_secret, ENDPOINT: is_secret, SECRET: ~is_secret}
+    partners = {role: F.when(seeks, _nearest(role, reach)) for role, seeks in seekers.items()}
+    return parts.withColumns(partners).withColumn("linked", F.coalesce(*partners).isNotNull())
 
-    Matches of one kind do not overlap, so a bin holds few parts however long the text is.
+
+def _nearest(role: str, reach: int | None) -> Column:
+    """The span of the scope's nearest part with this role, or null.
+
+    One scan from each end finds it without forming pairs: it is the one that ends last among those
+    that start before, or else the first of those that start after.
     """
-    width = max(reach, 1)
-    bins = F.sequence(F.floor(F.col("start") / width), F.floor((F.col("end") + reach) / width))
-    binned = parts.withColumns({"bin": F.explode(bins), "is_secret": F.col("role") == SECRET})
-    others = binned.toDF(*(f"other_{name}" for name in binned.columns))
-    gap = F.greatest(F.col("other_start") - F.col("end"), F.col("start") - F.col("other_end"))
-    near = [
-        *(F.col(name) == F.col(f"other_{name}") for name in ("row", "scope", "bin")),
-        F.col("is_secret") != F.col("other_is_secret"),
-        gap <= reach,
-    ]
-    partner = F.struct(gap, span(F.col("other_start"), F.col("other_end")).alias("span"))
-    nearest = (
-        F.min(F.when(F.col("other_role") == role, partner))["span"].alias(role)
-        for role in (IDENTIFIER, ENDPOINT)
-    )
-    linked = binned.join(others, near).groupBy("row", "detector", "start").agg(*nearest)
-    return linked.withColumn("linked", F.lit(True))
+    scope, start, end = Window.partitionBy("row", "scope"), F.col("start"), F.col("end")
+
+    def ranked(*order: Column) -> Column:
+        return F.when(F.col("role") == role, F.struct(*order, span(start, end).alias("span")))
+
+    def with_gap(other: Column) -> Column:
+        gap = F.greatest(other["start"] - end, start - other["end"])
+        counts = gap.isNotNull() if reach is None else gap <= reach
+        return F.when(counts, F.struct(gap.alias("gap"), other.alias("span")))
+
+    before = F.min(ranked(-end)).over(scope.orderBy(start))["span"]
+    after = F.min(ranked()).over(scope.orderBy(start.desc()))["span"]
+    return F.least(with_gap(before), with_gap(after))["span"]

@@ -63,6 +63,24 @@ def test_links_end_at_the_reach_and_at_the_end_of_a_scope(spark):
     assert found_texts(spark, *texts, reach=50) == expected
 
 
+def test_parts_of_one_scope_are_linked_at_any_distance(spark):
+    settings = "retries=3\n" * 500
+    texts = (
+        f"host=db.example\nuser=ada\n{settings}pwd=made-up",
+        f"{BLOB}\n{settings}{ACCESS}",
+        f"user=ada\n{settings}\npwd=made-up",
+    )
+    assert found_texts(spark, *texts) == [
+        [
+            ("host", "host=db.example", True),
+            ("user", "user=ada", True),
+            ("pass", "pwd=made-up", True),
+        ],
+        [("blob", BLOB, True), ("access", ACCESS, True)],
+        [],
+    ]
+
+
 def test_each_secret_is_listed_with_its_nearest_identifier_and_endpoint(spark):
     text = (
         "😀 host=one.example user=ada pwd=first user=bo pwd=second host=two.example\n\n"
