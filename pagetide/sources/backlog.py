@@ -7,6 +7,9 @@ be split, and a log that is needed in time order has to be sorted, once, before
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.clock import hour_number, hour_of
+from pagetide.operators.ordered import running_sum, scan_groups
+from pagetide.plans.lineage import stage
 from pagetide.schemas import LOG_ORDER
 from pagetide.sources.event_log import BULK_SEGMENT_RECORDS, FolderLog
 from pagetide.sources.files import Folder
@@ -38,6 +41,44 @@ def in_log_order(records: DataFrame, batch_records: int, path: str) -> FolderLog
     return log
 
 
+def in_time_batches(
+    records: DataFrame, batch_records: int, span_hours: int, path: str
+) -> FolderLog:
+    """A copy of ``records`` in a new folder, which streams in the same batches on any cluster.
+
+    A batch ends with each span of ``span_hours`` on the log's clock, and within a span after every
+    ``batch_records`` records in order of time. The stream must be given that same limit.
+    """
+    log = FolderLog(path, min(batch_records, BULK_SEGMENT_RECORDS))
+    files = batch_records // log.segment_records
+    span = F.floor(hour_number(hour_of(F.col("logged_at"))) / span_hours)
+    keys = records.select(*LOG_ORDER, span.alias("span"))
+    numbered = scan_groups(keys, ["span"], LOG_ORDER, number=running_sum(F.lit(1)))
+    before = F.col("number") - 1
+    place = {"batch": F.floor(before / (files * log.segment_records)), "file": before % files}
+    places = stage(numbered.withColumns(place).drop("number"))
+    # A stream counts files, so each file that a batch lacks is made of a row that streams skip.
+    short = places.groupBy("span", "batch").count().where(F.col("count") < files)
+    lacking = F.explode(F.sequence("count", F.lit(files - 1))).alias("file")
+    fillers = short.select("span", "batch", lacking, F.lit("filler").alias("reason"))
+    rows = records.join(places, list(LOG_ORDER)).unionByName(fillers, allowMissingColumns=True)
+    rows = rows.withColumn("slot", F.concat_ws("_", "span", *place)).drop("span", *place)
+    rows.repartition("slot").write.option("maxRecordsPerFile", 0).partitionBy("slot").parquet(path)
+
+    spark = records.sparkSession
+    folder = Folder(spark, path)
+    slots = sorted(folder.names("slot=*"), key=_span_batch_and_file)
+    folder.date_in_order(
+        [f"{s}/{name}" for s in slots for name in Folder(spark, f"{path}/{s}").names("part-*")]
+    )
+    return log
+
+
+def _span_batch_and_file(name: str) -> list[int]:
+    """The three numbers in a name such as ``slot=80719_0_12``."""
+    return [int(number) for number in name.removeprefix("slot=").split("_")]
+
+
 def _task_and_file(name: str) -> tuple[int, int]:
     """The two numbers in a name such as ``part-00003-<job>-c012.snappy.parquet``."""
     _, task, *_, file = name.partition(".")[0].split("-")

@@ -15,7 +15,7 @@ from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
-from pagetide.sources.backlog import in_log_order, within_limit
+from pagetide.sources.backlog import in_log_order, in_time_batches, within_limit
 from pagetide.sources.event_log import (
     BULK_BATCH_RECORDS,
     BULK_SEGMENT_RECORDS,
@@ -43,6 +43,8 @@ from pagetide.streaming.sessions import SessionTable, start_sessions
 from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 
 DEFAULT_FIRST_START = datetime(2025, 4, 2)
+# The watermark moves only between batches, so none spans more of the log than the allowance.
+BATCH_SPAN_HOURS = 6
 
 
 def feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +147,13 @@ def stream_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermarked_counts(
     spark: SparkSession, data_dir: str, batch_records: int = BULK_BATCH_RECORDS
 ) -> DataFrame:
-    """Pages per hour and site from the log, each hour written once when it closed."""
+    """Pages per hour and site from the log, each hour written once when it closed.
+
+    Batches follow from the records and the limit alone, so the same rows are late on any cluster.
+    """
     target, checkpoint = _locations(spark, "closed-hours")
-    table, log = ClosedHours(spark, target), _ordered_log(spark, data_dir, batch_records)
+    table, stored = ClosedHours(spark, target), read_table(spark, data_dir, "log_records")
+    log = in_time_batches(stored, batch_records, BATCH_SPAN_HOURS, work_folder(spark, "timed-log"))
     records = log.stream(spark, checkpoint, "earliest", batch_records)
     run_with_restarts(lambda: start_hour_counts(records, table, checkpoint, DRAIN))
     close_open_hours(table, checkpoint)

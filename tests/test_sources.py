@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pagetide.ingest.feed import feed_messages
-from pagetide.sources.backlog import in_log_order, within_limit
+from pagetide.sources.backlog import in_log_order, in_time_batches, within_limit
 from pagetide.sources.event_log import FolderLog, KafkaLog
 from pagetide.sources.feed_files import stream_feed_files
 from pagetide.streaming.batches import DRAIN, start_batches
@@ -49,6 +49,15 @@ def test_one_stream_reads_an_ordered_log_by_the_clock(spark, large_cluster, tmp_
     assert sorted(row.log_offset for batch in batches for row in batch) == list(range(3600))
 
 
+def test_time_batches_end_by_the_clock_and_the_limit(spark, large_cluster, tmp_path, checkpoint):
+    with patch("pagetide.sources.backlog.BULK_SEGMENT_RECORDS", 500):
+        log = in_time_batches(frame(spark, "log_records", BACKLOG), 1500, 1, str(tmp_path / "log"))
+    batches = drained(log.stream(spark, checkpoint, "earliest", 1500), checkpoint)
+    places = [sorted((row.logged_at, row.log_offset) for row in batch) for batch in batches]
+    ordered = sorted((row["logged_at"], row["log_offset"]) for row in BACKLOG)
+    assert places == [ordered[:1500], ordered[1500:3000], ordered[3000:-1], ordered[-1:]]
+
+
 def test_without_a_record_limit_batches_are_bounded_in_bytes(spark, tmp_path, checkpoint):
     for part in in_parts(BACKLOG):
         add_file(tmp_path / "log", "log_records", part)

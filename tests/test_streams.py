@@ -419,6 +419,16 @@ def test_closed_hours_count_every_timely_page_and_no_page_twice(spark, request,
     assert all(max(timely[key], 1) <= count <= every[key] for key, count in counts.items())
 
 
+def test_hours_close_as_the_clock_of_a_short_log_goes_on(spark, tmp_path):
+    logged_and_created = [(0, 0), (8, 8), (14, 14), (20, 0)]
+    log = [
+        record(n, event(n, after(created)), logged_at=after(logged))
+        for n, (logged, created) in enumerate(logged_and_created, start=1)
+    ]
+    counts = queries.stream_watermarked_counts(spark, save_tables(tmp_path, log_records=log))
+    assert rows_of(counts) == [(after(hour), "a.example", 1) for hour in (0, 8, 14)]
+
+
 @pytest.mark.parametrize("name", ["stream_ingest", "external_table_ingest", "stream_dedup_events"])
 def test_a_small_batch_limit_changes_no_result(spark, odd, odd_dir, name):
     result = getattr(queries, name)(spark, odd_dir, batch_records=len(odd["log_records"]) // 3)
