@@ -21,8 +21,7 @@ from pagetide.llm.frames import seeded_draw, sum_over_tasks, with_text_columns
 from pagetide.llm.texts import Texts, Words
 from pagetide.plans.lineage import stage
 
-_WORD_TERMS, _FORM_TERMS, _ECHO_TERMS = 700, 64, 3
-_TERMS = _WORD_TERMS + _FORM_TERMS + _ECHO_TERMS
+_FORM_TERMS, _ECHO_TERMS = 64, 3
 # Kinds of bytes; all others, that is, small and non-ASCII letters, are of kind 0.
 _KINDS = (string.ascii_uppercase, string.digits, string.punctuation)
 _KIND_OF = np.array(
@@ -48,17 +47,22 @@ def fit_neighbours(
     dimensions: int = 48,
     max_labelled: int = 16_384,
     seed: int = 0,
+    word_terms: int = 700,
 ) -> NeighbourModel:
     """Build the space from all ``docs``, and place in it the ``labels`` ``(doc_id, quality)``.
 
     A seeded draw of at most ``max_labelled`` labelled documents is kept, which bounds the model at
     ``8 * dimensions`` bytes each. Labels other than 0 and 1, or without a document, are ignored.
     Repeated label rows count once, and a document with both labels votes for both.
+
+    Words are hashed into ``word_terms`` terms. More terms tell more words apart, but each task
+    holds and sends a matrix whose size is their square.
     """
-    projection = _latent_space(docs, dimensions)
+    width = word_terms + _FORM_TERMS + _ECHO_TERMS
+    projection = _latent_space(docs, dimensions, width)
 
     def place(texts: Texts) -> pa.StructArray:
-        vectors = _unit_rows(_term_matrix(texts) @ projection).astype(np.float32)
+        vectors = _unit_rows(_term_matrix(texts, width) @ projection).astype(np.float32)
         return as_struct(vector=as_lists(vectors.ravel(), np.full(len(texts), vectors.shape[1])))
 
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
@@ -83,7 +87,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 9) -
 
     def compute(texts: Texts) -> pa.StructArray:
         projection, vectors, labels = arrays.value
-        queries = _unit_rows(_term_matrix(texts) @ projection)
+        queries = _unit_rows(_term_matrix(texts, len(projection)) @ projection)
         blocks = np.array_split(queries, len(queries) * len(vectors) // _BLOCK_PRODUCTS + 1)
         # The last bits of a product depend on its place in the block, so they are rounded off.
         cosines = ((block @ vectors.T).astype(np.float32) for block in blocks)
@@ -106,36 +110,38 @@ def vote(similarities: np.ndarray, labels: np.ndarray, neighbours: int) -> np.nd
     return np.divide(in_favour, total, out=np.full(len(total), labels.mean()), where=total > 0)
 
 
-def _latent_space(docs: DataFrame, dimensions: int) -> np.ndarray:
+def _latent_space(docs: DataFrame, dimensions: int, width: int) -> np.ndarray:
     """One pass sums the products of terms and their document counts; the rest is a small matrix."""
 
     def gather(portions: Iterator[Texts]) -> np.ndarray:
-        products, holders, count = np.zeros((_TERMS, _TERMS), np.float32), np.zeros(_TERMS), 0
-        for some in batched(map(_term_matrix, portions), _PORTIONS_PER_PRODUCT):
+        products, holders, count = np.zeros((width, width), np.float32), np.zeros(width), 0
+        matrices = (_term_matrix(texts, width) for texts in portions)
+        for some in batched(matrices, _PORTIONS_PER_PRODUCT):
             terms = np.concatenate(some)
             products += terms.T @ terms
             holders += np.count_nonzero(terms, axis=0)
             count += len(terms)
         return np.concatenate([products.ravel(), holders, [count]])
 
-    totals = sum_over_tasks(docs, _TERMS**2 + _TERMS + 1, gather)
-    products, holders, count = np.split(totals, [_TERMS**2, -1])
+    totals = sum_over_tasks(docs, width**2 + width + 1, gather)
+    products, holders, count = np.split(totals, [width**2, -1])
     rarity = 1 + np.log((1 + count) / (1 + holders))
-    _, axes = np.linalg.eigh(products.reshape(_TERMS, _TERMS) * np.outer(rarity, rarity))
+    _, axes = np.linalg.eigh(products.reshape(width, width) * np.outer(rarity, rarity))
     return rarity[:, None] * axes[:, -dimensions:]
 
 
-def _term_matrix(texts: Texts) -> np.ndarray:
+def _term_matrix(texts: Texts, width: int) -> np.ndarray:
     """Square roots of the terms' counts, in rows of unit length."""
     words = Words(texts)
     form = 4 * _KIND_OF[texts.data[words.starts]] + _KIND_OF[texts.data[words.ends - 1]]
     form = 4 * form + np.minimum((words.ends - words.starts + 2) // 4, 3)
     doubled = (words.hashes == np.roll(words.hashes, 1)) & (words.positions() > 0)
     echo = np.where(doubled, 2, words.in_repeats(3))
-    word = (words.hashes % _WORD_TERMS).view(np.int64)
-    terms = np.stack([word, _WORD_TERMS + form, _WORD_TERMS + _FORM_TERMS + echo])
-    counts = np.bincount((terms + words.owners * _TERMS).ravel(), minlength=len(texts) * _TERMS)
-    return _unit_rows(np.sqrt(counts.reshape(-1, _TERMS), dtype=np.float32))
+    word_terms = width - _FORM_TERMS - _ECHO_TERMS
+    word = (words.hashes % word_terms).view(np.int64)
+    terms = np.stack([word, word_terms + form, word_terms + _FORM_TERMS + echo])
+    counts = np.bincount((terms + words.owners * width).ravel(), minlength=len(texts) * width)
+    return _unit_rows(np.sqrt(counts.reshape(-1, width), dtype=np.float32))
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

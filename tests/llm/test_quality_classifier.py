@@ -39,6 +39,14 @@ def test_the_labelled_sample_is_bounded_and_still_tells_junk_from_prose(spark):
     assert [score > 0.5 for _, score in scores] == [n % 4 > 0 for n in range(300, 400)]
 
 
+def test_more_word_terms_tell_more_words_apart(spark):
+    docs, known = documents(spark, enumerate(["pear", "plum"])), labels(spark, enumerate([1, 0]))
+    for word_terms, expected in ((1, [0.5, 0.5]), (1000, [1, 0])):
+        model = fit_neighbours(docs, known, word_terms=word_terms)
+        scores = rows_of(score_quality(docs, model, neighbours=1), "doc_id", "score")
+        assert scores == list(enumerate(expected))
+
+
 def test_empty_texts_get_the_mean_label_and_no_labels_give_one_half(spark):
     docs = documents(spark, enumerate(["a b", "c d", "e f", "g h", "", None]))
     model = fit_neighbours(docs, labels(spark, enumerate([1, 1, 1, 0])))
