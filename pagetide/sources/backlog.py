@@ -4,10 +4,13 @@ A stream over files takes whole files, oldest first. So files that are too large
 be split, and a log that is needed in time order has to be sorted, once, before the stream starts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import hour_number, hour_of
+from pagetide.operators.joins import lookup_join
 from pagetide.operators.ordered import running_sum, scan_groups
 from pagetide.plans.lineage import stage
 from pagetide.schemas import LOG_ORDER
@@ -49,11 +52,46 @@ def in_time_batches(
     A batch ends with each span of ``span_hours`` on the log's clock, and within a span after every
     ``batch_records`` records in order of time. The stream must be given that same limit.
     """
-    log = FolderLog(path, min(batch_records, BULK_SEGMENT_RECORDS))
-    files = batch_records // log.segment_records
     span = F.floor(hour_number(hour_of(F.col("logged_at"))) / span_hours)
     keys = records.select(*LOG_ORDER, span.alias("span"))
     numbered = scan_groups(keys, ["span"], LOG_ORDER, number=running_sum(F.lit(1)))
+    return _in_spans(records, numbered, LOG_ORDER, batch_records, path)
+
+
+def in_merged_batches(
+    records: DataFrame, batch_records: int, merged_records: int, path: str
+) -> FolderLog:
+    """A copy of ``records`` in a new folder, which streams in order of time and in few batches.
+
+    Batches of ``batch_records`` are merged until one takes the log's clock into a new hour. Each
+    hour is thus reached with the same records read as without merging, but a busy hour costs one
+    batch over many tasks. A merged batch also ends after ``merged_records`` records, and the stream
+    must be given that limit.
+    """
+    # Within a struct, null matches itself.
+    position, number = F.struct(*LOG_ORDER).alias("position"), F.col("number")
+    keys = records.select(*LOG_ORDER).distinct()
+    numbered = stage(scan_groups(keys, [], LOG_ORDER, number=running_sum(F.lit(1))))
+    # A batch is known by the number of records before it, and a span by its first batch.
+    starts = F.sequence(F.min(number), F.max(number), F.lit(batch_records).cast("bigint"))
+    spans = (
+        numbered.where(number % batch_records == 0)
+        .groupBy(hour_of(F.col("logged_at")))
+        .agg(F.min(number).alias("span"), starts.alias("starts"))
+        .select("span", F.explode("starts").alias("start"))
+    )
+    batched = numbered.withColumn("start", number - 1 - (number - 1) % batch_records)
+    spanned = lookup_join(batched, spans, ["start"], "left").fillna(0, "span")
+    within = spanned.select(position, "span", (number - F.col("span")).alias("number"))
+    return _in_spans(records.select("*", position), within, ["position"], merged_records, path)
+
+
+def _in_spans(
+    records: DataFrame, numbered: DataFrame, key: Sequence[str], batch_records: int, path: str
+) -> FolderLog:
+    """Copy ``records`` in batches; ``numbered`` has each key's ``span`` and ``number`` in it."""
+    log = FolderLog(path, min(batch_records, BULK_SEGMENT_RECORDS))
+    files = batch_records // log.segment_records
     before = F.col("number") - 1
     place = {"batch": F.floor(before / (files * log.segment_records)), "file": before % files}
     places = stage(numbered.withColumns(place).drop("number"))
@@ -61,8 +99,9 @@ def in_time_batches(
     short = places.groupBy("span", "batch").count().where(F.col("count") < files)
     lacking = F.explode(F.sequence("count", F.lit(files - 1))).alias("file")
     fillers = short.select("span", "batch", lacking, F.lit("filler").alias("reason"))
-    rows = records.join(places, list(LOG_ORDER)).unionByName(fillers, allowMissingColumns=True)
-    rows = rows.withColumn("slot", F.concat_ws("_", "span", *place)).drop("span", *place)
+    rows = records.join(places, list(key)).unionByName(fillers, allowMissingColumns=True)
+    slot = F.concat_ws("_", "span", *place)
+    rows = rows.withColumn("slot", slot).drop("position", "span", *place)
     rows.repartition("slot").write.option("maxRecordsPerFile", 0).partitionBy("slot").parquet(path)
 
     spark = records.sparkSession

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.ingest.events import field, with_event
+from pagetide.plans.parallel import in_parallel
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
 from pagetide.reports.runs import window_digest
 from pagetide.schemas import PAGE_COLUMNS
 from pagetide.session import work_folder
-from pagetide.sources.backlog import in_log_order, in_time_batches, within_limit
+from pagetide.sources.backlog import in_log_order, in_merged_batches, in_time_batches, within_limit
 from pagetide.sources.event_log import (
     BULK_BATCH_RECORDS,
     BULK_SEGMENT_RECORDS,
@@ -104,24 +105,29 @@ def live_ingest_with_reports(
     data_dir: str,
     batch_records: int = LIVE_BATCH_RECORDS,
     every: str = "200 milliseconds",
+    merged_records: int = BULK_BATCH_RECORDS,
 ) -> DataFrame:
     """Run the ingest and the report loop side by side over one store; return the runs made.
 
     The store starts with the existing pages. Since the tables lie in the past, the loop looks
     ``every`` so often not at the wall clock but at how far the ingest has come in the log's time.
     Like any live run, a report sees the pages stored by then.
+
+    A window falls due with the batch of ``batch_records`` that reaches its hour. Batches between
+    which none falls due are ingested as one, of at most ``merged_records`` records.
     """
     target, checkpoint = _locations(spark, "live")
-    log = _ordered_log(spark, data_dir, batch_records)
     store, reports = PageStore(spark, f"{target}/store"), ReportStore(spark, f"{target}/reports")
-    store.load(read_table(spark, data_dir, "page_rows"))
+    records, pages = (read_table(spark, data_dir, name) for name in ("log_records", "page_rows"))
+    copy_log = partial(in_merged_batches, records, batch_records, merged_records, f"{target}/log")
+    log, _ = in_parallel(spark, [copy_log, partial(store.load, pages)])
     loaded_until = store.last_write()
 
     def clock() -> datetime | None:
         return max(filter(None, [loaded_until, store.logged_until()]), default=None)
 
     run_side_by_side(
-        lambda: start_ingest(log, store, f"{checkpoint}/ingest", "earliest", batch_records, DRAIN),
+        lambda: start_ingest(log, store, f"{checkpoint}/ingest", "earliest", merged_records, DRAIN),
         ReportLoop(store, reports, clock),
         f"{checkpoint}/reports",
         every,

@@ -1,5 +1,6 @@
 """The hourly report loop, alone and beside the ingest."""
 
+import logging
 import threading
 import time
 from unittest.mock import Mock
@@ -107,3 +108,15 @@ def test_every_window_that_falls_due_during_the_ingest_is_reported(spark, tmp_pa
     assert rows_of(made, "report", "time_start") == sorted(due)
     with_pages = made.where("report = 'top_users' AND page_count = 1")
     assert rows_of(with_pages, "time_start") == [(START,), (after(hours=3),)]
+
+
+def test_a_busy_hour_is_ingested_whole_in_one_batch(spark, tmp_path, caplog):
+    busy = [record(page, event(page), logged_at=after(hours=1)) for page in range(1, 5000)]
+    tables = save_tables(tmp_path, log_records=[*busy, record(5000, event(5000), logged_at=CLOCK)])
+    with caplog.at_level(logging.INFO, "pagetide.streaming.ingest"):
+        made = live_ingest_with_reports(spark, tables)
+    assert [message for message in caplog.messages if message.startswith("batch")] == [
+        "batch 0: 1000 records, 1000 stored, 0 rejected",
+        "batch 1: 4000 records, 4000 stored, 0 rejected",
+    ]
+    assert (START, 5000) in rows_of(made.where("report = 'hourly'"), "time_start", "page_count")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pagetide.ingest.feed import feed_messages
-from pagetide.sources.backlog import in_log_order, in_time_batches, within_limit
+from pagetide.sources.backlog import in_log_order, in_merged_batches, in_time_batches, within_limit
 from pagetide.sources.event_log import FolderLog, KafkaLog
 from pagetide.sources.feed_files import stream_feed_files
 from pagetide.streaming.batches import DRAIN, start_batches
@@ -58,6 +58,25 @@ def test_time_batches_end_by_the_clock_and_the_limit(spark, large_cluster, tmp_p
     assert places == [ordered[:1500], ordered[1500:3000], ordered[3000:-1], ordered[-1:]]
 
 
+def test_batches_are_merged_until_one_reaches_a_new_hour(
+    spark, large_cluster, tmp_path, checkpoint
+):
+    hours = [0] * 35 + [1] * 2 + [2] * 13 + [5] * 95
+    backlog = [record(offset, None, logged_at=after(hours=n)) for offset, n in enumerate(hours)]
+    with patch("pagetide.sources.backlog.BULK_SEGMENT_RECORDS", 20):
+        log = in_merged_batches(frame(spark, "log_records", backlog), 10, 60, str(tmp_path / "log"))
+    batches = drained(log.stream(spark, checkpoint, "earliest", 60), checkpoint)
+    offsets = [sorted(row.log_offset for row in batch) for batch in batches]
+    assert offsets == [list(range(*ends)) for ends in pairwise([0, 10, 40, 60, 120, 145])]
+
+
+def test_merged_batches_keep_repeated_and_undated_records(spark, tmp_path, checkpoint):
+    backlog = [record(0, None) | {"logged_at": None}, *(record(n, None) for n in (1, 2, 2))]
+    log = in_merged_batches(frame(spark, "log_records", backlog), 1, 10, str(tmp_path / "log"))
+    batches = drained(log.stream(spark, checkpoint, "earliest", 10), checkpoint)
+    assert [[row.log_offset for row in batch] for batch in batches] == [[0], [1], [2, 2]]
+
+
 def test_without_a_record_limit_batches_are_bounded_in_bytes(spark, tmp_path, checkpoint):
     for part in in_parts(BACKLOG):
         add_file(tmp_path / "log", "log_records", part)
