@@ -6,8 +6,9 @@ have their first two common shingles within a short *prefix* of each. Sets with
 *heavy*: they scan the inverted list of each shingle in it. The boundary minimises the joint cost.
 
 Subsets and shingles alike name a *list*. A list may hold a third of the corpus, so its pairs are
-never spelt out. Every set first meets the list's most typical set, which connects near copies with
-one comparison each. After that, only sets that still lie in different components meet.
+never spelt out. Every set first meets the most typical set of each of its inverted lists, which
+connects near copies with one comparison each. Only sets that could still have a link to another
+component go on to be light or heavy, and only those in different components meet.
 """
 
 import logging
@@ -19,12 +20,15 @@ from pagetide.llm.frames import join_back, without_rows
 from pagetide.llm.shingles import SET, document_sets, linkable_sets, needed_overlap, ordered_sets
 from pagetide.operators.graphs import connected_components
 from pagetide.operators.joins import Lookup, salted_join
+from pagetide.operators.ranking import top_per_group
 from pagetide.plans.lineage import evaluate_once, stage
 
 logger = logging.getLogger(__name__)
 
 # Boundaries up to this prefix length are costed; a longer prefix has thousands of subsets.
 _LONGEST_LIGHT_PREFIX = 64
+# A list of up to so many components is searched without first meeting its most typical set.
+_FEW_COMPONENTS = 16
 # Two sets, and their components.
 _PAIR = ("id", "other_id", "a", "b")
 
@@ -67,7 +71,7 @@ def jaccard_join(
     :func:`near_duplicate_components` does without them.
     """
     members, linkable, sets = _prepared(docs, words, percent)
-    entries = _entries(sets, percent, boundary).withColumn("component", F.col("id"))
+    entries = _entries(sets.withColumn("component", F.col("id")), percent, boundary)
     links = stage(_verified(_pairs_across_components(entries), sets, percent))
 
     members = members.where("size > 0").select("row.doc_id", *SET)
@@ -151,15 +155,40 @@ def _components(docs: DataFrame, words: int, percent: int, boundary: int | None)
 
 def _link(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     """A ``component`` label for each set's ``id``."""
-    entries = _entries(sets, percent, boundary)
-    labels = sets.select("id", F.col("id").alias("component"))
-    labels = _merge(labels, _verified(_pairs_with_leaders(entries), sets, percent))
-    entries = stage(Lookup(labels).join_to(entries, ["id"]))
-    return _merge(labels, _verified(_pairs_across_components(entries), sets, percent))
+
+    def connect(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        return _merge(labels, _verified(pairs, sets, percent))
+
+    apart = sets.withColumn("component", F.col("id"))
+    inverted = _entries(apart, percent, boundary=0)
+    labels = connect(apart.select("id", "component"), _pairs_with_leaders(inverted))
+
+    unsettled = stage(sets.join(_unsettled(_relabelled(inverted, labels)), "id"))
+    entries = _entries(unsettled, percent, boundary)
+    if _has_crowded_list(entries):
+        labels = connect(labels, _pairs_with_leaders(entries))
+        entries = _relabelled(entries, labels)
+    return connect(labels, _pairs_across_components(entries))
+
+
+def _unsettled(inverted: DataFrame) -> DataFrame:
+    """The ``id`` and ``component`` of each set that could have a link to another component.
+
+    No link is lost: its two sets are within each other's reach in their first common list.
+    """
+    cells = inverted.groupBy("list", "size", "component").agg(F.max("reach").alias("reach"))
+    # Of the two components that reach furthest with a size, at most one is a set's own.
+    furthest = top_per_group(cells, ["list", "size"], [F.desc("reach"), "component"], 2, "rank")
+    rivals = F.collect_list(F.struct("size", "reach", "component")).alias("rivals")
+    is_mixed = (F.min("component") != F.max("component")).alias("mixed")
+    lists = stage(furthest.groupBy("list").agg(rivals, is_mixed).where("mixed").drop("mixed"))
+    in_reach = "other.component != component AND size <= other.reach AND other.size <= reach"
+    met = salted_join(inverted, lists, ["list"]).where(f"exists(rivals, other -> {in_reach})")
+    return met.select("id", "component").distinct()
 
 
 def _entries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
-    """Each set in each of its lists.
+    """Each set, with its ``component``, in each of its lists.
 
     ``reach`` is the size of the largest set it could be linked to if that list named their first
     common shingles. A light set is also entered in the inverted lists, but as ``passive``: it is
@@ -169,9 +198,8 @@ def _entries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     logger.info("sets with a prefix of up to %d shingles are light", boundary)
     size, prefix = F.col("size"), F.col("prefix")
     light = (F.size(prefix) <= boundary) & (needed_overlap(size, percent) > 1)
-    sets = sets.select(
-        "id", "size", "rarity", F.size("shared").alias("n_shared"), _prefix(percent).alias("prefix")
-    )
+    owner = ("id", "size", "rarity", "component")
+    sets = sets.select(*owner, F.size("shared").alias("n_shared"), _prefix(percent).alias("prefix"))
     last = sets.select("*", F.posexplode(prefix).alias("position", "shingle"))
 
     def listed(rows: DataFrame, name: Column, earlier: int, passive: Column) -> DataFrame:
@@ -179,7 +207,7 @@ def _entries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
         reach = F.floor(overlap * (100 + percent) / percent) - size
         entry = (name.alias("list"), reach.alias("reach"), passive.alias("passive"))
         early_enough = rows.where(overlap >= needed_overlap(size, percent))
-        return early_enough.select("id", "size", "rarity", *entry)
+        return early_enough.select(*owner, *entry)
 
     earlier_shingles = F.slice(prefix, 1, F.col("position"))
     subsets = last.where(light).withColumn("before", F.explode(earlier_shingles))
@@ -187,13 +215,17 @@ def _entries(sets: DataFrame, percent: int, boundary: int | None) -> DataFrame:
     return stage(listed(last, F.col("shingle"), 0, light).union(by_subset))
 
 
+def _has_crowded_list(entries: DataFrame) -> bool:
+    lists = _as_smaller(entries).groupBy("list").agg(F.count_distinct("component").alias("n"))
+    return not lists.where(F.col("n") > _FEW_COMPONENTS).isEmpty()
+
+
 def _pairs_with_leaders(entries: DataFrame) -> DataFrame:
-    """Each set with the most typical set of each of its lists."""
-    leader = F.min(F.struct("rarity", "id", "size", "reach", "passive")).alias("other")
+    """Each set with the most typical set of each of its lists, if that is in another component."""
+    leader = F.min(F.struct("rarity", "id", "size", "reach", "passive", "component")).alias("other")
     leaders = stage(_as_smaller(entries).groupBy("list").agg(leader))
-    met = salted_join(entries, leaders, ["list"]).where(_may_link() & F.expr("id != other.id"))
-    # As yet, each set is a component of its own.
-    return met.select("id", "other.id", "id", "other.id").toDF(*_PAIR)
+    met = salted_join(entries, leaders, ["list"]).where(_may_link())
+    return met.select("id", "other.id", "component", "other.component").toDF(*_PAIR).where("a != b")
 
 
 def _pairs_across_components(entries: DataFrame) -> DataFrame:
@@ -252,6 +284,10 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     return stage(joined.select("id", F.coalesce("merged", "component").alias("component")))
 
 
+def _relabelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    return stage(Lookup(labels).join_to(entries.drop("component"), ["id"]))
+
+
 def _prefix(percent: int) -> Column:
     """The shared shingles among which a set has the first two in common with any linked set."""
     spare = F.size("shared") - needed_overlap(F.col("size"), percent).cast("int")

@@ -22,6 +22,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, edited, prose, stored
 RESULT = ("doc_id", "n_shingles", "component_id")
 # Similarities in percent, each with a longest light prefix.
 BOUNDARIES = [(80, 0), (80, 3), (80, 64), (50, 4)]
+PREFIX_OF_200_WORDS = 41
 
 
 def assert_groups_as_brute_force(spark, docs, words=5, percent=80, boundary=None):
@@ -37,6 +38,30 @@ def crowded_small_sets(percent):
     return [" ".join(draw.sample(vocabulary, draw.randint(1, 12))) for _ in range(400)]
 
 
+def near_copies_and_strays(spark):
+    """A made-up text, 300 near copies of it, and 20 copies that were edited beyond any link."""
+    draw = random.Random(3)
+    original = prose(draw, 200)
+    copies = [edited(draw, original, 1) for _ in range(300)]
+    strays = [original.split() for _ in range(20)]
+    for number, words in enumerate(strays):
+        words[10 + number : 190 : 30] = [f"stray{number}"] * 6
+    return documents(spark, enumerate([original, *copies, *map(" ".join, strays)]))
+
+
+def with_subsets_for_every_prefix(operator, docs):
+    """The operator's result, and the most lists that any set was entered in."""
+    entries, counts = near_duplicates._entries, []
+
+    def counted(*arguments, **options):
+        made = entries(*arguments, **options)
+        counts.extend(row["count"] for row in made.groupBy("id").count().collect())
+        return made
+
+    with patch.multiple(near_duplicates, _entries=counted, choose_boundary=lambda *_: 64):
+        return operator(docs), max(counts)
+
+
 def test_chains_of_edits_near_the_threshold(spark):
     draw = random.Random(7)
     texts = [prose(draw, words) for words in (3, 6, 9, 14, 30, 60, 60, 150, 400)]
@@ -86,6 +111,19 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_each(spark, lar
     assert sum(call.args[0].distinct().count() for call in verified.call_args_list) < 4 * 900
 
 
+def test_connected_near_copies_enumerate_no_subsets(spark):
+    docs = near_copies_and_strays(spark)
+    found, most_lists = with_subsets_for_every_prefix(near_duplicate_components, docs)
+    expected = [(number, 0 if number <= 300 else number) for number in range(321)]
+    assert rows_of(found, "doc_id", "component_id") == expected
+    assert most_lists <= PREFIX_OF_200_WORDS
+
+
+def test_crowded_lists_meet_their_leaders_and_lose_no_link(spark):
+    with patch.object(near_duplicates, "_FEW_COMPONENTS", 1):
+        assert_groups_as_brute_force(spark, list(enumerate(crowded_small_sets(50))), 1, 50, 64)
+
+
 def test_subsets_are_chosen_as_far_as_they_are_cheaper_than_the_lists(spark):
     def boundary(shared):
         rows = [(number, len(own), own) for number, own in enumerate(shared)]
