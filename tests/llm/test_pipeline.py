@@ -14,6 +14,11 @@ from pagetide.plans.lineage import stage
 from tests.builders import Crash
 from tests.compare import rows_of
 from tests.llm.corpora import AWKWARD_TEXTS, edited, junk, prose
+from tests.llm.test_near_duplicates import (
+    PREFIX_OF_200_WORDS,
+    near_copies_and_strays,
+    with_subsets_for_every_prefix,
+)
 
 COLUMNS = pa.schema(
     {"doc_id": pa.int64()} | dict.fromkeys(("text", "lang", "source", "epoch", "kept"), pa.string())
@@ -103,3 +108,12 @@ def test_an_empty_corpus_gives_no_shards(spark, tables):
     pq.write_table(COLUMNS.empty_table(), f"{tables}/documents.parquet")
     result = corpus_pipeline.run(spark, tables)
     assert "shard_id" in result.columns and result.isEmpty()
+
+
+def test_a_group_of_near_copies_is_dropped_without_enumerating_subsets(spark, tmp_path):
+    kept, most_lists = with_subsets_for_every_prefix(
+        lambda docs: corpus_pipeline.deduplicate(spark, docs, str(tmp_path)),
+        near_copies_and_strays(spark),
+    )
+    assert rows_of(kept, "doc_id") == [(number,) for number in (0, *range(301, 321))]
+    assert most_lists <= PREFIX_OF_200_WORDS
