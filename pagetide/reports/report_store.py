@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from pagetide import schemas
 from pagetide.functions.clock import moment, utc_now
+from pagetide.operators.joins import lookup_join
 from pagetide.operators.ranking import last_per_key
 from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import LEADER, describe_leaders, with_title_lists
-from pagetide.reports.windows import Starts, hours_of
+from pagetide.reports.windows import Starts, hours_of, with_each_hour
 from pagetide.schemas import WINDOW, WINDOW_BOUNDS
 from pagetide.sources.day_table import DayTable
+from pagetide.streaming.page_changes import window_changes
 
 HOURLY, BOTS, TOP_USERS = "hourly", "bots", "top_users"
 
@@ -22,7 +24,7 @@ KEYS = {HOURLY: ("hour_bucket", "domain"), BOTS: (*WINDOW_BOUNDS, "domain"), TOP
 RUN_SUMMARY = f"{WINDOW}, report string, rows_written bigint, page_count bigint"
 _LIVE_PAGES = (
     "page_id bigint, created_at timestamp_ntz, event_hour timestamp_ntz, user_id bigint, "
-    "user_name string, title string, first_start timestamp_ntz, last_start timestamp_ntz, sign int"
+    "user_name string, title string, write_id bigint, written_at timestamp_ntz"
 )
 
 
@@ -35,8 +37,8 @@ class ReportStore:
     """The three report tables, and a log of each report that was finished for a window.
 
     A stream that keeps the top users live writes only their figures to the report's table. Their
-    names and titles come from ``live_pages``, to which it appends each page with a ``sign``: 1 when
-    the page comes to count, and -1 when a rewrite takes that back.
+    names and titles come from ``live_pages``, to which it appends each write that came in time for
+    a window. Which of a page's writes a window sees is worked out on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -69,7 +71,8 @@ class ReportStore:
         if self.live_pages.days():
             is_live = F.isnotnull("user_rank") & F.isnull("page_titles")
             live = rows.where(is_live).select(*LEADER, "user_rank", "page_count")
-            rows = rows.where(~is_live).unionByName(describe_leaders(live, self._counting(starts)))
+            described = describe_leaders(live, self._counting(live, starts))
+            rows = rows.where(~is_live).unionByName(described)
         return with_title_lists(rows)
 
     def window(self, report: str, start: datetime) -> DataFrame:
@@ -91,9 +94,13 @@ class ReportStore:
         log = self._run_log.read() if starts is None else self._run_log.read_times(starts)
         return last_per_key(log, ["time_start", "report"], ["finished_at"]).drop("finished_at")
 
-    def _counting(self, starts: Starts) -> DataFrame:
-        """The live pages of these windows that have not been taken back."""
-        table = self.live_pages
-        entries = table.read() if starts is None else table.read_times(hours_of(starts))
-        balances = entries.groupBy(entries.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        return materialize(balances.where("sign > 0").drop("sign"))
+    def _counting(self, leaders: DataFrame, starts: Starts) -> DataFrame:
+        """The live pages of these windows' leaders, each with the windows in which it counts."""
+        table, key = self.live_pages, ["user_id", "event_hour"]
+        writes = table.read() if starts is None else table.read_times(hours_of(starts))
+        leading = with_each_hour(leaders, "event_hour").select(key).distinct()
+        marked = lookup_join(writes, leading.withColumn("leads", F.lit(True)), key, "left")
+        # Anyone's write can replace a leader's page, but needs no author or title to do so.
+        values = ["user_id", "user_name", "title"]
+        needed = marked.withColumns({name: F.when(F.col("leads"), F.col(name)) for name in values})
+        return materialize(window_changes(needed, values).dropna(subset="user_id").drop("sign"))

@@ -15,7 +15,7 @@ from pagetide.session import with_settings
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
 from pagetide.streaming.batches import LIVE, Batch, Trigger, start_stateful
-from pagetide.streaming.page_changes import CHAINED_STATE, hourly_changes, window_changes
+from pagetide.streaming.page_changes import CHAINED_STATE, hourly_changes, is_timely, window_changes
 from pagetide.streaming.shortlist import Shortlist
 
 
@@ -44,9 +44,13 @@ def start_bot_stats(
 def start_top_users(
     writes: DataFrame, reports: ReportStore, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Keep each window's top users. Titles are only appended; readers join them to the leaders."""
+    """Keep each window's top users.
+
+    Only the authors' ids pass through the keyed state. Names and titles are appended as they come,
+    without a shuffle; readers join them to the leaders.
+    """
     shortlist = Shortlist(reports.live_pages, f"{checkpoint}/shortlist")
-    changes = window_changes(writes, ["user_id", "user_name", "title"])
+    timely = writes.where(is_timely()).select(reports.live_pages.columns)
     totals = (
         with_each_hour(window_changes(writes, ["user_id"]), "time_start", "first_start")
         .where("time_start <= last_start")
@@ -55,13 +59,13 @@ def start_top_users(
     )
 
     def update(batch: Batch) -> None:
-        table, is_total = reports.top_users, F.isnull("sign")
+        table, is_total = reports.top_users, F.isnotnull("time_start")
         if not batch.is_in(table):
             batch.append_to(reports.live_pages, batch.rows.where(~is_total))
             starts = shortlist.take_in(batch, batch.rows.where(is_total).select(totals.columns))
             table.replace_times(starts, table.padded(shortlist.leaders(starts)), batch.mark)
 
-    both = changes.unionByName(totals, allowMissingColumns=True)
+    both = timely.unionByName(totals, allowMissingColumns=True)
     return _start(both, update, checkpoint, trigger)
 
 

@@ -26,6 +26,11 @@ from pagetide.streaming.batches import keyed_state
 CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
+def is_timely() -> Column:
+    """Whether a write was stored by the time that the last window of its hour was due."""
+    return F.col("written_at") <= F.col("event_hour") + hours(DUE_AFTER_HOURS)
+
+
 def hourly_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     """For each touched page, its latest ``values`` with ``sign`` 1, and its former ones with -1."""
     sides = _before_and_after(writes, values)
@@ -33,7 +38,10 @@ def hourly_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
-    """As :func:`hourly_changes`, for each span of windows that saw the same write as the latest."""
+    """As :func:`hourly_changes`, for each span of windows that saw the same write as the latest.
+
+    Stored writes are like a stream's first batch: they give each page as its windows see it.
+    """
     hour = F.col("event_hour")
     still_open = ceil_to_hour(F.col("written_at")) - hours(DUE_AFTER_HOURS)
     timed = writes.withColumn("first_start", F.greatest(still_open, hour - hours(WINDOW_HOURS - 1)))
@@ -62,7 +70,7 @@ def _before_and_after(writes: DataFrame, values: Sequence[str], *apart: str) ->
 
     A write competes only with those of its page that have the same values in the columns ``apart``.
     """
-    timely = writes.where(F.col("written_at") <= F.col("event_hour") + hours(DUE_AFTER_HOURS))
+    timely = writes.where(is_timely())
     write = F.struct("write_id", *apart, *values, "batch_time")
     latest = keyed_state(timely, [*PAGE_KEY, *apart], F.max(write).alias("write"))
     winners = latest.where(F.col("write.batch_time") == F.col("now"))

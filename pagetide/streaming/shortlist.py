@@ -19,6 +19,7 @@ from pagetide.reports.definitions import TOP_USERS, by_pages
 from pagetide.reports.windows import hours_of, net_per_window, with_bounds
 from pagetide.sources.day_table import DayTable
 from pagetide.streaming.batches import Batch
+from pagetide.streaming.page_changes import window_changes
 
 LENGTH = 2 * TOP_USERS
 
@@ -30,7 +31,7 @@ _SCHEMA = (
 
 
 class Shortlist:
-    """The shortlists, stored at ``path``, of the windows over a table of signed ``pages``."""
+    """The shortlists, stored at ``path``, of the windows over a table of writes to ``pages``."""
 
     def __init__(self, pages: DayTable, path: str):
         self._pages = pages
@@ -53,7 +54,8 @@ class Shortlist:
         return with_bounds(top, F.col("time_start")).drop("bar")
 
     def _recount(self, starts: Collection[datetime]) -> DataFrame:
-        counts = net_per_window(self._pages.read_times(hours_of(starts)), "user_id", starts)
+        pages = window_changes(self._pages.read_times(hours_of(starts)), ["user_id"])
+        counts = net_per_window(pages, "user_id", starts)
         return self._table.padded(counts.drop("time_end"))
 
 

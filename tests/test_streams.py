@@ -265,6 +265,39 @@ def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
         assert_matches_sql(reports.read(TOP_USERS), tables, "stream_top_users")
 
 
+def test_names_and_titles_stay_out_of_the_keyed_state(spark, writes, reports, checkpoint):
+    writes.add([write(1, title="Lake")])
+    live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
+    assert rows_of(reports.read(TOP_USERS), "user_name", "page_titles") == [("Ada", ["Lake"])] * 6
+    for operator in spark.read.format("state-metadata").load(checkpoint).collect():
+        state = spark.read.format("statestore").load(checkpoint, operatorId=operator.operatorId)
+        entries = repr(state.collect())
+        assert "Lake" not in entries and "Ada" not in entries
+
+
+def test_a_leader_loses_a_title_to_a_late_rewrite_by_someone_who_does_not_lead(
+    writes, reports, checkpoint
+):
+    others = [write(n, user_id=n) for n in range(100, 130)]
+    own = [write(1), write(2), write(3, title=None, user_name=None), write(4) | {"page_id": None}]
+    rewrites = [
+        write(5, 1, user_id=999, written_at=after(hours=7)),
+        write(6, 2, user_id=999, written_at=after(hours=7, seconds=1)),
+        write(7, 2, user_id=999, written_at=None),
+        write(8, 2, user_id=999, event_hour=None),
+    ]
+    for batch in (others + own + own, rewrites + own, []):
+        writes.add(batch)
+        live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
+
+    def leader(start):
+        first = reports.window(TOP_USERS, start).where("user_rank = 1")
+        return rows_of(first, "user_id", "user_name", "page_count", "page_titles")
+
+    assert leader(after(hours=-1)) == [(7, None, 4, ["Title 1", "Title 2", "Title 4"])]
+    assert leader(START) == [(7, None, 3, ["Title 2", "Title 4"])]
+
+
 @pytest.fixture(scope="module")
 def rows_read_per_batch(spark, tmp_path_factory):
     """For each live table, what its stream reads in each of 21 equal batches of one hour."""
