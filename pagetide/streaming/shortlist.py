@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.clock import among
+from pagetide.operators.joins import Lookup
 from pagetide.operators.ranking import top_per_group
 from pagetide.plans.lineage import materialize
 from pagetide.reports.definitions import TOP_USERS, by_pages
@@ -41,7 +42,8 @@ class Shortlist:
         """Enter the ``totals`` of a batch whose pages are stored; return their windows."""
         starts = _starts(totals)
         if not batch.is_in(self._table):
-            listed = materialize(_cut(_advanced(self._table.read_times(starts), totals)))
+            contenders = materialize(_advanced(self._table.read_times(starts), totals))
+            listed = materialize(_cut(contenders))
             if doubtful := _starts(listed.where(_is_leading() & (_standing() > F.col("bar")))):
                 listed = listed.where(~among("time_start", doubtful))
                 listed = listed.unionByName(_cut(self._recount(doubtful)))
@@ -60,7 +62,12 @@ class Shortlist:
 
 
 def _advanced(listed: DataFrame, totals: DataFrame) -> DataFrame:
-    both = listed.unionByName(totals.withColumnRenamed("page_count", "total"), True)
+    """The listed authors at their new totals, and the batch's authors who could join them."""
+    # Whoever is behind so many of the batch's own authors can neither be listed nor be the bar.
+    best = top_per_group(totals, ["time_start"], by_pages(), LENGTH + 1, "place").drop("place")
+    known = Lookup(listed.select(_KEY)).join_to(totals, _KEY, "left_semi")
+    entered = best.unionByName(known).withColumnRenamed("page_count", "total")
+    both = listed.unionByName(entered, True)
     page_count = F.coalesce(F.max("total"), F.max("page_count")).alias("page_count")
     return both.groupBy(_KEY).agg(page_count, F.min("bar").alias("bar"))
 

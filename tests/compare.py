@@ -1,6 +1,7 @@
 """Compare results as bags of rows, whichever engine made them."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -61,6 +62,23 @@ def rows_read(spark: SparkSession, counted: set[int]) -> int:
     return total
 
 
+def rows_shuffled(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The rows that the jobs of ``run`` write to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    jobs, total = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)), 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        with suppress(Py4JJavaError):
+            total += context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return total
+
+
 def side_by_side[K](cases: Iterable[K], run: Callable[[K], object]) -> dict[K, Future]:
     """Run the cases at once, as each leaves most cores idle. A result raises its case's error."""
     with ThreadPoolExecutor(max_workers=6) as pool:

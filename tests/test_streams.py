@@ -20,7 +20,7 @@ from pagetide.schemas import INPUT_TABLES, LOG_ORDER, PAGE_COLUMNS
 from pagetide.session import with_settings
 from pagetide.sources.event_log import FolderLog
 from pagetide.sources.files import Folder
-from pagetide.sources.inputs import stream_files
+from pagetide.sources.inputs import literal_rows, stream_files
 from pagetide.store.page_store import PageStore
 from pagetide.streaming import closed_hours, live_reports, queries
 from pagetide.streaming.batches import DRAIN, Batch, run_with_restarts, writer_name
@@ -29,6 +29,7 @@ from pagetide.streaming.dedup import open_passed_events, start_dedup
 from pagetide.streaming.delivery import DeliveryTable, start_delivery_watch
 from pagetide.streaming.ingest import partition_progress, start_ingest, start_relay
 from pagetide.streaming.sessions import SessionTable, start_sessions
+from pagetide.streaming.shortlist import Shortlist
 from pagetide.streaming.site_totals import open_site_totals, start_site_totals
 from tests import brute_force
 from tests.builders import (
@@ -44,7 +45,14 @@ from tests.builders import (
     save_tables,
     write,
 )
-from tests.compare import assert_matches_sql, rows_of, rows_read, side_by_side, stated_rows
+from tests.compare import (
+    assert_matches_sql,
+    rows_of,
+    rows_read,
+    rows_shuffled,
+    side_by_side,
+    stated_rows,
+)
 
 
 class Inbox:
@@ -265,6 +273,22 @@ def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
         assert_matches_sql(reports.read(TOP_USERS), tables, "stream_top_users")
 
 
+def test_only_authors_who_could_be_listed_are_shuffled(spark, reports, target):
+    shortlist = Shortlist(reports.live_pages, target)
+
+    def enter(number, counts):
+        rows = [(START, *count) for count in counts.items()]
+        schema = "time_start timestamp_ntz, user_id bigint, page_count bigint"
+        totals = literal_rows(spark, schema, rows)
+        return rows_shuffled(spark, lambda: shortlist.take_in(Batch(totals, number, "a"), totals))
+
+    assert enter(0, {n: 100 + n for n in range(5000)} | {None: 9000}) < 1000
+    # A listed author falls behind all the others of the batch.
+    assert enter(1, {n: 2 for n in range(5000, 10_000)} | {4999: 1}) < 1000
+    leaders = rows_of(shortlist.leaders([START]), "user_rank", "user_id")
+    assert leaders == list(enumerate([None, *range(4998, 4979, -1)], start=1))
+
+
 def test_names_and_titles_stay_out_of_the_keyed_state(spark, writes, reports, checkpoint):
     writes.add([write(1, title="Lake")])
     live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
