@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.functions.clock import hours
 from pagetide.reports.report_store import BOTS, HOURLY, TOP_USERS, ReportStore
-from pagetide.reports.windows import net_per_window, with_each_hour
+from pagetide.reports.windows import WINDOW_HOURS, net_per_window, with_each_hour
 from pagetide.session import with_settings
 from pagetide.sources.day_table import DayTable
 from pagetide.store.pages import has_site
@@ -51,12 +52,7 @@ def start_top_users(
     """
     shortlist = Shortlist(reports.live_pages, f"{checkpoint}/shortlist")
     timely = writes.where(is_timely()).select(reports.live_pages.columns)
-    totals = (
-        with_each_hour(window_changes(writes, ["user_id"]), "time_start", "first_start")
-        .where("time_start <= last_start")
-        .groupBy("time_start", "user_id")
-        .agg(F.sum("sign").alias("page_count"))
-    )
+    totals = _author_totals(window_changes(writes, ["user_id"]))
 
     def update(batch: Batch) -> None:
         table, is_total = reports.top_users, F.isnotnull("time_start")
@@ -79,6 +75,26 @@ def _start(
         return start_stateful(changes, update, checkpoint, trigger)
 
 
+def _author_totals(changes: DataFrame) -> DataFrame:
+    """The running ``page_count`` per window and author of a stream of signed pages.
+
+    Six windows in a row form a *block* and share an entry of keyed state, with a count for each.
+    A page's windows lie in two blocks at most, so it is shuffled twice rather than six times.
+    """
+    step = F.hour("time_start") % WINDOW_HOURS
+    counts = [F.sum(F.when(step == n, F.col("sign"))) for n in range(WINDOW_HOURS)]
+    start = F.col("block") + hours(F.col("step"))
+    return (
+        with_each_hour(changes, "time_start", "first_start")
+        .where("time_start <= last_start")
+        .groupBy((F.col("time_start") - hours(step)).alias("block"), "user_id")
+        .agg(F.array(counts).alias("counts"))
+        .select("block", "user_id", F.posexplode("counts").alias("step", "page_count"))
+        .dropna(subset="page_count")
+        .select(start.alias("time_start"), "user_id", "page_count")
+    )
+
+
 def _adding_to(table: DayTable, count: Callable[[DataFrame], DataFrame]) -> Callable[[Batch], None]:
     """Add to the table's one figure what ``count`` makes of a batch; a row that reaches 0 goes."""
     (figure,) = set(table.columns) - set(table.key)

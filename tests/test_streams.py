@@ -289,6 +289,15 @@ def test_only_authors_who_could_be_listed_are_shuffled(spark, reports, target):
     assert leaders == list(enumerate([None, *range(4998, 4979, -1)], start=1))
 
 
+def test_an_authors_six_windows_share_two_entries_of_state(writes, reports, checkpoint):
+    writes.add(write(n, created_at=after(hours=n), user_id=n) for n in range(6))
+    stream = live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN)
+    stream.awaitTermination()
+    assert max(state.numRowsTotal for state in stream.lastProgress.stateOperators) <= 2 * 6
+    counted = rows_of(reports.top_users.read(), "user_id", "time_start", "page_count")
+    assert counted == [(n, after(hours=n + step), 1) for n in range(6) for step in range(-5, 1)]
+
+
 def test_names_and_titles_stay_out_of_the_keyed_state(spark, writes, reports, checkpoint):
     writes.add([write(1, title="Lake")])
     live_reports.start_top_users(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
