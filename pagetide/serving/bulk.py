serve_lookup_responses: resolve the current pages once for all lookups

Symptom: Answering the lookups shuffled four times the input.
Evidence: On 0.058 GB, the site counts, the authors' pages and the active authors each shuffled all writes by page key: 19, 48 and 33 of 240 MB.
Fix: Resolve the writes once, with just the columns that these three lookups need, and hand the result to the bulk lookups. Called on their own, those work as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 777 -> 741 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.65 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2281 -> 2160 s, shuffle 17.59 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.88 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 806 -> 302 MB; with hot keys, at 1 GB of input CPU 808 -> 700 s, shuffle 2.94 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.64 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -2,6 +2,9 @@
 
 Requests and pages both grow and both have very popular keys, so they meet only through
 size-checked joins or ordered scans.
+
+Resolving the writes to current pages shuffles them all. A caller that answers several lookups can
+do that once, and pass the materialized result as ``current``.
 """
 
 from pyspark.sql import DataFrame
@@ -19,9 +22,13 @@ from pagetide.store.pages import current_pages, has_named_author
 _RANGE = ("start_time", "end_time")
 
 
-def pages_of_users(requests: DataFrame, writes: DataFrame) -> DataFrame:
+def pages_of_users(
+    requests: DataFrame, writes: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """All pages of every requested author, once however often the author is requested."""
-    pages = current_pages(writes).select("user_id", *PAGE_SUMMARY)
+    if current is None:
+        current = current_pages(writes)
+    pages = current.select("user_id", *PAGE_SUMMARY)
     wanted = requests.select("user_id").distinct()
     return lookup_join(pages, wanted, ["user_id"], "left_semi", stored=writes)
 
@@ -70,15 +77,18 @@ def page_details(requests: DataFrame, writes: DataFrame) -> DataFrame:
     return answered.select("request_id", "page_id", found, *PAGE_DETAILS)
 
 
-def active_users(requests: DataFrame, writes: DataFrame) -> DataFrame:
+def active_users(
+    requests: DataFrame, writes: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """For each requested time range, the named authors with pages in it, both ends included.
 
     Only the writes of requested hours are resolved, and a page meets only the ranges of its hour.
     """
     ranges = requests.select(*_RANGE).where("start_time <= end_time").distinct()
     hours = Lookup(materialize(_stored_hours_of(ranges, writes)))
-    wanted = hours.join_to(writes, ["event_hour"], "left_semi")
-    pages = current_pages(wanted).where(has_named_author())
+    if current is None:
+        current = current_pages(hours.join_to(writes, ["event_hour"], "left_semi"))
+    pages = current.where(has_named_author())
     return (
         hours.join_to(pages, ["event_hour"], stored=writes)
         .where(F.col("created_at").between(*map(F.col, _RANGE)))

@@ -35,7 +35,9 @@ def answer_lookups(
     Requests that lack an argument are left out. An empty list has one part, like any other answer.
     """
     asked = materialize(_distinct_lookups(requests))
-    counts = current_pages(writes).where(has_site()).groupBy("domain").count()
+    needed = (*PAGE_SUMMARY, "event_hour", "user_id", "user_name")
+    current = materialize(current_pages(writes).select(*needed))
+    counts = current.where(has_site()).groupBy("domain").count()
     counts = materialize(counts.withColumnRenamed("count", "page_count"))
 
     def to(endpoint: str) -> DataFrame:
@@ -50,8 +52,8 @@ def answer_lookups(
         parts = to(endpoint).join(_in_parts(rows, lookup, order, part_entries), lookup, "left")
         return parts.withColumn(name, F.coalesce("entries", F.array())).drop("entries")
 
-    pages = materialize(bulk.pages_of_users(to("pages_by_user"), writes))
-    users = materialize(bulk.active_users(to("active_users"), writes))
+    pages = materialize(bulk.pages_of_users(to("pages_by_user"), writes, current))
+    users = materialize(bulk.active_users(to("active_users"), writes, current))
     user = F.struct("user_id", "user_name", "page_count")
     details = bulk.earliest_pages(to("page_detail"), writes)
     details = details.select("page_id", _page("page_id", *PAGE_DETAILS).alias("detail"))

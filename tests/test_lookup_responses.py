@@ -4,7 +4,7 @@ import json
 
 from pagetide.serving.lookup_responses import answer_lookups, write_bodies
 from tests.builders import START, after, frame, request_to, write
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_shuffled
 
 
 def test_bodies_are_bare_json_with_plain_times_and_all_nulls(spark, tmp_path):
@@ -41,6 +41,27 @@ def test_bodies_are_bare_json_with_plain_times_and_all_nulls(spark, tmp_path):
     ]
 
 
+def test_the_store_is_shuffled_once_for_all_lookups(spark):
+    pages = [write(n) for n in range(3000)]
+    rewrites = [write(5000, 0, user_id=8, domain=None, title=None), write(5001, 1, user_name=None)]
+    requests = [
+        request_to("domain_count", 1, domain="a.example"),
+        request_to("pages_by_user", 2, user_id=8),
+        request_to("active_users", 3, start_time=START, end_time=START),
+    ]
+    writes = frame(spark, "page_rows", rewrites + pages + rewrites)
+    rows = []
+
+    def answer():
+        rows.extend(answer_lookups(frame(spark, "api_requests", requests * 2), writes).collect())
+
+    assert len(pages) <= rows_shuffled(spark, answer) < 1.2 * len(pages)
+    active, count, listed = sorted(rows, key=lambda row: row.endpoint)
+    assert active.users == [(7, "Ada", 2998), (8, "Ada", 1)]
+    assert count.page_count == 2999
+    assert listed.pages == [(0, None, None, START)]
+
+
 def test_a_long_list_goes_on_in_parts_of_a_thousand(spark, large_cluster):
     writes = frame(spark, "page_rows", [write(n, n, after(seconds=-n)) for n in range(2001)])
     requests = frame(spark, "api_requests", [request_to("pages_by_user", 1, user_id=7)])
