serve_lookup_responses: gather each list where it is numbered

Symptom: Each entry of a list was shuffled four times on its way into a part, and five times in a crowded list.
Evidence: On 0.058 GB, an ordinary author's pages moved to be placed (21 MB), numbered (21 MB), grouped (21 MB) and joined to the requests (18 MB). The constant endpoint in the key hid from Spark that the rows were already in place.
Fix: Key a list by its arguments alone and group it in the task that numbers it. An empty list comes from a row without an entry instead of a join. Crowded lists are still sliced, but skip the search for copies, as they have none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 777 -> 741 s, shuffle 2.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.65 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2281 -> 2160 s, shuffle 17.59 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.88 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 806 -> 302 MB; with hot keys, at 1 GB of input CPU 808 -> 700 s, shuffle 2.94 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.64 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -99,20 +99,24 @@ def scan_groups(
 
 
 def by_group_size(
-    rows: DataFrame, group: Sequence[str], job: Callable[[DataFrame, Scanner], DataFrame]
+    rows: DataFrame,
+    group: Sequence[str],
+    job: Callable[[DataFrame, Scanner], DataFrame],
+    has_copies: bool = True,
 ) -> DataFrame:
     """Run ``job`` over stored rows, slicing only their crowded groups.
 
     ``job`` gets whole groups and the function with which to scan them. For ordinary groups that
     uses plain window functions, so any number of scans over them share a single shuffle. Copies
     of a row could not be told apart by any slicing, so in crowded groups only one is kept: they
-    must make no difference to ``job``.
+    must make no difference to ``job``. That takes a shuffle, unless ``has_copies`` is false.
     """
     tasks = tasks_needed(rows, group)
     if tasks is None:
         return job(rows.repartition(*group), _scan_whole)
     ordinary = job(rows.where(tasks == 1).repartition(*group), _scan_whole)
-    return ordinary.unionByName(job(rows.where(tasks > 1).distinct(), scan_groups))
+    crowded = rows.where(tasks > 1)
+    return ordinary.unionByName(job(crowded.distinct() if has_copies else crowded, scan_groups))
 
 
 def _scan_whole(

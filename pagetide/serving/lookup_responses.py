@@ -47,18 +47,22 @@ def answer_lookups(
     def listing(
         endpoint: str, name: str, rows: DataFrame, order: Sequence[str], entry: Column
     ) -> DataFrame:
-        lookup = ["endpoint", *LOOKUP_ARGUMENTS[endpoint]]
+        """The parts of an endpoint's lists, from the ``rows`` of just its requested lookups."""
+        lookup = list(LOOKUP_ARGUMENTS[endpoint]) or ["endpoint"]
         rows = rows.withColumns({"endpoint": F.lit(endpoint), "entry": entry})
-        parts = to(endpoint).join(_in_parts(rows, lookup, order, part_entries), lookup, "left")
-        return parts.withColumn(name, F.coalesce("entries", F.array())).drop("entries")
+        # Each lookup adds a row without an entry, so that an empty list has its part too.
+        rows = rows.unionByName(to(endpoint), allowMissingColumns=True)
+        parts = _in_parts(rows, lookup, order, part_entries)
+        return parts.withColumn("endpoint", F.lit(endpoint)).withColumnRenamed("entries", name)
 
+    sites = counts.where(to("domains").exists())
     pages = materialize(bulk.pages_of_users(to("pages_by_user"), writes, current))
     users = materialize(bulk.active_users(to("active_users"), writes, current))
     user = F.struct("user_id", "user_name", "page_count")
     details = bulk.earliest_pages(to("page_detail"), writes)
     details = details.select("page_id", _page("page_id", *PAGE_DETAILS).alias("detail"))
     answers = (
-        listing("domains", "domains", counts, ["domain"], F.col("domain")),
+        listing("domains", "domains", sites, ["domain"], F.col("domain")),
         listing("pages_by_user", "pages", pages, PAGE_ORDER, _page(*PAGE_SUMMARY)),
         to("domain_count").join(counts, "domain", "left").fillna(0, "page_count"),
         to("page_detail").join(details, "page_id", "left"),
@@ -108,17 +112,19 @@ def _distinct_lookups(requests: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, lookup: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """The ``entry`` values of stored rows as lists of ``entries``, cut after every ``size``."""
+    """The ``entry`` values of stored rows as lists of ``entries``, cut after every ``size``.
 
-    def number(some: DataFrame, scan: Scanner) -> DataFrame:
-        return scan(some, lookup, order, place=running_sum(F.lit(1)))
+    A null takes no place. A list that is not crowded is gathered in the task that numbers it.
+    """
+    is_entry = F.isnotnull("entry")
+    part = F.greatest(F.ceil(F.col("place") / size), F.lit(1)).alias("part_number")
+    entries = F.sort_array(F.collect_list(F.when(is_entry, F.struct("place", "entry"))))["entry"]
 
-    entries = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
-    return (
-        by_group_size(rows.select(*lookup, *order, "entry"), lookup, number)
-        .groupBy(*lookup, F.ceil(F.col("place") / size).alias("part_number"))
-        .agg(entries.alias("entries"))
-    )
+    def gather(some: DataFrame, scan: Scanner) -> DataFrame:
+        numbered = scan(some, lookup, order, place=running_sum(is_entry.cast("int")))
+        return numbered.groupBy(*lookup, part).agg(entries.alias("entries"))
+
+    return by_group_size(rows.select(*lookup, *order, "entry"), lookup, gather, has_copies=False)
 
 
 def _page(*names: str) -> Column:

@@ -2,7 +2,11 @@
 
 import json
 
+import pytest
+
+from pagetide.operators.skew import TASK_ROWS_SETTING
 from pagetide.serving.lookup_responses import answer_lookups, write_bodies
+from pagetide.session import with_settings
 from tests.builders import START, after, frame, request_to, write
 from tests.compare import rows_of, rows_shuffled
 
@@ -62,6 +66,33 @@ def test_the_store_is_shuffled_once_for_all_lookups(spark):
     assert listed.pages == [(0, None, None, START)]
 
 
+@pytest.mark.parametrize(("task_rows", "shuffles"), [("10000", 2), ("1", 3)])
+def test_a_list_is_not_shuffled_more_than_it_must_be(spark, task_rows, shuffles):
+    writes = frame(spark, "page_rows", [write(n) for n in range(3000)])
+    requests = frame(spark, "api_requests", [request_to("pages_by_user", 1, user_id=7)])
+    with with_settings(spark, {TASK_ROWS_SETTING: task_rows}):
+        shuffled = rows_shuffled(spark, lambda: answer_lookups(requests, writes).collect())
+    # Once to resolve the pages and once to number them; a crowded list is also cut into slices.
+    assert shuffled // 3000 == shuffles
+
+
+def test_lookups_that_find_nothing_get_one_empty_part(spark):
+    writes = frame(spark, "page_rows", [write(1, domain=None, user_name=None, user_id=None)] * 2)
+    requests = [
+        request_to("domains", 1),
+        request_to("pages_by_user", 2, user_id=8),
+        request_to("pages_by_user", 3),
+        request_to("active_users", 4, start_time=START, end_time=START),
+        request_to("active_users", 5, start_time=after(hours=1), end_time=START),
+    ]
+    answers = answer_lookups(frame(spark, "api_requests", requests * 2), writes)
+    assert rows_of(answers, "endpoint", "part_number", "domains", "pages", "users") == [
+        *[("active_users", 1, None, None, [])] * 2,
+        ("domains", 1, [], None, None),
+        ("pages_by_user", 1, None, [], None),
+    ]
+
+
 def test_a_long_list_goes_on_in_parts_of_a_thousand(spark, large_cluster):
     writes = frame(spark, "page_rows", [write(n, n, after(seconds=-n)) for n in range(2001)])
     requests = frame(spark, "api_requests", [request_to("pages_by_user", 1, user_id=7)])
