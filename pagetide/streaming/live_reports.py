stream_bot_stats: shuffle each write once on its way through the state

Symptom: The live bot report shuffled as many bytes as its whole input, though it needs only a few narrow columns.
Evidence: On 0.055 GB of writes, the two state steps had different keys, so every write moved twice: 23 and 29 of 54 MB.
Fix: Key both steps by the page alone, with one maximum for each set of windows. Map tasks still cut a flood of writes to one page. Only bots' writes carry their site, which makes up for the added columns. The live top users report shares this step. The state layout changes, so both streams need a new checkpoint and reports folder.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 948 -> 934 s, shuffle 0.73 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5427 -> 4204 s, shuffle 4.41 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.97 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 235 -> 203 MB; with hot keys, at 1 GB of input CPU 901 -> 850 s, shuffle 0.73 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -38,7 +38,9 @@ def start_bot_stats(
     def count(rows: DataFrame) -> DataFrame:
         return net_per_window(rows, "domain").withColumnRenamed("page_count", "created_by_bots")
 
-    changes = window_changes(writes, ["domain", "is_bot"]).where(F.col("is_bot") & has_site())
+    # Anyone's write can replace a bot's page, but needs no site to do so.
+    bot_sites = writes.withColumn("domain", F.when(F.col("is_bot"), F.col("domain")))
+    changes = window_changes(bot_sites, ["domain"]).where(has_site())
     return _start(changes, _adding_to(reports.bots, count), checkpoint, trigger)
 
 

@@ -3,7 +3,8 @@
 A rewrite takes back what its page counted for before. So Spark's keyed state holds, for each page,
 the writes that were its latest at the end of some batch, and a batch looks up only its own pages.
 However often a batch writes a page, its tasks pass on only their latest write for each set of
-windows, and the page's entry grows by one such write at most.
+windows, and the page's entry grows by one such write at most. Both steps are keyed by the page
+alone, so they share one shuffle.
 
 Lateness is judged by each write's own ``written_at`` rather than by a watermark, so the changes
 add up to the same whatever the order and the cuts of the stream.
@@ -14,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.clock import ceil_to_hour, hours
+from pagetide.functions.clock import ceil_to_hour, hour_of, hours
 from pagetide.plans.lineage import evaluate_once
 from pagetide.reports.windows import DUE_AFTER_HOURS, WINDOW_HOURS
 from pagetide.schemas import PAGE_KEY
@@ -33,7 +34,7 @@ def is_timely() -> Column:
 
 def hourly_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     """For each touched page, its latest ``values`` with ``sign`` 1, and its former ones with -1."""
-    sides = _before_and_after(writes, values)
+    sides = _before_and_after(writes, [F.max(_write(values))])
     return sides.select(*PAGE_KEY, "sign", F.inline(F.array(F.array_max("writes"))))
 
 
@@ -43,8 +44,14 @@ def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     Stored writes are like a stream's first batch: they give each page as its windows see it.
     """
     hour = F.col("event_hour")
+    earliest = hour - hours(WINDOW_HOURS - 1)
+    starts = [earliest, *(hour_of(hour) - hours(back) for back in range(WINDOW_HOURS - 1))]
     still_open = ceil_to_hour(F.col("written_at")) - hours(DUE_AFTER_HOURS)
-    timed = writes.withColumn("first_start", F.greatest(still_open, hour - hours(WINDOW_HOURS - 1)))
+    timed = writes.withColumn("first_start", F.greatest(still_open, earliest))
+
+    def latest_from(start: Column) -> Column:
+        write = F.when(F.col("first_start") == start, _write(values))
+        return F.max(write).withField("first_start", start)
 
     def in_time_for(back: Column) -> Callable[[Column], Column]:
         return lambda write: write["first_start"] <= hour - hours(back)
@@ -54,7 +61,7 @@ def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
         lambda back: F.array_max(F.filter("writes", in_time_for(back))),
     )
     several = F.when(F.size("writes") > 1, F.array_distinct(F.array_compact(per_window)))
-    sides = _before_and_after(timed, values, "first_start")
+    sides = _before_and_after(timed, [latest_from(start) for start in starts])
     seen = evaluate_once(sides, seen=several.otherwise(F.col("writes"))).drop("writes")
     next_start = F.get("seen", F.col("place") + 1)["first_start"]
     return seen.select("*", F.posexplode("seen").alias("place", "write")).select(
@@ -65,14 +72,18 @@ def window_changes(writes: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def _before_and_after(writes: DataFrame, values: Sequence[str], *apart: str) -> DataFrame:
+def _write(values: Sequence[str]) -> Column:
+    return F.struct("write_id", *values, "batch_time")
+
+
+def _before_and_after(writes: DataFrame, picks: list[Column]) -> DataFrame:
     """Each changed page's winning ``writes``: all with ``sign`` 1, any earlier ones with -1.
 
-    A write competes only with those of its page that have the same values in the columns ``apart``.
+    Each of the aggregates ``picks`` names one winner among a page's writes, or none.
     """
     timely = writes.where(is_timely())
-    write = F.struct("write_id", *apart, *values, "batch_time")
-    latest = keyed_state(timely, [*PAGE_KEY, *apart], F.max(write).alias("write"))
+    picked = keyed_state(timely, PAGE_KEY, F.array(picks).alias("picks"))
+    latest = picked.withColumn("write", F.explode("picks"))
     winners = latest.where(F.col("write.batch_time") == F.col("now"))
     pages = keyed_state(winners, PAGE_KEY, F.collect_set("write").alias("so_far"))
     earlier = F.filter("so_far", lambda known: known["batch_time"] != F.col("now"))

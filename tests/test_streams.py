@@ -256,6 +256,32 @@ def test_a_flood_of_writes_to_one_page_leaves_little_state(
         assert max(len(repr(entry.value)) for entry in state.collect()) < 10_000
 
 
+@pytest.mark.parametrize("report", [BOTS, TOP_USERS])
+def test_writes_are_shuffled_by_page_only_once(writes, reports, checkpoint, capsys, report):
+    writes.add([write(1, is_bot=True)])
+    stream = live_reports.STREAMS[report](writes.stream, reports, checkpoint, DRAIN)
+    stream.awaitTermination()
+    stream.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(page_id") == 1
+
+
+def test_a_write_by_no_bot_takes_a_page_from_the_windows_that_see_it(writes, reports, checkpoint):
+    by_bots = [write(n, is_bot=True) for n in (1, 2, 3)]
+    keyless = write(4, is_bot=True, domain="") | {"page_id": None, "created_at": None}
+    rewrites = [
+        write(5, 1, is_bot=None),
+        write(6, 2, is_bot=True, domain=None),
+        write(7, 3, written_at=after(hours=4)),
+    ]
+    for batch in (rewrites[:1], [*by_bots, keyless] * 2, rewrites + by_bots):
+        writes.add(batch)
+        live_reports.start_bot_stats(writes.stream, reports, checkpoint, DRAIN).awaitTermination()
+    assert rows_of(reports.read(BOTS), "domain", "time_start", "created_by_bots") == [
+        *(("", after(hours=step), 1) for step in range(-5, 1)),
+        *(("a.example", after(hours=step), 1) for step in (-5, -4)),
+    ]
+
+
 def test_an_author_beyond_the_shortlist_can_rise_and_a_leader_can_fall(
     tmp_path, writes, reports, checkpoint
 ):
