@@ -86,8 +86,10 @@ def _author_totals(changes: DataFrame) -> DataFrame:
     step = F.hour("time_start") % WINDOW_HOURS
     counts = [F.sum(F.when(step == n, F.col("sign"))) for n in range(WINDOW_HOURS)]
     start = F.col("block") + hours(F.col("step"))
+    # An author's pages of one hour add up in one task, and not beside the sorts of the page state.
+    by_author_and_hour = changes.repartition("user_id", "last_start")
     return (
-        with_each_hour(changes, "time_start", "first_start")
+        with_each_hour(by_author_and_hour, "time_start", "first_start")
         .where("time_start <= last_start")
         .groupBy((F.col("time_start") - hours(step)).alias("block"), "user_id")
         .agg(F.array(counts).alias("counts"))

@@ -262,7 +262,9 @@ def test_writes_are_shuffled_by_page_only_once(writes, reports, checkpoint, caps
     stream = live_reports.STREAMS[report](writes.stream, reports, checkpoint, DRAIN)
     stream.awaitTermination()
     stream.explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning(page_id") == 1
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(page_id") == 1
+    assert ("Exchange hashpartitioning(user_id" in plan) == (report == TOP_USERS)
 
 
 def test_a_write_by_no_bot_takes_a_page_from_the_windows_that_see_it(writes, reports, checkpoint):
